@@ -124,7 +124,7 @@ def _pieces_of_chunk() -> Column:
     head, rest = F.substr(content, F.lit(1), line_end), F.substr(content, line_end + 1)
     distance = F.col("chunk_no") - F.col("cut_chunk")
     return (
-        F.when(distance > 0, F.array(piece("block", content)))
+        F.when((distance > 0) | (F.col("block") == 0), F.array(piece("block", content)))
         .when(distance == 0, F.array(piece("open_part", head), piece("block", rest)))
         .otherwise(F.array(piece("open_part", content)))
     )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from petalvault.session import configured
@@ -24,6 +25,16 @@ def ensure(spark: SparkSession, path: str) -> str:
     return path
 
 
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds nothing but the hidden files that Spark's readers skip."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return False
+    return True
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, path)
@@ -87,8 +98,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def load_partitions(reader: DataFrameReader, root: str, wanted: DataFrame) -> DataFrame:
-    """Load at least the partitions of ``root`` that the only column of ``wanted`` names.
+def load_partitions(
+    reader: DataFrameReader, schema: str, root: str, wanted: DataFrame
+) -> DataFrame:
+    """Load at least the partitions of ``root`` that the one text column of ``wanted`` names.
 
     A few partitions are opened directly, so the cost does not grow with the rest of the folder.
     For many, the whole folder is loaded. Either way the caller still joins or filters.
@@ -96,11 +109,12 @@ def load_partitions(reader: DataFrameReader, root: str, wanted: DataFrame) -> Da
     spark = wanted.sparkSession
     (column,) = wanted.columns
     values = wanted.distinct().take(_MOST_NAMED_PARTITIONS + 1)
-    reader = reader.option("basePath", ensure(spark, root))
-    if len(values) > _MOST_NAMED_PARTITIONS:
-        return load(spark, reader, [root])
-    paths = [f"{root}/{column}={value}" for (value,) in values]
-    return load(spark, reader, [path for path in paths if exists(spark, path)])
+    few = len(values) <= _MOST_NAMED_PARTITIONS
+    paths = [f"{root}/{column}={value}" for (value,) in values] if few else [root]
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return reader.schema(schema).load([]).withColumn(column, F.lit(""))
+    return load(spark, reader.schema(f"{schema}, {column} string").option("basePath", root), present)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,8 +48,8 @@ class Archive:
         """Add the messages that are not archived yet. Of an invalid one only the position stays."""
         segment = F.concat_ws("_", "partition_no", F.shiftright("offset_no", _SEGMENT_BITS))
         placed = deliveries.withColumn("segment", segment)
-        reader = self._reader(deliveries.sparkSession)
-        stored = folders.load_partitions(reader, self._table, placed.select("segment"))
+        reader = deliveries.sparkSession.read.format("parquet")
+        stored = folders.load_partitions(reader, self._schema, self._table, placed.select("segment"))
         new = messages.each_once(placed).join(stored.select(*POSITION), list(POSITION), "left_anti")
         in_ranges = new.repartitionByRange(sizing.task_count(deliveries), *POSITION)
         decoded = messages.decode(in_ranges, self.layout.columns).drop("payload")
@@ -68,10 +68,10 @@ class Archive:
     def _table(self) -> str:
         return f"{self.folder}/table"
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
+    @property
+    def _schema(self) -> str:
         envelope = "partition_no int, offset_no bigint, sent_at timestamp, status string"
-        schema = f"{envelope}, {self.layout.text_schema}, segment string"
-        return spark.read.format("parquet").schema(schema)
+        return f"{envelope}, {self.layout.text_schema}"
 
     def _all(self, spark: SparkSession) -> DataFrame:
-        return folders.load(spark, self._reader(spark), [folders.ensure(spark, self._table)])
+        return folders.read_parquet(spark, self._table, f"{self._schema}, segment string")
