@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalvault.functions.text import to_number
+from petalvault.functions.text import is_number
 from petalvault.layout import Layout
 from petalvault.operators import records, sizing
 from petalvault.operators.groups import Running, attach, with_running, with_totals
@@ -22,7 +22,7 @@ def header_kinds(files: DataFrame, lines: DataFrame, layout: Layout) -> DataFram
     kind = (
         F.when(names == F.lit(list(layout.columns)), "standard")
         .when(F.array_contains(names, layout.label), "by_name")
-        .when(to_number(names[0]).isNotNull(), "data")
+        .when(is_number(names[0]), "data")
         .when(F.size(names) == len(layout.columns), "foreign")
         .otherwise("unusable")
     )
@@ -114,7 +114,7 @@ def batch_stream_divergence(
     counts = count_sides(
         ["file_name", *layout.measures],
         n_batch=records.to_records(
-            attach(candidates, readable, ["file_id"]), layout, label, F.col("positions")
+            attach(candidates, readable, ["file_id"]), layout, label, by_header=True
         ),
         n_stream=records.to_records(attach(candidates, first, ["file_id"]), layout, label),
     )

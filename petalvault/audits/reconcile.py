@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.functions.fields import is_blank
+from petalvault.functions.keys import Keys
 from petalvault.operators import messages
-from petalvault.operators.encryption import Keys, decrypt, is_intact
+from petalvault.operators.encryption import decrypt, is_intact
 from petalvault.operators.multisets import count_sides
 from petalvault.operators.sizing import spread
 from petalvault.operators.token_lines import with_cells

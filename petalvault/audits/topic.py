@@ -6,12 +6,12 @@ Offsets are cut into blocks, and only the blocks' summaries are put in order.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.functions.json_objects import member_types
 from petalvault.operators import messages, positions, sizing
-from petalvault.operators.groups import Running, attach, with_running
+from petalvault.operators.groups import Running, attach, earlier_rows, with_running
 
 # The number of positions in one of Spark's bitmaps.
 OFFSETS_PER_BLOCK = 32_768
@@ -20,9 +20,9 @@ _PARTITION_TILES = 16
 
 def schema_drift(deliveries: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Each top-level key and JSON type that valid messages carry, how often and since when."""
-    valid = messages.decode(messages.each_once(deliveries), []).where(messages.is_valid())
+    valid = messages.decode(messages.each_once(deliveries), expected).where(messages.is_valid())
     return (
-        valid.select("sent_at", F.inline(member_types(F.col("payload").cast("string"))))
+        valid.select("sent_at", F.inline(member_types(F.col("payload").cast("string"), expected)))
         .groupBy("key_name", "json_type")
         .agg(
             F.count("*").alias("n_messages"),
@@ -58,11 +58,7 @@ def offset_audit(
         sent_before=Running("max", sent),
     ).drop("offset_no", "sent")
 
-    earlier = (
-        Window.partitionBy("partition_no", "block")
-        .orderBy(offset)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(["partition_no", "block"], [offset])
     previous_offset = F.greatest("offset_before", F.max(offset).over(earlier))
     newest_so_far = F.greatest("sent_before", F.max(sent).over(earlier))
     n_messages = F.count("*")
@@ -135,9 +131,8 @@ def _stretches(deliveries: DataFrame, starts: DataFrame, block_size: int) -> Dat
     A stretch is a whole block, or a single message in a block that holds a start. Bitmaps count
     each offset once, without a shuffle of the messages.
     """
-    split_blocks = starts.select(
-        "partition_no", _block_of("start_offset", block_size).alias("block"), F.lit(1).alias("split")
-    ).distinct()
+    start_block = _block_of("start_offset", block_size).alias("block")
+    split_blocks = starts.select("partition_no", start_block, F.lit(True).alias("split")).distinct()
     rows = deliveries.select(
         "partition_no", "offset_no", "sent_at", _block_of("offset_no", block_size).alias("block")
     )

@@ -13,9 +13,16 @@ from petalvault.functions.columns import pinned
 
 NONCE_BYTES = 12
 
-# Standard base64 with at least the 38 digits that a nonce and a tag take.
-_BASE64 = r"\A[A-Za-z0-9+/]{38,}+={0,2}\z"
-_LINE_WRAPPING = r"[ \t\r\n]+"
+
+def _base64_pattern(gap: str) -> str:
+    """Padded standard base64 of more than the 36 digits that are too few for a nonce and a tag."""
+    digit, pad = f"(?:[A-Za-z0-9+/]{gap})", f"={gap}"
+    last_group = f"{digit}{{2}}(?:{digit}|{pad}){pad}"
+    return rf"\A{gap}{digit}{{36}}+(?={digit})(?:{digit}{{4}}+)*+(?:{last_group})?\z"
+
+
+# Nearly all tokens hold no white space, and the first pattern matches those faster.
+_WELL_FORMED = _base64_pattern("") + "|" + _base64_pattern(r"[ \t\r\n]*+")
 
 
 def seal(text: Column, key: Column) -> Column:
@@ -32,8 +39,8 @@ def is_void(cell: Column) -> Column:
 
 def token_bytes(cell: Column) -> Column:
     """The decoded token, or null unless the cell is well-formed apart from white space."""
-    compact = F.regexp_replace(cell, _LINE_WRAPPING, "")
-    return F.unbase64(F.when(_is_token(cell), cell).when(_is_token(compact), compact))
+    # The decoder skips white space everywhere but inside the padding, which it can do without.
+    return F.when(cell.rlike(_WELL_FORMED), F.unbase64(F.replace(cell, F.lit("="))))
 
 
 def nonce_of(token: Column) -> Column:
@@ -48,7 +55,3 @@ def unseal(token: Column, keys: Sequence[Column]) -> Column:
     """
     mode = F.lit("GCM")
     return F.coalesce(*[F.try_aes_decrypt(token, key, mode) for key in keys]).cast("string")
-
-
-def _is_token(text: Column) -> Column:
-    return text.rlike(_BASE64) & (F.octet_length(text) % 4 == 0)

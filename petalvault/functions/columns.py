@@ -1,4 +1,11 @@
-"""Helpers for building column expressions."""
+"""Helpers for building column expressions.
+
+Each operator on a column is a dozen calls into the JVM, which adds up to seconds for a job, and a
+stream would pay that in every micro-batch. Columns are immutable and belong to no session, so
+throughout the package the builders of large expressions are cached by their arguments.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +16,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@cache
 def named(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or backticks."""
     return F.col(quoted(name))
@@ -23,4 +31,4 @@ def pinned(expression: Column) -> Column:
     takes as nondeterministic, prevents both. Apply cheap filters before a pinned projection,
     because none is pushed through it.
     """
-    return F.when(F.spark_partition_id() >= 0, expression)
+    return F.when(F.expr("spark_partition_id() >= 0"), expression)

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from petalvault.functions.columns import pinned
 
-_FIELD_AND_COMMA = r'((?:"[^"]*+"|[^,])*+),'
+_BETWEEN_QUOTES = r'(?:[^"]++|"")*+'
+_OPENING_QUOTE = rf'"(?={_BETWEEN_QUOTES}",)'
+_BARE = r'(?:[^",]++|"[^"]*+"|")*+'
+# Captures the inside of a field that is wholly in quotes, and any other field as it stands.
+_FIELD_AND_COMMA = rf'(?:{_OPENING_QUOTE})?+((?<="){_BETWEEN_QUOTES}|{_BARE})"?,'
 
 
 def is_blank(line: Column) -> Column:
@@ -18,19 +22,14 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Cut a line at the commas outside double quotes. The pieces keep their quotes."""
+    """Cut a line at the commas outside double quotes, and take enclosing quotes off the pieces."""
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return pinned(F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",")))
 
 
 def field_text(piece: Column) -> Column:
-    """The value of one piece: without enclosing quotes, untrimmed, and null if empty."""
-    inside = F.substring(piece, 2, F.length(piece) - 2)
-    return (
-        F.when(piece.isin("", '""'), None)
-        .when(piece.startswith('"') & piece.like('_%"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(piece)
-    )
+    """The value of one piece: untrimmed, with doubled quotes made single, and null if empty."""
+    return F.when(piece != "", F.replace(piece, F.lit('""'), F.lit('"')))
 
 
 def field_at(pieces: Column, index: Column | int) -> Column:

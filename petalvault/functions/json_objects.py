@@ -5,8 +5,10 @@ whatever follows the first value, and rewrites ``1.50`` as ``1.5``. The expressi
 text so that Spark's parser rejects the former and keeps the latter as it was written.
 """
 
+import json
+import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ _END_MARK = secrets.token_hex(8)
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
+_STRING_WITHOUT_ESCAPES = r'"[^"\\\x00-\x1f]*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NUMBER_AHEAD = r":\s*+[-0-9]"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|(?!{_NUMBER_AHEAD})[^"])*+:\s*+)({_NUMBER})'
@@ -35,45 +38,68 @@ def to_object(names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*map(named, names)), {"ignoreNullFields": "false"})
 
 
-def parse_object(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the values of ``names``, or null unless the text is exactly one JSON object.
+def object_values(text: Column, names: Sequence[str]) -> Column:
+    """An array of the values of ``names``, or null unless the text is exactly one JSON object.
 
-    Strings give their content and numbers their digits as written; of a repeated key the last
-    counts. Arrays and objects come back re-spaced: :func:`parse_nested` restores them.
+    A string gives its content, an absent key or ``null`` gives null, and any other value gives its
+    text as written. Of a repeated key the last counts.
     """
+    quick = F.regexp_extract_all(text, F.lit('"[^"]*+": ?"([^"]*+)"'), 1)
+    return pinned(F.when(_is_plain(text, names), quick).otherwise(_parsed_values(text, names)))
+
+
+def member_types(text: Column, usual_names: Sequence[str]) -> Column:
+    """Each top-level key of a valid JSON object once, as ``key_name`` and ``json_type``."""
+    usual = [
+        F.struct(F.lit(name).alias("key_name"), F.lit("string").alias("json_type"))
+        for name in usual_names
+    ]
+    # Every string gets a leading "s", which sets it apart once all values are read as text.
+    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
+    parsed = _let(F.from_json(tagged, "map<string,string>"), _last_of_each_key)
+    return pinned(F.when(_is_plain(text, usual_names), F.array(*usual)).otherwise(parsed))
+
+
+def _is_plain(text: Column, names: Sequence[str]) -> Column:
+    """Whether the text is just these keys in order with simple strings, as producers write it.
+
+    Such a message needs no parser, and is read several times faster without one.
+    """
+    if any(json.dumps(name, ensure_ascii=False) != f'"{name}"' for name in names):
+        return F.lit(False)
+    members = ", ?".join(f'"{re.escape(name)}": ?{_STRING_WITHOUT_ESCAPES}' for name in names)
+    return text.rlike(rf"\A\{{{members}\}}\z") & F.is_valid_utf8(text)
+
+
+def _parsed_values(text: Column, names: Sequence[str]) -> Column:
     # The payload is parsed as the first of two array items. A payload that holds a second value,
     # or closes the array itself, displaces an end mark that its sender cannot know.
-    envelope = F.concat(
-        F.lit('{"items":['), _quote_numbers(text), F.lit(f',{{"{_END_FIELD}":"{_END_MARK}"}}]}}')
-    )
-    schema = (
-        StructType()
-        .add("items", ArrayType(_text_fields([*names, _END_FIELD])))
-        .add("_malformed", StringType())
-    )
-    parsed = F.when(F.is_valid_utf8(text), F.from_json(envelope, schema, _STRICT))
-    return pinned(F.get(F.transform(F.array(parsed), _sole_item), 0))
+    ending = f',{{"{_END_FIELD}":"{_END_MARK}"}}]}}'
+    wrapped = F.concat(F.lit('{"items":['), _quote_numbers(text), F.lit(ending))
+    items = ArrayType(_text_fields([*names, _END_FIELD]))
+    schema = StructType([StructField("items", items), StructField("_malformed", StringType())])
+
+    def listed(record: Column) -> Column:
+        return F.array(*[record[name] for name in names])
 
+    def checked(envelope: Column) -> Column:
+        record, end = F.get(envelope["items"], 0), F.get(envelope["items"], 1)
+        whole = envelope["_malformed"].isNull() & (end[_END_FIELD] == _END_MARK)
+        values = listed(record)
+        nested = F.exists(values, lambda value: F.ascii(value).isin(ord("["), ord("{")))
+        as_written = F.when(nested, _let(_parse_nested(text, names), listed)).otherwise(values)
+        return F.when(whole & record.isNotNull(), as_written)
 
-def parse_nested(text: Column, names: Sequence[str]) -> Column:
-    """Like :func:`parse_object` for text known to be valid, with nested values as written."""
+    return F.when(F.is_valid_utf8(text), _let(F.from_json(wrapped, schema, _STRICT), checked))
+
+
+def _parse_nested(text: Column, names: Sequence[str]) -> Column:
+    """Parse valid text again with its arrays and objects made strings, to keep their spacing."""
     pieces = F.regexp_extract_all(text, F.lit(_BRACKET_OR_RUN), 0)
     start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
     flat = F.aggregate(pieces, start, _quote_nested)["text"]
     options = {"allowUnquotedControlChars": "true"}
-    return F.from_json(_quote_numbers(flat), _text_fields([*names, _END_FIELD]), options)
-
-
-def member_types(text: Column) -> Column:
-    """The top-level keys of a valid JSON object, each once, with the JSON type of its value."""
-    # Every string gets a leading "s", which sets it apart once all values are read as text.
-    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
-    members = F.from_json(tagged, "map<string,string>")
-    return pinned(F.get(F.transform(F.array(members), _last_of_each_key), 0))
-
-
-def _text_fields(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+    return F.from_json(_quote_numbers(flat), _text_fields(names), options)
 
 
 def _quote_numbers(text: Column) -> Column:
@@ -81,14 +107,7 @@ def _quote_numbers(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_AHEAD), quoted).otherwise(text)
 
 
-def _sole_item(envelope: Column) -> Column:
-    items = envelope["items"]
-    whole = envelope["_malformed"].isNull() & (F.get(items, 1)[_END_FIELD] == _END_MARK)
-    return F.when(whole, F.get(items, 0))
-
-
 def _quote_nested(state: Column, piece: Column) -> Column:
-    """Copy one piece of an object, turning what lies below the top level into a JSON string."""
     before = state["depth"]
     after = before + F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
     written = (
@@ -101,21 +120,32 @@ def _quote_nested(state: Column, piece: Column) -> Column:
 
 
 def _last_of_each_key(members: Column) -> Column:
-    # A parsed map keeps repeated keys, and a lookup finds the first of them.
-    keys = F.reverse(F.map_keys(members))
-    values = F.reverse(F.map_values(members))
-    return F.transform(
-        F.array_distinct(keys),
-        lambda key: F.struct(
-            F.substr(key, F.lit(2)).alias("key_name"),
-            _json_type(F.get(values, F.array_position(keys, key).cast("int") - 1)),
-        ),
+    # A parsed map keeps repeated keys, and a search finds the first of them.
+    keys, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+
+    def described(key: Column) -> Column:
+        value = F.get(values, F.array_position(keys, key).cast("int") - 1)
+        kind = _let(F.substring(value, 1, 1), _json_type)
+        return F.struct(F.substr(key, F.lit(2)).alias("key_name"), kind.alias("json_type"))
+
+    return F.transform(F.array_distinct(keys), described)
+
+
+def _json_type(initial: Column) -> Column:
+    return (
+        F.when(initial.isNull(), "null")
+        .when(initial == "s", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
     )
 
 
-def _json_type(tagged_value: Column) -> Column:
-    initial = F.substring(tagged_value, 1, 1)
-    kinds = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
-    known = F.create_map(*[F.lit(part) for pair in {**kinds, "": "null"}.items() for part in pair])
-    kind = F.try_element_at(known, F.coalesce(initial, F.lit("")))
-    return F.coalesce(kind, F.lit("number")).alias("json_type")
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _text_fields(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

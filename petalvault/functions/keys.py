@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
@@ -43,6 +44,17 @@ class Key:
         return spark.sql("VALUES (:material)", {"material": self.material}).scalar()
 
 
+Keys = Key | Sequence[Key]
+
+
+def key_list(keys: Keys) -> list[Key]:
+    """One key or several as a checked, non-empty list."""
+    listed = [require_key(key) for key in (keys if isinstance(keys, list | tuple) else [keys])]
+    if not listed:
+        raise InvalidKeyError("no key was given")
+    return listed
+
+
 def require_key(key: Key | None) -> Key:
     """Return ``key``, or raise unless it is a :class:`Key`."""
     if not isinstance(key, Key):

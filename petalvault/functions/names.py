@@ -1,5 +1,7 @@
 """From URLs to file names, and from file names to folder names that any file system accepts."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,12 +26,14 @@ def output_name_of(file_name: Column) -> Column:
     return F.concat(F.lit(OUTPUT_PREFIX), file_name)
 
 
-def folder_key(name: Column) -> Column:
-    """A short ASCII stand-in for a name, free of separators and glob characters.
+@cache
+def folder_key(column: str) -> Column:
+    """A short ASCII stand-in for the name in ``column``, free of separators and glob characters.
 
     Ordinary names such as ``plot-7.csv`` stay as they are. Other bytes are written ``~XX``. A name
     that is empty, too long for a folder or equal to Spark's marker for null becomes a digest.
     """
+    name = F.col(column)
     percent_encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
     escaped = F.replace(percent_encoded, F.lit("%"), F.lit("~"))
     fits = F.length(escaped).between(1, _LONGEST_FOLDER_KEY) & ~name.startswith("__HIVE_")

@@ -22,12 +22,17 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def to_number(text: Column) -> Column:
-    """Plain or scientific decimal notation as a finite double; null for any other text.
+def to_double(text: Column) -> Column:
+    """Plain or scientific decimal notation as a double, which may overflow; otherwise null.
 
     Stricter than a cast, which also accepts ``NaN``, ``inf``, ``1d`` and hexadecimal floats.
     """
-    return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def is_number(text: Column) -> Column:
+    """True if the text is decimal notation for a finite double; otherwise false or null."""
+    return is_finite(to_double(text))
 
 
 def to_text(value: Column, data_type: DataType) -> Column:

@@ -20,6 +20,9 @@ from petalvault.operators.labels import common_labels
 
 log = logging.getLogger(__name__)
 
+# For each class, SQL for the cost of choosing it. The cheapest class is predicted.
+Model = dict[str, str]
+
 # Added to every variance, so that a class with few or identical rows can still be inverted.
 _VARIANCE_FLOOR = 1e-3
 _STANDARD_ERRORS_TO_WIN = 4
@@ -40,65 +43,57 @@ def classify(rows: DataFrame, layout: Layout, id_column: str) -> Classification:
     There are at most 100 classes, and only their moments are collected.
     """
     label = named(layout.label)
-    usable = rows.where(features.all_finite(layout.measures))
+    usable = features.finite_rows(rows, layout.measures)
     in_class = label.isin(common_labels(usable, layout.label))
     role = F.when(in_class, features.split_role(id_column)).otherwise("unlabelled")
     usable = usable.withColumn("row_role", role)
 
-    predicted, accuracy = F.lit(None).cast("string"), None
-    train = usable.where(F.col("row_role") == "train")
-    classes = (
-        train.groupBy(label.alias("label"))
-        .agg(
-            F.array(*map(F.avg, layout.measures)).alias("means"),
-            features.quartile_pairs(layout.measures).alias("quartiles"),
-        )
-        .collect()
-    )
-    if classes:
-        classes.sort()
-        nearest_mean = _choice({c.label: features.squared_distance(layout.measures, c.means) for c in classes})
-        gaussians = _gaussian_costs(train, layout, classes)
-        likeliest = _choice(gaussians) if gaussians else nearest_mean
-        predicted, accuracy = _better_model(usable.where(in_class), label, nearest_mean, likeliest)
+    train = usable.where("row_role = 'train'")
+    means = F.array(*[F.avg(named(name)) for name in layout.measures]).alias("means")
+    quartiles = features.quartile_pairs(layout.measures).alias("quartiles")
+    classes = sorted(train.groupBy(label.alias("label")).agg(means, quartiles).collect())
+    nearest_mean = {c.label: features.squared_distance(layout.measures, c.means) for c in classes}
+    gaussians = _gaussians(train, layout, classes) or nearest_mean
+    model, accuracy = _better_model(usable.where(in_class), label, nearest_mean, gaussians)
     log.info("test accuracy: %s", accuracy)
-    return Classification(
-        usable.select(id_column, "row_role", label, predicted.alias("predicted")), accuracy
-    )
-
-
-def _choice(costs: dict[str, str]) -> Column:
-    return F.lit(list(costs))[features.cheapest(list(costs.values()))]
-
-
-def _gaussian_costs(train: DataFrame, layout: Layout, classes: Sequence[Row]) -> dict[str, str]:
-    """Per class, SQL for twice the negative log of its prior times its density."""
-    label, size = named(layout.label), len(layout.measures)
-    typical = F.coalesce(
-        *[F.when(label == c.label, features.is_typical(layout.measures, c.quartiles)) for c in classes]
-    )
-    fitted = train.where(typical).groupBy(label.alias("label")).agg(*features.moments(layout.measures))
-    costs = {}
-    for fit in sorted(fitted.collect()):
-        covariance = features.symmetric(fit.covariances, size)
-        if not np.isfinite(covariance).all():
-            continue
-        variances, axes = np.linalg.eigh(covariance)
-        variances = np.maximum(variances, 0) + _VARIANCE_FLOOR
-        distance = features.squared_distance(layout.measures, fit.means, (axes / np.sqrt(variances)).T)
-        constant = np.log(variances).sum() - 2 * math.log(fit.n)
-        costs[fit.label] = f"{distance} + {features.sql_double(constant)}"
-    return costs
+    predicted = _predict(usable, model, "predicted")
+    return Classification(predicted.select(id_column, "row_role", label, "predicted"), accuracy)
+
+
+def _predict(rows: DataFrame, model: Model, column: str) -> DataFrame:
+    if not model:
+        return rows.withColumn(column, F.lit(None).cast("string"))
+    chosen = features.with_cheapest(rows, list(model.values()), column)
+    return chosen.withColumn(column, F.lit(list(model))[named(column)])
+
+
+def _gaussians(train: DataFrame, layout: Layout, classes: Sequence[Row]) -> Model:
+    """A class's cost is twice the negative log of its prior times its density."""
+    label, measures = named(layout.label), layout.measures
+    typical = [
+        F.when(label == own.label, features.is_typical(measures, own.quartiles)) for own in classes
+    ]
+    fits = train.where(F.coalesce(*typical, F.lit(False))).groupBy(label.alias("label"))
+    model = {}
+    for fit in sorted(fits.agg(*features.moments(measures)).collect()):
+        covariance = features.symmetric(fit.covariances, len(measures))
+        if np.isfinite(covariance).all():
+            variances, axes = np.linalg.eigh(covariance)
+            variances = np.maximum(variances, 0) + _VARIANCE_FLOOR
+            triangle = np.linalg.qr((axes / np.sqrt(variances)).T, mode="r")
+            distance = features.squared_distance(measures, fit.means, triangle)
+            constant = np.log(variances).sum() - 2 * math.log(fit.n)
+            model[fit.label] = f"{distance} + {features.sql_double(constant)}"
+    return model
 
 
 def _better_model(
-    labelled: DataFrame, label: Column, simple: Column, rich: Column
-) -> tuple[Column, float | None]:
+    labelled: DataFrame, label: Column, simple: Model, rich: Model
+) -> tuple[Model, float | None]:
     """Choose on the train rows by McNemar's test, and score the choice on the test rows."""
-    hits = labelled.groupBy(
-        "row_role", (simple == label).alias("simple"), (rich == label).alias("rich")
-    ).agg(F.count("*").alias("n"))
-    counts = hits.collect()
+    guesses = _predict(_predict(labelled, simple, "simple"), rich, "rich")
+    hits = [(named(name) == label).alias(name) for name in ("simple", "rich")]
+    counts = guesses.groupBy("row_role", *hits).agg(F.count("*").alias("n")).collect()
     train = [row for row in counts if row.row_role == "train"]
     test = [row for row in counts if row.row_role == "test"]
     gained = sum(row.n for row in train if row.rich and not row.simple)

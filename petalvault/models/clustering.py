@@ -10,16 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petalvault.functions.columns import named
-from petalvault.models.features import all_finite, cheapest, squared_distance
+from petalvault.functions.columns import named, quoted
+from petalvault.models.features import finite_rows, sql_double, squared_distance, with_cheapest
 from petalvault.operators import sizing
-from petalvault.operators.boxplot import ranked
 from petalvault.operators.groups import Running, with_running
-from petalvault.operators.values import value_counts
+from petalvault.operators.values import ranked, value_counts
 from petalvault.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The mean of each cluster that has rows, by its number.
 Centres = dict[int, list[float]]
 
 _MOST_STEPS = 300
@@ -38,55 +38,53 @@ def cluster(
     Steps are taken until at most ``settled_share`` of the rows have a nearer mean than their own.
     A step is one aggregation over the distinct points, and returns ``k`` rows.
     """
-    usable = rows.where(all_finite(measures))
-    band = _equal_bands(usable, band_by, id_column, k).alias("band")
-    points = materialize(usable.groupBy(*measures, band).agg(F.count("*").alias("n")))
+    usable = finite_rows(rows, measures)
+    banded = usable.withColumn("band", _equal_bands(usable, band_by, id_column, k))
+    distinct = banded.groupBy(*measures, "band").agg(F.count("*").alias("n"))
+    points = finite_rows(materialize(distinct), measures)
 
-    assignment = F.col("band")
-    centres, _ = _step(points, measures, assignment, assignment)
+    centres = None
+    means, _ = _step(points, measures, None, None)
     for step in range(1, _MOST_STEPS + 1):
-        nearest = _nearest(measures, centres)
-        next_centres, moved_share = _step(points, measures, nearest, assignment)
+        next_means, moved_share = _step(points, measures, means, centres)
         if moved_share <= settled_share:
-            log.info("%d clusters settled after %d steps", len(centres), step)
+            log.info("%d clusters settled after %d steps", len(means), step)
             break
-        assignment, centres = nearest, next_centres
+        centres, means = means, next_means
     else:
         log.warning("%.1f%% of the rows were still moving at the last step", 100 * moved_share)
 
     distance = F.lit(None).cast("double")
-    for number, centre in centres.items():
-        own = F.sqrt(F.expr(squared_distance(measures, centre)))
-        distance = F.when(F.col("cluster_no") == number, own).otherwise(distance)
-    return (
-        usable.withColumn("band", band)
-        .withColumn("cluster_no", assignment)
-        .select(id_column, "cluster_no", distance.alias("distance_cm"))
-    )
-
-
-def _nearest(measures: Sequence[str], centres: Centres) -> Column:
-    index = cheapest([squared_distance(measures, centre) for centre in centres.values()])
-    return F.get(F.lit(list(centres)).cast("array<int>"), index)
+    for number, mean in means.items():
+        own = F.expr(f"sqrt({squared_distance(measures, mean)})")
+        distance = F.when(named("cluster_no") == number, own).otherwise(distance)
+    assigned = _assign(banded, measures, centres, "cluster_no")
+    return assigned.select(id_column, "cluster_no", distance.alias("distance_cm"))
 
 
 def _step(
-    points: DataFrame, measures: Sequence[str], assignment: Column, previous: Column
+    points: DataFrame, measures: Sequence[str], centres: Centres | None, last: Centres | None
 ) -> tuple[Centres, float]:
-    """The mean of each cluster that has rows, and the share of rows that changed cluster."""
-    n = F.col("n")
-    clusters = (
-        points.withColumns({"cluster_no": assignment, "previous": previous})
-        .groupBy("cluster_no")
-        .agg(
-            F.array(*[F.sum(named(name) * n) / F.sum(n) for name in measures]).alias("mean"),
-            F.sum(n).alias("n"),
-            F.sum(F.when(F.col("previous") != F.col("cluster_no"), n).otherwise(0)).alias("moved"),
-        )
-        .collect()
-    )
+    """The means of the clusters around ``centres``, and the share of rows that changed cluster."""
+    weighted = ", ".join(f"sum({quoted(name)} * n) / sum(n)" for name in measures)
+    totals = [f"array({weighted}) mean", "sum(n) n", "sum(if(cluster_no = before, 0, n)) moved"]
+    assigned = _assign(_assign(points, measures, last, "before"), measures, centres, "cluster_no")
+    clusters = sorted(assigned.groupBy("cluster_no").agg(*map(F.expr, totals)).collect())
     moved_share = sum(row.moved for row in clusters) / max(sum(row.n for row in clusters), 1)
-    return {row.cluster_no: row.mean for row in sorted(clusters)}, moved_share
+    return {row.cluster_no: row.mean for row in clusters}, moved_share
+
+
+def _assign(
+    points: DataFrame, measures: Sequence[str], centres: Centres | None, column: str
+) -> DataFrame:
+    """Add the number of the nearest centre, or of the point's band if there are no centres yet."""
+    if not centres:
+        return points.withColumn(column, named("band"))
+    distances = [
+        squared_distance(measures, centres[number]) if number in centres else "NULL"
+        for number in range(max(centres) + 1)
+    ]
+    return with_cheapest(points, distances, column)
 
 
 def _equal_bands(rows: DataFrame, measure: str, id_column: str, k: int) -> Column:
@@ -95,26 +93,22 @@ def _equal_bands(rows: DataFrame, measure: str, id_column: str, k: int) -> Colum
     The counts of distinct values show at which value each band begins, so only the rows that tie
     on one of those values have to be sorted.
     """
-    total, band = F.col("total"), F.col("band")
-    first_rank = band * F.expr(f"total DIV {k}") + F.least(band, total % k)
+    first_rank = f"band * (total DIV {k}) + least(band, total % {k})"
     beginnings = (
         ranked(value_counts(rows, [measure]), ["measure"])
-        .withColumn("band", F.explode(F.lit(list(range(k)))))
-        .withColumn("tie_no", first_rank - F.col("below"))
-        .where((band > 0) & F.col("tie_no").between(0, F.col("n") - 1))
+        .selectExpr("*", f"explode(sequence(0, {k - 1})) AS band")
+        .withColumn("tie_no", F.expr(f"{first_rank} - below"))
+        .where("band > 0 AND tie_no BETWEEN 0 AND n - 1")
         .select("value", "tie_no")
         .collect()
     )
-    ties = rows.select(named(measure).alias("value"), named(id_column).alias("id")).where(
-        F.col("value").isin([value for value, _ in beginnings])
-    )
-    numbered = with_running(sizing.reusable(ties), ["value"], ["id"], tie_no=Running("sum", F.lit(1)))
-    is_beginning = F.lit(False)
-    for value, tie_no in beginnings:
-        is_beginning |= (F.col("value") == value) & (F.zeroifnull("tie_no") == tie_no)
+    ties = rows.select(named(measure).alias("value"), named(id_column).alias("id"))
+    ties = sizing.reusable(ties.where(F.col("value").isin([value for value, _ in beginnings])))
+    numbered = with_running(ties, ["value"], ["id"], tie_no=Running("sum", F.lit(1)))
+    wanted = [f"value = {sql_double(at)} AND zeroifnull(tie_no) = {no}" for at, no in beginnings]
 
     number = F.lit(0)
-    for value, row_id, _ in numbered.where(is_beginning).collect():
-        reached = (named(measure) > value) | ((named(measure) == value) & (named(id_column) >= row_id))
-        number += reached.cast("int")
+    for value, row_id, _ in numbered.where(" OR ".join(["false", *wanted])).collect():
+        tied_and_later = (named(measure) == value) & (named(id_column) >= row_id)
+        number += ((named(measure) > value) | tied_and_later).cast("int")
     return number

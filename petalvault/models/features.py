@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from operator import and_
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.functions.columns import named, quoted
@@ -17,9 +17,11 @@ _FAR_OUT = 3.0
 _FOLDS = 5
 
 
-def all_finite(columns: Sequence[str]) -> Column:
-    """Whether every one of ``columns`` is finite."""
-    return reduce(and_, [is_finite(named(name)) for name in columns])
+def finite_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which every one of ``columns`` is finite."""
+    finite = rows.where(reduce(and_, [is_finite(named(name)) for name in columns]))
+    # This changes no value. It marks the columns as never null, which halves a model's code.
+    return finite.withColumns({name: F.coalesce(named(name), F.lit(0.0)) for name in columns})
 
 
 def split_role(id_column: str) -> Column:
@@ -43,10 +45,11 @@ def is_typical(columns: Sequence[str], quartiles: Sequence[Sequence[float]]) ->
 
 
 def moments(columns: Sequence[str], among: str = "true") -> list[Column]:
-    """Aggregates ``n``, ``means`` and ``covariances`` (the upper triangle) where ``among`` holds."""
+    """Aggregates ``n``, ``means`` and ``covariances`` (upper triangle) where ``among`` holds."""
     names, only = [quoted(name) for name in columns], f"FILTER (WHERE {among})"
     means = [f"avg({name}) {only}" for name in names]
-    covariances = [f"covar_pop({a}, {b}) {only}" for a, b in combinations_with_replacement(names, 2)]
+    pairs = combinations_with_replacement(names, 2)
+    covariances = [f"covar_pop({first}, {second}) {only}" for first, second in pairs]
     return [
         F.expr(f"count(*) {only}").alias("n"),
         F.expr(f"array({', '.join(means)})").alias("means"),
@@ -73,16 +76,17 @@ def squared_distance(
 
     A model has hundreds of terms, which are far quicker to build as text than call by call.
     """
-    offsets = [f"({quoted(name)} - {sql_double(at)})" for name, at in zip(columns, centre, strict=True)]
+    offsets = [f"({quoted(name)} - {sql_double(centre[i])})" for i, name in enumerate(columns)]
     if whitening is not None:
         offsets = [
-            "(" + " + ".join(f"{sql_double(w)} * {d}" for w, d in zip(row, offsets, strict=True) if w) + ")"
+            " + ".join(f"{sql_double(row[i])} * {offsets[i]}" for i in np.flatnonzero(row))
             for row in whitening
         ]
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
+    return " + ".join(f"pow({offset}, 2)" for offset in offsets)
 
 
-def cheapest(costs: Sequence[str]) -> Column:
-    """The zero-based index of the lowest of the SQL ``costs``; the first of equals."""
-    ranked = [f"named_struct('cost', {cost}, 'index', {index})" for index, cost in enumerate(costs)]
-    return F.expr(f"least({', '.join(ranked)}).index") if len(costs) > 1 else F.lit(0)
+def with_cheapest(rows: DataFrame, costs: Sequence[str], column: str) -> DataFrame:
+    """Add the zero-based index of the lowest of the SQL ``costs``; the first of equals."""
+    priced = rows.withColumn("_costs", F.expr(f"array({', '.join(costs)})"))
+    index = F.expr("INT(array_position(_costs, array_min(_costs))) - 1")
+    return priced.withColumn(column, index).drop("_costs")

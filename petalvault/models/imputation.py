@@ -41,24 +41,20 @@ def impute(rows: DataFrame, layout: Layout, target: str, id_column: str) -> Impu
     """
     inputs = [name for name in layout.measures if name != target]
     actual = named(target)
-    usable = (
-        rows.where(features.all_finite(inputs))
-        .withColumn(target, finite_or_null(actual))
-        .withColumn("row_role", F.when(actual.isNull(), "missing").otherwise(features.split_role(id_column)))
-    )
-    predictions = _with_predictions(usable, inputs, target, layout.label).select(
-        id_column, "row_role", actual, "predicted_cm"
-    )
-    squared_error = F.avg(F.pow(F.col("predicted_cm") - actual, 2))
-    (test_error,) = predictions.where(F.col("row_role") == "test").agg(F.sqrt(squared_error)).first()
+    role = F.when(actual.isNull(), "missing").otherwise(features.split_role(id_column))
+    usable = features.finite_rows(rows, inputs).withColumn(target, finite_or_null(actual))
+    predicted = _predict(usable.withColumn("row_role", role), inputs, target, layout.label)
+    error = F.sqrt(F.avg(F.pow(F.col("predicted_cm") - actual, 2)))
+    (test_error,) = predicted.where("row_role = 'test'").agg(error).first()
     log.info("test error: %s cm", test_error)
-    return Imputation(predictions, test_error)
+    return Imputation(predicted.select(id_column, "row_role", actual, "predicted_cm"), test_error)
 
 
-def _with_predictions(usable: DataFrame, inputs: Sequence[str], target: str, label: str) -> DataFrame:
+def _predict(usable: DataFrame, inputs: Sequence[str], target: str, label: str) -> DataFrame:
     columns = [*inputs, target]
-    train = usable.where(F.col("row_role") == "train")
-    overall_mean, quartiles = train.agg(F.avg(named(target)), features.quartile_pairs(columns)).first()
+    train = usable.where("row_role = 'train'")
+    overall = train.agg(F.avg(named(target)), features.quartile_pairs(columns))
+    overall_mean, quartiles = overall.first()
     if overall_mean is None:
         return usable.withColumn("predicted_cm", F.lit(None).cast("double"))
 

@@ -13,12 +13,31 @@ from pyspark.sql import functions as F
 
 from petalvault.functions.columns import named
 from petalvault.functions.text import finite_or_null
-from petalvault.operators.groups import Running, with_running, with_totals
+from petalvault.operators import sizing
+from petalvault.operators.groups import attach, with_totals
+from petalvault.operators.values import ranked, value_counts
+from petalvault.sources.scratch import cached, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_PARTS = ("whisker_lo", *QUARTILES, "whisker_hi")
 FENCE_FACTOR = 1.5
 
+# The zero-based rank of each quartile, and the whole ranks on either side of it.
+_RANKS = {name: f"({share}D * (total - 1))" for name, share in QUARTILES.items()}
+_NEIGHBOUR_RANKS = {
+    f"{name}_{side}": f"{side}({rank})"
+    for name, rank in _RANKS.items()
+    for side in ("floor", "ceil")
+}
+_INSIDE_FENCES = "value BETWEEN fence_lo AND fence_hi"
+_LEVELS = {
+    "whisker_lo": f"least(max(q1), min(if({_INSIDE_FENCES}, value, NULL)))",
+    **{name: f"max({name})" for name in QUARTILES},
+    "whisker_hi": f"greatest(max(q3), max(if({_INSIDE_FENCES}, value, NULL)))",
+}
+# Consecutive values fall into bands whose ends differ by about a quarter of a percent.
+_BAND = "struct(signum(value) sign, floor(256 * log2(abs(value))) magnitude)"
+
 
 class Fences(NamedTuple):
     """Values strictly below ``low`` or above ``high`` are outliers."""
@@ -27,56 +46,60 @@ class Fences(NamedTuple):
     high: float
 
 
-def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``total``, the number of values in the group, and ``below``, how many are smaller."""
-    sized = with_totals(counts, by, total=F.sum("n"))
-    return with_running(sized, by, ["value"], below=Running("sum", "n")).fillna(0, ["below"])
-
-
-def quartiles(ranked_counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group of :func:`ranked` counts, with its quartiles and fences."""
-    neighbours = _neighbours()
-    found = ranked_counts.groupBy(*by, "total").agg(
-        *[value.alias(name) for name, value in neighbours.items()]
-    )
-    return _with_box(found).drop("total", *neighbours)
-
-
 def box_stats(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``n``, the quartiles, ``whisker_lo``, ``whisker_hi`` and ``n_outliers``.
 
     A whisker ends at the furthest value on or inside its fence, but never inside the box.
     """
-    return _summary(_fenced(counts, by), by)
+    statistics = [
+        "sum(n) AS n",
+        *[f"{_LEVELS[name]} AS {name}" for name in (*QUARTILES, "whisker_lo", "whisker_hi")],
+        f"sum(if({_INSIDE_FENCES}, 0, n)) AS n_outliers",
+    ]
+    return _fenced(counts, by).groupBy(*by).agg(*map(F.expr, statistics))
 
 
 def box_parts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """All that a box plot draws, as ``part``, ``value`` and ``n``: its levels and its outliers."""
-    fenced = _fenced(counts, by)
-    levels = _summary(fenced, by).unpivot([*by, "n"], list(BOX_PARTS), "part", "value")
-    outliers = fenced.where(~_inside_fences()).select(
-        *by, F.lit("outlier").alias("part"), "value", "n"
+    levels = ", ".join(f"'{name}', {_LEVELS[name]}" for name in BOX_PARTS)
+    # The values inside the fences form one group, which gives the levels; each other is its own.
+    return (
+        _fenced(counts, by)
+        .withColumn("outlier", F.expr(f"if({_INSIDE_FENCES}, NULL, value)"))
+        .groupBy(*by, "outlier")
+        .agg(
+            F.expr(f"if(outlier IS NULL, map({levels}), map('outlier', outlier)) AS parts"),
+            F.expr("if(outlier IS NULL, max(total), sum(n)) AS n"),
+        )
+        .select(*by, F.explode("parts").alias("part", "value"), "n")
     )
-    return outliers.unionByName(levels)
 
 
-def measure_fences(counts: DataFrame) -> dict[str, Fences]:
-    """The fences of each measure that has values. Only one row per measure is collected."""
-    boxes = quartiles(ranked(counts, ["measure"]), ["measure"]).collect()
+def quartiles(ranked_counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group of ranked value counts, with its ``total``, quartiles and fences."""
+    neighbours = [value.alias(name) for name, value in _neighbours().items()]
+    found = ranked_counts.groupBy(*by, "total").agg(*neighbours)
+    return _with_box(found).drop(*_NEIGHBOUR_RANKS)
+
+
+def measure_fences(rows: DataFrame, measures: Sequence[str]) -> dict[str, Fences]:
+    """The fences of each measure that has finite values. One row per measure is collected."""
+    by = ["measure"]
+    boxes = quartiles(ranked(_narrowed(value_counts(rows, measures), by), by), by).collect()
     return {box["measure"]: Fences(box["fence_lo"], box["fence_hi"]) for box in boxes}
 
 
-def outlier_side(value: Column, fences: Fences | None) -> Column:
-    """``low`` or ``high`` for a finite value outside the fences, otherwise null."""
-    if fences is None:
-        return F.lit(None).cast("string")
-    finite = finite_or_null(value)
-    return F.when(finite < fences.low, "low").when(finite > fences.high, "high")
+def outliers(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`outlying_cells` by the table's own fences. A large input is computed only once."""
+    if sizing.is_small(rows):
+        return outlying_cells(rows, measures, measure_fences(rows, measures), keep)
+    with cached(rows):
+        return materialize(outlying_cells(rows, measures, measure_fences(rows, measures), keep))
 
 
 def is_outlying(fences: Mapping[str, Fences]) -> Column:
-    """Whether any measure of the row lies outside its fences."""
-    sides = [outlier_side(named(name), own) for name, own in fences.items()]
+    """Whether any measure of the row is finite and outside its fences."""
+    sides = [_side(name, own) for name, own in fences.items()]
     return F.coalesce(*sides, F.lit(None)).isNotNull()
 
 
@@ -88,51 +111,56 @@ def outlying_cells(
         F.struct(
             F.lit(name).alias("measure"),
             named(name).alias("value"),
-            outlier_side(named(name), fences.get(name)).alias("side"),
+            _side(name, fences.get(name)).alias("side"),
         )
         for name in measures
     ]
-    return rows.select(*keep, F.inline(F.array(*cells))).where(F.col("side").isNotNull())
-
+    return rows.select(*keep, F.inline(F.array(*cells))).where("side IS NOT NULL")
 
-def _fenced(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _with_box(with_totals(ranked(counts, by), by, **_neighbours()))
 
+def _side(measure: str, fences: Fences | None) -> Column:
+    if fences is None:
+        return F.lit(None).cast("string")
+    value = finite_or_null(named(measure))
+    return F.when(value < fences.low, "low").when(value > fences.high, "high")
 
-def _inside_fences() -> Column:
-    return F.col("value").between(F.col("fence_lo"), F.col("fence_hi"))
 
+def _fenced(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    if sizing.is_small(counts):
+        return _with_box(with_totals(ranked(counts, by), by, **_neighbours()))
+    return attach(counts, quartiles(ranked(_narrowed(counts, by), by), by), by)
 
-def _summary(fenced: DataFrame, by: Sequence[str]) -> DataFrame:
-    inside = _inside_fences()
-    return fenced.groupBy(*by).agg(
-        F.sum("n").alias("n"),
-        *[F.max(name).alias(name) for name in QUARTILES],
-        F.least(F.max("q1"), F.min(F.when(inside, F.col("value")))).alias("whisker_lo"),
-        F.greatest(F.max("q3"), F.max(F.when(inside, F.col("value")))).alias("whisker_hi"),
-        F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
-    )
 
+def _narrowed(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Far fewer value counts with the same quartiles, found without sorting the values.
 
-def _rank(share: float) -> Column:
-    return (F.col("total") - 1) * share
+    Counting by narrow bands shows which bands hold the wanted ranks. Those keep their values, and
+    every other band is replaced by its lowest.
+    """
+    if sizing.is_small(counts):
+        return counts
+    banded = counts.withColumn("band", F.expr(_BAND))
+    totals = banded.groupBy(*by, "band").agg(F.min("value").alias("value"), F.sum("n").alias("n"))
+    bands = ranked(materialize(totals), by)
+    ranks = _NEIGHBOUR_RANKS.values()
+    wanted = " OR ".join(f"{rank} - below BETWEEN 0 AND n - 1" for rank in ranks)
+    detail = attach(banded, bands.where(wanted).select(*by, "band"), [*by, "band"]).drop("band")
+    return materialize(detail.unionByName(bands.where(f"NOT ({wanted})").select(*counts.columns)))
 
 
 def _neighbours() -> dict[str, Column]:
     """Aggregates for the two sorted values around the rank of each quartile."""
-    below, value = F.col("below"), F.col("value")
     return {
-        f"{name}_{side}": F.max(F.when(below <= nearest(_rank(share)), value))
-        for name, share in QUARTILES.items()
-        for side, nearest in (("under", F.floor), ("over", F.ceil))
+        name: F.expr(f"max(if(below <= {rank}, value, NULL))")
+        for name, rank in _NEIGHBOUR_RANKS.items()
     }
 
 
 def _with_box(rows: DataFrame) -> DataFrame:
-    def interpolated(name: str, share: float) -> Column:
-        under, over, rank = F.col(f"{name}_under"), F.col(f"{name}_over"), _rank(share)
-        return under + (over - under) * (rank - F.floor(rank))
-
-    reach = (F.col("q3") - F.col("q1")) * FENCE_FACTOR
-    boxed = rows.withColumns({name: interpolated(name, p) for name, p in QUARTILES.items()})
-    return boxed.withColumns({"fence_lo": F.col("q1") - reach, "fence_hi": F.col("q3") + reach})
+    interpolated = [
+        f"{name}_floor + ({name}_ceil - {name}_floor) * ({rank} - floor({rank})) AS {name}"
+        for name, rank in _RANKS.items()
+    ]
+    reach = f"{FENCE_FACTOR}D * (q3 - q1)"
+    boxed = rows.selectExpr("*", *interpolated)
+    return boxed.selectExpr("*", f"q1 - {reach} AS fence_lo", f"q3 + {reach} AS fence_hi")

@@ -4,12 +4,12 @@ A download is one request and the server's answer. Its body is its chunks in ord
 stored in any order and more than once.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.functions.names import file_name_of, is_https, output_name_of
 from petalvault.operators import sizing
-from petalvault.operators.groups import latest
+from petalvault.operators.groups import earlier_rows, latest
 
 DOWNLOAD_SCHEMA = (
     "download_id bigint, url string, requested_at timestamp, redirect_url string, "
@@ -88,9 +88,7 @@ def body_parts(
     marked = chunks.withColumns(
         {"block": block, "line_end": F.regexp_instr(as_latin_1, F.lit(_SURE_LINE_END))}
     )
-    earlier_blocks = (
-        Window.partitionBy("download_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_blocks = earlier_rows(["download_id"], ["block"])
     last_cut_block = F.max(F.when(F.col("cut_chunk").isNotNull(), F.col("block")))
     blocks = (
         marked.groupBy("download_id", "block")

@@ -1,6 +1,7 @@
 """Encrypting and decrypting whole tables, one token per cell. Nothing here shuffles."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +9,8 @@ from pyspark.sql.types import StructType
 
 from petalvault.functions.cipher import is_void, seal, token_bytes, unseal
 from petalvault.functions.columns import named, pinned
-from petalvault.functions.keys import InvalidKeyError, Key, require_key
-from petalvault.functions.text import to_number, to_text
-
-Keys = Key | Sequence[Key]
-
-
-def stringify(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Turn ``columns`` (default: all) into the text that is encrypted and published."""
-    schema = rows.schema
-    return rows.withColumns(
-        {name: to_text(named(name), schema[name].dataType) for name in columns or rows.columns}
-    )
+from petalvault.functions.keys import Key, Keys, key_list, require_key
+from petalvault.operators.cells import stringify, with_numbers, with_types
 
 
 def encrypt(rows: DataFrame, key: Key, columns: Sequence[str] | None = None) -> DataFrame:
@@ -27,10 +18,9 @@ def encrypt(rows: DataFrame, key: Key, columns: Sequence[str] | None = None) ->
 
     Tokens differ on every evaluation, so filter before encrypting and never join on them.
     """
-    secret = require_key(key).column(rows.sparkSession)
     columns = columns or rows.columns
-    tokens = {name: seal(named(name), secret) for name in columns}
-    return stringify(rows, columns).withColumns(tokens)
+    keyed, (key_name,) = _with_keys(stringify(rows, columns), require_key(key))
+    return keyed.withColumns({name: _sealed(name, key_name) for name in columns}).drop(key_name)
 
 
 def decrypt(
@@ -41,24 +31,19 @@ def decrypt(
     A cell that opens under none of ``keys`` is bad. By default it becomes null and is named in a
     new column, ``bad_columns``. With ``strict`` it fails the job, and no column is added.
     """
-    secrets = _key_columns(rows, keys)
-    columns = columns or rows.columns
-    spare = {name: f"_text_{position}" for position, name in enumerate(columns)}
-    opened = rows.withColumns({spare[name]: _open(name, secrets) for name in columns})
-    bad = {name: F.col(spare[name]).isNull() & ~is_void(named(name)) for name in columns}
-    texts = {name: F.col(spare[name]) for name in columns}
-    if strict:
-        for name in columns:
-            failure = F.raise_error(F.lit(f"a cell of column {name} is damaged or has another key"))
-            texts[name] = F.when(bad[name], failure).otherwise(texts[name])
-    else:
-        texts["bad_columns"] = F.concat_ws(",", *[F.when(bad[name], name) for name in columns])
-    return opened.withColumns(texts).drop(*spare.values())
+    columns = tuple(columns or rows.columns)
+    keyed, key_names = _with_keys(rows, keys)
+    opened = {_text_name(index): _opened(name, key_names) for index, name in enumerate(columns)}
+    texts = keyed.withColumns(opened).withColumns(_checked(columns)).drop(*key_names, *opened)
+    if not strict:
+        return texts
+    problem = "concat('a cell is damaged or has another key, in: ', bad_columns)"
+    return texts.where(f"assert_true(bad_columns = '', {problem}) IS NULL").drop("bad_columns")
 
 
 def is_intact() -> Column:
     """Whether :func:`decrypt` found no bad cell in the row."""
-    return F.col("bad_columns") == ""
+    return F.expr("bad_columns = ''")
 
 
 def decrypt_typed(rows: DataFrame, keys: Keys, schema: StructType) -> DataFrame:
@@ -68,28 +53,32 @@ def decrypt_typed(rows: DataFrame, keys: Keys, schema: StructType) -> DataFrame:
 
 def decrypt_numbers(rows: DataFrame, keys: Keys, columns: Sequence[str]) -> DataFrame:
     """Replace ``columns`` by doubles; null where a cell does not open or holds no number."""
-    secrets = _key_columns(rows, keys)
-    texts = rows.withColumns({name: _open(name, secrets) for name in columns})
-    return texts.withColumns({name: pinned(to_number(named(name))) for name in columns})
+    keyed, key_names = _with_keys(rows, keys)
+    texts = keyed.withColumns({name: _opened(name, key_names) for name in columns})
+    return with_numbers(texts.drop(*key_names), columns)
+
+
+def _with_keys(rows: DataFrame, keys: Keys) -> tuple[DataFrame, tuple[str, ...]]:
+    secrets = {f"_key_{i}": key.column(rows.sparkSession) for i, key in enumerate(key_list(keys))}
+    return rows.withColumns(secrets), tuple(secrets)
 
 
-def with_types(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Undo :func:`stringify` for the columns of ``schema``."""
-    typed = {field.name: named(field.name).cast(field.dataType) for field in schema}
-    return texts.withColumns(typed)
+def _text_name(position: int) -> str:
+    return f"_text_{position}"
 
 
-def key_list(keys: Keys) -> list[Key]:
-    """One key or several as a checked, non-empty list."""
-    listed = [require_key(key) for key in (keys if isinstance(keys, list | tuple) else [keys])]
-    if not listed:
-        raise InvalidKeyError("no key was given")
-    return listed
+@cache
+def _sealed(name: str, key_name: str) -> Column:
+    return seal(named(name), named(key_name))
 
 
-def _key_columns(rows: DataFrame, keys: Keys) -> list[Column]:
-    return [key.column(rows.sparkSession) for key in key_list(keys)]
+@cache
+def _opened(name: str, key_names: tuple[str, ...]) -> Column:
+    return pinned(unseal(token_bytes(named(name)), [named(key_name) for key_name in key_names]))
 
 
-def _open(name: str, secrets: Sequence[Column]) -> Column:
-    return pinned(unseal(token_bytes(named(name)), secrets))
+@cache
+def _checked(columns: tuple[str, ...]) -> dict[str, Column]:
+    texts = {name: named(_text_name(index)) for index, name in enumerate(columns)}
+    bad = [F.when(text.isNull() & ~is_void(named(name)), name) for name, text in texts.items()]
+    return texts | {"bad_columns": pinned(F.concat_ws(",", *bad))}

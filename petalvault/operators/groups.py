@@ -70,7 +70,7 @@ def with_running(
     and starts from what the slices before it carry over.
     """
     if sizing.is_small(rows):
-        earlier = _earlier_rows(by, order)
+        earlier = earlier_rows(by, order)
         return rows.withColumns(
             {name: _AGGREGATES[kind](value).over(earlier) for name, (kind, value) in totals.items()}
         )
@@ -79,7 +79,7 @@ def with_running(
     ranged = rows.repartitionByRange(sizing.task_count(rows), *by, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     in_slice = [*by, "_slice"]
-    earlier = _earlier_rows(in_slice, order)
+    earlier = earlier_rows(in_slice, order)
     merged = {
         name: _MERGES[kind](F.col(f"_carried_{name}"), _AGGREGATES[kind](value).over(earlier))
         for name, (kind, value) in totals.items()
@@ -109,7 +109,8 @@ def _one_per_group(
     return rows.groupBy(*by).agg(chosen.alias("_row")).select(*by, "_row.*")
 
 
-def _earlier_rows(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+def earlier_rows(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """A plain window over the rows before the current one, for groups of bounded size."""
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -118,7 +119,7 @@ def _carried_over(sliced: DataFrame, by: Sequence[str], totals: dict[str, Runnin
     per_slice = sliced.groupBy(*by, "_slice").agg(
         *[_AGGREGATES[kind](value).alias(name) for name, (kind, value) in totals.items()]
     )
-    earlier = _earlier_rows(by, ["_slice"])
+    earlier = earlier_rows(by, ["_slice"])
     carried = [
         _AGGREGATES[total.kind](name).over(earlier).alias(f"_carried_{name}")
         for name, total in totals.items()

@@ -4,17 +4,16 @@ A message is one partition and offset, however often it was delivered.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from petalvault.functions.columns import named, pinned
-from petalvault.functions.json_objects import parse_nested, parse_object, to_object
-from petalvault.functions.text import to_number
-from petalvault.operators.encryption import stringify, with_types
+from petalvault.functions.columns import named
+from petalvault.functions.json_objects import object_values, to_object
+from petalvault.layout import Layout
+from petalvault.operators.cells import stringify, with_numbers, with_types
 
 POSITION = ("partition_no", "offset_no")
 DELIVERY_SCHEMA = "partition_no int, offset_no bigint, sent_at timestamp, payload binary"
@@ -27,7 +26,9 @@ def encode(rows: DataFrame) -> DataFrame:
 
 def each_once(deliveries: DataFrame) -> DataFrame:
     """Drop repeated deliveries. Equal payloads at different offsets all stay."""
-    return deliveries.dropDuplicates(list(POSITION))
+    # Repeats are exact copies. A batch drops them by hashing whole rows, which needs no sort; a
+    # stream remembers just the position.
+    return deliveries.dropDuplicates(list(POSITION) if deliveries.isStreaming else None)
 
 
 def decode(messages: DataFrame, columns: Sequence[str], *, strict: bool = False) -> DataFrame:
@@ -36,36 +37,21 @@ def decode(messages: DataFrame, columns: Sequence[str], *, strict: bool = False)
     ``status`` is ``ok`` for exactly one strict JSON object in UTF-8, ``empty`` for no payload and
     ``invalid`` otherwise. With ``strict``, a message that is not ``ok`` fails the job.
     """
-    text = F.col("payload").cast("string")
-    record = F.col("_record")
-    parsed = messages.withColumn("_record", parse_object(text, columns))
-    if columns:
-        nested = reduce(or_, [F.ascii(record[name]).isin(ord("["), ord("{")) for name in columns])
-        as_written = F.when(nested, parse_nested(text, columns)).otherwise(record)
-        parsed = parsed.withColumn("_record", pinned(as_written))
+    parsed = messages.withColumn("_values", _values(tuple(columns)))
     if strict:
         problem = F.format_string("invalid message at partition %d, offset %d", *POSITION)
-        parsed = parsed.where(F.when(record.isNotNull(), True).otherwise(F.raise_error(problem)))
-    status = (
-        F.when(record.isNotNull(), "ok")
-        .when(F.octet_length("payload") > 0, "invalid")
-        .otherwise("empty")
-    )
-    values = {name: record[name] for name in columns}
-    return parsed.withColumns({"status": status, **values}).drop("_record")
+        parsed = parsed.where(F.isnull(F.assert_true(F.isnotnull("_values"), problem)))
+    return parsed.withColumns(_unpacked(tuple(columns))).drop("_values")
 
 
 def is_valid() -> Column:
     """Whether :func:`decode` could read the message."""
-    return F.col("status") == "ok"
+    return F.expr("status = 'ok'")
 
 
-def decode_numbers(
-    messages: DataFrame, measures: Sequence[str], texts: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`decode`, with ``measures`` as doubles where they are numbers, quoted or not."""
-    numbers = {name: pinned(to_number(named(name))) for name in measures}
-    return decode(messages, [*measures, *texts]).withColumns(numbers)
+def decode_records(messages: DataFrame, layout: Layout) -> DataFrame:
+    """:func:`decode`, with the measures as doubles where they are numbers, quoted or not."""
+    return with_numbers(decode(messages, layout.columns), layout.measures)
 
 
 def decode_typed(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -74,7 +60,8 @@ def decode_typed(messages: DataFrame, schema: StructType) -> DataFrame:
     return with_types(texts, schema)
 
 
-def display_line(columns: Sequence[str]) -> Column:
+@cache
+def display_line(columns: tuple[str, ...]) -> Column:
     """The line that the consumer prints for a decoded message."""
     pairs = [
         F.concat(F.lit(f"{name}="), F.coalesce(named(name), F.lit("None"))) for name in columns
@@ -87,3 +74,19 @@ def display_line(columns: Sequence[str]) -> Column:
         F.lit(" | "),
         F.concat_ws("  ", *pairs),
     )
+
+
+@cache
+def _values(columns: tuple[str, ...]) -> Column:
+    return object_values(F.col("payload").cast("string"), columns)
+
+
+@cache
+def _unpacked(columns: tuple[str, ...]) -> dict[str, Column]:
+    values = F.col("_values")
+    status = (
+        F.when(values.isNotNull(), "ok")
+        .when(F.octet_length("payload") > 0, "invalid")
+        .otherwise("empty")
+    )
+    return {"status": status} | {name: values[index] for index, name in enumerate(columns)}

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.operators import sizing
-from petalvault.operators.boxplot import FENCE_FACTOR, quartiles, ranked
+from petalvault.operators.boxplot import FENCE_FACTOR, quartiles
 from petalvault.operators.groups import attach, with_totals
+from petalvault.operators.values import ranked
 from petalvault.sources.scratch import materialize
 
 # Executors get this module's task code with the task, so they need not install the package.
@@ -106,7 +107,7 @@ def _peel_across_tasks(counts: DataFrame, by: Sequence[str]) -> Iterator[DataFra
         )
         too_low, too_high = value < F.col("fence_lo"), value > F.col("fence_hi")
         outcome = materialize(
-            attach(left, quartiles(left, by), by)
+            attach(left, quartiles(left, by).drop("total"), by)
             .groupBy(*by, "skipped", "q1", "q3")
             .agg(
                 F.lit(round_no).alias("round_no"),

@@ -27,7 +27,7 @@ def start_columns() -> dict[str, Column]:
     A group with no position, or one outside the partition, starts at the earliest message.
     """
     saved = F.col("next_offset")
-    usable = F.coalesce(saved.between(F.col("first_offset"), F.col("last_offset") + 1), F.lit(False))
+    usable = saved.isNotNull() & saved.between(F.col("first_offset"), F.col("last_offset") + 1)
     return {
         "start_offset": F.when(usable, saved).otherwise(F.col("first_offset")),
         "was_reset": ~usable,

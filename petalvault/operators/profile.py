@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from petalvault.functions.columns import named
 from petalvault.functions.text import finite_or_null, is_finite
 from petalvault.operators import sizing
-from petalvault.operators.boxplot import QUARTILES, is_outlying, measure_fences, ranked
+from petalvault.operators.boxplot import QUARTILES, is_outlying, measure_fences
 from petalvault.operators.groups import attach
-from petalvault.operators.values import finite_values, long_form, value_counts
+from petalvault.operators.values import finite_values, long_form, ranked, value_counts
 
 # A quantile sketch of this accuracy is off by at most a thousandth of the ranks.
 _QUANTILE_ACCURACY = 1000
@@ -44,7 +44,7 @@ def profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def outlier_rates(rows: DataFrame, measures: Sequence[str], source: str) -> DataFrame:
     """Per ``source``, the share of rows with a measure outside the fences of the whole table."""
-    fences = measure_fences(value_counts(rows, measures))
+    fences = measure_fences(rows, measures)
     return (
         rows.groupBy(source)
         .agg(F.count("*").alias("n_kept"), F.count_if(is_outlying(fences)).alias("n_outlying"))

@@ -5,14 +5,15 @@ a file is its header.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.functions.columns import named, pinned
 from petalvault.functions.fields import field_at, field_text, is_blank, split_fields
-from petalvault.functions.text import to_number
 from petalvault.layout import Layout
+from petalvault.operators.cells import with_numbers
 from petalvault.operators.groups import earliest, latest
 
 FILE_SCHEMA = "file_id bigint, file_name string, modified_at timestamp"
@@ -79,37 +80,33 @@ def may_hold(lines: DataFrame, label: str) -> DataFrame:
     return lines.where(F.col("line_text").contains(label.partition('"')[0]))
 
 
-def with_fields(
-    lines: DataFrame, columns: Sequence[str], positions: Column | None = None
-) -> DataFrame:
+def with_fields(lines: DataFrame, columns: Sequence[str], *, by_header: bool = False) -> DataFrame:
     """Add the line's fields as text ``columns``, and their number as ``n_fields``.
 
-    Fields bind in order, or at ``positions``. Missing ones are null and extra ones are dropped.
+    Fields bind in order, or ``by_header`` at the ``positions`` that each line has been given from
+    :func:`header_positions`. Missing fields are null and extra ones are dropped.
     """
-    pieces = F.col("_pieces")
-    fields = {
-        name: pinned(field_at(pieces, index if positions is None else positions[index]))
-        for index, name in enumerate(columns)
-    }
-    return (
-        lines.withColumn("_pieces", split_fields(F.col("line_text")))
-        .withColumns({**fields, "n_fields": F.size(pieces)})
-        .drop("_pieces")
-    )
-
-
-def with_numbers(texts: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Parse ``measures`` as doubles. A cell that holds no number becomes null."""
-    return texts.withColumns({name: pinned(to_number(named(name))) for name in measures})
+    pieces, fields = _field_columns(tuple(columns), by_header)
+    return lines.withColumn("_pieces", pieces).withColumns(fields).drop("_pieces")
 
 
 def to_records(
-    lines: DataFrame, layout: Layout, label: str | None = None, positions: Column | None = None
+    lines: DataFrame, layout: Layout, label: str | None = None, *, by_header: bool = False
 ) -> DataFrame:
     """Replace ``line_text`` by the layout's typed columns, keeping only ``label`` if given."""
     if label is None:
-        texts = with_fields(lines, layout.columns, positions)
+        texts = with_fields(lines, layout.columns, by_header=by_header)
     else:
-        candidates = with_fields(may_hold(lines, label), layout.columns, positions)
+        candidates = with_fields(may_hold(lines, label), layout.columns, by_header=by_header)
         texts = keep_label(candidates, layout.label, label)
-    return with_numbers(texts, layout.measures).drop("line_text", "n_fields")
+    return with_numbers(texts, layout.measures).drop("line_text", "n_fields", "positions")
+
+
+@cache
+def _field_columns(columns: tuple[str, ...], by_header: bool) -> tuple[Column, dict[str, Column]]:
+    pieces = F.col("_pieces")
+    fields = {
+        name: pinned(field_at(pieces, F.col("positions")[index] if by_header else index))
+        for index, name in enumerate(columns)
+    }
+    return split_fields(F.col("line_text")), fields | {"n_fields": F.size(pieces)}

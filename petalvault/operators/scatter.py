@@ -33,14 +33,13 @@ def density_grid(rows: DataFrame, x: str, y: str, marked: Column, bins: int = 50
         named(x).alias("x"), named(y).alias("y"), marked.alias("marked")
     )
     extent = plotted.agg(F.array(F.min("x"), F.max("x"), F.min("y"), F.max("y")))
-    across, up, corners = Axis("_across", bins), Axis("_up", bins), F.col("_extent")
-    gridded = plotted.withColumn("_extent", extent.scalar()).withColumns(
-        {**across.spanning(corners[0], corners[1]), **up.spanning(corners[2], corners[3])}
-    )
-    binned = up.with_bin(across.with_bin(gridded, F.col("x"), "x_bin"), F.col("y"), "y_bin")
+    across, up = Axis("_across", bins), Axis("_up", bins)
+    binned = plotted.withColumn("extent", extent.scalar())
+    binned = across.with_bin(across.add_to(binned, "extent[0]", "extent[1]"), "x", "x_bin")
+    binned = up.with_bin(up.add_to(binned, "extent[2]", "extent[3]"), "y", "y_bin")
     return binned.groupBy("x_bin", "y_bin").agg(
-        F.min(across.lower_edge(F.col("x_bin"))).alias("x_lo"),
-        F.min(up.lower_edge(F.col("y_bin"))).alias("y_lo"),
+        F.min(F.expr(across.lower_edge("x_bin"))).alias("x_lo"),
+        F.min(F.expr(up.lower_edge("y_bin"))).alias("y_lo"),
         F.count("*").alias("n"),
         F.count_if("marked").alias("n_kept"),
     )

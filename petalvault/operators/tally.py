@@ -1,5 +1,7 @@
 """Row counts for job reports, taken while the rows are written rather than in another pass."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -18,4 +20,8 @@ class Tally:
 
     def __getitem__(self, name: str) -> int:
         """One of the counts. Ask only after the action."""
-        return self._observation.get[name]
+        return self._counts[name]
+
+    @cached_property
+    def _counts(self) -> dict[str, int]:
+        return self._observation.get

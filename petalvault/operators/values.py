@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalvault.functions.columns import named
+from petalvault.functions.columns import quoted
 from petalvault.functions.text import is_finite
 from petalvault.operators import sizing
+from petalvault.operators.groups import Running, with_running, with_totals
 
 
 def long_form(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``measure`` (the column name) and ``value``."""
-    values = [named(name).cast("double").alias(name) for name in measures]
+    values = [F.expr(f"DOUBLE({name}) AS {name}") for name in map(quoted, measures)]
     return rows.unpivot(list(keep), values, "measure", "value")
 
 
@@ -33,3 +34,9 @@ def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = (
         .agg(F.count("*").alias("n"))
     )
     return sizing.reusable(counts)
+
+
+def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``total``, the number of values in the group, and ``below``, how many are smaller."""
+    sized = with_totals(counts, by, total=F.sum("n"))
+    return with_running(sized, by, ["value"], below=Running("sum", "n")).fillna(0, ["below"])

@@ -1,41 +1,22 @@
 """The batch job, from downloads to the topic."""
 
-import logging
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from petalvault.functions.keys import require_key
 from petalvault.plans.extract import extract
-from petalvault.plans.load import load
-from petalvault.plans.publish import publish_table
+from petalvault.plans.load import LoadReport, load
 from petalvault.settings import Settings
 from petalvault.sources.landing import LandingFolder
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class BatchReport:
-    """How many rows passed the filter, and how many were published."""
-
-    rows_kept: int
-    rows_published: int
-
 
 def run_batch(
     downloads: DataFrame, chunks: DataFrame, landing: LandingFolder, settings: Settings
-) -> BatchReport:
-    """Extract, then load and publish everything in the landing folder. The first error stops it."""
-    extract(downloads, chunks, landing, settings.download_report_dir)
-    return load_landed(downloads.sparkSession, landing, settings)
-
+) -> LoadReport:
+    """Extract, then filter, store, chart and publish all landed files as one load.
 
-def load_landed(spark: SparkSession, landing: LandingFolder, settings: Settings) -> BatchReport:
-    """Load all landed files as one, and publish the table. With no kept row the stores are empty.
-
-    Publishing comes last because it is the only step that a second run cannot overwrite.
+    The first error stops the job. If no row has the wanted label, the stores are left empty.
     """
-    rows_kept = load(landing.records(landing.files(spark), settings.label), settings)
-    published = publish_table(settings.table.read(spark), settings.key, settings.topic)
-    log.info("%d rows kept, %d published", rows_kept, published.sent)
-    return BatchReport(rows_kept, published.sent)
+    require_key(settings.key)
+    extract(downloads, chunks, landing, settings.download_report_dir)
+    landed = landing.files(downloads.sparkSession)
+    return load(landing.records(landed, settings.label), settings)

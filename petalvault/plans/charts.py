@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalvault.functions.columns import named
+from petalvault.functions.keys import Keys
 from petalvault.operators.boxplot import BOX_PARTS, box_parts
-from petalvault.operators.encryption import Keys, decrypt_numbers
-from petalvault.operators.histogram import HISTOGRAM_SCHEMA, column_histogram
+from petalvault.operators.encryption import decrypt_numbers
+from petalvault.operators.histogram import HISTOGRAM_SCHEMA, single_histogram
 from petalvault.operators.scatter import points
 from petalvault.operators.sizing import spread
 from petalvault.operators.tally import Tally
 from petalvault.operators.values import value_counts
+from petalvault.session import side_by_side
 from petalvault.settings import Charts
 from petalvault.sources.scratch import cached
 
@@ -51,12 +53,27 @@ def refresh_charts(
 ) -> ChartReport:
     """Decrypt the measures once and overwrite the three data sets in ``folder``."""
     stored = spread(tokens.select(*map(named, measures)))
-    tally = Tally(**{f"no_{name}": named(name).isNull() for name in measures})
     with cached(decrypt_numbers(stored, keys, measures)) as numbers:
-        x, y = named(charts.scatter_x).alias("x"), named(charts.scatter_y).alias("y")
-        _write(points(tally.watch(numbers).select(x, y), "x", "y"), folder, "scatter_plot")
-        _write(column_histogram(numbers, charts.histogram_of, charts.bins), folder, "histogram")
-        _write(box_parts(value_counts(numbers, measures), ["measure"]), folder, "boxplot")
+        return write_charts(numbers, folder, measures, charts)
+
+
+def write_charts(
+    numbers: DataFrame, folder: str, measures: Sequence[str], charts: Charts
+) -> ChartReport:
+    """Overwrite the three data sets from plain ``numbers``, which are read more than once."""
+    tally = Tally(**{f"no_{name}": named(name).isNull() for name in measures})
+    x, y = named(charts.scatter_x).alias("x"), named(charts.scatter_y).alias("y")
+    counts = value_counts(numbers, measures)
+
+    def write(name: str, data: DataFrame) -> None:
+        data.write.mode("overwrite").parquet(f"{folder}/{name}")
+
+    side_by_side(
+        numbers.sparkSession,
+        lambda: write("scatter_plot", points(tally.watch(numbers).select(x, y), "x", "y")),
+        lambda: write("histogram", single_histogram(counts, charts.histogram_of, charts.bins)),
+        lambda: write("boxplot", box_parts(counts, ["measure"])),
+    )
     report = ChartReport(tally["rows"], {name: tally[f"no_{name}"] for name in measures})
     log.info("charts drawn from %d rows; cells left out: %s", report.rows, report.cells_left_out)
     return report
@@ -75,7 +92,3 @@ def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     boxes = read_chart(spark, folder, "boxplot").where(level >= 0)
     levels = boxes.select(F.concat(F.lit("box_"), "measure"), level, "value")
     return scatter.union(bars).union(levels).toDF("chart", "x", "y")
-
-
-def _write(data: DataFrame, folder: str, name: str) -> None:
-    data.write.mode("overwrite").parquet(f"{folder}/{name}")

@@ -39,8 +39,8 @@ class LabelOutputs:
         listed = _label_array(labels)
         number = F.coalesce(F.array_position(listed, named(self.layout.label)), F.lit(_REMAINDER))
         numbered = spread(rows).withColumn("output_no", number.cast("int"))
-        writer = encrypt(numbered, self.key, self.layout.columns).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._rows, partitionBy="output_no")
+        writer = encrypt(numbered, self.key, self.layout.columns).write.partitionBy("output_no")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._rows)
         # The remainder exists even without rows, which also keeps the schema of an empty load.
         nothing = encrypt(rows.limit(0), self.key, self.layout.columns)
         nothing.write.mode("ignore").parquet(f"{self._rows}/output_no={_REMAINDER}")
@@ -52,7 +52,8 @@ class LabelOutputs:
     def labels(self, spark: SparkSession) -> list[str]:
         """The labels that have an output, in the order of their numbers, which start at 1."""
         index = spark.read.schema("position int, label string").parquet(self._index)
-        return [label for _, label in sorted(decrypt(index, self.key, ["label"], strict=True).collect())]
+        entries = decrypt(index, self.key, ["label"], strict=True).collect()
+        return [label for _, label in sorted(entries)]
 
     def read(self, spark: SparkSession, label: str | None) -> DataFrame:
         """The decrypted rows of one output, without opening the others; None is the remainder."""

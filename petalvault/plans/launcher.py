@@ -1,12 +1,14 @@
-"""One entry point for a deployment's five modes: all, batch, stream, preview and consumer."""
+"""One entry point for a deployment's modes: all, batch, stream, extract, preview and consumer."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from petalvault.plans.batch import BatchReport, run_batch
-from petalvault.plans.extract import extract
+from petalvault.functions.keys import require_key
+from petalvault.plans.batch import run_batch
+from petalvault.plans.extract import ExtractReport, extract
+from petalvault.plans.load import LoadReport
 from petalvault.settings import Settings
 from petalvault.sources import folders
 from petalvault.sources.landing import LandingFolder
@@ -14,34 +16,26 @@ from petalvault.sources.warehouse import preview
 from petalvault.streaming.consumer import Replay, consume
 from petalvault.streaming.watcher import Watcher
 
-MODES = ("all", "batch", "stream", "preview", "consumer")
-
-Fetcher = Callable[[], tuple[DataFrame, DataFrame]]
+MODES = ("all", "batch", "stream", "extract", "preview", "consumer")
 
 
 @dataclass(frozen=True)
 class FullRun:
     """What each step of the mode ``all`` gave."""
 
-    batch: BatchReport
+    batch: LoadReport
     watcher: Watcher
     preview: list[Row]
     replay: Replay
 
 
-def generation_suffix(spark: SparkSession, landing_dir: str) -> str:
-    """The subfolder, if any, that the landing and progress folders have moved to by resets."""
-    resets = folders.numbers_taken(spark, f"{landing_dir}/resets")
-    return f"/generation-{resets}" if resets else ""
-
-
 @dataclass(frozen=True)
 class Launcher:
     """Runs the jobs of one deployment. ``fetch`` returns fresh downloads and their chunks."""
 
     spark: SparkSession
     settings: Settings
-    fetch: Fetcher
+    fetch: Callable[[], tuple[DataFrame, ...]]
 
     def run(self, mode: str) -> object:
         """Run one of ``MODES`` to its end, and return what it gives."""
@@ -53,42 +47,56 @@ class Launcher:
         """The batch job, a reset watcher fed by a new extract, a preview and a full replay."""
         return FullRun(self.batch(), self.stream(), self.preview(), self.consumer())
 
-    def batch(self) -> BatchReport:
-        """Download, load and publish once."""
+    def batch(self) -> LoadReport:
+        """Download, load and publish once. Without a key, nothing is even downloaded."""
+        require_key(self.settings.key)
         return run_batch(*self.fetch(), self.landing(), self.settings)
 
     def stream(self) -> Watcher:
         """Reset, land the sources again, and let the watcher handle them as new files."""
+        require_key(self.settings.key)
         self.reset()
-        extract(*self.fetch(), self.landing(), self.settings.download_report_dir)
+        self.extract()
         watcher = self.watcher()
         watcher.catch_up(self.spark)
         return watcher
 
+    def extract(self) -> ExtractReport:
+        """Download into the landing folder, where a running watcher will find the files."""
+        return extract(*self.fetch(), self.landing(), self.settings.download_report_dir)
+
     def preview(self) -> list[Row]:
         """Five rows of the table, still encrypted."""
         return preview(self.settings.table.read(self.spark)).collect()
 
     def consumer(self) -> Replay:
         """Replay the topic from its earliest message."""
-        output_dir = f"{self.settings.output_dir}/consumer"
-        return consume(self.spark, self.settings.topic, output_dir, self.settings.layout).finish()
+        settings = self.settings
+        return consume(self.spark, settings.topic, settings.consumer_dir, settings.layout).finish()
 
     def reset(self) -> None:
         """Move on to an empty landing folder and no saved progress. The topic stays.
 
-        Nothing is deleted: earlier generations remain until their owner removes them.
+        Both get a new ``generation-N`` subfolder. Nothing is deleted: earlier generations remain
+        until their owner removes them.
         """
-        folders.take_number(self.spark, f"{self.settings.landing_dir}/resets")
+        folders.take_number(self.spark, self._resets)
 
     def landing(self) -> LandingFolder:
         """The landing folder in use since the last reset."""
         settings = self.settings
-        path = settings.landing_dir + generation_suffix(self.spark, settings.landing_dir)
+        path = self._current(settings.landing_dir)
         return LandingFolder(path, settings.layout, settings.files_per_trigger)
 
     def watcher(self) -> Watcher:
         """The watcher of that folder, with its saved progress."""
-        suffix = generation_suffix(self.spark, self.settings.landing_dir)
-        current = replace(self.settings, progress_dir=self.settings.progress_dir + suffix)
-        return Watcher(self.landing(), current)
+        progress_dir = self._current(self.settings.progress_dir)
+        return Watcher(self.landing(), replace(self.settings, progress_dir=progress_dir))
+
+    @property
+    def _resets(self) -> str:
+        return f"{self.settings.landing_dir}/resets"
+
+    def _current(self, folder: str) -> str:
+        resets = folders.numbers_taken(self.spark, self._resets)
+        return f"{folder}/generation-{resets}" if resets else folder

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from petalvault.functions.columns import named
-from petalvault.operators.encryption import Keys, decrypt, is_intact
+from petalvault.functions.keys import Keys
+from petalvault.operators.encryption import decrypt, is_intact
 from petalvault.operators.messages import encode
 from petalvault.operators.sizing import spread
 from petalvault.operators.tally import Tally

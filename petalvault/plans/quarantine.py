@@ -2,14 +2,14 @@
 
 import logging
 from functools import reduce
-from operator import or_
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalvault.functions.columns import named, pinned
-from petalvault.functions.text import to_number
+from petalvault.functions.columns import named
 from petalvault.layout import Layout
+from petalvault.operators.cells import with_numbers
 from petalvault.operators.records import data_lines, with_fields
 from petalvault.operators.sizing import spread
 from petalvault.sources.split import Split, write_split
@@ -23,20 +23,15 @@ def quarantine_lines(lines: DataFrame, layout: Layout, folder: str) -> Split:
     The reasons are ``short``, ``long``, ``bad_number`` and ``no_<label column>``.
     """
     width = len(layout.columns)
-    numbers = {name: f"_number_{position}" for position, name in enumerate(layout.measures)}
-    unparsed = [named(name).isNotNull() & F.col(spare).isNull() for name, spare in numbers.items()]
+    n_filled = reduce(add, [named(name).isNotNull().cast("int") for name in layout.measures])
     reason = (
         F.when(F.col("n_fields") < width, "short")
         .when(F.col("n_fields") > width, "long")
-        .when(reduce(or_, unparsed), "bad_number")
+        .when(n_filled < F.col("n_texts"), "bad_number")
         .when(named(layout.label).isNull(), f"no_{layout.label}")
     )
-    judged = (
-        with_fields(spread(data_lines(lines)), layout.columns)
-        .withColumns({spare: pinned(to_number(named(name))) for name, spare in numbers.items()})
-        .withColumn("reason", reason)
-        .withColumns({name: F.col(spare) for name, spare in numbers.items()})
-    )
+    texts = with_fields(spread(data_lines(lines)), layout.columns).withColumn("n_texts", n_filled)
+    judged = with_numbers(texts, layout.measures).withColumn("reason", reason)
     split = write_split(
         judged,
         F.col("reason").isNull(),

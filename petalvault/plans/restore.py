@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalvault.operators.encryption import Keys, decrypt, is_intact
+from petalvault.functions.keys import Keys
+from petalvault.operators.encryption import decrypt, is_intact
 from petalvault.operators.groups import without
 from petalvault.operators.records import data_lines
 from petalvault.operators.sizing import spread

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.functions.columns import named
-from petalvault.functions.keys import InvalidKeyError, Key, require_key
-from petalvault.operators.encryption import Keys, decrypt, encrypt, is_intact, key_list
+from petalvault.functions.keys import InvalidKeyError, Key, Keys, key_list, require_key
+from petalvault.operators.encryption import decrypt, encrypt, is_intact
 from petalvault.operators.sizing import spread
 from petalvault.sources.split import Split, write_split
 

@@ -1,18 +1,14 @@
 """Chart data from the encrypted table. A value counts if it opens under the current key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from petalvault.layout import FLOWERS
 from petalvault.operators import boxplot
-from petalvault.operators.encryption import decrypt_numbers
 from petalvault.operators.histogram import column_histogram
 from petalvault.operators.scatter import point_counts
-from petalvault.operators.sizing import spread
 from petalvault.operators.values import value_counts
 from petalvault.plans import charts
-from petalvault.queries.workspace import CURRENT_KEY
+from petalvault.queries.workspace import CURRENT_KEY, stored_numbers
 from petalvault.settings import Charts
 from petalvault.sources.scratch import scratch_folder
 from petalvault.sources.snapshot import read_table
@@ -45,15 +41,5 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the box plots draw as outliers, with the rows they came from."""
-    numbers = stored_numbers(spark, data_dir)
-    fences = boxplot.measure_fences(value_counts(numbers, FLOWERS.measures))
-    cells = boxplot.outlying_cells(numbers, FLOWERS.measures, fences, ["row_id"])
+    cells = boxplot.outliers(stored_numbers(spark, data_dir), FLOWERS.measures, ["row_id"])
     return cells.withColumnRenamed("value", "value_cm")
-
-
-def stored_numbers(
-    spark: SparkSession, data_dir: str, measures: Sequence[str] = FLOWERS.measures
-) -> DataFrame:
-    """``row_id`` and the decrypted ``measures`` of the encrypted table."""
-    tokens = read_table(spark, data_dir, "encrypted_rows").select("row_id", *measures)
-    return decrypt_numbers(spread(tokens), CURRENT_KEY, measures)

@@ -74,7 +74,7 @@ def stream_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Watcher(landing, settings).catch_up(spark)
 
     run_no = F.when(F.col("offset_no") <= last_offset, 1).otherwise(2)
-    published = messages.decode_numbers(settings.topic.read(spark), FLOWERS.measures, [FLOWERS.label])
+    published = messages.decode_records(settings.topic.read(spark), FLOWERS)
     return published.select(run_no.alias("run_no"), *FLOWERS.columns)
 
 

@@ -1,7 +1,6 @@
 """Reading and checking the recorded landing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from petalvault.audits import landing as audit
 from petalvault.layout import DEFAULT_LABEL, FLOWERS
@@ -24,8 +23,9 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line bound by its file's header: by name, or by position if it is foreign."""
     lines = read_table(spark, data_dir, "landing_lines")
-    placed = attach(records.data_lines(lines), records.header_positions(lines, FLOWERS), ["file_id"])
-    return records.to_records(placed, FLOWERS, positions=F.col("positions")).drop("positions")
+    positions = records.header_positions(lines, FLOWERS)
+    placed = attach(records.data_lines(lines), positions, ["file_id"])
+    return records.to_records(placed, FLOWERS, by_header=True)
 
 
 def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def batch_stream_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all data lines through the fixed schema into a table of typed rows."""
     folder = scratch_folder(spark, "typed-rows")
-    rows = records.to_records(records.data_lines(stream_table(spark, data_dir, "landing_lines")), FLOWERS)
+    lines = records.data_lines(stream_table(spark, data_dir, "landing_lines"))
+    rows = records.to_records(lines, FLOWERS)
     table = BatchLog(f"{folder}/table", rows.schema.toDDL())
     runner.start(rows, table.write, f"{folder}/progress").awaitTermination()
     return table.read(spark)

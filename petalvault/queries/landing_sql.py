@@ -48,7 +48,8 @@ VERSION_CHANGES = f"""
     texts AS (SELECT file_id, line_text, count(*) AS n FROM data_lines GROUP BY ALL),
     compared AS (
         SELECT *,
-            (SELECT coalesce(sum(least(a.n, b.n)), 0)::BIGINT FROM texts a JOIN texts b USING (line_text)
+            (SELECT coalesce(sum(least(a.n, b.n)), 0)::BIGINT
+                FROM texts a JOIN texts b USING (line_text)
                 WHERE a.file_id = v.file_id AND b.file_id = v.previous_file_id) AS n_same,
             (SELECT count(*) FROM data_lines d WHERE d.file_id = v.file_id) AS n_new,
             (SELECT count(*) FROM data_lines d WHERE d.file_id = v.previous_file_id) AS n_old
@@ -59,7 +60,8 @@ VERSION_CHANGES = f"""
 
 DUPLICATE_FILES = f"""
     WITH {LANDING},
-    contents AS (SELECT file_id, list(line_text ORDER BY line_text) AS texts FROM data_lines GROUP BY ALL)
+    contents AS (
+        SELECT file_id, list(line_text ORDER BY line_text) AS texts FROM data_lines GROUP BY ALL)
     SELECT file_id, first_value(file_id) OVER alike AS first_file_id,
         file_name = first_value(file_name) OVER alike AS same_name, len(texts) AS n_lines
     FROM contents JOIN versions USING (file_id)

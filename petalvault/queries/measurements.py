@@ -10,7 +10,7 @@ from petalvault.models.clustering import cluster
 from petalvault.models.imputation import impute
 from petalvault.operators import messages, profile, scatter
 from petalvault.operators.boxplot import box_stats
-from petalvault.operators.encryption import stringify
+from petalvault.operators.cells import stringify
 from petalvault.operators.histogram import histograms
 from petalvault.operators.peeling import peel_outliers
 from petalvault.operators.records import keep_label
@@ -68,7 +68,8 @@ def box_stats_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sepal length against petal length as a grid of counts, with the wanted species marked."""
-    return scatter.density_grid(_rows(spark, data_dir), *_AXES, F.col(FLOWERS.label) == DEFAULT_LABEL)
+    is_wanted = F.col(FLOWERS.label) == DEFAULT_LABEL
+    return scatter.density_grid(_rows(spark, data_dir), *_AXES, is_wanted)
 
 
 def scatter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def scatter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, repeatable sample of each species' scatter points, small enough to plot."""
-    points = scatter.points(_labelled(spark, data_dir), *_AXES).select(FLOWERS.label, "row_id", *_AXES)
+    points = scatter.points(_labelled(spark, data_dir), *_AXES)
     picks = scatter.sample_per_group(points, [FLOWERS.label], "row_id", SAMPLE_SIZE)
     return picks.select(FLOWERS.label, "pick_no", "n_points", "row_id", *_AXES)
 

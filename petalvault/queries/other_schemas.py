@@ -61,7 +61,8 @@ def any_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store whole documents as encrypted CSV, one line each, and read them back."""
     rows = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = _through_csv(rows).withColumn("token_chars", F.zeroifnull(F.length("text")).cast("bigint"))
+    token_chars = F.zeroifnull(F.length("text")).cast("bigint")
+    tokens = _through_csv(rows).withColumn("token_chars", token_chars)
     return decrypt_typed(tokens, CURRENT_KEY, rows.schema)
 
 

@@ -90,7 +90,7 @@ def restore_table_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "quarantine"),
     )
     texts = decrypt(spread(split.accepted), KNOWN_KEYS, FLOWERS.columns, strict=True)
-    restored = texts.select("load_id", "line_no", F.lit("restored").alias("status"), *FLOWERS.columns)
+    restored = texts.selectExpr("load_id", "line_no", "'restored' AS status", *FLOWERS.columns)
     return restored.unionByName(split.quarantined.drop("line_text"), allowMissingColumns=True)
 
 

@@ -8,10 +8,8 @@ from petalvault.layout import FLOWERS
 from petalvault.operators import messages
 from petalvault.operators.boxplot import measure_fences
 from petalvault.operators.messages import POSITION
-from petalvault.operators.values import value_counts
 from petalvault.plans import publish
-from petalvault.queries.charts import stored_numbers
-from petalvault.queries.workspace import CURRENT_KEY
+from petalvault.queries.workspace import CURRENT_KEY, stored_numbers
 from petalvault.settings import DEFAULT_TOPIC
 from petalvault.sources.scratch import scratch_folder
 from petalvault.sources.snapshot import read_table, read_tables, table_path
@@ -59,7 +57,7 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed row, with a ``status`` that marks the unreadable ones."""
-    typed = messages.decode_numbers(topic_replay(spark, data_dir), FLOWERS.measures, [FLOWERS.label])
+    typed = messages.decode_records(topic_replay(spark, data_dir), FLOWERS)
     return typed.select(*POSITION, "status", *FLOWERS.columns)
 
 
@@ -95,7 +93,8 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the topic by hour: volume, bytes, broken messages and mean petal width."""
     folder = scratch_folder(spark, "hourly")
-    return monitors.hourly_stats(spark, _recorded(data_dir), "petal_width", folder).caught_up()
+    hours = monitors.hourly_stats(spark, _recorded(data_dir), FLOWERS, "petal_width", folder)
+    return hours.caught_up()
 
 
 def topic_publish_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +106,14 @@ def topic_publish_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the daily quartiles of each measure without keeping every value."""
     folder = scratch_folder(spark, "quartiles")
-    return monitors.daily_quartiles(spark, _recorded(data_dir), FLOWERS.measures, folder).caught_up()
+    return monitors.daily_quartiles(spark, _recorded(data_dir), FLOWERS, folder).caught_up()
 
 
 def topic_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each measure of a message that lies outside the stored table's fences."""
-    fences = measure_fences(value_counts(stored_numbers(spark, data_dir), FLOWERS.measures))
+    fences = measure_fences(stored_numbers(spark, data_dir), FLOWERS.measures)
     folder = scratch_folder(spark, "alerts")
-    alerts = monitors.OutlierAlerts(_recorded(data_dir), fences, FLOWERS.measures, folder)
+    alerts = monitors.OutlierAlerts(_recorded(data_dir), fences, FLOWERS, folder)
     alerts.start(spark).awaitTermination()
     return alerts.read(spark)
 

@@ -4,9 +4,11 @@ MESSAGES = "SELECT DISTINCT * FROM topic_messages"
 
 OFFSET_AUDIT = """
     WITH messages AS (
-        SELECT partition_no, offset_no, sent_at, count(*) AS copies FROM topic_messages GROUP BY ALL),
+        SELECT partition_no, offset_no, sent_at, count(*) AS copies
+        FROM topic_messages GROUP BY ALL),
     placed AS (
-        SELECT *, max(offset_no) OVER lower_offsets AS previous, max(sent_at) OVER lower_offsets AS newest
+        SELECT *, max(offset_no) OVER lower_offsets AS previous,
+            max(sent_at) OVER lower_offsets AS newest
         FROM messages
         WINDOW lower_offsets AS (PARTITION BY partition_no ORDER BY offset_no
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
@@ -25,7 +27,8 @@ GROUP_LAG = f"""
         SELECT unnest((SELECT list(DISTINCT group_name) FROM offset_commits)) AS group_name, *
         FROM ranges),
     saved AS (
-        SELECT group_name, partition_no, last(next_offset ORDER BY committed_at, next_offset) AS resume
+        SELECT group_name, partition_no,
+            last(next_offset ORDER BY committed_at, next_offset) AS resume
         FROM offset_commits GROUP BY ALL),
     starts AS (
         SELECT group_name, partition_no,

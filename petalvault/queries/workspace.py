@@ -1,12 +1,17 @@
 """The keys and scratch locations that the snapshot queries run with."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from petalvault.functions.keys import Key
+from petalvault.layout import FLOWERS
+from petalvault.operators.encryption import decrypt_numbers
+from petalvault.operators.sizing import spread
 from petalvault.settings import DEFAULT_DATABASE, DEFAULT_TABLE, Settings
 from petalvault.sources.scratch import scratch_folder
+from petalvault.sources.snapshot import read_table
 from petalvault.sources.warehouse import Table
 
 # The published keys of the sample snapshots. They protect nothing: never use them for real data.
@@ -28,3 +33,11 @@ def scratch_settings(spark: SparkSession) -> Settings:
     """A whole deployment in a scratch folder, whose watcher takes all waiting files at once."""
     root = scratch_folder(spark, "deployment")
     return Settings.under(root, CURRENT_KEY, table=scratch_table(spark), files_per_trigger=None)
+
+
+def stored_numbers(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = FLOWERS.measures
+) -> DataFrame:
+    """``row_id`` and those ``measures`` of the encrypted table that open under the current key."""
+    tokens = read_table(spark, data_dir, "encrypted_rows").select("row_id", *measures)
+    return decrypt_numbers(spread(tokens), CURRENT_KEY, measures)

@@ -1,8 +1,11 @@
-"""Building a Spark session, and changing its settings for a moment."""
+"""Building a Spark session, changing its settings for a moment, and running jobs side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +40,12 @@ def configured(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent actions at the same time, wait for them all, and raise the first failure."""
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(copy_context().run, in_callers_job_group(job)) for job in jobs]
+    for job in started:
+        job.result()

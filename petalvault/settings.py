@@ -30,9 +30,12 @@ class Charts:
 
 @dataclass(frozen=True)
 class Settings:
-    """Folders, table, topic, label and key of one deployment, checked before any job starts."""
+    """Folders, table, topic, label and key of one deployment.
 
-    key: Key
+    The extract, the preview and the consumer work without a key. Every other job refuses to start.
+    """
+
+    key: Key | None
     landing_dir: str
     output_dir: str
     progress_dir: str
@@ -46,7 +49,8 @@ class Settings:
     trigger_interval: str = "10 seconds"
 
     def __post_init__(self) -> None:
-        require_key(self.key)
+        if self.key is not None:
+            require_key(self.key)
         charted = {self.charts.scatter_x, self.charts.scatter_y, self.charts.histogram_of}
         if unknown := charted.difference(self.layout.measures):
             raise ValueError(f"the charts name columns that are not measures: {sorted(unknown)}")
@@ -54,7 +58,7 @@ class Settings:
             raise ValueError("files_per_trigger must be at least 1, or None for no limit")
 
     @classmethod
-    def under(cls, root: str, key: Key, **overrides: Any) -> Settings:
+    def under(cls, root: str, key: Key | None, **overrides: Any) -> Settings:
         """Settings that keep every folder, the table and the topic below ``root``."""
         defaults = {
             "landing_dir": f"{root}/landing",
@@ -75,6 +79,11 @@ class Settings:
         """The folder of the three chart data sets."""
         return f"{self.output_dir}/charts"
 
+    @property
+    def consumer_dir(self) -> str:
+        """The folder in which each run of the consumer writes its lines."""
+        return f"{self.output_dir}/consumer"
+
     @property
     def download_report_dir(self) -> str:
         """The outcome of each download of the latest extract."""

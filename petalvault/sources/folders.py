@@ -26,8 +26,10 @@ def ensure(spark: SparkSession, path: str) -> str:
 
 
 def is_empty(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds nothing but the hidden files that Spark's readers skip."""
+    """Whether a folder is missing, or holds only the hidden files that Spark's readers skip."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return True
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         if not entries.next().getPath().getName().startswith(("_", ".")):
@@ -35,6 +37,16 @@ def is_empty(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
+    """Raise if ``rows`` are read from under ``path``. Spark would empty it before reading them."""
+    if is_empty(rows.sparkSession, path):
+        return
+    file_system, location = _locate(rows.sparkSession, path)
+    prefix = f"{file_system.makeQualified(location).toUri().toString()}/"
+    if any(file.startswith(prefix) for file in rows.inputFiles()):
+        raise ValueError(f"cannot overwrite {path}: it is also being read from")
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, path)
@@ -114,7 +126,8 @@ def load_partitions(
     present = [path for path in paths if exists(spark, path)]
     if not present:
         return reader.schema(schema).load([]).withColumn(column, F.lit(""))
-    return load(spark, reader.schema(f"{schema}, {column} string").option("basePath", root), present)
+    partitioned = reader.schema(f"{schema}, {column} string").option("basePath", root)
+    return load(spark, partitioned, present)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -4,6 +4,8 @@ Certificates are checked, a silent server times out, and a redirect may not leav
 passed on chunk by chunk, so a task's memory does not depend on the size of a file.
 """
 
+import re
+import ssl
 import sys
 import urllib.error
 import urllib.parse
@@ -64,9 +66,17 @@ class _HttpsRedirectsOnly(urllib.request.HTTPRedirectHandler):
         return super().redirect_request(req, fp, code, msg, headers, newurl)
 
 
-def secure_opener(*handlers: urllib.request.BaseHandler) -> urllib.request.OpenerDirector:
-    """An opener with the system's certificate checks; ``handlers`` may add a proxy or a login."""
-    return urllib.request.build_opener(_HttpsRedirectsOnly, *handlers)
+def tls_context() -> ssl.SSLContext:
+    """Checks certificates against the system's authorities, and their host names."""
+    return ssl.create_default_context()
+
+
+def secure_opener(
+    transport: urllib.request.HTTPSHandler | None = None, *handlers: urllib.request.BaseHandler
+) -> urllib.request.OpenerDirector:
+    """An opener that stays on HTTPS. ``handlers`` may add a proxy or a login."""
+    transport = transport or urllib.request.HTTPSHandler(context=tls_context())
+    return urllib.request.build_opener(transport, _HttpsRedirectsOnly, *handlers)
 
 
 def requests_for(spark: SparkSession, urls: Sequence[str] | DataFrame) -> DataFrame:
@@ -120,11 +130,11 @@ def _download(client: urllib.request.OpenerDirector, url: str, timeout: float) -
                 if not chunk:
                     break
                 yield {"chunk_no": chunk_no, "chunk_bytes": chunk}
-            declared = response.headers.get("Content-Length", "").strip()
+            declared = re.fullmatch(r" *[0-9]{1,18} *", response.headers.get("Content-Length", ""))
             yield {
                 "redirect_url": None if response.url == address else response.url,
                 "http_status": response.status,
-                "content_length": int(declared) if declared.isdecimal() and len(declared) < 19 else None,
+                "content_length": int(declared[0]) if declared else None,
             }
     except InsecureRedirectError as error:
         yield {"redirect_url": error.target, "error": str(error)}

@@ -32,6 +32,7 @@ def write_split(
 
     Each row goes to exactly one of them, and only with the columns that are listed for it.
     """
+    folders.refuse_to_overwrite_input(rows, folder)
     verdict = F.when(is_accepted, "accepted").otherwise("quarantined")
     passed = F.col("verdict") == "accepted"
 

@@ -5,10 +5,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalvault.operators import messages
+from petalvault.operators.tally import Tally
 from petalvault.sources import folders
 
 # ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
@@ -59,11 +60,11 @@ class KafkaTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def send(self, payloads: DataFrame, send_id: str | None = None) -> int:
-        sent = Observation()
-        values = payloads.select(F.col("payload").alias("value"))
+        sent = Tally()
+        values = sent.watch(payloads.select(F.col("payload").alias("value")))
         options = self._options({"topic": self.name, "kafka.acks": "all"})
-        values.observe(sent, F.count("*").alias("n")).write.save(format="kafka", mode="append", **options)
-        return sent.get["n"]
+        values.write.save(format="kafka", mode="append", **options)
+        return sent["rows"]
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._deliveries(spark.read.load(format="kafka", **self._read_options(spark)))
@@ -107,14 +108,15 @@ class FolderTopic(Topic):
             return 0
         first_offset = folders.take_number(spark, f"{self.path}/sends") * _OFFSETS_PER_SEND
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_OFFSETS_PER_SEND - 1)
-        sent = Observation()
-        payloads.select(
+        deliveries = payloads.select(
             F.spark_partition_id().alias("partition_no"),
             (row_in_task + first_offset).alias("offset_no"),
             F.current_timestamp().alias("sent_at"),
             "payload",
-        ).observe(sent, F.count("*").alias("n")).write.mode("overwrite").parquet(folder)
-        return sent.get["n"]
+        )
+        sent = Tally()
+        sent.watch(deliveries).write.mode("overwrite").parquet(folder)
+        return sent["rows"]
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(messages.DELIVERY_SCHEMA)

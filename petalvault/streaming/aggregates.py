@@ -76,7 +76,8 @@ class LiveHistogram:
         spark = self.rows.sparkSession
         if folders.exists(spark, self._path):
             return spark.read.schema(HISTOGRAM_SCHEMA).parquet(self._path)
-        return single_histogram(spark.createDataFrame([], self._counts.schema), self.column, self.bins)
+        no_counts = spark.createDataFrame([], self._counts.schema)
+        return single_histogram(no_counts, self.column, self.bins)
 
     def caught_up(self) -> DataFrame:
         """Work off what has arrived, and return the histogram."""
@@ -92,7 +93,7 @@ class LiveHistogram:
         values = finite_values(self.rows, [self.column])
         return values.groupBy("measure", "value").agg(F.count("*").alias("n"))
 
-    def _overwrite(self, counts: DataFrame, _batch_id: int) -> None:
+    def _overwrite(self, counts: DataFrame, batch_id: int) -> None:
         histogram = single_histogram(materialize(counts), self.column, self.bins)
         histogram.write.mode("overwrite").parquet(self._path)
 

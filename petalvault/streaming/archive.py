@@ -49,7 +49,8 @@ class Archive:
         segment = F.concat_ws("_", "partition_no", F.shiftright("offset_no", _SEGMENT_BITS))
         placed = deliveries.withColumn("segment", segment)
         reader = deliveries.sparkSession.read.format("parquet")
-        stored = folders.load_partitions(reader, self._schema, self._table, placed.select("segment"))
+        touched = placed.select("segment")
+        stored = folders.load_partitions(reader, self._schema, self._table, touched)
         new = messages.each_once(placed).join(stored.select(*POSITION), list(POSITION), "left_anti")
         in_ranges = new.repartitionByRange(sizing.task_count(deliveries), *POSITION)
         decoded = messages.decode(in_ranges, self.layout.columns).drop("payload")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petalvault.functions.columns import named
+from petalvault.layout import Layout
 from petalvault.operators import messages
 from petalvault.operators.boxplot import Fences, is_outlying, outlying_cells
 from petalvault.operators.messages import POSITION
@@ -29,10 +30,12 @@ _DAY = 24 * _HOUR
 _ALERT_SCHEMA = "partition_no int, offset_no bigint, measure string, value_cm double, side string"
 
 
-def hourly_stats(spark: SparkSession, source: MessageSource, measure: str, folder: str) -> LiveTable:
+def hourly_stats(
+    spark: SparkSession, source: MessageSource, layout: Layout, measure: str, folder: str
+) -> LiveTable:
     """Per UTC hour: messages, invalid ones, payload bytes and the mean of ``measure``."""
     totals = (
-        messages.decode_numbers(_timed_messages(spark, source), [measure])
+        messages.decode_records(_timed_messages(spark, source), layout)
         .groupBy(F.timestamp_micros(_period_start("sent_at", _HOUR)).alias("hour_start"))
         .agg(
             F.count("*").alias("n_messages"),
@@ -45,13 +48,13 @@ def hourly_stats(spark: SparkSession, source: MessageSource, measure: str, folde
 
 
 def daily_quartiles(
-    spark: SparkSession, source: MessageSource, measures: Sequence[str], folder: str
+    spark: SparkSession, source: MessageSource, layout: Layout, folder: str
 ) -> LiveTable:
     """Per UTC day and measure: the exact count, and quartiles from a sketch of bounded size."""
     day = F.date_from_unix_date((_period_start("sent_at", _DAY) / _DAY).cast("int"))
-    numbers = messages.decode_numbers(_timed_messages(spark, source), measures)
+    numbers = messages.decode_records(_timed_messages(spark, source), layout)
     totals = (
-        finite_values(numbers.withColumn("sent_on", day), measures, ["sent_on"])
+        finite_values(numbers.withColumn("sent_on", day), layout.measures, ["sent_on"])
         .groupBy("sent_on", "measure")
         .agg(F.count("*").alias("n"), *sketched_quartiles(F.col("value")))
     )
@@ -100,21 +103,18 @@ class OutlierAlerts:
 
     source: MessageSource
     fences: Mapping[str, Fences]
-    measures: Sequence[str]
+    layout: Layout
     folder: str
 
     def start(self, spark: SparkSession, interval: str | None = None) -> StreamingQuery:
         """Follow the topic from the saved progress. A restart repeats no alert."""
-        numbers = messages.decode_numbers(self.source.stream(spark), self.measures)
+        measures = self.layout.measures
+        numbers = messages.decode_records(self.source.stream(spark), self.layout)
         # Repeats are dropped after the test, so only alerting messages take up state.
-        alerting = self.source.each_once(
-            numbers.where(is_outlying(self.fences)).select(*POSITION, *self.measures)
-        )
-        alerts = outlying_cells(alerting, self.measures, self.fences, POSITION)
-        progress_dir = f"{self.folder}/progress"
-        return runner.start(
-            alerts.withColumnRenamed("value", "value_cm"), self._alerts.write, progress_dir, interval
-        )
+        alerting = numbers.where(is_outlying(self.fences)).select(*POSITION, *measures)
+        cells = outlying_cells(self.source.each_once(alerting), measures, self.fences, POSITION)
+        alerts = cells.withColumnRenamed("value", "value_cm")
+        return runner.start(alerts, self._alerts.write, f"{self.folder}/progress", interval)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All alerts so far."""

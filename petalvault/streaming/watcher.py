@@ -1,6 +1,5 @@
 """The folder watcher: filter, encrypted load, charts and publishing for each file that lands."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petalvault.functions.columns import named
-from petalvault.operators import sizing
+from petalvault.functions.keys import require_key
 from petalvault.operators.groups import Running, attach, with_running
-from petalvault.operators.messages import encode
 from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA, first_versions
 from petalvault.plans.load import load
 from petalvault.settings import Settings
@@ -19,9 +17,10 @@ from petalvault.sources.landing import Landing
 from petalvault.sources.scratch import materialize
 from petalvault.streaming import runner
 
-log = logging.getLogger(__name__)
-
-_LOG_SCHEMA = f"{FILE_SCHEMA}, outcome string, n_rows bigint, n_kept bigint, published_so_far bigint"
+_LOG_SCHEMA = (
+    f"{FILE_SCHEMA}, outcome string, n_rows bigint, n_kept bigint, published_so_far bigint"
+)
+_OUTCOME = "CASE WHEN n_kept > 0 THEN 'loaded' WHEN n_rows > 0 THEN 'no_match' ELSE 'empty' END"
 
 
 @dataclass(frozen=True)
@@ -38,6 +37,10 @@ class Watcher:
     settings: Settings
     dry_run: bool = False
 
+    def __post_init__(self) -> None:
+        if not self.dry_run:
+            require_key(self.settings.key)
+
     def start(self, spark: SparkSession) -> StreamingQuery:
         """Watch until stopped. The folder may be empty or missing at first."""
         return self._start(spark, self.settings.trigger_interval)
@@ -65,16 +68,17 @@ class Watcher:
         history = self._log.read(arrivals.sparkSession, before=batch_id)
         entries = materialize(self._assess(arrivals, history))
         if not self.dry_run:
-            self._deliver(entries.where(F.col("outcome") == "loaded"), batch_id)
-        published_before = history.agg(F.max("published_so_far")).scalar()
-        published = F.zeroifnull(published_before) + F.zeroifnull("kept_before") + F.col("n_kept")
+            self._load(entries.where("outcome = 'loaded'"), batch_id)
+        published_before = F.zeroifnull(history.agg(F.max("published_so_far")).scalar())
+        published = published_before + F.expr("zeroifnull(kept_before) + n_kept")
         counted = with_running(entries, [], ARRIVAL_ORDER, kept_before=Running("sum", "n_kept"))
-        self._log.write(counted.withColumn("published_so_far", published).drop("kept_before"), batch_id)
+        logged = counted.withColumn("published_so_far", published).drop("kept_before")
+        self._log.write(logged, batch_id)
 
     def _assess(self, arrivals: DataFrame, history: DataFrame) -> DataFrame:
         """Count the rows of each file that is the first of its name, and decide its outcome."""
-        seen = history.where(F.col("outcome") != "ignored").select("file_name")
-        fresh = sizing.reusable(first_versions(arrivals).join(seen, "file_name", "left_anti"))
+        seen = history.where("outcome <> 'ignored'").select("file_name")
+        fresh = materialize(first_versions(arrivals).join(seen, "file_name", "left_anti"))
         is_kept = named(self.settings.layout.label) == self.settings.label
         counts = (
             self.landing.records(fresh)
@@ -82,23 +86,19 @@ class Watcher:
             .agg(F.count("*").alias("n_rows"), F.count_if(is_kept).alias("n_kept"))
         )
         version = ["file_name", *ARRIVAL_ORDER]
-        outcome = (
-            F.when(F.col("n_rows").isNull(), "empty")
-            .when(F.col("n_kept") == 0, "no_match")
-            .otherwise("loaded")
-        )
-        read = fresh.select(*version).join(counts, "file_name", "left").withColumn("outcome", outcome)
-        return attach(arrivals, read, version, "left").fillna(
-            {"outcome": "ignored", "n_rows": 0, "n_kept": 0}
-        )
+        read = fresh.select(*version).join(counts, "file_name", "left")
+        entries = attach(arrivals, read.withColumn("outcome", F.expr(_OUTCOME)), version, "left")
+        return entries.fillna({"outcome": "ignored", "n_rows": 0, "n_kept": 0})
 
-    def _deliver(self, files: DataFrame, batch_id: int) -> None:
-        if files.isEmpty():
+    def _load(self, files: DataFrame, batch_id: int) -> None:
+        newest = files.orderBy(*map(F.desc, ARRIVAL_ORDER)).select("file_name").take(2)
+        if not newest:
             return
-        settings = self.settings
-        last_file = files.orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(1)
-        load(self.landing.records(last_file, settings.label), settings)
-        # Publishing comes last: the stores can be overwritten by a replay, the topic cannot.
-        kept = self.landing.records(files, settings.label).select(*settings.layout.columns)
-        send_id = f"{runner.stream_id(files.sparkSession)}-{batch_id}"
-        log.info("batch %d: %d rows published", batch_id, settings.topic.send(encode(kept), send_id))
+        is_last, label = named("file_name") == newest[0].file_name, self.settings.label
+        superseded = self.landing.records(files.where(~is_last), label) if newest[1:] else None
+        load(
+            self.landing.records(files.where(is_last), label),
+            self.settings,
+            superseded=superseded,
+            send_id=f"{runner.stream_id(files.sparkSession)}-{batch_id}",
+        )

@@ -1,5 +1,6 @@
 import os
 
+import hypothesis
 import pytest
 
 from petalvault import Key
@@ -10,6 +11,18 @@ from petalvault.sources.warehouse import Table
 from tests.support import odd_snapshot
 from tests.support.aes_gcm import CURRENT
 
+# Each example is a Spark job over a whole batch of inputs, so a few examples go a long way.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=12,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 # With these limits no input counts as small, nothing is broadcast and most keys are split.
 CLUSTER_PLANS = {sizing.SMALL_INPUT_BYTES: -1, sizing.BROADCAST_BYTES: -1, sizing.ROWS_PER_TASK: 12}
 

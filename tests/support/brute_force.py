@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import count
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 
@@ -25,7 +26,7 @@ def landed_files(data_dir):
     for chunk in rows(data_dir, "download_chunks"):
         chunks[chunk["download_id"]][chunk["chunk_no"]] = chunk["chunk_bytes"]
     landed = {}
-    for row in sorted(rows(data_dir, "downloads"), key=lambda r: (r["requested_at"], r["download_id"])):
+    for row in sorted(rows(data_dir, "downloads"), key=itemgetter("requested_at", "download_id")):
         body = b"".join(piece for _, piece in sorted(chunks[row["download_id"]].items()))
         secure = (row["url"] or "").encode().lower().startswith(b"https://")
         answered = row["http_status"] is not None and row["http_status"] < 400
@@ -85,7 +86,8 @@ def csv_rows(data_dir):
 
 
 def stored_values(data_dir, measure):
-    values = {r["row_id"]: number(unseal(r[measure], CURRENT)) for r in rows(data_dir, "encrypted_rows")}
+    stored = rows(data_dir, "encrypted_rows")
+    values = {row["row_id"]: number(unseal(row[measure], CURRENT)) for row in stored}
     return {row_id: value for row_id, value in values.items() if value is not None}
 
 
@@ -165,7 +167,9 @@ def token_integrity_audit(data_dir):
         return next(names, "unverified")
 
     cells = Counter(
-        (row["load_id"], name, status(row[name])) for row, _ in stored_rows(data_dir) for name in COLUMNS
+        (row["load_id"], name, status(row[name]))
+        for row, _ in stored_rows(data_dir)
+        for name in COLUMNS
     )
     return [(*group, n) for group, n in cells.items()]
 
@@ -204,9 +208,10 @@ def reconcile_table_and_topic(data_dir):
     stored = Counter(published_texts(data_dir))
     sent = Counter(values for _, _, values in valid_messages(data_dir))
     for texts in stored | sent:
-        if stored[texts] != sent[texts]:
-            status = "surplus" if stored[texts] else "topic_only"
-            yield *texts, stored[texts], sent[texts], "missing" if sent[texts] < stored[texts] else status
+        if sent[texts] < stored[texts]:
+            yield *texts, stored[texts], sent[texts], "missing"
+        elif sent[texts] > stored[texts]:
+            yield *texts, stored[texts], sent[texts], "surplus" if stored[texts] else "topic_only"
 
 
 def decode_messages(data_dir):
@@ -241,7 +246,8 @@ def message_schema_drift(data_dir):
             seen[key, kinds.get(type(value), "number")].append(row["sent_at"])
     for (key, kind), times in seen.items():
         known = [time for time in times if time]
-        yield key, kind, len(times), min(known, default=None), max(known, default=None), key in COLUMNS
+        first, last = min(known, default=None), max(known, default=None)
+        yield key, kind, len(times), first, last, key in COLUMNS
 
 
 def topic_hourly_stats(data_dir):

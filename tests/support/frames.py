@@ -1,7 +1,11 @@
 """Building small DataFrames, and comparing results in any row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,7 +31,7 @@ def tuples(result):
 
 
 def assert_same_rows(actual, expected, tolerance=0.0):
-    """Equal as multisets, with equal Python types. Doubles are exact unless a tolerance is given."""
+    """Equal as multisets, with equal Python types. Doubles are exact without a tolerance."""
     actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected, strict=False):
         same = all(_same(a, b, tolerance) for a, b in zip(found, wanted, strict=True))
@@ -44,3 +48,17 @@ def _same(a, b, tolerance):
         both_nan = math.isnan(a) and math.isnan(b)
         return both_nan or math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
     return type(a) is type(b) and a == b
+
+
+def plan_of(rows, mode="formatted"):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def run_sql(statement, data_dir):
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+        return connection.sql(statement).to_arrow_table()

@@ -38,8 +38,9 @@ HEADERS = [
     ",".join(f'"{name}"' for name in COLUMNS),
 ]
 PAYLOADS = [
-    *(None, b"", b" ", b"null", b'""', b"7", b"ping", b"{}", b" {\n}\t", b"[{}]", b"{}{}", b"{},{}"),
-    *(b"{}]}", b'{"species": "cut', b"{'species': 'x'}", b'{"species": "\xff"}', b"\xef\xbb\xbf{}"),
+    *(None, b"", b" ", b"null", b'""', b"7", b"ping", b"{}", b" {\n}\t", b"[{}]"),
+    *(b"{}{}", b"{},{}", b"{}]}"),
+    *(b'{"species": "cut', b"{'species': 'x'}", b'{"species": "\xff"}', b"\xef\xbb\xbf{}"),
     *(b'{"a": NaN}', b'{"a": 01}', b'{"a": 1.}', b'{"a": +1}', b'{"a": 1,}', b'{"a": "\\x"}'),
     *(b'{"species": "a\nb"}', b'{"a": [1, tru]}', b'{"species": "x"} y', b'{species: "x"}'),
     b'{"petal_width": 1.50, "sepal_width": 1E2, "sepal_length": -0, "species": 1e999}',
@@ -64,27 +65,33 @@ def write(folder, empty=False):
     return str(folder)
 
 
+def _cell_texts(dice):
+    return [dice.choice(CELLS) if dice.random() < 0.2 else str(_reading(dice, 2)) for _ in range(4)]
+
+
 def _line(dice):
     if dice.random() < 0.1:
         return dice.choice(["", " \t ", HEADER, "1,2", ",,,,"])
-    cells = [dice.choice(CELLS) if dice.random() < 0.25 else f"{dice.uniform(0, 3):.1f}" for _ in range(4)]
+    cells = _cell_texts(dice)
     label = dice.choice([SETOSA] * 4 + [f'"{SETOSA}"', f"{SETOSA} ", '"Blå, ""dværg"""', "霧", ""])
     return ",".join([*cells, label, *dice.choice([[], [], [], [""], ["extra", SETOSA]])])
 
 
 def _downloads(dice):
     urls = [f"https://h.example/{name}" for name in NAMES] * 2 + [
-        *("HTTPS://other.example/a.csv//", "https://h.example", "https://", "http://h.example/b.csv"),
-        *(" https://h.example/c.csv", "httpſ://h.example/d.csv", "", None),
+        *("HTTPS://other.example/a.csv//", "https://h.example", "https://", "", None),
+        *("http://h.example/b.csv", " https://h.example/c.csv", "httpſ://h.example/d.csv"),
     ]
     downloads, chunks = [], []
     for download_id, url in enumerate(urls, -3):
-        lines = [_line(dice) + dice.choice(["\n", "\r\n", "\r"]) for _ in range(dice.choice([0, 9, 9]))]
+        endings = dice.choices(["\n", "\r\n", "\r"], k=dice.choice([0, 9, 9]))
+        lines = [_line(dice) + ending for ending in endings]
         start = dice.choice([b"", b"", b"\xef\xbb\xbf", b"\xed\xa0\x80,\xc3"])
         body = start + "".join(lines).encode() + dice.choice([b"", b"1,2,3,4,Iris-setosa"])
         size, gap = dice.choice([1, 3, 40, 8192]), dice.choice([1, 1, 300, 10**10])
         for index, at in enumerate(range(0, len(body), size)):
-            chunks += [(download_id, 2 * index * gap, body[at : at + size])] * dice.choice([1, 1, 2])
+            chunk = (download_id, 2 * index * gap, body[at : at + size])
+            chunks += [chunk] * dice.choice([1, 1, 2])
             chunks += [(download_id, (2 * index + 1) * gap, b"")] * (dice.random() < 0.1)
         status = dice.choice([200] * 6 + [304, 400, None])
         length = dice.choice([len(body)] * 4 + [None, None, len(body) + 1])
@@ -97,7 +104,8 @@ def _downloads(dice):
 def _landing(dice):
     contents = [[header] + [_line(dice) for _ in range(8)] for header in HEADERS + [HEADER] * 12]
     contents += [[], [HEADER], [HEADER, "1,2,3,4,other"], [HEADER, "1,+2,3.0,NaN,Iris-setosa"]]
-    contents += [[HEADER, *reversed(contents[12][1:]), ""], contents[12], contents[12] + contents[12][1:2]]
+    original = contents[12]
+    contents += [original, [HEADER, *reversed(original[1:]), ""], original + original[1:2]]
     files, lines = [], [(999, 2, "1,1,1,1,Iris-setosa"), (1000, 5, "2,2,2,2,Iris-setosa")]
     files.append((1000, "no-first-line.csv", MIDNIGHT))
     for file_id, content in enumerate(contents * 2, -5):
@@ -109,7 +117,7 @@ def _landing(dice):
 
 def _reading(dice, centre):
     if dice.random() < 0.06:
-        return dice.choice([None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e-7, 40.0, 2.0**dice.randrange(6)])
+        return dice.choice([None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e-7, 4.0, 8.0, 40.0])
     return round(dice.gauss(centre, 0.3), 1)
 
 
@@ -133,21 +141,23 @@ def _stored_cell(dice, text):
         return token
     wrapped = f" {token[:20]}\r\n{token[20:-1]}\t{token[-1]}"
     altered = token[:20] + ("A" if token[20] != "A" else "B") + token[21:]
-    return dice.choice([None, "", "", wrapped, wrapped, " ", altered, token[:-1], token[:36], "5.1"])
+    damaged = [" ", altered, token[:-1], token[:36], "5.1"]
+    return dice.choice([None, "", "", wrapped, wrapped, *damaged])
 
 
 def _stores(dice):
     table, csv_lines = [], [(load, 1, HEADER) for load in (1, 2, 3, 8)] + [(8, 2, " ")]
     for row_id in range(90):
-        texts = [dice.choice(CELLS) if dice.random() < 0.15 else str(_reading(dice, 2)) for _ in range(4)]
-        texts.append(dice.choice([SETOSA] * 8 + LABELS[1:]))
+        texts = [*_cell_texts(dice), dice.choice([SETOSA] * 8 + LABELS[1:])]
         load = dice.choice([1, 2, 4])
         table.append((row_id, load, *[_stored_cell(dice, text) for text in texts]))
         cells = ["".join((_stored_cell(dice, text) or "").split("\r\n")) for text in texts]
         if load != 4:
-            csv_lines.append((load, row_id + 2, ",".join((cells * 2)[: dice.choice([5] * 8 + [4, 6])])))
+            width = dice.choice([5] * 8 + [4, 6])
+            csv_lines.append((load, row_id + 2, ",".join((cells * 2)[:width])))
     texts = ["1", "2", "3", "4", SETOSA]
-    table += [(row_id, 3, *[seal(text, nonce=b"same nonce!!") for text in texts]) for row_id in (-1, -2)]
+    copied = [seal(text, nonce=b"same nonce!!") for text in texts]
+    table += [(row_id, 3, *copied) for row_id in (-1, -2)]
     csv_lines += [(3, line_no, ",".join(map(seal, texts))) for line_no in (2, 3)]
     return {"encrypted_rows": table, "encrypted_csv_lines": csv_lines}
 
@@ -156,7 +166,7 @@ def _topic(dice):
     def payload(values):
         return json.dumps(dict(zip(COLUMNS, values, strict=True))).encode()
 
-    plain = [payload([*(str(_reading(dice, 2)) for _ in range(4)), dice.choice(LABELS)]) for _ in range(150)]
+    plain = [payload([*_cell_texts(dice), dice.choice(LABELS)]) for _ in range(150)]
     payloads = plain + PAYLOADS * 2 + [payload(["1", "2", "3", "4", SETOSA])] * 3
     dice.shuffle(payloads)
     offsets = {0: -1, 1: 32_760, 7: 5 * 10**9}
@@ -166,8 +176,9 @@ def _topic(dice):
         partition = dice.choice([0, 0, 1, 7])
         offsets[partition] += dice.choice([1] * 12 + [2, 40_000])
         clocks[partition] += timedelta(seconds=dice.choice([0, 3, 10, 10, 10.000001]))
-        sent_at = clocks[partition] - timedelta(seconds=dice.choice([0] * 12 + [600, 610, 3 * 86_400]))
-        message = (partition, offsets[partition], None if dice.random() < 0.05 else sent_at, content)
+        delay = timedelta(seconds=dice.choice([0] * 12 + [600, 610, 3 * 86_400]))
+        sent_at = None if dice.random() < 0.05 else clocks[partition] - delay
+        message = (partition, offsets[partition], sent_at, content)
         deliveries += [message] * dice.choice([1, 1, 1, 3])
         if dice.random() < 0.1:
             at = MIDNIGHT + timedelta(hours=dice.randrange(2))
@@ -192,8 +203,8 @@ def _other_schemas(dice):
         for index in range(80)
     ]
     line_items = [
-        (dice.choice(["A", "a", "", None]), _reading(dice, 9), dice.lognormvariate(0, 2), 0.05, None)
-        for _ in range(80)
+        (flag, _reading(dice, 9), dice.lognormvariate(0, 2), 0.05, None)
+        for flag in dice.choices(["A", "a", "", None], k=80)
     ]
     documents = list(enumerate([*LABELS, "\x00", "霧 blå\n" * 20_000, "x" * 29, "x" * 30]))
     return {"events": events + events[:5], "lineitem": line_items, "documents": documents}
