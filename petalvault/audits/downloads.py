@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalvault.operators.downloads import REQUEST_ORDER, check_urls
+from petalvault.operators.downloads import REQUEST_ORDER, check_urls, with_outcomes
 
 
 def name_collisions(downloads: DataFrame) -> DataFrame:
@@ -21,3 +21,20 @@ def name_collisions(downloads: DataFrame) -> DataFrame:
         )
         .where(F.col("n_urls") > 1)
     )
+
+
+def stale_names(downloads: DataFrame, chunks: DataFrame) -> DataFrame:
+    """File names whose last request failed: the list of what to fetch again.
+
+    ``landed_at`` is the request time of the older copy that the loaders go on reading, if any.
+    """
+    succeeded = F.col("outcome") == "ok"
+    last = F.max_by(F.struct("url", "outcome", "requested_at"), F.struct(*REQUEST_ORDER))
+    return (
+        with_outcomes(downloads, chunks)
+        .where("accepted")
+        .groupBy("file_name")
+        .agg(last.alias("last"), F.max(F.when(succeeded, F.col("requested_at"))).alias("landed_at"))
+        .select("file_name", "last.*", "landed_at")
+        .where(~succeeded)
+    )

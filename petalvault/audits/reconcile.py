@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from petalvault.functions.fields import is_blank
 from petalvault.functions.keys import Keys
-from petalvault.operators import messages
+from petalvault.operators import messages, redelivery
 from petalvault.operators.encryption import decrypt, is_intact
 from petalvault.operators.multisets import count_sides
 from petalvault.operators.sizing import spread
@@ -60,10 +60,11 @@ def table_against_topic(
     for a record that is not in the table. Unreadable rows and invalid messages are left out.
     """
     n_table, n_topic = F.col("n_table"), F.col("n_topic")
+    decoded = messages.decode(redelivery.each_once(deliveries), columns)
     counts = count_sides(
         columns,
         n_table=decrypt(spread(tokens), keys, columns).where(is_intact()),
-        n_topic=messages.decode(messages.each_once(deliveries), columns).where(messages.is_valid()),
+        n_topic=decoded.where(messages.is_valid()),
     )
     status = (
         F.when(n_topic < n_table, "missing").when(n_table == 0, "topic_only").otherwise("surplus")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from petalvault.functions.cipher import is_void, nonce_of, token_bytes, unseal
 from petalvault.functions.columns import named, pinned
-from petalvault.functions.keys import Key
+from petalvault.functions.keys import Key, Keys
+from petalvault.functions.text import ascii_lower
+from petalvault.operators.encryption import decrypt
 
 # With random nonces one key may seal 2**32 values (NIST SP 800-38D, section 8.3).
 TOKENS_PER_KEY = 2**32
@@ -74,7 +76,28 @@ def reused_nonces(tokens: DataFrame, columns: Sequence[str], id_column: str) ->
             F.min("first_id").alias("first_row_id"),
         )
         .where(F.col("n_cells") > 1)
-        .select(F.lower(F.hex("nonce")).alias("nonce_hex"), "n_cells", "n_tokens", "first_row_id")
+        .withColumn("nonce", ascii_lower(F.hex("nonce")))
+        .withColumnRenamed("nonce", "nonce_hex")
+    )
+
+
+def length_exposure(tokens: DataFrame, column: str, keys: Keys) -> DataFrame:
+    """How well the size of a token gives its text away, since AES-GCM does not hide lengths.
+
+    Per ``text_bytes``: the readable cells, their distinct texts, and ``guess_share``, the share of
+    those cells that someone without a key gets right by naming the commonest text of that size.
+    """
+    return (
+        decrypt(tokens.select(named(column).alias("text")), keys)
+        .where("text IS NOT NULL")
+        .groupBy("text")
+        .count()
+        .groupBy(F.octet_length("text").alias("text_bytes"))
+        .agg(
+            F.sum("count").alias("n_cells"),
+            F.count("*").alias("n_texts"),
+            (F.max("count") / F.sum("count")).alias("guess_share"),
+        )
     )
 
 

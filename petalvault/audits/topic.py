@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.functions.json_objects import member_types
-from petalvault.operators import messages, positions, sizing
+from petalvault.operators import messages, positions, redelivery, sizing
 from petalvault.operators.groups import Running, attach, earlier_rows, with_running
 
 # The number of positions in one of Spark's bitmaps.
@@ -20,7 +20,7 @@ _PARTITION_TILES = 16
 
 def schema_drift(deliveries: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Each top-level key and JSON type that valid messages carry, how often and since when."""
-    valid = messages.decode(messages.each_once(deliveries), expected).where(messages.is_valid())
+    valid = messages.decode(redelivery.each_once(deliveries), expected).where(messages.is_valid())
     return (
         valid.select("sent_at", F.inline(member_types(F.col("payload").cast("string"), expected)))
         .groupBy("key_name", "json_type")
@@ -113,6 +113,17 @@ def group_lag(
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """Commits that moved a group backwards, after which it handled those messages a second time."""
+    order = ["committed_at", "next_offset"]
+    before = Running("max", F.struct(*order))
+    return (
+        with_running(commits.distinct(), ["group_name", "partition_no"], order, previous=before)
+        .select(*commits.columns, F.col("previous.next_offset").alias("previous_offset"))
+        .where("next_offset < previous_offset")
+    )
+
+
 def _block_of(offset: str, block_size: int) -> Column:
     return F.col(offset) - F.pmod(F.col(offset), F.lit(block_size))
 

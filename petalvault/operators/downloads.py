@@ -83,46 +83,50 @@ def body_parts(
     Chunks are grouped into blocks by their number, and a part starts after the first line end of a
     block. So no task holds a whole body, and no line or character is cut in two.
     """
-    block = F.expr(f"chunk_no DIV {int(chunks_per_part)}")
-    as_latin_1 = F.decode("chunk_bytes", "ISO-8859-1")
-    marked = chunks.withColumns(
-        {"block": block, "line_end": F.regexp_instr(as_latin_1, F.lit(_SURE_LINE_END))}
-    )
-    earlier_blocks = earlier_rows(["download_id"], ["block"])
-    last_cut_block = F.max(F.when(F.col("cut_chunk").isNotNull(), F.col("block")))
-    blocks = (
-        marked.groupBy("download_id", "block")
-        .agg(F.min(F.when(F.col("line_end") > 0, F.col("chunk_no"))).alias("cut_chunk"))
-        .withColumn("open_part", F.coalesce(last_cut_block.over(earlier_blocks), F.lit(0)))
+    blocked = chunks.withColumn("block", F.expr(f"chunk_no DIV {int(chunks_per_part)}"))
+    last_cut = F.max(F.when(F.col("is_cut"), F.col("block")))
+    outline = (
+        blocked.groupBy("download_id", "block")
+        .agg(F.bool_or(_first_line_end("chunk_bytes") > 0).alias("is_cut"))
+        .withColumn("open_part", last_cut.over(earlier_rows(["download_id"], ["block"])))
         .join(wanted, "download_id")
     )
-    pieces = marked.join(blocks, ["download_id", "block"]).select(
-        *wanted.columns, "chunk_no", F.inline(_pieces_of_chunk())
-    )
-    empty_start = wanted.withColumns(
-        {"chunk_no": F.lit(-1), "part_no": F.lit(0), "piece": F.lit("")}
+    pieces = (
+        blocked.groupBy("download_id", "block")
+        .agg(_joined("chunk_bytes", order="chunk_no").alias("content"))
+        .join(outline, ["download_id", "block"])
+        .select(*wanted.columns, "block", F.inline(_pieces_of_block()))
     )
-    in_order = F.sort_array(F.collect_set(F.struct("chunk_no", "piece")))
+    empty_start = wanted.selectExpr("*", "-1 AS block", "0 AS part_no", "X'' AS piece")
     return (
         pieces.unionByName(empty_start)
         .repartitionByRange(sizing.task_count(chunks), "download_id", "part_no")
         .groupBy(*wanted.columns, "part_no")
-        .agg(F.concat_ws("", in_order["piece"]).cast("binary").alias("content"))
+        .agg(_joined("piece", order="block").alias("content"))
     )
 
 
-def _pieces_of_chunk() -> Column:
-    """Send the bytes before the block's first line end to the open part, the rest to a new one."""
+def _first_line_end(content: str) -> Column:
+    """The one-based position of the last byte of the first line end, or 0 if there is none."""
+    return F.regexp_instr(F.decode(content, "ISO-8859-1"), F.lit(_SURE_LINE_END))
+
+
+def _joined(content: str, order: str) -> Column:
+    """An aggregate: the group's bytes in order, each repeated row taken once."""
+    # A cast to string keeps the bytes as they are, also in the middle of a character.
+    pieces = F.collect_set(F.struct(order, F.col(content).cast("string").alias("bytes")))
+    return F.concat_ws("", F.sort_array(pieces)["bytes"]).cast("binary")
 
-    def piece(part: str, content: Column) -> Column:
-        # A cast to string keeps the bytes as they are, also in the middle of a character.
-        return F.struct(F.col(part).alias("part_no"), content.cast("string").alias("piece"))
 
-    content, line_end = F.col("chunk_bytes"), F.col("line_end")
+def _pieces_of_block() -> Column:
+    """Send a block's bytes up to its first line end to the open part, and the rest to a new one."""
+
+    def piece(part_no: Column, content: Column) -> Column:
+        return F.struct(part_no.alias("part_no"), content.alias("piece"))
+
+    content, line_end = F.col("content"), _first_line_end("content")
+    open_part, new_part = F.zeroifnull("open_part"), F.col("block")
     head, rest = F.substr(content, F.lit(1), line_end), F.substr(content, line_end + 1)
-    distance = F.col("chunk_no") - F.col("cut_chunk")
-    return (
-        F.when((distance > 0) | (F.col("block") == 0), F.array(piece("block", content)))
-        .when(distance == 0, F.array(piece("open_part", head), piece("block", rest)))
-        .otherwise(F.array(piece("open_part", content)))
-    )
+    in_two = F.array(piece(open_part, head), piece(new_part, rest))
+    whole = F.array(piece(open_part, content))
+    return F.when(F.col("is_cut") & (new_part > 0), in_two).otherwise(whole)

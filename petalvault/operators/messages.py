@@ -24,13 +24,6 @@ def encode(rows: DataFrame) -> DataFrame:
     return stringify(rows).select(to_object(rows.columns).cast("binary").alias("payload"))
 
 
-def each_once(deliveries: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. Equal payloads at different offsets all stay."""
-    # Repeats are exact copies. A batch drops them by hashing whole rows, which needs no sort; a
-    # stream remembers just the position.
-    return deliveries.dropDuplicates(list(POSITION) if deliveries.isStreaming else None)
-
-
 def decode(messages: DataFrame, columns: Sequence[str], *, strict: bool = False) -> DataFrame:
     """Add ``status`` and the text of each of ``columns``; keys that are absent give null.
 

@@ -23,7 +23,7 @@ ROWS_PER_TASK = "spark.petalvault.rowsPerTask"
 
 _DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, BROADCAST_BYTES: 64 << 20, ROWS_PER_TASK: 500_000}
 _INPUT_BYTES_PER_TASK = 64 << 20
-_INPUT_BYTES_PER_BUSY_CORE = 16 << 20
+_SPLIT_BYTES = 128 << 20
 _UNKNOWN_SIZE = 1 << 62
 
 
@@ -59,22 +59,23 @@ def task_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work, such as encryption.
 
-    An input large enough to give every core a split of its own is not shuffled.
+    An input large enough to give every core a full split is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
-    fills_the_cores = size is None or size > cores * _INPUT_BYTES_PER_BUSY_CORE
+    fills_the_cores = size is None or size > cores * _SPLIT_BYTES
     return rows if fills_the_cores else rows.repartition(cores)
 
 
 def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bring the rows of each output folder together, so that it gets few files.
+    """Bring the rows of each output folder together, in tasks of about equal size.
 
-    Unless the input is small, Spark splits a folder's rows over several tasks where they are many.
+    A small folder gets one file, and a large one is shared out among as many tasks as it needs.
+    ``rows`` is computed twice, once for a sample, so encrypt afterwards.
     """
-    if is_small(rows):
-        return rows.repartition(task_count(rows), *by)
-    return rows.hint("rebalance", task_count(rows), *map(F.col, by))
+    # The input partition is part of the hash so that exact copies of a row are shared out too.
+    scattered = rows.withColumn("_scatter", F.xxhash64(F.spark_partition_id(), F.struct("*")))
+    return scattered.repartitionByRange(task_count(rows), *by, "_scatter").drop("_scatter")
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ class LabelOutputs:
         return f"{self.path}/index"
 
     def _decrypted(self, tokens: DataFrame) -> DataFrame:
-        return decrypt_typed(tokens, self.key, self.layout.schema)
+        return decrypt_typed(spread(tokens), self.key, self.layout.schema)
 
 
 def _label_array(labels: list[str]) -> Column:

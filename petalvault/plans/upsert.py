@@ -11,7 +11,6 @@ from petalvault.operators import records
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.groups import attach
 from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA
-from petalvault.operators.sizing import spread
 from petalvault.sources.incremental import KeyedTable
 from petalvault.sources.scratch import materialize
 
@@ -44,10 +43,13 @@ class CurrentFilesTable:
         )
         is_newer = F.col("held").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("held"))
         newer = materialize(incoming.join(held, "file_name", "left").where(is_newer).drop("held"))
-        changed_lines = attach(spread(records.data_lines(lines)), newer, ["file_id"])
+        changed_lines = attach(records.data_lines(lines), newer, ["file_id"])
         kept = records.to_records(changed_lines, self.layout, self.label)
-        tokens = encrypt(kept, self.key, self.layout.columns)
-        self._table.replace(newer, tokens.unionByName(newer, allowMissingColumns=True))
+        self._table.replace(
+            newer,
+            kept.unionByName(newer, allowMissingColumns=True),
+            finish=lambda rows: encrypt(rows, self.key, self.layout.columns),
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, still encrypted, with the file and line that each came from."""

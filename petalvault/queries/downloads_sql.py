@@ -26,3 +26,10 @@ NAME_COLLISIONS = f"""
     SELECT file_name, count(DISTINCT url) AS n_urls, count(*) AS n_downloads,
         last(url ORDER BY requested_at, download_id) AS last_url
     FROM ({_NAMED}) WHERE accepted GROUP BY file_name HAVING n_urls > 1"""
+
+STALE_NAMES = f"""
+    SELECT file_name, url, outcome, requested_at,
+        max(requested_at) FILTER (outcome = 'ok') OVER (PARTITION BY file_name) AS landed_at
+    FROM ({_NAMED}) JOIN ({OUTCOMES}) USING (download_id) WHERE accepted
+    QUALIFY outcome <> 'ok' AND 1 = row_number() OVER (
+        PARTITION BY file_name ORDER BY requested_at DESC, download_id DESC)"""

@@ -91,7 +91,7 @@ def stream_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     after_crash.write.mode("append").parquet(feed)
     history = History(files, folder, CURRENT_KEY)
     history.start(stream).awaitTermination()
-    return decrypt_typed(history.read(spark), CURRENT_KEY, FLOWERS.schema)
+    return decrypt_typed(sizing.spread(history.read(spark)), CURRENT_KEY, FLOWERS.schema)
 
 
 def archive_topic_encrypted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def archive_topic_encrypted(spark: SparkSession, data_dir: str) -> DataFrame:
     for deliveries in read_table(spark, data_dir, "topic_messages").randomSplit([0.5, 0.5], seed=0):
         deliveries.write.mode("append").parquet(feed.path)
         archive.start(spark, feed).awaitTermination()
-    return decrypt(archive.read(spark), CURRENT_KEY, FLOWERS.columns, strict=True)
+    return decrypt(sizing.spread(archive.read(spark)), CURRENT_KEY, FLOWERS.columns, strict=True)
 
 
 def _halves_in_arrival_order(files: DataFrame) -> tuple[DataFrame, DataFrame]:

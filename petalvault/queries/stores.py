@@ -122,6 +122,12 @@ def nonce_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_audit.reused_nonces(tokens, FLOWERS.columns, "row_id")
 
 
+def label_length_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a stored species can be guessed from the length of its token alone."""
+    tokens = spread(read_table(spark, data_dir, "encrypted_rows"))
+    return token_audit.length_exposure(tokens, FLOWERS.label, KNOWN_KEYS)
+
+
 def reconcile_csv_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, whether the encrypted CSV and the encrypted table hold the same rows."""
     csv_lines, tokens = read_tables(spark, data_dir, "encrypted_csv_lines", "encrypted_rows")

@@ -90,6 +90,11 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.group_lag(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how far consumer groups went back, which explains records that they saw twice."""
+    return audit.rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
 def topic_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the topic by hour: volume, bytes, broken messages and mean petal width."""
     folder = scratch_folder(spark, "hourly")

@@ -53,3 +53,8 @@ BURSTS = f"""
     SELECT partition_no, min(sent_at) AS first_sent, max(sent_at) AS last_sent,
         count(*) AS n_messages
     FROM numbered GROUP BY partition_no, burst"""
+
+REWINDS = """
+    SELECT *, lag(next_offset) OVER (
+        PARTITION BY group_name, partition_no ORDER BY committed_at, next_offset) AS previous_offset
+    FROM offset_commits QUALIFY next_offset < previous_offset"""

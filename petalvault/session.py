@@ -8,6 +8,16 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every load runs the same plans. These two let it reuse the code compiled for the last one.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, *, hive: bool = False, config: Mapping[str, str] | None = None
@@ -22,8 +32,7 @@ def build_session(
         builder = builder.master(master)
     if hive:
         builder = builder.enableHiveSupport()
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(config or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(config or {})}).getOrCreate()
 
 
 @contextmanager

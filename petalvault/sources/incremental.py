@@ -1,6 +1,6 @@
 """Parquet tables that grow batch by batch, and that a repeated batch leaves unchanged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,14 +29,41 @@ class BatchLog:
         rows.write.mode("overwrite").parquet(partition)
         return rows.sparkSession.read.schema(self.schema).parquet(partition)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches."""
         rows = folders.read_parquet(spark, self.path, f"{self.schema}, batch_id bigint")
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
         return rows.drop("batch_id")
 
 
+@dataclass(frozen=True)
+class CompactedLog(BatchLog):
+    """A log that every batch reads back, at a cost that does not grow with the number of batches.
+
+    After each ``period`` batches, all rows so far are copied into a snapshot. Two snapshots take
+    turns, so the one that a replayed batch needs is never the one being overwritten.
+    """
+
+    period: int = 50
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        stored = super().write(rows, batch_id)
+        if (batch_id + 1) % self.period == 0:
+            so_far = self.before(rows.sparkSession, batch_id).union(stored).hint("rebalance")
+            so_far.write.mode("overwrite").parquet(self._snapshot_for(batch_id + 1))
+        return stored
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of the batches before the one that is being handled."""
+        recent = range(batch_id - batch_id % self.period, batch_id)
+        paths = [f"{self.path}/batch_id={earlier}" for earlier in recent]
+        if batch_id >= self.period:
+            paths.append(self._snapshot_for(batch_id))
+        return folders.load(spark, spark.read.format("parquet").schema(self.schema), paths)
+
+    def _snapshot_for(self, batch_id: int) -> str:
+        return f"{self.path}-snapshot-{batch_id // self.period % 2}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table partitioned by a hash of ``key``, so a change rewrites only the buckets it touches.
@@ -55,7 +82,7 @@ class KeyedTable:
         return rows.drop(*[name for name in rows.columns if name.startswith(_BUCKET_PREFIX)])
 
     def read_buckets_of(self, keys: DataFrame) -> DataFrame:
-        """The rows of the buckets that ``keys`` fall into."""
+        """The rows of the buckets that ``keys`` fall into, with their bucket column."""
         spark = keys.sparkSession
         buckets = self._stored_buckets(spark)
         rows = folders.read_parquet(spark, self.path, self.schema)
@@ -63,27 +90,39 @@ class KeyedTable:
             return rows
         column = f"{_BUCKET_PREFIX}{buckets}"
         touched = [bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()]
-        return rows.where(F.col(column).isin(touched)).drop(column)
+        return rows.where(F.col(column).isin(touched))
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows with one of ``keys``.
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, finish: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Put ``rows`` in place of all stored rows with one of ``keys``, their distinct keys.
 
-        ``keys`` are the distinct keys of ``rows``, passed apart so that ``rows`` is computed once.
+        ``finish`` is costly work such as encryption. It is applied once the rows are shared out
+        evenly, so that a key with many rows does not hold up the write.
         """
-        buckets = self._stored_buckets(rows.sparkSession)
-        if buckets is None:
-            buckets = self.buckets or min(sizing.task_count(rows), _MOST_BUCKETS)
-        else:
-            rows = rows.unionByName(without(self.read_buckets_of(keys), keys, self.key))
-        column = f"{_BUCKET_PREFIX}{buckets}"
-        writer = sizing.gather(rows.withColumn(column, self._bucket(buckets)), [column]).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", column)
+        column, buckets = self._partitioning(rows)
+        placed = sizing.gather(rows.withColumn(column, self._bucket(buckets)), [column])
+        self._overwrite(keys, finish(placed), column)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or update ``rows``, which have one row per key."""
+        """Insert or update ``rows``, which have one row per key and are computed only once."""
         if self._stored_buckets(rows.sparkSession) is not None:
             rows = materialize(rows)
-        self.replace(rows, rows)
+        column, buckets = self._partitioning(rows)
+        placed = rows.withColumn(column, self._bucket(buckets)).repartition(buckets, column)
+        self._overwrite(rows, placed, column)
+
+    def _overwrite(self, keys: DataFrame, placed: DataFrame, column: str) -> None:
+        if self._stored_buckets(keys.sparkSession) is not None:
+            neighbours = without(self.read_buckets_of(keys), keys, self.key)
+            placed = placed.unionByName(neighbours.hint("rebalance", column))
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", column)
+
+    def _partitioning(self, rows: DataFrame) -> tuple[str, int]:
+        by_size = min(sizing.task_count(rows), _MOST_BUCKETS)
+        buckets = self._stored_buckets(rows.sparkSession) or self.buckets or by_size
+        return f"{_BUCKET_PREFIX}{buckets}", buckets
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")

@@ -8,12 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalvault.operators import messages
+from petalvault.operators import messages, redelivery
 from petalvault.operators.tally import Tally
 from petalvault.sources import folders
 
 # ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
 _OFFSETS_PER_SEND = 1 << 33
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class MessageSource(ABC):
@@ -115,7 +116,7 @@ class FolderTopic(Topic):
             "payload",
         )
         sent = Tally()
-        sent.watch(deliveries).write.mode("overwrite").parquet(folder)
+        sent.watch(deliveries).write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(folder)
         return sent["rows"]
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -144,5 +145,4 @@ class DeliveryLog(MessageSource):
         return folders.stream_parquet(spark, self.path, messages.DELIVERY_SCHEMA)
 
     def each_once(self, deliveries: DataFrame) -> DataFrame:
-        """A repeat may come any time later, so a stream keeps every position that it has seen."""
-        return messages.each_once(deliveries)
+        return redelivery.each_once(deliveries)

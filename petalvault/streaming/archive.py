@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petalvault.functions.keys import Key
 from petalvault.layout import FLOWERS, Layout
-from petalvault.operators import messages, sizing
+from petalvault.operators import messages, redelivery, sizing
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.messages import POSITION
 from petalvault.sources import folders
@@ -51,7 +51,7 @@ class Archive:
         reader = deliveries.sparkSession.read.format("parquet")
         touched = placed.select("segment")
         stored = folders.load_partitions(reader, self._schema, self._table, touched)
-        new = messages.each_once(placed).join(stored.select(*POSITION), list(POSITION), "left_anti")
+        new = redelivery.each_once(placed).join(stored, list(POSITION), "left_anti")
         in_ranges = new.repartitionByRange(sizing.task_count(deliveries), *POSITION)
         decoded = messages.decode(in_ranges, self.layout.columns).drop("payload")
         tokens = encrypt(decoded, self.key, self.layout.columns)

@@ -110,8 +110,8 @@ class OutlierAlerts:
         """Follow the topic from the saved progress. A restart repeats no alert."""
         measures = self.layout.measures
         numbers = messages.decode_records(self.source.stream(spark), self.layout)
-        # Repeats are dropped after the test, so only alerting messages take up state.
-        alerting = numbers.where(is_outlying(self.fences)).select(*POSITION, *measures)
+        # Repeats are dropped after the test, so only alerting messages are shuffled.
+        alerting = numbers.where(is_outlying(self.fences)).select(*POSITION, "sent_at", *measures)
         cells = outlying_cells(self.source.each_once(alerting), measures, self.fences, POSITION)
         alerts = cells.withColumnRenamed("value", "value_cm")
         return runner.start(alerts, self._alerts.write, f"{self.folder}/progress", interval)

@@ -12,7 +12,7 @@ from petalvault.operators.groups import Running, attach, with_running
 from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA, first_versions
 from petalvault.plans.load import load
 from petalvault.settings import Settings
-from petalvault.sources.incremental import BatchLog
+from petalvault.sources.incremental import CompactedLog
 from petalvault.sources.landing import Landing
 from petalvault.sources.scratch import materialize
 from petalvault.streaming import runner
@@ -57,15 +57,15 @@ class Watcher:
         return self._log.read(spark)
 
     @property
-    def _log(self) -> BatchLog:
-        return BatchLog(f"{self.settings.progress_dir}/file_log", _LOG_SCHEMA)
+    def _log(self) -> CompactedLog:
+        return CompactedLog(f"{self.settings.progress_dir}/file_log", _LOG_SCHEMA)
 
     def _start(self, spark: SparkSession, interval: str | None) -> StreamingQuery:
         checkpoint = f"{self.settings.progress_dir}/checkpoint"
         return runner.start(self.landing.arrivals(spark), self._handle, checkpoint, interval)
 
     def _handle(self, arrivals: DataFrame, batch_id: int) -> None:
-        history = self._log.read(arrivals.sparkSession, before=batch_id)
+        history = self._log.before(arrivals.sparkSession, batch_id)
         entries = materialize(self._assess(arrivals, history))
         if not self.dry_run:
             self._load(entries.where("outcome = 'loaded'"), batch_id)

@@ -35,7 +35,6 @@ def spark(tmp_path_factory):
         config={
             "spark.checkpoint.dir": str(root / "checkpoints"),
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone half an hour off UTC shows any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",

@@ -182,6 +182,15 @@ def key_usage(data_dir):
             yield name, n_tokens, len({load for load, _ in own}), n_tokens / 2**32
 
 
+def label_length_exposure(data_dir):
+    sizes = defaultdict(Counter)
+    for row, _ in stored_rows(data_dir):
+        if (text := unseal(row["species"], *KNOWN)) is not None:
+            sizes[len(text.encode())][text] += 1
+    for size, texts in sizes.items():
+        yield size, texts.total(), len(texts), max(texts.values()) / texts.total()
+
+
 def reconcile_csv_and_table(data_dir):
     in_csv, in_table = defaultdict(Counter), defaultdict(Counter)
     for store, found in ((in_csv, csv_rows(data_dir)), (in_table, stored_rows(data_dir))):

@@ -11,6 +11,8 @@ from pathlib import Path
 import pytest
 from pyspark import cloudpickle
 
+from petalvault import FLOWERS
+from petalvault.operators.records import to_records
 from petalvault.plans.extract import extract
 from petalvault.queries.downloads import live_https_extract
 from petalvault.session import configured
@@ -18,7 +20,7 @@ from petalvault.sources import https
 from petalvault.sources.landing import LandingFolder
 from tests.support import brute_force
 from tests.support.formats import HEADER
-from tests.support.frames import assert_same_rows, tuples
+from tests.support.frames import assert_same_rows, frame, tuples
 from tests.support.recordings import downloads_of, parts_in, setosa
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -105,6 +107,14 @@ def test_a_new_copy_replaces_the_old_but_a_failed_download_does_not(spark, landi
     assert_same_rows(landed_lines(spark, landing), numbered("a", b"new") + numbered("b", b"kept"))
 
 
+def test_landed_rows_follow_the_same_field_rules_as_recorded_ones(spark, landing, tmp_path):
+    texts = ['1,2,3,4,"x" ', ' 1,"2","",4, x', "#1,2,3,4,x\\", '1,2,3,4,"x', "1" + ",x" * 30_000]
+    body = "\n".join(texts).encode()
+    extract(*downloads_of(spark, {"a": body}), landing, str(tmp_path / "report"))
+    recorded = frame(spark, [("a", text) for text in texts], "file_name string, line_text string")
+    assert_same_rows(landing.records(landing.files(spark)), to_records(recorded, FLOWERS))
+
+
 def test_files_put_in_by_hand_are_numbered_across_splits(spark, landing, both_plans):
     bodies = {"plot 7+[a]%20?x=1.csv": LARGE_BODY, "small.csv": b"\n1,2"}
     Path(landing.inbox).mkdir(parents=True)
