@@ -4,6 +4,7 @@ A null is stored as the empty string. An encrypted empty string is a 40-characte
 two stay distinct.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,16 +14,19 @@ from petalvault.functions.columns import pinned
 
 NONCE_BYTES = 12
 
+# Spelled out, because Java matches a list of characters about twice as fast as ranges.
+_DIGIT = f"[{string.ascii_letters}{string.digits}+/]"
+_GAP = r"[ \t\r\n]*+"
 
-def _base64_pattern(gap: str) -> str:
-    """Padded standard base64 of more than the 36 digits that are too few for a nonce and a tag."""
-    digit, pad = f"(?:[A-Za-z0-9+/]{gap})", f"={gap}"
-    last_group = f"{digit}{{2}}(?:{digit}|{pad}){pad}"
-    return rf"\A{gap}{digit}{{36}}+(?={digit})(?:{digit}{{4}}+)*+(?:{last_group})?\z"
 
+def _base64_pattern(digit: str, pad: str) -> str:
+    """Padded standard base64 that is long enough for a nonce and a tag: over 36 digits."""
+    return rf"{digit}{{36}}(?!{pad}|\z)(?:{digit}{{4}})*+(?:{digit}{{2}}(?:{digit}|{pad}){pad})?"
 
-# Nearly all tokens hold no white space, and the first pattern matches those faster.
-_WELL_FORMED = _base64_pattern("") + "|" + _base64_pattern(r"[ \t\r\n]*+")
+
+# Nearly all tokens hold no white space, and the first alternative matches those faster.
+_PLAIN, _WRAPPED = _base64_pattern(_DIGIT, "="), _base64_pattern(f"(?:{_DIGIT}{_GAP})", f"={_GAP}")
+_WELL_FORMED = rf"\A(?:{_PLAIN}|{_GAP}{_WRAPPED})\z"
 
 
 def seal(text: Column, key: Column) -> Column:

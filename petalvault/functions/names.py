@@ -9,6 +9,8 @@ OUTPUT_PREFIX = "transformed_"
 
 _LONGEST_FOLDER_KEY = 200
 _DIGEST_MARK = "~~"
+# Spark reads the first as a null partition, and skips the second as an unfinished copy.
+_SPECIAL_TO_SPARK = r"\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
 
 
 def is_https(url: Column) -> Column:
@@ -31,12 +33,12 @@ def folder_key(column: str) -> Column:
     """A short ASCII stand-in for the name in ``column``, free of separators and glob characters.
 
     Ordinary names such as ``plot-7.csv`` stay as they are. Other bytes are written ``~XX``. A name
-    that is empty, too long for a folder or equal to Spark's marker for null becomes a digest.
+    that is empty, too long for a folder or special to Spark becomes a digest.
     """
     name = F.col(column)
     percent_encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
     escaped = F.replace(percent_encoded, F.lit("%"), F.lit("~"))
-    fits = F.length(escaped).between(1, _LONGEST_FOLDER_KEY) & ~name.startswith("__HIVE_")
+    fits = F.length(escaped).between(1, _LONGEST_FOLDER_KEY) & ~name.rlike(_SPECIAL_TO_SPARK)
     return F.when(fits, escaped).otherwise(F.concat(F.lit(_DIGEST_MARK), F.sha2(name, 256)))
 
 

@@ -29,6 +29,7 @@ from petalvault.operators.tally import Tally
 from petalvault.operators.values import value_counts
 from petalvault.session import side_by_side
 from petalvault.settings import Charts
+from petalvault.sources.folders import write_parquet
 from petalvault.sources.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ def write_charts(
     counts = value_counts(numbers, measures)
 
     def write(name: str, data: DataFrame) -> None:
-        data.write.mode("overwrite").parquet(f"{folder}/{name}")
+        write_parquet(data, f"{folder}/{name}")
 
     side_by_side(
         numbers.sparkSession,

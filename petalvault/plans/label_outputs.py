@@ -12,6 +12,7 @@ from petalvault.layout import Layout
 from petalvault.operators.encryption import decrypt, decrypt_typed, encrypt
 from petalvault.operators.labels import common_labels
 from petalvault.operators.sizing import spread
+from petalvault.sources import folders
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +40,13 @@ class LabelOutputs:
         listed = _label_array(labels)
         number = F.coalesce(F.array_position(listed, named(self.layout.label)), F.lit(_REMAINDER))
         numbered = spread(rows).withColumn("output_no", number.cast("int"))
-        writer = encrypt(numbered, self.key, self.layout.columns).write.partitionBy("output_no")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._rows)
+        tokens = encrypt(numbered, self.key, self.layout.columns)
+        folders.replacing(tokens, self._rows).partitionBy("output_no").parquet(self._rows)
         # The remainder exists even without rows, which also keeps the schema of an empty load.
-        nothing = encrypt(rows.limit(0), self.key, self.layout.columns)
+        nothing = tokens.drop("output_no").limit(0)
         nothing.write.mode("ignore").parquet(f"{self._rows}/output_no={_REMAINDER}")
         index = rows.sparkSession.tvf.posexplode(listed).toDF("position", "label")
-        encrypt(index, self.key, ["label"]).write.mode("overwrite").parquet(self._index)
+        folders.write_parquet(encrypt(index, self.key, ["label"]), self._index)
         log.info("%d labels have an output of their own", len(labels))
         return labels
 

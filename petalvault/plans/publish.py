@@ -12,6 +12,7 @@ from petalvault.operators.encryption import decrypt, is_intact
 from petalvault.operators.messages import encode
 from petalvault.operators.sizing import spread
 from petalvault.operators.tally import Tally
+from petalvault.sources.folders import write_parquet
 from petalvault.sources.scratch import cached
 from petalvault.sources.topic import Topic
 
@@ -48,8 +49,7 @@ def publish_table(
     else:
         withheld = Tally()
         with cached(texts):
-            damaged = withheld.watch(texts.where(~is_intact()).drop(*columns))
-            damaged.write.mode("overwrite").parquet(withheld_dir)
+            write_parquet(withheld.watch(texts.where(~is_intact()).drop(*columns)), withheld_dir)
             sent = topic.send(encode(texts.where(is_intact()).select(*fields)))
         report = PublishReport(sent, withheld["rows"])
     log.info("%d rows published, %d withheld", report.sent, report.withheld)

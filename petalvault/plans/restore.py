@@ -13,6 +13,7 @@ from petalvault.operators.records import data_lines
 from petalvault.operators.sizing import spread
 from petalvault.operators.tally import Tally
 from petalvault.operators.token_lines import with_cells
+from petalvault.sources.folders import write_parquet
 from petalvault.sources.split import Split
 from petalvault.sources.warehouse import Table
 
@@ -37,8 +38,7 @@ def restore_table(
     checked = decrypt(with_cells(spread(lines), columns), keys, columns).select(
         *_LINE, status.alias("status"), "line_text"
     )
-    tally.watch(checked).dropna(subset=["status"]).write.mode("overwrite").parquet(quarantine_dir)
-    quarantined = spark.read.schema(checked.schema).parquet(quarantine_dir)
+    quarantined = write_parquet(tally.watch(checked).dropna(subset=["status"]), quarantine_dir)
 
     table.replace(with_cells(without(lines, quarantined, _LINE), columns).select(*_LINE, *columns))
     n_restored = tally["rows"] - tally["damaged"]

@@ -10,7 +10,6 @@ from petalvault.operators.boxplot import measure_fences
 from petalvault.operators.messages import POSITION
 from petalvault.plans import publish
 from petalvault.queries.workspace import CURRENT_KEY, stored_numbers
-from petalvault.settings import DEFAULT_TOPIC
 from petalvault.sources.scratch import scratch_folder
 from petalvault.sources.snapshot import read_table, read_tables, table_path
 from petalvault.sources.topic import DeliveryLog, FolderTopic, KafkaTopic, Topic
@@ -18,6 +17,7 @@ from petalvault.streaming import monitors
 from petalvault.streaming.consumer import Group, consume
 
 CONSUMER_GROUP = "herbarium"
+TRIAL_TOPIC = "petalvault-trial"
 BROKER_SETTING = "spark.petalvault.kafka.bootstrapServers"
 
 
@@ -32,12 +32,13 @@ def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the table while an independent consumer follows, and return what it received.
 
-    The broker is the session's ``spark.petalvault.kafka.bootstrapServers``. Without that setting a
-    folder topic stands in for it; ``transport`` says which was used.
+    The broker is the session's ``spark.petalvault.kafka.bootstrapServers``, and the topic is
+    ``petalvault-trial``. Without that setting a folder topic stands in for the broker;
+    ``transport`` says which was used.
     """
     servers = spark.conf.get(BROKER_SETTING, None)
     if servers:
-        transport, topic = "kafka", KafkaTopic(servers, DEFAULT_TOPIC)
+        transport, topic = "kafka", KafkaTopic(servers, TRIAL_TOPIC)
     else:
         transport, topic = "folder", FolderTopic(scratch_folder(spark, "topic"))
     replay = consume(spark, topic, scratch_folder(spark, "consumer"), interval="500 milliseconds")

@@ -1,8 +1,11 @@
 """Folders on any Hadoop-compatible file system: local disk, HDFS or an object store."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +13,8 @@ from petalvault.session import configured
 
 _MOST_NAMED_PARTITIONS = 256
 _BATCH_BYTES_PER_CORE = 128 << 20
+_ENTRIES_CHECKED = 32
+_OUTPUT_ENTRY = re.compile(r"part-|\w+=")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,16 +30,38 @@ def ensure(spark: SparkSession, path: str) -> str:
     return path
 
 
-def is_empty(spark: SparkSession, path: str) -> bool:
-    """Whether a folder is missing, or holds only the hidden files that Spark's readers skip."""
+def children(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly inside a folder, apart from the hidden ones that Spark's readers skip."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return True
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return False
-    return True
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is missing, or holds only hidden files."""
+    return next(children(spark, path), None) is None
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``.
+
+    Spark's overwrite empties whatever folder it is given. This refuses one whose first entries are
+    not part files or partitions, so a mistyped path does not wipe other data.
+    """
+    for name in islice(children(rows.sparkSession, path), _ENTRIES_CHECKED):
+        if not _OUTPUT_ENTRY.match(name):
+            raise ValueError(f"cannot replace {path}: it holds {name}, which is not an output")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the output at ``path`` by ``rows``, and return them as stored."""
+    replacing(rows, path).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
@@ -44,15 +71,7 @@ def refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
     file_system, location = _locate(rows.sparkSession, path)
     prefix = f"{file_system.makeQualified(location).toUri().toString()}/"
     if any(file.startswith(prefix) for file in rows.inputFiles()):
-        raise ValueError(f"cannot overwrite {path}: it is also being read from")
-
-
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it is missing."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+        raise ValueError(f"cannot replace {path}: it is also being read from")
 
 
 def numbers_taken(spark: SparkSession, counter: str) -> int:
@@ -130,6 +149,6 @@ def load_partitions(
     return load(spark, partitioned, present)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

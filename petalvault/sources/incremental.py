@@ -25,9 +25,7 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return it as stored."""
-        partition = f"{self.path}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(partition)
-        return rows.sparkSession.read.schema(self.schema).parquet(partition)
+        return folders.write_parquet(rows, f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""
@@ -37,7 +35,7 @@ class BatchLog:
 
 @dataclass(frozen=True)
 class CompactedLog(BatchLog):
-    """A log that every batch reads back, at a cost that does not grow with the number of batches.
+    """A log that every batch reads back, from few files however many batches there have been.
 
     After each ``period`` batches, all rows so far are copied into a snapshot. Two snapshots take
     turns, so the one that a replayed batch needs is never the one being overwritten.

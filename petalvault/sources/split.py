@@ -43,9 +43,7 @@ def write_split(
     names = dict.fromkeys([*accepted_columns, *quarantined_columns])
     judged = rows.withColumn("verdict", verdict).select(*map(stored, names), "verdict")
     tally = Tally(accepted=passed)
-    tally.watch(judged).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        folder, partitionBy="verdict"
-    )
+    folders.replacing(tally.watch(judged), folder).partitionBy("verdict").parquet(folder)
     written = folders.read_parquet(rows.sparkSession, folder, judged.schema)
     return Split(
         written.where(passed).select(*map(named, accepted_columns)),

@@ -34,10 +34,10 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Create the database if it is missing, and make ``rows`` all that the table holds."""
         self._create_database(rows.sparkSession)
-        writer = rows.write.mode("overwrite").format(self.format)
+        writer = rows.write.mode("overwrite")
         if self.location:
-            writer = writer.option("path", self._path)
-        writer.saveAsTable(self.qualified_name)
+            writer = folders.replacing(rows, self._path).option("path", self._path)
+        writer.saveAsTable(self.qualified_name, self.format)
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table has been written, in this session or an earlier one."""

@@ -95,7 +95,7 @@ class LiveHistogram:
 
     def _overwrite(self, counts: DataFrame, batch_id: int) -> None:
         histogram = single_histogram(materialize(counts), self.column, self.bins)
-        histogram.write.mode("overwrite").parquet(self._path)
+        folders.write_parquet(histogram, self._path)
 
 
 def running_stats(rows: DataFrame, measures: Sequence[str], by: str, folder: str) -> LiveTable:

@@ -22,7 +22,7 @@ ALL_SCHEMAS = SCHEMAS | {
 MIDNIGHT = datetime(2025, 3, 16, tzinfo=UTC)
 NAMES = [
     *("a.csv", "A.csv", "a.csv?x=1#top", "1", "01", "..", "_hidden", "__HIVE_DEFAULT_PARTITION__"),
-    *("a b+c%20*[{:~.csv", "målinger-霧.csv", "long-" * 80, "long-" * 80 + "er"),
+    *("a b+c%20*[{:~.csv", "målinger-霧.csv", "long-" * 80, "long-" * 80 + "er", "a._COPYING_"),
 ]
 LABELS = [
     *(None, "", " Iris-setosa ", "IRIS-SETOSA", "Iris–setosa", "İris-setosa", "Irs-setos😀"),
@@ -51,9 +51,9 @@ PAYLOADS = [
 ]
 
 
-def write(folder, empty=False):
+def write(folder, empty=False, seed=7):
     """Write every table to ``folder``, with no rows at all if ``empty``."""
-    dice = random.Random(7)
+    dice = random.Random(seed)
     tables = {}
     if not empty:
         for make in (_downloads, _landing, _measurements, _stores, _topic, _other_schemas):

@@ -37,6 +37,13 @@ def test_a_csv_of_one_column_keeps_its_nulls(spark, key, tmp_path):
     assert_same_rows(decrypt(read_tokens(spark, str(tmp_path), ["a"]), key, strict=True), rows)
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, key, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt, which is not an output"):
+        write_tokens(encrypt(spark.range(1), key), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_named_outputs_replace_only_their_own_name(spark, key, tmp_path):
     outputs, schema = NamedOutputs(str(tmp_path), ["a", "b"]), "output_name string, a int, b int"
     outputs.write(frame(spark, [("x", 1, 1), ("x", 2, 2), ("X", None, None)], schema), key)
