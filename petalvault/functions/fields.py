@@ -7,8 +7,6 @@ keep every field, so that each file can be read by its own header and short or l
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from petalvault.functions.columns import pinned
-
 _BETWEEN_QUOTES = r'(?:[^"]++|"")*+'
 _OPENING_QUOTE = rf'"(?={_BETWEEN_QUOTES}",)'
 _BARE = r'(?:[^",]++|"[^"]*+"|")*+'
@@ -24,14 +22,23 @@ def is_blank(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Cut a line at the commas outside double quotes, and take enclosing quotes off the pieces."""
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return pinned(F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",")))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def field_text(piece: Column) -> Column:
     """The value of one piece: untrimmed, with doubled quotes made single, and null if empty."""
-    return F.when(piece != "", F.replace(piece, F.lit('""'), F.lit('"')))
+    return F.when(piece != "", _undoubled(piece))
+
+
+def field_is(piece: Column, value: str) -> Column:
+    """Whether the value of a piece is ``value``. The piece is evaluated once."""
+    return _undoubled(piece) == (value or None)
 
 
 def field_at(pieces: Column, index: Column | int) -> Column:
     """The value at a zero-based position, or null if the line has no such field."""
     return field_text(F.get(pieces, index))
+
+
+def _undoubled(piece: Column) -> Column:
+    return F.replace(piece, F.lit('""'), F.lit('"'))

@@ -1,4 +1,4 @@
-"""Judging downloads, and putting their bodies together from chunks.
+"""Checking downloads, and putting their bodies together from chunks.
 
 A download is one request and the server's answer. Its body is its chunks in order; they may be
 stored in any order and more than once.

@@ -31,9 +31,9 @@ def quarantine_lines(lines: DataFrame, layout: Layout, folder: str) -> Split:
         .when(named(layout.label).isNull(), f"no_{layout.label}")
     )
     texts = with_fields(spread(data_lines(lines)), layout.columns).withColumn("n_texts", n_filled)
-    judged = with_numbers(texts, layout.measures).withColumn("reason", reason)
+    checked = with_numbers(texts, layout.measures).withColumn("reason", reason)
     split = write_split(
-        judged,
+        checked,
         F.col("reason").isNull(),
         folder,
         accepted_columns=["file_id", "line_no", *layout.columns],

@@ -28,23 +28,23 @@ def write_split(
     accepted_columns: Sequence[str],
     quarantined_columns: Sequence[str],
 ) -> Split:
-    """Replace ``folder`` by ``verdict=accepted`` and ``verdict=quarantined``.
+    """Replace ``folder`` by ``standing=accepted`` and ``standing=quarantined``.
 
     Each row goes to exactly one of them, and only with the columns that are listed for it.
     """
     folders.refuse_to_overwrite_input(rows, folder)
-    verdict = F.when(is_accepted, "accepted").otherwise("quarantined")
-    passed = F.col("verdict") == "accepted"
+    standing = F.when(is_accepted, "accepted").otherwise("quarantined")
+    passed = F.col("standing") == "accepted"
 
     def stored(name: str) -> Column:
         wanted = F.when(passed, name in accepted_columns).otherwise(name in quarantined_columns)
         return F.when(wanted, named(name)).alias(name)
 
     names = dict.fromkeys([*accepted_columns, *quarantined_columns])
-    judged = rows.withColumn("verdict", verdict).select(*map(stored, names), "verdict")
+    checked = rows.withColumn("standing", standing).select(*map(stored, names), "standing")
     tally = Tally(accepted=passed)
-    folders.replacing(tally.watch(judged), folder).partitionBy("verdict").parquet(folder)
-    written = folders.read_parquet(rows.sparkSession, folder, judged.schema)
+    folders.replacing(tally.watch(checked), folder).partitionBy("standing").parquet(folder)
+    written = folders.read_parquet(rows.sparkSession, folder, checked.schema)
     return Split(
         written.where(passed).select(*map(named, accepted_columns)),
         written.where(~passed).select(*map(named, quarantined_columns)),

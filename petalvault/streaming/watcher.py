@@ -79,14 +79,9 @@ class Watcher:
         """Count the rows of each file that is the first of its name, and decide its outcome."""
         seen = history.where("outcome <> 'ignored'").select("file_name")
         fresh = materialize(first_versions(arrivals).join(seen, "file_name", "left_anti"))
-        is_kept = named(self.settings.layout.label) == self.settings.label
-        counts = (
-            self.landing.records(fresh)
-            .groupBy("file_name")
-            .agg(F.count("*").alias("n_rows"), F.count_if(is_kept).alias("n_kept"))
-        )
         version = ["file_name", *ARRIVAL_ORDER]
-        read = fresh.select(*version).join(counts, "file_name", "left")
+        counts = self.landing.counts(fresh, self.settings.label)
+        read = fresh.select(*version).join(counts, "file_name")
         entries = attach(arrivals, read.withColumn("outcome", F.expr(_OUTCOME)), version, "left")
         return entries.fillna({"outcome": "ignored", "n_rows": 0, "n_kept": 0})
 
