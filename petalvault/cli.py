@@ -72,7 +72,7 @@ def _extract(launcher: Launcher, options: Options) -> None:
 
 def _watch(launcher: Launcher, options: Options) -> None:
     """load and publish each file that lands, until stopped"""
-    print(f"watching {launcher.landing().path}")
+    print(f"watching {launcher.landing().path}", flush=True)
     if options.once:
         launcher.watcher().catch_up(launcher.spark)
     else:

@@ -27,7 +27,8 @@ def start_columns() -> dict[str, Column]:
     A group with no position, or one outside the partition, starts at the earliest message.
     """
     saved = F.col("next_offset")
-    usable = saved.isNotNull() & saved.between(F.col("first_offset"), F.col("last_offset") + 1)
+    end = F.coalesce(F.try_add("last_offset", F.lit(1)), "last_offset")
+    usable = saved.isNotNull() & saved.between(F.col("first_offset"), end)
     return {
         "start_offset": F.when(usable, saved).otherwise(F.col("first_offset")),
         "was_reset": ~usable,

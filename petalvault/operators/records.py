@@ -56,7 +56,7 @@ def headers(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") == 1) & ~is_blank(text)).select(
         "file_id",
         text.alias("header_text"),
-        F.transform(split_fields(text), field_text).alias("names"),
+        pinned(F.transform(split_fields(text), field_text)).alias("names"),
     )
 
 

@@ -11,9 +11,12 @@ from petalvault.operators import records
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.groups import attach
 from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA
-from petalvault.sources.incremental import KeyedTable
+from petalvault.operators.sizing import task_count
+from petalvault.sources.incremental import KeyedTable, hash_shard
 from petalvault.sources.scratch import materialize
 
+_MOST_SHARDS = 65_536
+
 
 @dataclass(frozen=True)
 class CurrentFilesTable:
@@ -21,13 +24,15 @@ class CurrentFilesTable:
 
     Beside its rows each name has one marker row, with no line number, that says which version is
     held. So an emptied file is remembered, and a version that turns up late cannot undo it.
+
+    Names are hashed into ``shards`` partitions: by default, as many as suit the first load's size.
     """
 
     path: str
     key: Key
     layout: Layout = FLOWERS
     label: str = DEFAULT_LABEL
-    buckets: int | None = None
+    shards: int | None = None
 
     def merge(self, files: DataFrame, lines: DataFrame) -> None:
         """Insert new names, replace rewritten ones and delete the rows of emptied ones.
@@ -35,17 +40,18 @@ class CurrentFilesTable:
         Only newer versions are read and encrypted. All other rows keep their tokens, and merging
         the same files again changes nothing.
         """
+        table = self._table(files.sparkSession, self.shards or min(task_count(lines), _MOST_SHARDS))
         incoming = records.last_versions(files)
         held = (
-            self._table.read_buckets_of(files)
+            table.read_shards_of(files)
             .where(F.col("line_no").isNull())
             .select("file_name", F.struct(*ARRIVAL_ORDER).alias("held"))
         )
         is_newer = F.col("held").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("held"))
         newer = materialize(incoming.join(held, "file_name", "left").where(is_newer).drop("held"))
-        changed_lines = attach(records.data_lines(lines), newer, ["file_id"])
-        kept = records.to_records(changed_lines, self.layout, self.label)
-        self._table.replace(
+        candidates = records.may_hold(records.data_lines(lines), self.label)
+        kept = records.to_records(attach(candidates, newer, ["file_id"]), self.layout, self.label)
+        table.replace(
             newer,
             kept.unionByName(newer, allowMissingColumns=True),
             finish=lambda rows: encrypt(rows, self.key, self.layout.columns),
@@ -53,9 +59,9 @@ class CurrentFilesTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, still encrypted, with the file and line that each came from."""
-        return self._table.read(spark).where(F.col("line_no").isNotNull())
+        return self._table(spark).read(spark).where(F.col("line_no").isNotNull())
 
-    @property
-    def _table(self) -> KeyedTable:
+    def _table(self, spark: SparkSession, shards: int = 1) -> KeyedTable:
         schema = f"{FILE_SCHEMA}, line_no bigint, {self.layout.text_schema}"
-        return KeyedTable(self.path, schema, ["file_name"], self.buckets)
+        key = ["file_name"]
+        return KeyedTable(self.path, schema, key, hash_shard(spark, self.path, key, shards))

@@ -58,6 +58,12 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def replacing_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer that replaces the partitions that occur in ``column``, and leaves all others."""
+    by_column = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    return by_column.mode("overwrite")
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the output at ``path`` by ``rows``, and return them as stored."""
     replacing(rows, path).parquet(path)
@@ -144,7 +150,8 @@ def load_partitions(
     paths = [f"{root}/{column}={value}" for (value,) in values] if few else [root]
     present = [path for path in paths if exists(spark, path)]
     if not present:
-        return reader.schema(schema).load([]).withColumn(column, F.lit(""))
+        nothing = ensure(spark, f"{root}/_no_partition/empty")
+        return reader.schema(schema).load(nothing).withColumn(column, F.lit(""))
     partitioned = reader.schema(f"{schema}, {column} string").option("basePath", root)
     return load(spark, partitioned, present)
 

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from petalvault.operators import sizing
-from petalvault.operators.groups import without
+from petalvault.operators.groups import attach, without
 from petalvault.sources import folders
 from petalvault.sources.scratch import materialize
 
-_BUCKET_PREFIX = "bucket_of_"
-_MOST_BUCKETS = 65_536
-
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -25,7 +22,8 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return it as stored."""
-        return folders.write_parquet(rows, f"{self.path}/batch_id={batch_id}")
+        in_schema = rows.to(StructType.fromDDL(self.schema))
+        return folders.write_parquet(in_schema, f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""
@@ -54,41 +52,36 @@ class CompactedLog(BatchLog):
         """The rows of the batches before the one that is being handled."""
         recent = range(batch_id - batch_id % self.period, batch_id)
         paths = [f"{self.path}/batch_id={earlier}" for earlier in recent]
-        if batch_id >= self.period:
-            paths.append(self._snapshot_for(batch_id))
+        paths.append(folders.ensure(spark, self._snapshot_for(batch_id)))
         return folders.load(spark, spark.read.format("parquet").schema(self.schema), paths)
 
     def _snapshot_for(self, batch_id: int) -> str:
         return f"{self.path}-snapshot-{batch_id // self.period % 2}"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table partitioned by a hash of ``key``, so a change rewrites only the buckets it touches.
+    """A table in which a change rewrites only the partitions that it touches.
 
-    The first write fixes the number of buckets: ``buckets`` if given, or else by its own size.
+    ``shard`` names a row's partition, and must depend on nothing but its ``key``: a period of
+    time, say, or a :func:`hash_shard`.
     """
 
     path: str
-    schema: StructType | str
+    schema: str
     key: Sequence[str]
-    buckets: int | None = None
+    shard: Column
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
-        rows = folders.read_parquet(spark, self.path, self.schema)
-        return rows.drop(*[name for name in rows.columns if name.startswith(_BUCKET_PREFIX)])
-
-    def read_buckets_of(self, keys: DataFrame) -> DataFrame:
-        """The rows of the buckets that ``keys`` fall into, with their bucket column."""
-        spark = keys.sparkSession
-        buckets = self._stored_buckets(spark)
-        rows = folders.read_parquet(spark, self.path, self.schema)
-        if buckets is None:
-            return rows
-        column = f"{_BUCKET_PREFIX}{buckets}"
-        touched = [bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()]
-        return rows.where(F.col(column).isin(touched))
+        return folders.read_parquet(spark, self.path, f"{self.schema}, shard string").drop("shard")
+
+    def read_shards_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of the partitions that ``keys`` fall into, each with its ``shard``."""
+        touched = self._placed(keys).select("shard").distinct()
+        reader = keys.sparkSession.read.format("parquet")
+        rows = folders.load_partitions(reader, self.schema, self.path, touched)
+        return attach(rows, touched, ["shard"])
 
     def replace(
         self, keys: DataFrame, rows: DataFrame, finish: Callable[[DataFrame], DataFrame]
@@ -98,35 +91,27 @@ class KeyedTable:
         ``finish`` is costly work such as encryption. It is applied once the rows are shared out
         evenly, so that a key with many rows does not hold up the write.
         """
-        column, buckets = self._partitioning(rows)
-        placed = sizing.gather(rows.withColumn(column, self._bucket(buckets)), [column])
-        self._overwrite(keys, finish(placed), column)
+        self._overwrite(keys, finish(sizing.gather(self._placed(rows), ["shard"])))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which have one row per key and are computed only once."""
-        if self._stored_buckets(rows.sparkSession) is not None:
+        if not folders.is_empty(rows.sparkSession, self.path):
             rows = materialize(rows)
-        column, buckets = self._partitioning(rows)
-        placed = rows.withColumn(column, self._bucket(buckets)).repartition(buckets, column)
-        self._overwrite(rows, placed, column)
-
-    def _overwrite(self, keys: DataFrame, placed: DataFrame, column: str) -> None:
-        if self._stored_buckets(keys.sparkSession) is not None:
-            neighbours = without(self.read_buckets_of(keys), keys, self.key)
-            placed = placed.unionByName(neighbours.hint("rebalance", column))
-        writer = placed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", column)
-
-    def _partitioning(self, rows: DataFrame) -> tuple[str, int]:
-        by_size = min(sizing.task_count(rows), _MOST_BUCKETS)
-        buckets = self._stored_buckets(rows.sparkSession) or self.buckets or by_size
-        return f"{_BUCKET_PREFIX}{buckets}", buckets
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
-
-    def _stored_buckets(self, spark: SparkSession) -> int | None:
-        for name in folders.children(spark, self.path):
-            if name.startswith(_BUCKET_PREFIX):
-                return int(name.removeprefix(_BUCKET_PREFIX).partition("=")[0])
-        return None
+        self._overwrite(rows, self._placed(rows).hint("rebalance", "shard"))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", self.shard.cast("string"))
+
+    def _overwrite(self, keys: DataFrame, placed: DataFrame) -> None:
+        if not folders.is_empty(keys.sparkSession, self.path):
+            neighbours = without(self.read_shards_of(keys), keys, self.key)
+            placed = placed.unionByName(neighbours.hint("rebalance", "shard"))
+        folders.replacing_partitions(placed, "shard").parquet(self.path)
+
+
+def hash_shard(spark: SparkSession, path: str, key: Sequence[str], count: int) -> Column:
+    """One of ``count`` shards by the hash of ``key``. A table at ``path`` keeps its own count."""
+    stored = next(folders.children(spark, path), None)
+    if stored is not None:
+        count = int(stored.rpartition("-of-")[2])
+    return F.concat_ws("-of-", F.pmod(F.xxhash64(*key), F.lit(count)), F.lit(count))

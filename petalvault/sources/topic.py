@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from petalvault.operators import messages, redelivery
 from petalvault.operators.tally import Tally
 from petalvault.sources import folders
+from petalvault.sources.scratch import cached
 
 # ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
 _OFFSETS_PER_SEND = 1 << 33
@@ -61,11 +62,12 @@ class KafkaTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def send(self, payloads: DataFrame, send_id: str | None = None) -> int:
-        sent = Tally()
-        values = sent.watch(payloads.select(F.col("payload").alias("value")))
         options = self._options({"topic": self.name, "kafka.acks": "all"})
-        values.write.save(format="kafka", mode="append", **options)
-        return sent["rows"]
+        # A message cannot be taken back, so all of them are made before the first is sent.
+        with cached(payloads.select(F.col("payload").alias("value"))) as values:
+            count = values.count()
+            values.write.save(format="kafka", mode="append", **options)
+        return count
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._deliveries(spark.read.load(format="kafka", **self._read_options(spark)))

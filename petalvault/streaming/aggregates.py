@@ -3,29 +3,33 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petalvault.operators.histogram import DEFAULT_BINS, HISTOGRAM_SCHEMA, single_histogram
 from petalvault.operators.values import finite_values
 from petalvault.sources import folders
-from petalvault.sources.incremental import KeyedTable
+from petalvault.sources.incremental import KeyedTable, hash_shard
 from petalvault.sources.scratch import materialize
 from petalvault.streaming import runner
 
+_HASH_SHARDS = 8
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class LiveTable:
     """Upserts the changed groups of a streaming aggregation into a table after each batch.
 
     Spark keeps the running totals with its progress and hands over whole totals, not increments,
-    so neither a restart nor a replayed batch counts a row twice.
+    so neither a restart nor a replayed batch counts a row twice. The table is partitioned by
+    ``shard``, a function of the ``key``, or else by the key's hash.
     """
 
     totals: DataFrame
     key: Sequence[str]
     folder: str
+    shard: Column | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Follow the stream from the saved progress."""
@@ -49,7 +53,10 @@ class LiveTable:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(f"{self.folder}/table", self.totals.schema, self.key)
+        path, shard = f"{self.folder}/table", self.shard
+        if shard is None:
+            shard = hash_shard(self.totals.sparkSession, path, self.key, _HASH_SHARDS)
+        return KeyedTable(path, self.totals.schema.toDDL(), self.key, shard)
 
 
 @dataclass(frozen=True)

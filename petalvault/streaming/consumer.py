@@ -70,8 +70,7 @@ def consume(
     decoded = BatchLog(f"{folder}/decoded", schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        values = messages.decode(batch, layout.columns, strict=strict)
-        stored = decoded.write(values.select(*POSITION, "status", *layout.columns), batch_id)
+        stored = decoded.write(messages.decode(batch, layout.columns, strict=strict), batch_id)
         lines = _lines(stored, layout.columns)
         lines.write.mode("overwrite").text(f"{lines_dir}/batch_id={batch_id}")
         if echo:

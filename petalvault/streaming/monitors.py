@@ -2,7 +2,7 @@
 
 Producers' clocks can be days behind, and a watermark would drop such messages. So the monitors
 have none: a message counts in its own period however late it is, and the totals take one row of
-state per period.
+state per period. Their tables are partitioned by time, so a batch rewrites only recent rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -44,7 +44,7 @@ def hourly_stats(
             F.avg(named(measure)).alias(f"mean_{measure}"),
         )
     )
-    return LiveTable(totals, ["hour_start"], folder)
+    return LiveTable(totals, ["hour_start"], folder, _week_of(F.unix_micros("hour_start")))
 
 
 def daily_quartiles(
@@ -58,7 +58,7 @@ def daily_quartiles(
         .groupBy("sent_on", "measure")
         .agg(F.count("*").alias("n"), *sketched_quartiles(F.col("value")))
     )
-    return LiveTable(totals, ["sent_on", "measure"], folder)
+    return LiveTable(totals, ["sent_on", "measure"], folder, F.trunc("sent_on", "month"))
 
 
 def activity_slots(
@@ -79,7 +79,7 @@ def activity_slots(
             F.count("*").alias("n_messages"),
         )
     )
-    return LiveTable(totals, ["partition_no", "slot"], folder)
+    return LiveTable(totals, ["partition_no", "slot"], folder, _week_of(F.col("slot")))
 
 
 def bursts(slots: DataFrame, pause_seconds: int = 10) -> DataFrame:
@@ -135,6 +135,10 @@ def _period_start(instant: str, length: int) -> Column:
     return micros - F.pmod(micros, F.lit(length))
 
 
+def _week_of(micros: Column) -> Column:
+    return F.floor(micros / (7 * _DAY))
+
+
 def _join_spans(spans: DataFrame, by: Sequence[str], pause: int) -> DataFrame:
     in_order = Window.partitionBy(*by).orderBy("first_sent")
     silence = F.unix_micros("first_sent") - F.unix_micros(F.lag("last_sent").over(in_order))

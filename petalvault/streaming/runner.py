@@ -10,6 +10,7 @@ from petalvault.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -26,14 +27,16 @@ def start(
     it works off what is there and ends. After a failure the same batch is handed over again under
     the same id, so ``handle`` must be safe to repeat.
     """
+    spark = stream.sparkSession
+    # Spark turns adaptive execution off for a stateful stream, but a handler's own jobs can use it.
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
+        with scratch_scope(), configured(batch.sparkSession, adaptive):
             handle(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode(output_mode)
-    spark = stream.sparkSession
     with configured(spark, _state_defaults(spark)):
         return writer.trigger(**trigger).start(checkpointLocation=progress_dir)
 

@@ -66,14 +66,14 @@ class Watcher:
 
     def _handle(self, arrivals: DataFrame, batch_id: int) -> None:
         history = self._log.before(arrivals.sparkSession, batch_id)
-        entries = materialize(self._assess(arrivals, history))
+        entries = materialize(self._assess(arrivals, history).withColumn("batch", F.lit(batch_id)))
         if not self.dry_run:
             self._load(entries.where("outcome = 'loaded'"), batch_id)
         published_before = F.zeroifnull(history.agg(F.max("published_so_far")).scalar())
         published = published_before + F.expr("zeroifnull(kept_before) + n_kept")
-        counted = with_running(entries, [], ARRIVAL_ORDER, kept_before=Running("sum", "n_kept"))
-        logged = counted.withColumn("published_so_far", published).drop("kept_before")
-        self._log.write(logged, batch_id)
+        kept_before = Running("sum", "n_kept")
+        counted = with_running(entries, ["batch"], ARRIVAL_ORDER, kept_before=kept_before)
+        self._log.write(counted.withColumn("published_so_far", published), batch_id)
 
     def _assess(self, arrivals: DataFrame, history: DataFrame) -> DataFrame:
         """Count the rows of each file that is the first of its name, and decide its outcome."""

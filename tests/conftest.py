@@ -57,6 +57,11 @@ def odd_dir(spark, tmp_path_factory):
     return odd_snapshot.write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(odd_dir, sample_dir, tmp_path_factory):
+    return odd_snapshot.mix(odd_dir, sample_dir, tmp_path_factory.mktemp("mixed"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return odd_snapshot.write(tmp_path_factory.mktemp("empty"), empty=True)
@@ -65,9 +70,9 @@ def empty_dir(spark, tmp_path_factory):
 def pytest_addoption(parser):
     parser.addoption(
         "--snapshots",
-        default="sample,odd",
-        help="what the query tests run on, comma-separated: sample, odd, empty or a folder; "
-        "a trailing + forces the plans for large inputs",
+        default="mixed",
+        help="what the query tests run on, comma-separated: sample, odd, mixed (those two "
+        "together), empty or a folder; a trailing + forces the plans for large inputs",
     )
 
 

@@ -5,6 +5,8 @@ import math
 import random
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from petalvault.sources.snapshot import SCHEMAS
@@ -65,6 +67,18 @@ def write(folder, empty=False, seed=7):
     return str(folder)
 
 
+def mix(odd_dir, sample_dir, folder):
+    """Write the rows of both snapshots to ``folder``, with the sample's ids moved aside."""
+    for name in ALL_SCHEMAS:
+        odd = pq.read_table(f"{odd_dir}/{name}.parquet")
+        sample = pq.read_table(f"{sample_dir}/{name}.parquet", columns=odd.column_names)
+        for index, column in enumerate(odd.column_names):
+            if column.endswith("_id") or column == "partition_no":
+                sample = sample.set_column(index, column, pc.add(sample[column], 1_000_000))
+        pq.write_table(pa.concat_tables([odd, sample.cast(odd.schema)]), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def _cell_texts(dice):
     return [dice.choice(CELLS) if dice.random() < 0.2 else str(_reading(dice, 2)) for _ in range(4)]
 

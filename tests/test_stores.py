@@ -127,7 +127,7 @@ def test_rotation_will_not_overwrite_the_table_it_reads(spark, key, tmp_path):
 
 
 def test_a_merge_touches_only_the_names_that_changed(spark, key, tmp_path):
-    table = CurrentFilesTable(str(tmp_path), key, buckets=2)
+    table = CurrentFilesTable(str(tmp_path), key, shards=2)
     first = [(i, name, [HEADER, *setosa(i)]) for i, name in enumerate(["same", "again", "emptied"])]
     table.merge(*files_of(spark, *first))
     untouched = tuples(table.read(spark).where("file_name = 'same'"))
