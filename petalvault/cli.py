@@ -178,6 +178,7 @@ def _settings(options: Options, environment: Mapping[str, str]) -> Settings:
         source_name=options.source_name,
         files_per_trigger=options.files_per_trigger or None,
         trigger_interval=options.interval,
+        reread_downloads=options.reread_downloads,
         **{name: path for name in folders if (path := getattr(options, name))},
     )
 
@@ -206,6 +207,7 @@ def _deployment_options(environment: Mapping[str, str]) -> argparse.ArgumentPars
     add = parser.add_argument_group("streams").add_argument
     add("--files-per-trigger", type=int, default=Settings.files_per_trigger, help="0 is no limit")
     add("--interval", default=Settings.trigger_interval)
+    add("--reread-downloads", action="store_true", help="load a name again if it is fetched again")
     return parser
 
 

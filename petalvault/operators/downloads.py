@@ -7,6 +7,7 @@ stored in any order and more than once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petalvault.functions.fields import is_blank
 from petalvault.functions.names import file_name_of, is_https, output_name_of
 from petalvault.operators import sizing
 from petalvault.operators.groups import earlier_rows, latest
@@ -106,6 +107,14 @@ def body_parts(
     )
 
 
+def body_lines(wanted: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The columns of ``wanted`` with each ``line_text`` of its body that is not blank."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    lines = F.explode(F.split(text, r"[\r\n]")).alias("line_text")
+    found = body_parts(wanted, chunks).select(*wanted.columns, lines)
+    return found.where(~is_blank(F.col("line_text")))
+
+
 def _first_line_end(content: str) -> Column:
     """The one-based position of the last byte of the first line end, or 0 if there is none."""
     return F.regexp_instr(F.decode(content, "ISO-8859-1"), F.lit(_SURE_LINE_END))

@@ -47,6 +47,7 @@ class Settings:
     source_name: str = "iris.csv"
     files_per_trigger: int | None = 1
     trigger_interval: str = "10 seconds"
+    reread_downloads: bool = False
 
     def __post_init__(self) -> None:
         if self.key is not None:

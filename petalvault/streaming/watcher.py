@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from petalvault.functions.columns import named
 from petalvault.functions.keys import require_key
 from petalvault.operators.groups import Running, attach, with_running
-from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA, first_versions
+from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA, first_versions, last_versions
 from petalvault.plans.load import load
 from petalvault.settings import Settings
 from petalvault.sources.incremental import CompactedLog
@@ -27,10 +27,11 @@ _OUTCOME = "CASE WHEN n_kept > 0 THEN 'loaded' WHEN n_rows > 0 THEN 'no_match' E
 class Watcher:
     """Follows a landing folder, and logs what it does with each file.
 
-    Only the first version of a name is read. A file that keeps a row replaces the CSV, the table
-    and the charts, and its rows are added to the topic; any other file changes nothing. Where a
-    micro-batch holds several files, all are published but only the last is stored, which ends the
-    same as taking them one by one. A ``dry_run`` writes the log and nothing else.
+    Only the first version of a name is read, unless the settings ask to ``reread_downloads``. A
+    file that keeps a row replaces the CSV, the table and the charts, and its rows are added to the
+    topic; any other file changes nothing. Where a micro-batch holds several files, all are
+    published but only the last is stored, which ends the same as taking them one by one. A
+    ``dry_run`` writes the log and nothing else.
     """
 
     landing: Landing
@@ -75,10 +76,15 @@ class Watcher:
         counted = with_running(entries, ["batch"], ARRIVAL_ORDER, kept_before=kept_before)
         self._log.write(counted.withColumn("published_so_far", published), batch_id)
 
-    def _assess(self, arrivals: DataFrame, history: DataFrame) -> DataFrame:
-        """Count the rows of each file that is the first of its name, and decide its outcome."""
+    def _to_read(self, arrivals: DataFrame, history: DataFrame) -> DataFrame:
+        if self.settings.reread_downloads:
+            return last_versions(arrivals)
         seen = history.where("outcome <> 'ignored'").select("file_name")
-        fresh = materialize(first_versions(arrivals).join(seen, "file_name", "left_anti"))
+        return first_versions(arrivals).join(seen, "file_name", "left_anti")
+
+    def _assess(self, arrivals: DataFrame, history: DataFrame) -> DataFrame:
+        """Count the rows of each file that is to be read, and decide every file's outcome."""
+        fresh = materialize(self._to_read(arrivals, history))
         version = ["file_name", *ARRIVAL_ORDER]
         counts = self.landing.counts(fresh, self.settings.label)
         read = fresh.select(*version).join(counts, "file_name")
