@@ -65,7 +65,7 @@ def offset_audit(
     return (
         rows.groupBy("partition_no", "block", "offset_no", "sent")
         .count()
-        .join(before_block, ["partition_no", "block"])
+        .join(before_block.hint("shuffle_hash"), ["partition_no", "block"])
         .withColumns(
             {
                 "after_gap": offset - 1 > previous_offset,

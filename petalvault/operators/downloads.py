@@ -95,7 +95,7 @@ def body_parts(
     pieces = (
         blocked.groupBy("download_id", "block")
         .agg(_joined("chunk_bytes", order="chunk_no").alias("content"))
-        .join(outline, ["download_id", "block"])
+        .join(outline.hint("shuffle_hash"), ["download_id", "block"])
         .select(*wanted.columns, "block", F.inline(_pieces_of_block()))
     )
     empty_start = wanted.selectExpr("*", "-1 AS block", "0 AS part_no", "X'' AS piece")

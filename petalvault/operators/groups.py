@@ -34,10 +34,10 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` to ``facts``, which has few rows per key. Null keys match each other.
 
-    The facts are broadcast if their measured size allows it. Otherwise the heavy keys are salted.
+    The facts are broadcast if their checked size allows it. Otherwise the heavy keys are salted.
     """
     if sizing.is_small(rows):
-        return _join(rows, facts, on, how)
+        return _join(rows, F.broadcast(facts) if sizing.is_small(facts) else facts, on, how)
     facts, size = sizing.measured(facts)
     if size <= sizing.limit(rows, sizing.BROADCAST_BYTES):
         return _join(rows, F.broadcast(facts), on, how)
@@ -66,10 +66,10 @@ def with_running(
 ) -> DataFrame:
     """Give every row aggregates of the rows before it in its group; null for the first row.
 
-    A large input is cut into ordered slices of similar size. Each slice is summed up on its own,
-    and starts from what the slices before it carry over.
+    A large or ungrouped input is cut into ordered slices of similar size. Each slice is summed up
+    on its own, and starts from what the slices before it carry over.
     """
-    if sizing.is_small(rows):
+    if by and sizing.is_small(rows):
         earlier = earlier_rows(by, order)
         return rows.withColumns(
             {name: _AGGREGATES[kind](value).over(earlier) for name, (kind, value) in totals.items()}

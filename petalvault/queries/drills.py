@@ -108,8 +108,6 @@ def archive_topic_encrypted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _halves_in_arrival_order(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    numbered = sizing.reusable(
-        with_running(files, [], ARRIVAL_ORDER, before=Running("sum", F.lit(1)))
-    )
+    numbered = with_running(files, [], ARRIVAL_ORDER, before=Running("sum", F.lit(1)))
     is_earlier = F.zeroifnull("before") < files.count() // 2
     return numbered.where(is_earlier).drop("before"), numbered.where(~is_earlier).drop("before")

@@ -151,7 +151,7 @@ def load_partitions(
     present = [path for path in paths if exists(spark, path)]
     if not present:
         nothing = ensure(spark, f"{root}/_no_partition/empty")
-        return reader.schema(schema).load(nothing).withColumn(column, F.lit(""))
+        return reader.schema(schema).load(nothing).withColumn(column, F.lit("")).where("false")
     partitioned = reader.schema(f"{schema}, {column} string").option("basePath", root)
     return load(spark, partitioned, present)
 

@@ -62,6 +62,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. A lost executor's share is recomputed from lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -14,7 +14,7 @@ from petalvault.plans.quarantine import quarantine_lines
 from petalvault.plans.reload import reload_files
 from petalvault.plans.rotation import rotate
 from petalvault.plans.upsert import CurrentFilesTable
-from petalvault.sources.scratch import materialize, scratch_root, scratch_scope
+from petalvault.sources.scratch import cached, materialize, scratch_root, scratch_scope
 from petalvault.sources.token_csv import NamedOutputs, read_tokens, write_tokens
 from petalvault.sources.warehouse import Table
 from tests.support import aes_gcm
@@ -193,6 +193,23 @@ def test_scratch_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.count() == 3
 
 
+def test_only_a_cache_of_our_own_is_released(spark):
+    ours, callers = spark.range(71), spark.range(72).persist()
+    with cached(ours), cached(callers):
+        assert ours.is_cached
+    assert (ours.is_cached, callers.is_cached) == (False, True)
+    callers.unpersist()
+
+
+def test_a_large_output_is_written_by_several_tasks_and_small_ones_by_one(spark, key, tmp_path):
+    rows = spark.range(4000).selectExpr("if(id < 3990, 'hot', string(id)) AS output_name", "id")
+    NamedOutputs(str(tmp_path), ["id"]).write(rows, key)
+    hot = [part.count(b"\n") - 1 for part in parts_in(tmp_path / "outputs/output_folder=hot")]
+    assert sum(hot) == 3990
+    assert max(hot) < 1500
+    assert len(parts_in(tmp_path)) == len(hot) + 10
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host.example:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
