@@ -115,13 +115,30 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndar
     This is the dot-product heuristic for vector bin packing (Panigrahy and others, 2011). One bin
     is open at a time. Of the items that fit, it takes the one whose demand has the largest dot
     product with the room left, with each resource weighted by how scarce it is overall.
+
+    That favours large items, and where several limits are tight the small ones left over fill the
+    last bins badly. So if the bins are more than 1% above the fewest possible, the items are packed
+    again by the direction of their demands alone, and the better result is taken.
     """
     if (demands > capacity).any():
         raise ValueError("a piece is larger than the limits of a sequence")
+    by_size = _fill_bins(demands, capacity, unit_demands=False)
+    if by_size[0].max() < 1.01 * (demands.sum(axis=0) / capacity).max():
+        return by_size
+    by_direction = _fill_bins(demands, capacity, unit_demands=True)
+    return min(by_size, by_direction, key=lambda layout: layout[0].max())
+
+
+def _fill_bins(
+    demands: np.ndarray, capacity: np.ndarray, unit_demands: bool
+) -> tuple[np.ndarray, np.ndarray]:
     shapes, shape_of, left = np.unique(demands, axis=0, return_inverse=True, return_counts=True)
     by_shape, ends = np.argsort(shape_of, kind="stable"), np.cumsum(left)
+    shares = shapes / capacity
+    if unit_demands:
+        shares /= np.linalg.norm(shares, axis=1, keepdims=True)
     scarcity = demands.mean(axis=0) / capacity
-    weighted, needs = shapes * scarcity / capacity**2, np.ascontiguousarray(shapes.T)
+    weighted, needs = shares * scarcity / capacity, np.ascontiguousarray(shapes.T)
 
     bins, offsets = np.empty((2, len(demands)), np.int64)
     current, room = 0, capacity
