@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -110,7 +112,7 @@ def binary_rows(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 18) -> Batches:
     """The rows in slices of about ``size`` bytes of ``text``, to keep working arrays small."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
@@ -118,8 +120,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 18) -> Iterator[p
             yield batch.slice(start, end - start)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by ``group``, in blocks of whole groups whose ``weight`` just reaches ``size``."""
+def whole_groups(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
+    """Rows sorted by ``group``, in blocks of whole groups with a ``weight`` of about ``size``."""
     held, weight, last_group = [], 0, None
     for batch in filter(len, batches):
         groups = batch["group"].to_numpy()

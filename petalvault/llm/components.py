@@ -33,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(shortened.select("node", F.coalesce("least", "root").alias("root")))
 
         moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        gathered = links.join(_least_neighbours(links), "node")
-        links = stored(gathered.select(moved.alias("node"), F.col("least").alias("root")).distinct())
+        gathered = links.join(_least_neighbours(links), "node").select(moved, "least")
+        links = stored(gathered.toDF("node", "root").distinct())
     return links
 
 

@@ -1,6 +1,6 @@
 """What the operators share on the Spark side: row keys, per-text maps and stored steps."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from petalvault.llm import arrays
+from petalvault.llm.arrays import Batches
 from petalvault.session import configured
 from petalvault.sources.scratch import scratch_folder, scratch_scope
 
@@ -21,9 +22,14 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def long_id() -> Column:
+    """``doc_id`` as a long, whatever integer type it has."""
+    return F.col("doc_id").cast("long").alias("doc_id")
+
+
 def row_key() -> Column:
-    """What identifies a document even where ids are null or repeated: its id and its text's hash."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(utf8()).alias("version"))
+    """A document's id and the hash of its text, which tell rows with null or equal ids apart."""
+    return F.struct(long_id(), F.xxhash64(utf8()).alias("version"))
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -45,11 +51,11 @@ def one_per_key(documents: DataFrame, keys: DataFrame) -> DataFrame:
 def map_texts(
     rows: DataFrame, convert: Callable[[list[bytes]], Iterable[object]], column: str
 ) -> DataFrame:
-    """Replace ``text`` by what ``convert`` makes of it, as ``column``, which is a name and a type."""
+    """Replace ``text`` by what ``convert`` makes of it, as ``column`` (a name and a type)."""
     (field,) = StructType.fromDDL(column)
     name, kind = field.name, to_arrow_type(field.dataType)
 
-    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert_batches(batches: Batches) -> Batches:
         for batch in arrays.slices(batches, 1 << 20):
             values = pa.array(list(convert(batch["text"].to_pylist())), kind)
             yield batch.drop_columns("text").append_column(name, values)

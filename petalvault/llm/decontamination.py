@@ -4,7 +4,6 @@ Words are compared in lower case and without punctuation. An alignment gains 2 f
 and loses 1 for a changed, added or missing one.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalvault.llm import arrays
+from petalvault.llm.arrays import Batches
 from petalvault.llm.corpus import keyed_texts, stored, stored_result, utf8, without_keys
 from petalvault.llm.units import Words, fold
 
@@ -23,8 +23,6 @@ _FILTER_BITS_PER_GRAM, _MOST_FILTER_BITS = 4096, 1 << 28
 # With fewer seeds than this one hit is enough for an item to be aligned; otherwise it takes two.
 _FEW_SEEDS = 6
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -147,7 +145,7 @@ def _copies(texts: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _seeds(grams: DataFrame, hits: DataFrame, common_count: float, rules: Rules) -> DataFrame:
-    """The rare n-grams of each item, by their counts in the whole benchmark and the whole corpus."""
+    """The rare n-grams of each item, by their counts in the whole benchmark and corpus."""
     sharing = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
     counts = sharing.join(hits.groupBy("gram").count(), "gram", "left").fillna(0, "count")
     in_item = Window.partitionBy("item")

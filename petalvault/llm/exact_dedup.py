@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalvault.llm.corpus import stored, stored_result, utf8
+from petalvault.llm.corpus import long_id, stored, stored_result, utf8
 from petalvault.session import configured
 from petalvault.sources import folders
 from petalvault.sources.scratch import scratch_folder
@@ -14,7 +14,8 @@ _UNTIDY_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))"
 
 _PLACE = "struct<file: string, row: long>"
 _DIGESTS = f"doc_id long, sha256 binary, place {_PLACE}"
-_GROUPS = f"digest binary, keeper struct<nameless: boolean, doc_id: long, place: {_PLACE}>, size long"
+_KEEPER = f"struct<nameless: boolean, doc_id: long, place: {_PLACE}>"
+_GROUPS = f"digest binary, keeper {_KEEPER}, size long"
 _COLLISIONS = f"digest binary, place {_PLACE}, variant binary"
 
 # The stream ends once it has caught up, so its state should not stay in executor memory.
@@ -41,11 +42,8 @@ class ExactDeduplicator:
     def catch_up(self) -> "ExactDeduplicator":
         """Work off the files that have arrived. After a failure it is safe to call this again."""
         arrivals = folders.stream_parquet(self._spark, self._source, self._schema)
-        digests = arrivals.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.unhex(F.sha2(_normalised(utf8()), 256)).alias("sha256"),
-            _place(arrivals),
-        )
+        sha256 = F.unhex(F.sha2(_normalised(utf8()), 256)).alias("sha256")
+        digests = arrivals.select(long_id(), sha256, _place(arrivals))
         # Logging the digests first lets all later steps run without reading the texts again.
         digests.writeStream.trigger(availableNow=True).start(
             f"{self._folder}/digests", "parquet", checkpointLocation=f"{self._folder}/read"
@@ -65,7 +63,7 @@ class ExactDeduplicator:
         return self
 
     def decisions(self) -> DataFrame:
-        """For each row so far: ``doc_id, keep_id, group_size, kept, text_sha256`` and its ``place``.
+        """For each row so far: ``doc_id, keep_id, group_size, kept, text_sha256, place``.
 
         Of equal texts exactly one row is kept: that with the least id, where a null id ranks last
         and a tie goes to the first file and row. A null text is empty, and repeated rows each
@@ -107,7 +105,7 @@ class ExactDeduplicator:
         texts = self._fetch(hits.select(F.explode(F.array("place", "witness")).alias("place")))
         compared = hits.join(texts.toDF("place", "variant"), "place", "left")
         compared = compared.join(texts.toDF("witness", "original"), "witness", "left")
-        gone = F.raise_error(F.lit("a file of the source has changed or vanished since it was read"))
+        gone = F.raise_error(F.lit("a source file has changed or vanished since it was read"))
         collisions = compared.where(F.coalesce(F.col("variant") != F.col("original"), gone))
 
         self._append("collisions", collisions.select("digest", "place", "variant"))
@@ -150,7 +148,8 @@ def _normalised(text: Column) -> Column:
 
 def _place(files: DataFrame) -> Column:
     origin = files.metadataColumn("_metadata")
-    return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row")).alias("place")
+    file, row = origin["file_path"].alias("file"), origin["row_index"].alias("row")
+    return F.struct(file, row).alias("place")
 
 
 def _group_totals() -> list[Column]:

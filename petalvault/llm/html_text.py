@@ -95,7 +95,7 @@ class _Line(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element. ``depth`` is 2 in a declared article, 1 in the main part, and otherwise 0."""
+    """An open element. ``depth`` is 2 in a declared article, 1 in the main part, or else 0."""
 
     tag: str
     hidden: bool = False
@@ -104,7 +104,10 @@ class _Element(NamedTuple):
 
 
 def _weighed(lines: list[_Line], window: int) -> tuple[list[str], list[int]]:
-    """All lines, blank ones too, and their weights. A declared article counts alone and as a whole."""
+    """All lines, blank ones too, and their weights.
+
+    Where a page declares its article, nothing outside it has weight and no gap inside it counts.
+    """
     deepest = max((line.depth for line in lines if line.prose_chars), default=0)
     texts, weights = [], []
     for line in lines:
@@ -129,7 +132,7 @@ class _Stripper(HTMLParser):
         self._after_break = False
 
     def lines_of(self, html: str) -> list[_Line]:
-        self.feed(_ENDLESS_REFERENCE.sub("�", html))
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._end_line()
         return self._lines

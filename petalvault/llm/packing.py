@@ -4,7 +4,6 @@
 Token ids are binary values of little-endian unsigned 32-bit numbers.
 """
 
-from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from pathlib import Path
 
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from petalvault.llm import arrays
-from petalvault.llm.corpus import stored, utf8
+from petalvault.llm.arrays import Batches
+from petalvault.llm.corpus import long_id, stored, utf8
 from petalvault.llm.tokenization import BatchEncoder
 
 _TEXT_BYTES_AT_ONCE = 1 << 24
@@ -55,7 +55,7 @@ def cut_pieces(
     context = examples.sparkSession.sparkContext
     vocabulary = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encoder = None
         for batch in arrays.slices(batches, _TEXT_BYTES_AT_ONCE):
             encoder = encoder or BatchEncoder(vocabulary.value)
@@ -63,16 +63,14 @@ def cut_pieces(
 
     prompts = utf8(prompt) if prompt else F.lit(b"")
     texts = examples.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.concat(prompts, utf8()).alias("text"),
-        F.length(prompts).alias("prompt_bytes"),
+        long_id(), F.concat(prompts, utf8()).alias("text"), F.length(prompts).alias("prompt_bytes")
     )
     counts = ", ".join(f"{name} long" for name in _COUNTS)
     return texts.mapInArrow(cut, f"doc_id long, {counts}, ids binary")
 
 
 def pack(pieces: DataFrame, limits: Limits, pool_size: int = 8192) -> DataFrame:
-    """Add a ``sequence_id`` and an ``offset`` there to pieces with a ``length`` and ``loss_tokens``.
+    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` and ``loss_tokens``.
 
     Pieces are hashed into pools of about ``pool_size``, so the layout does not depend on how they
     were partitioned, and each pool is packed by :func:`dot_product_bins`. Sequence ids have gaps.
@@ -95,18 +93,19 @@ def pack(pieces: DataFrame, limits: Limits, pool_size: int = 8192) -> DataFrame:
     hashed = rows.withColumn("hash", F.xxhash64(F.col("piece").cast("string")))
     schema = StructType([rows.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     pooled = hashed.withColumn("pool", F.pmod("hash", F.lit(pools))).groupBy("pool")
-    placed = pooled.applyInArrow(pack_pool, schema)
-    return placed.select(*[F.col("piece")[name].alias(name) for name in kept], "sequence_id", "offset")
+    carried = [F.col("piece")[name].alias(name) for name in kept]
+    return pooled.applyInArrow(pack_pool, schema).select(*carried, "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame, limits: Limits, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and its ``segments`` for attention and loss masks."""
+    """Per sequence, its padded ``ids``, and its ``segments`` for attention and loss masks."""
     segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start")
     in_order = F.array_sort(F.collect_list(F.struct(segment.alias("segment"), "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, 4 * limits.tokens, F.lit(pad_id.to_bytes(4, "little")))
     gathered = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    return gathered.select("sequence_id", padded.alias("ids"), F.col("pieces.segment").alias("segments"))
+    segments = F.col("pieces.segment").alias("segments")
+    return gathered.select("sequence_id", padded.alias("ids"), segments)
 
 
 def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

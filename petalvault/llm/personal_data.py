@@ -39,13 +39,12 @@ def find_personal_data(
     """Find emails, IP addresses, cards and phone numbers, and what is written about like them.
 
     ``seeds`` may name more identifiers, as ``kind`` and ``value``, also of new kinds. Each of the
-    ``rounds`` reaches one step further from the seeds. A pattern's confidence is the lower 95% bound
-    on the share of its distinct identifiers that are of one kind, so copies of a text add nothing.
+    ``rounds`` reaches one step further from the seeds. A pattern's confidence is the lower 95%
+    bound on the share of its distinct identifiers that are of one kind, so copies add nothing.
 
-    ``documents`` of the result has, for each row, ``doc_id``, the ``formatted`` spans in the order
-    of :func:`~petalvault.llm.identifiers.formatted_spans`, and the ``discovered`` spans by position.
-    A span is a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``confidence``.
-    Identifiers themselves are stored only as hashes on the way.
+    ``documents`` of the result has, for each row, ``doc_id``, the ``formatted`` spans by kind and
+    position, and the ``discovered`` spans by position. A span is a ``start`` and an exclusive
+    ``end`` in code points, a ``kind`` and a ``confidence``.
 
     A null or empty text has no spans. Null and repeated ids pass through, and repeated rows each
     get their result. Seeds with a null are ignored. Of equally likely kinds the last by name wins.

@@ -142,4 +142,5 @@ def _of_kind(spans: Column, kind: str) -> Column:
 def _listed(spans: Column) -> Column:
     """Spans that are in order of position, as ``kind:start:end`` by kind, joined by commas."""
     by_kind = F.concat(*[_of_kind(spans, kind) for kind in PERSONAL_KINDS])
-    return F.array_join(F.transform(by_kind, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    written = F.transform(by_kind, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(written, ",")

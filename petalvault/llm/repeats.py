@@ -14,7 +14,7 @@ block takes quadratic time. So passages are routed to the only block that can ho
 Hashes only decide where a window goes. The index compares the text itself, so results are exact.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.llm import arrays
+from petalvault.llm.arrays import Batches
 from petalvault.llm.corpus import keyed_texts, stored, stored_result
 from petalvault.llm.suffixes import Block, window_starts
 from petalvault.llm.units import Bytes, Words
@@ -35,8 +36,6 @@ _ANCHOR_MASK = (1 << 48) - 1
 _PLACE = "doc_id long, version long, start long"
 _SPANS = "spans array<struct<start: long, end: long>>"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Search:
@@ -68,7 +67,7 @@ class Search:
 
 
 def remove_repeats(documents: DataFrame, search: Search) -> DataFrame:
-    """Per row: ``doc_id``, ``n_units``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes."""
+    """Per row: ``doc_id, n_units, n_removed``, the removed ``spans`` and the ``kept`` bytes."""
     texts = keyed_texts(documents)
     found = stored_result(documents.sparkSession, lambda: _repeated_spans(texts, search))
     marked = texts.join(found, "key", "left").select("key.doc_id", "text", "spans")

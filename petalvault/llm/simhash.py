@@ -1,6 +1,5 @@
 """Grouping near-duplicate documents by SimHash fingerprints, with a binary trie self-join."""
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from petalvault.llm import arrays
+from petalvault.llm.arrays import Batches
 from petalvault.llm.components import connected_components, merged
 from petalvault.llm.corpus import keyed_texts, map_texts, one_per_key, stored, stored_result
 from petalvault.llm.trie import Tries
@@ -119,7 +119,7 @@ def _band_pairs(count: int) -> list[int]:
     return [(mask ^ 1 << 63) - (1 << 63) for mask in map(sum, combinations(bands, 2))]
 
 
-def _spanning_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spanning_links(max_distance: int, batches: Batches) -> Batches:
     """At most one link per leaf, which together connect what all close pairs would."""
     for batch in arrays.whole_groups(batches, _LEAVES_AT_ONCE):
         prints = batch["fingerprint"].to_numpy()

@@ -2,9 +2,9 @@
 
 Toxic text is mostly ordinary words, so zstandard's own trainer, which looks for what is frequent,
 builds nearly the same dictionary from both classes. Here the content is chosen by contrast instead.
-The toxic dictionary holds the word beginnings that are typical of toxic text. The ordinary one holds
-the fragments of those that ordinary text uses as well, and since toxic text also uses these, they
-are in both. A window then shrinks more with the toxic dictionary only where it has toxic wording.
+The toxic dictionary holds the word beginnings that are typical of toxic text. The ordinary one
+holds the fragments of those that ordinary text uses as well; toxic text has these too, so they are
+in both. A window then shrinks more with the toxic dictionary only where it has toxic wording.
 """
 
 import math
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.llm import arrays
-from petalvault.llm.corpus import keyed_texts, map_texts, stored, utf8, without_keys
+from petalvault.llm.arrays import Batches
+from petalvault.llm.corpus import keyed_texts, long_id, map_texts, stored, utf8, without_keys
 from petalvault.llm.units import Words, fold
 from petalvault.sources.scratch import scratch_scope
 
@@ -72,7 +73,7 @@ def train(
     labels of both classes there is no contrast to learn: every text then scores the share of toxic
     labels, smoothed, which is one half if there is no label.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
+    texts = documents.select(long_id(), utf8().alias("text"))
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     with scratch_scope():
         usable = stored(verdicts.dropna().join(texts, "doc_id", "left_semi"))
@@ -102,7 +103,8 @@ def score(documents: DataFrame, model: CompressionModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: CompressionModel, threshold: float = 0.7) -> DataFrame:
     """The rows whose :func:`score` is below ``threshold``, with all their columns."""
-    return without_keys(documents, stored(score(documents, model).where(F.col("score") >= threshold)))
+    rejected = score(documents, model).where(F.col("score") >= threshold)
+    return without_keys(documents, stored(rejected))
 
 
 def _dictionaries(sample: DataFrame, most_fragments: int) -> CompressionModel:
@@ -111,7 +113,8 @@ def _dictionaries(sample: DataFrame, most_fragments: int) -> CompressionModel:
     spaced = F.concat(F.lit(b" "), "word", F.lit(b" ")).alias("word")
     counts = [F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")]
     words = stored(uses.groupBy(spaced).agg(*counts))
-    all_toxic, all_ordinary = ((n or 0) + 1 for n in words.groupBy().sum("toxic", "ordinary").first())
+    all_uses = words.groupBy().sum("toxic", "ordinary").first()
+    all_toxic, all_ordinary = ((count or 0) + 1 for count in all_uses)
     typical = F.col("toxic") / all_toxic >= _TYPICAL_RATIO * F.col("ordinary") / all_ordinary
 
     beginnings = stored(_totals(_beginnings(words)))
@@ -127,7 +130,7 @@ def _dictionaries(sample: DataFrame, most_fragments: int) -> CompressionModel:
     return CompressionModel(_dictionary(markers) + _dictionary(shared), _dictionary(shared))
 
 
-def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_uses(batches: Batches) -> Batches:
     for batch in arrays.slices(batches):
         words = Words(pa.array(map(fold, batch["text"].to_pylist()), pa.binary()))
         places = np.arange(words.offsets[-1])

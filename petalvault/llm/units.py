@@ -12,7 +12,7 @@ from petalvault.llm import arrays
 _ASCII_MARKS = string.punctuation.encode() + bytes(range(32))
 _MARKS_TO_SPACES = bytes.maketrans(_ASCII_MARKS, b" " * len(_ASCII_MARKS))
 # The Latin-1, general and CJK punctuation blocks of Unicode.
-_OTHER_MARKS = re.compile("[\u0080-¿ -⁯　-〿]")
+_OTHER_MARKS = re.compile(r"[\u0080-\u00BF\u2000-\u206F\u3000-\u303F]")
 
 
 def fold(text: bytes) -> bytes:
