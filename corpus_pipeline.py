@@ -24,7 +24,7 @@ from petalvault.sources.snapshot import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the snapshot's labels rejects. Repeated rows share their fate."""
+    """Drop what a model trained on the snapshot's labels rejects, in each repeated row."""
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the snapshot's documents. Each result is stored before the next begins."""
+    """Apply the stages to the snapshot's documents. Each result is stored for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
