@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,10 +61,9 @@ def cut_pieces(
             encoder = encoder or BatchEncoder(vocabulary.value)
             yield _pieces(batch, encoder, limits, end_id)
 
-    prompts = utf8(prompt) if prompt else F.lit(b"")
-    texts = examples.select(
-        long_id(), F.concat(prompts, utf8()).alias("text"), F.length(prompts).alias("prompt_bytes")
-    )
+    prompts = _valid_utf8(prompt) if prompt else F.lit(b"")
+    whole = F.concat(prompts, _valid_utf8("text")).alias("text")
+    texts = examples.select(long_id(), whole, F.length(prompts).alias("prompt_bytes"))
     counts = ", ".join(f"{name} long" for name in _COUNTS)
     return texts.mapInArrow(cut, f"doc_id long, {counts}, ids binary")
 
@@ -153,6 +152,10 @@ def _fill_bins(
     return bins, offsets
 
 
+def _valid_utf8(column: str) -> Column:
+    return F.make_valid_utf8(utf8(column).cast("string")).cast("binary")
+
+
 def _pieces(
     batch: pa.RecordBatch, encoder: BatchEncoder, limits: Limits, end_id: int
 ) -> pa.RecordBatch:

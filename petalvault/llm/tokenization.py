@@ -1,68 +1,119 @@
 """Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
-from itertools import chain
+import json
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from petalvault.llm import arrays
 
+# How a byte-level tokenizer splits a text before it merges bytes.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes with which a white-space character can begin in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# How a byte-level vocabulary spells a space.
-_SPACE = "Ġ"
+_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# Up to Cyrillic, all versions of Unicode in use agree on what is a letter.
+_FIRST_UNCOMMON_BYTE = 0xD4
+_LONGEST_COMMON_WORD = 64
 
 
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A byte-level tokenizer never merges across a space that is followed by something other than
-    white space. Texts are cut there, and each distinct word of a batch is encoded once. Any other
-    kind of tokenizer gets whole texts.
+    white space. Texts are cut there, and each distinct word of a batch is encoded once. Short words
+    in common scripts go through ``tiktoken`` in one call, with the merges of the same file. All
+    other words, and the whole texts for any other kind of tokenizer, go through the tokenizer.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._model, self._splitter = tokenizer.model, tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._added = [token.content for token in added]
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(self._splitter, pre_tokenizers.ByteLevel)
-            and self._splitter.use_regex
-            and not self._splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        )
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        settings = json.loads(definition)
+        self._merger = _Merger(settings["model"]) if _is_plain_byte_level(settings) else None
+        # An added token is taken out first, which changes how the text around it is split.
+        added = [token["content"].encode()[0] for token in settings["added_tokens"]]
+        every_byte = np.arange(256)
+        self._starts_word = ~np.isin(every_byte, [*_SPACE_STARTS, *added])
+        self._uncommon = np.isin(every_byte, added) | (every_byte >= _FIRST_UNCOMMON_BYTE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, as little-endian 32-bit numbers, and their offsets."""
+        """The ids of all texts in a row, and their offsets. The texts must be valid UTF-8."""
+        if self._merger is None:
+            ids, offsets = arrays.flat_bytes(self._one_by_one(texts))
+            return ids.view("<u4"), offsets // 4
         data, offsets = arrays.flat_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            # An added token is taken out first, which leaves the space before it to its left.
-            no_word = _MAY_START_SPACE.copy()
-            no_word[[token.encode()[0] for token in self._added]] = True
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            cuts[spaces[~no_word[data[spaces + 1]]]] = True
-        cuts[offsets] = True
-        cuts = np.flatnonzero(cuts)
+        is_cut = np.append(self._word_starts(data), False)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         words = arrays.binary_rows(data, cuts).dictionary_encode()
-
-        encoded = [self._ids(word) for word in words.dictionary.to_pylist()]
-        distinct_ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        distinct_offsets = arrays.offsets_of(np.fromiter(map(len, encoded), np.int64))
-        by_word = arrays.binary_rows(distinct_ids, 4 * distinct_offsets).take(words.indices)
-        ids, word_offsets = arrays.flat_bytes(by_word)
+        ids, word_offsets = arrays.flat_bytes(self._words(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
-    def _ids(self, word: bytes) -> tuple[int, ...]:
-        text = word.decode(errors="replace")
-        if not self._by_word or any(map(text.__contains__, self._added)):
-            return tuple(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        if word[0] == 0x20 and word[1:].isalpha():
-            return tuple([token.id for token in self._model.tokenize(_SPACE + text[1:])])
-        parts = self._splitter.pre_tokenize_str(text)
-        return tuple([token.id for part, _ in parts for token in self._model.tokenize(part)])
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        starts = data == 0x20
+        starts[-1:] = False
+        spaces = np.flatnonzero(starts)
+        starts[spaces] = self._starts_word[data[spaces + 1]]
+        return starts
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        data, offsets = arrays.flat_bytes(words)
+        common = self._word_starts(data)[offsets[:-1]]
+        common &= (np.diff(offsets) > 1) & (np.diff(offsets) <= _LONGEST_COMMON_WORD)
+        common[arrays.rows_at(offsets, np.flatnonzero(self._uncommon[data]))] = False
+        ids = [self._merger.encode(words.filter(common)), self._one_by_one(words.filter(~common))]
+        rows = np.where(common, np.cumsum(common), common.sum() + np.cumsum(~common)) - 1
+        return pa.concat_arrays(ids).take(rows)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        encode, strings = self._tokenizer.encode, texts.cast(pa.string()).to_pylist()
+        ids = (encode(text, add_special_tokens=False).ids for text in strings)
+        return pa.array([np.array(own, "<u4").tobytes() for own in ids], pa.binary())
+
+
+class _Merger:
+    """Encodes words that each begin with their own space, all as one text."""
+
+    def __init__(self, model: dict) -> None:
+        # Printable bytes spell themselves in the vocabulary. The others follow from U+0100 on.
+        unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+        spelling = dict(enumerate(unprintable, 256))
+        merged = [*ByteLevel.alphabet(), *_merge_results(model)]
+        ranks = {t.translate(spelling).encode("latin-1"): model["vocab"][t] for t in merged}
+        self._encoding = tiktoken.Encoding(
+            "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._sizes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self._sizes[list(ranks.values())] = [len(token) for token in ranks]
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        data, offsets = arrays.flat_bytes(words)
+        ids = self._encoding.encode_to_numpy(data.tobytes().decode()).astype("<u4")
+        firsts = np.searchsorted(arrays.offsets_of(self._sizes[ids]), offsets)
+        return arrays.binary_rows(ids, 4 * firsts)
+
+
+def _merge_results(model: dict) -> list[str]:
+    # Older files write a merge as one string with a space, newer ones as a pair.
+    return ["".join(pair).replace(" ", "") for pair in model["merges"]]
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether texts are only split by the usual pattern, and merged in the order of the ids."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    added = settings["added_tokens"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        settings["normalizer"] is None
+        and (splitter.get("type"), model.get("type", "BPE")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, extras))
+        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and bool((np.diff([model["vocab"][token] for token in _merge_results(model)]) > 0).all())
+    )
