@@ -8,15 +8,15 @@ hold all distinct values of a group in one task's memory; ranking the value coun
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalvault.functions.columns import named
 from petalvault.functions.text import finite_or_null
 from petalvault.operators import sizing
-from petalvault.operators.groups import attach, with_totals
+from petalvault.operators.groups import attach, earlier_rows, is_per_measure, with_totals
 from petalvault.operators.values import ranked, value_counts
-from petalvault.sources.scratch import cached, materialize
+from petalvault.sources.scratch import retain
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_PARTS = ("whisker_lo", *QUARTILES, "whisker_hi")
@@ -35,8 +35,9 @@ _LEVELS = {
     **{name: f"max({name})" for name in QUARTILES},
     "whisker_hi": f"greatest(max(q3), max(if({_INSIDE_FENCES}, value, NULL)))",
 }
-# Consecutive values fall into bands whose ends differ by about a quarter of a percent.
-_BAND = "struct(signum(value) sign, floor(256 * log2(abs(value))) magnitude)"
+# All doubles make about a million coarse bands. Each has some four million fine ones, and each of
+# those about as many doubles. So a window over any one level is bounded, whatever the input.
+_BANDS_PER_DOUBLING = (2**8, 2**30)
 
 
 class Fences(NamedTuple):
@@ -85,16 +86,14 @@ def quartiles(ranked_counts: DataFrame, by: Sequence[str]) -> DataFrame:
 def measure_fences(rows: DataFrame, measures: Sequence[str]) -> dict[str, Fences]:
     """The fences of each measure that has finite values. One row per measure is collected."""
     by = ["measure"]
-    boxes = quartiles(ranked(_narrowed(value_counts(rows, measures), by), by), by).collect()
+    boxes = quartiles(_near_quartiles(value_counts(rows, measures), by), by).collect()
     return {box["measure"]: Fences(box["fence_lo"], box["fence_hi"]) for box in boxes}
 
 
 def outliers(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """:func:`outlying_cells` by the table's own fences. A large input is computed only once."""
-    if sizing.is_small(rows):
-        return outlying_cells(rows, measures, measure_fences(rows, measures), keep)
-    with cached(rows):
-        return materialize(outlying_cells(rows, measures, measure_fences(rows, measures), keep))
+    rows = sizing.retained(rows)
+    return outlying_cells(rows, measures, measure_fences(rows, measures), keep)
 
 
 def is_outlying(fences: Mapping[str, Fences]) -> Column:
@@ -128,24 +127,43 @@ def _side(measure: str, fences: Fences | None) -> Column:
 def _fenced(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     if sizing.is_small(counts):
         return _with_box(with_totals(ranked(counts, by), by, **_neighbours()))
-    return attach(counts, quartiles(ranked(_narrowed(counts, by), by), by), by)
+    return attach(counts, quartiles(_near_quartiles(counts, by), by), by, few=is_per_measure(by))
 
 
-def _narrowed(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Far fewer value counts with the same quartiles, found without sorting the values.
+def _near_quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Ranked value counts that include those at the quartiles, found without sorting them all.
 
-    Counting by narrow bands shows which bands hold the wanted ranks. Those keep their values, and
-    every other band is replaced by its lowest.
+    Counting by narrow bands shows which bands hold the wanted ranks, and only their values go on.
+    If one of those bands has too many values for a task, they are all cut into finer ones.
     """
     if sizing.is_small(counts):
-        return counts
-    banded = counts.withColumn("band", F.expr(_BAND))
-    totals = banded.groupBy(*by, "band").agg(F.min("value").alias("value"), F.sum("n").alias("n"))
-    bands = ranked(materialize(totals), by)
+        return ranked(counts, by)
     ranks = _NEIGHBOUR_RANKS.values()
-    wanted = " OR ".join(f"{rank} - below BETWEEN 0 AND n - 1" for rank in ranks)
-    detail = attach(banded, bands.where(wanted).select(*by, "band"), [*by, "band"]).drop("band")
-    return materialize(detail.unionByName(bands.where(f"NOT ({wanted})").select(*counts.columns)))
+    holds_a_rank = " OR ".join(f"{rank} - below BETWEEN 0 AND n - 1" for rank in ranks)
+    near = counts.selectExpr("*", "0L AS below", "BIGINT(NULL) AS total")
+    for bands in _BANDS_PER_DOUBLING:
+        magnitude = f"floor({bands}L * log2(abs(value))) + {1100 * bands}L"
+        banded = near.selectExpr("*", f"zeroifnull(BIGINT(signum(value)) * ({magnitude})) AS band")
+        totals = banded.groupBy(*by, "below", "total", "band").agg(
+            F.sum("n").alias("n"), F.count("*").alias("n_values")
+        )
+        wanted = retain(_ranked_further(totals, by, "band").where(holds_a_rank))
+        places, values = wanted.drop("n", "n_values"), banded.drop("below", "total")
+        near = attach(values, places, [*by, "band"], few=is_per_measure(by)).drop("band")
+        if wanted.where(F.col("n_values") > sizing.limit(counts, sizing.ROWS_PER_TASK)).isEmpty():
+            break
+    return _ranked_further(near, by, "value")
+
+
+def _ranked_further(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Give the rows of each band, which share its ``below``, their own."""
+    band = [*by, "below"]
+    return rows.withColumns(
+        {
+            "below": F.col("below") + F.zeroifnull(F.sum("n").over(earlier_rows(band, [order]))),
+            "total": F.coalesce("total", F.sum("n").over(Window.partitionBy(*band))),
+        }
+    )
 
 
 def _neighbours() -> dict[str, Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from petalvault.operators import sizing
-from petalvault.sources.scratch import materialize
+from petalvault.sources.scratch import materialize, retain
 
 # Any key beyond the heaviest 10,000 holds under a ten-thousandth of the rows and needs no salt.
 _MOST_SALTED_KEYS = 10_000
@@ -29,13 +29,26 @@ class Running(NamedTuple):
     value: Column | str
 
 
+def is_per_measure(by: Sequence[str]) -> bool:
+    """Whether there is one group per ``measure``, and so no more than the table has columns."""
+    return list(by) == ["measure"]
+
+
 def attach(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: Literal["inner", "left"] = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    *,
+    few: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``facts``, which has few rows per key. Null keys match each other.
 
-    The facts are broadcast if their checked size allows it. Otherwise the heavy keys are salted.
+    The facts are broadcast if they are known to be ``few`` in all, or if their checked size allows
+    it. Otherwise the heavy keys are salted.
     """
+    if few:
+        return _join(rows, F.broadcast(facts), on, how)
     if sizing.is_small(rows):
         return _join(rows, F.broadcast(facts) if sizing.is_small(facts) else facts, on, how)
     facts, size = sizing.measured(facts)
@@ -58,7 +71,7 @@ def with_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFra
         group = Window.partitionBy(*by)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
     per_group = rows.groupBy(*by).agg(*[total.alias(name) for name, total in totals.items()])
-    return attach(rows, per_group, by)
+    return attach(rows, per_group, by, few=is_per_measure(by))
 
 
 def with_running(
@@ -140,11 +153,11 @@ def _join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> Dat
 def _salted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*on)
     tasks_needed = F.ceil(F.count("*") / sizing.limit(rows, sizing.ROWS_PER_TASK))
-    heavy = materialize(
+    heavy = retain(
         rows.groupBy(key_hash.alias("_key_hash"))
         .agg(tasks_needed.alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        .orderBy(F.desc("_salts"), "_key_hash")
         .limit(_MOST_SALTED_KEYS)
     )
 

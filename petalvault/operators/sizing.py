@@ -12,10 +12,12 @@ Both plans give the same rows. The limits are session settings:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from petalvault.sources.scratch import materialize
+from petalvault.functions.columns import named
+from petalvault.sources.scratch import materialize, retain
 
 SMALL_INPUT_BYTES = "spark.petalvault.smallInputBytes"
 BROADCAST_BYTES = "spark.petalvault.broadcastBytes"
@@ -59,12 +61,14 @@ def task_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work, such as encryption.
 
-    An input large enough to give every core a full split is not shuffled.
+    An input with a full split or a file for every core is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
-    fills_the_cores = size is None or size > cores * _SPLIT_BYTES
-    return rows if fills_the_cores else rows.repartition(cores)
+    if size is None or size > cores * _SPLIT_BYTES:
+        return rows
+    # Counted in the JVM, as fetching the paths takes a call for each.
+    return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -83,9 +87,15 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def retained(rows: DataFrame) -> DataFrame:
+    """Like :func:`reusable`, for rows that may hold decrypted values: cached, never written out."""
+    return rows if is_small(rows) else retain(rows)
+
+
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``rows`` out, and return them with their uncompressed size in bytes."""
-    seen = Observation()
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    written = materialize(rows.observe(seen, size.alias("bytes")))
-    return written, seen.get["bytes"] or 0
+    """Cache ``rows``, and return them with their uncompressed size in bytes."""
+    texts = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    lengths = [F.zeroifnull(F.octet_length(named(name).cast("string"))) for name in texts]
+    kept = retain(rows)
+    (size,) = kept.agg(F.sum(sum(lengths, F.lit(8 * len(rows.columns)).cast("long")))).first()
+    return kept, size or 0

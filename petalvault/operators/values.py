@@ -33,7 +33,7 @@ def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = (
         .groupBy(*by, "measure", "value")
         .agg(F.count("*").alias("n"))
     )
-    return sizing.reusable(counts)
+    return sizing.retained(counts)
 
 
 def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:

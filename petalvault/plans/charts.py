@@ -30,7 +30,7 @@ from petalvault.operators.values import value_counts
 from petalvault.session import side_by_side
 from petalvault.settings import Charts
 from petalvault.sources.folders import write_parquet
-from petalvault.sources.scratch import cached
+from petalvault.sources.scratch import cached, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -64,17 +64,18 @@ def write_charts(
     """Overwrite the three data sets from plain ``numbers``, which are read more than once."""
     tally = Tally(**{f"no_{name}": named(name).isNull() for name in measures})
     x, y = named(charts.scatter_x).alias("x"), named(charts.scatter_y).alias("y")
-    counts = value_counts(numbers, measures)
 
     def write(name: str, data: DataFrame) -> None:
         write_parquet(data, f"{folder}/{name}")
 
-    side_by_side(
-        numbers.sparkSession,
-        lambda: write("scatter_plot", points(tally.watch(numbers).select(x, y), "x", "y")),
-        lambda: write("histogram", single_histogram(counts, charts.histogram_of, charts.bins)),
-        lambda: write("boxplot", box_parts(counts, ["measure"])),
-    )
+    with scratch_scope():
+        counts = value_counts(numbers, measures)
+        side_by_side(
+            numbers.sparkSession,
+            lambda: write("scatter_plot", points(tally.watch(numbers).select(x, y), "x", "y")),
+            lambda: write("histogram", single_histogram(counts, charts.histogram_of, charts.bins)),
+            lambda: write("boxplot", box_parts(counts, ["measure"])),
+        )
     report = ChartReport(tally["rows"], {name: tally[f"no_{name}"] for name in measures})
     log.info("charts drawn from %d rows; cells left out: %s", report.rows, report.cells_left_out)
     return report

@@ -1,21 +1,25 @@
 """Intermediate results that outlive the executor that computed them.
 
 They are written under ``spark.checkpoint.dir``, which a cluster sets to a folder that all its
-machines share. A local session without that setting gets a temporary folder.
+machines share. A local session without that setting gets a temporary folder. Decrypted values never
+go there: they are kept in Spark's cache, with the lineage to compute them again.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from petalvault.session import configured
 from petalvault.sources.folders import OwnFolder
 
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[Callable[[], object]] | None] = ContextVar("scratch_scope", default=None)
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -32,23 +36,21 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts until the enclosing scope or the application ends."""
     folder = OwnFolder(spark, f"{scratch_root(spark)}/petalvault-{purpose}-{uuid.uuid4().hex}")
-    scope = _scope.get()
-    if scope is not None:
-        scope.append(folder)
+    _at_end_of_scope(folder.release)
     return folder.path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so a long stream does not pile them up."""
-    made: list[OwnFolder] = []
-    token = _scope.set(made)
+    """Release what the block has written or retained, so a long stream does not pile it up."""
+    releases: list[Callable[[], object]] = []
+    token = _scope.set(releases)
     try:
         yield
     finally:
         _scope.reset(token)
-        for folder in made:
-            folder.release()
+        for release in reversed(releases):
+            release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,6 +61,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def retain(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` in Spark's cache until the enclosing scope or the application ends."""
+    # Spark finds cached rows by their plan. A condition of their own keeps a later job, whose
+    # input files may have changed, from finding these.
+    own = rows.where(F.lit(uuid.uuid4().hex).isNotNull())
+    with configured(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        own.persist()
+    _at_end_of_scope(own.unpersist)
+    return own
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. A lost executor's share is recomputed from lineage."""
@@ -70,3 +83,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _at_end_of_scope(release: Callable[[], object]) -> None:
+    scope = _scope.get()
+    if scope is not None:
+        scope.append(release)

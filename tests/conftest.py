@@ -7,6 +7,7 @@ from petalvault import Key
 from petalvault.operators import sizing
 from petalvault.session import build_session, configured
 from petalvault.settings import Settings
+from petalvault.sources.scratch import scratch_scope
 from petalvault.sources.warehouse import Table
 from tests.support import odd_snapshot
 from tests.support.aes_gcm import CURRENT
@@ -86,13 +87,19 @@ def pytest_generate_tests(metafunc):
 def data_dir(request, spark):
     name = request.param.removesuffix("+")
     folder = name if os.path.isabs(name) else request.getfixturevalue(f"{name}_dir")
-    with configured(spark, CLUSTER_PLANS if request.param.endswith("+") else {}):
+    with configured(spark, CLUSTER_PLANS if request.param.endswith("+") else {}), scratch_scope():
         yield folder
 
 
 @pytest.fixture(params=["small input", "large input"])
-def both_plans(request, spark):
-    with configured(spark, CLUSTER_PLANS if request.param == "large input" else {}):
+def both_plans(request):
+    if request.param == "large input":
+        request.getfixturevalue("large_plans")
+
+
+@pytest.fixture
+def large_plans(spark):
+    with configured(spark, CLUSTER_PLANS), scratch_scope():
         yield
 
 

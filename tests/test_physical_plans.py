@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from petalvault.operators import sizing
 from petalvault.operators.encryption import decrypt_numbers
 from petalvault.queries import charts, landing, measurements, stores, topic
+from petalvault.session import configured
+from petalvault.sources.scratch import scratch_scope
 from petalvault.sources.snapshot import read_table
 from tests.support.frames import plan_of
+from tests.support.recordings import parts_in
 
 LAZY_QUERIES = [
     charts.box_stats,
@@ -33,6 +37,18 @@ def test_no_product_of_tables_and_no_python(spark, odd_dir, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [charts.box_stats, charts.box_outliers, charts.petal_width_histogram],
+    ids=lambda query: query.__name__,
+)
+def test_no_decrypted_value_is_written_to_scratch(spark, odd_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr("petalvault.sources.scratch.scratch_root", lambda _: str(tmp_path))
+    with configured(spark, {sizing.SMALL_INPUT_BYTES: -1}), scratch_scope():
+        assert query(spark, odd_dir).collect()
+        assert parts_in(tmp_path) == []
+
+
 def test_the_label_filter_reaches_the_scan(spark, odd_dir):
     assert "EqualTo(species,Iris-setosa)" in plan_of(measurements.source_drift(spark, odd_dir))
     lines_plan = plan_of(landing.batch_stream_divergence(spark, odd_dir))
