@@ -1,8 +1,7 @@
 """Folders on any Hadoop-compatible file system: local disk, HDFS or an object store."""
 
-import re
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -13,8 +12,7 @@ from petalvault.session import configured
 
 _MOST_NAMED_PARTITIONS = 256
 _BATCH_BYTES_PER_CORE = 128 << 20
-_ENTRIES_CHECKED = 32
-_OUTPUT_ENTRY = re.compile(r"part-|\w+=")
+_OUTPUT_ENTRIES = "{part-*,?*=*,_*,.*}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,14 +44,44 @@ def is_empty(spark: SparkSession, path: str) -> bool:
     return next(children(spark, path), None) is None
 
 
+def holds_a_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with one that is not hidden at any depth."""
+    file_system, location = _locate(spark, path)
+    inside = (holds_a_file(spark, f"{path}/{name}") for name in children(spark, path))
+    return file_system.isFile(location) or any(inside)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``.
 
-    Spark's overwrite empties whatever folder it is given. This refuses one whose first entries are
-    not part files or partitions, so a mistyped path does not wipe other data.
+    Spark's overwrite empties whatever folder it is given. This refuses one with any entry that is
+    not a part file, a partition or hidden, so a mistyped path does not wipe other data.
     """
-    for name in islice(children(rows.sparkSession, path), _ENTRIES_CHECKED):
-        if not _OUTPUT_ENTRY.match(name):
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        # Entries are matched and counted in the JVM, as fetching one takes several calls.
+        is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_ENTRIES)
+        entries = file_system.listStatus(location)
+        if len(file_system.listStatus(location, is_output)) < len(entries):
+            paths = (entry.getPath() for entry in entries)
+            name = next(own.getName() for own in paths if not is_output.accept(own))
             raise ValueError(f"cannot replace {path}: it holds {name}, which is not an output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 

@@ -38,6 +38,8 @@ def test_a_csv_of_one_column_keeps_its_nulls(spark, key, tmp_path):
 
 
 def test_a_folder_of_other_files_is_never_replaced(spark, key, tmp_path):
+    for number in range(400):
+        (tmp_path / f"part-{number:05}.csv").touch()
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="notes.txt, which is not an output"):
         write_tokens(encrypt(spark.range(1), key), str(tmp_path))
