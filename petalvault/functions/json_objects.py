@@ -3,6 +3,9 @@
 On its own ``from_json`` is too forgiving for a topic: it accepts single quotes and ``NaN``, ignores
 whatever follows the first value, and rewrites ``1.50`` as ``1.5``. The expressions here prepare the
 text so that Spark's parser rejects the former and keeps the latter as it was written.
+
+That parser also gives up on very deep nesting and very long numbers and keys. A long text that it
+rejects is therefore checked once more, token by token, and is read in a flat form without limits.
 """
 
 import json
@@ -31,6 +34,25 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NUMBER_AHEAD = r":\s*+[-0-9]"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|(?!{_NUMBER_AHEAD})[^"])*+:\s*+)({_NUMBER})'
 _BRACKET_OR_RUN = rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'
+_STRICT_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_LITERAL = "true|false|null"
+# Anything that is no token gives an empty one, and ends the list.
+_TOKEN = rf"(?s)\G[ \t\r\n]*+(?:({_STRICT_STRING}|{_NUMBER}|{_LITERAL}|[\[\]{{}}:,])|.++)"
+_LOWEST_PARSER_LIMIT = 1000
+
+# JSON's grammar. Each letter is something expected; under it are the first characters of the tokens
+# that may come, with 0 for any number or literal, and what is expected after each.
+_VALUE = {'"': "", "0": "", "{": "O", "[": "A"}
+_GRAMMAR = {
+    "T": {"{": "O"},  # the top-level object
+    "V": _VALUE,  # any value
+    "O": {'"': "CVM", "}": ""},  # an object's first key, or its end
+    "M": {",": "K", "}": ""},  # more members, or the end
+    "K": {'"': "CVM"},  # a key
+    "C": {":": ""},  # a colon
+    "A": {first: f"{then}I" for first, then in _VALUE.items()} | {"]": ""},  # an array's first item
+    "I": {",": "VI", "]": ""},  # more items, or the end
+}
 
 
 def to_object(names: Sequence[str]) -> Column:
@@ -56,7 +78,7 @@ def member_types(text: Column, usual_names: Sequence[str]) -> Column:
     ]
     # Every string gets a leading "s", which sets it apart once all values are read as text.
     tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
-    parsed = _let(F.from_json(tagged, "map<string,string>"), _last_of_each_key)
+    parsed = _let(_members(tagged), _last_of_each_key)
     return pinned(F.when(_is_plain(text, usual_names), F.array(*usual)).otherwise(parsed))
 
 
@@ -79,27 +101,52 @@ def _parsed_values(text: Column, names: Sequence[str]) -> Column:
     items = ArrayType(_text_fields([*names, _END_FIELD]))
     schema = StructType([StructField("items", items), StructField("_malformed", StringType())])
 
-    def listed(record: Column) -> Column:
-        return F.array(*[record[name] for name in names])
+    def looked_up(members: Column) -> Column:
+        return F.transform(F.lit(list(names)), lambda name: _last_value(members, name))
 
     def checked(envelope: Column) -> Column:
         record, end = F.get(envelope["items"], 0), F.get(envelope["items"], 1)
         whole = envelope["_malformed"].isNull() & (end[_END_FIELD] == _END_MARK)
-        values = listed(record)
+        parsed = whole & record.isNotNull()
+        values = F.array(*[record[name] for name in names])
         nested = F.exists(values, lambda value: F.ascii(value).isin(ord("["), ord("{")))
-        as_written = F.when(nested, _let(_parse_nested(text, names), listed)).otherwise(values)
-        return F.when(whole & record.isNotNull(), as_written)
+        valid = parsed | ((F.length(text) > _LOWEST_PARSER_LIMIT) & _is_object(text))
+        flat = F.when(parsed & ~nested.eqNullSafe(True), values)
+        return flat.when(valid, _let(_members(text), looked_up))
 
     return F.when(F.is_valid_utf8(text), _let(F.from_json(wrapped, schema, _STRICT), checked))
 
 
-def _parse_nested(text: Column, names: Sequence[str]) -> Column:
-    """Parse valid text again with its arrays and objects made strings, to keep their spacing."""
+def _is_object(text: Column) -> Column:
+    """Whether the tokens follow the grammar. What is still expected is kept as a stack."""
+    rules = {top + first: then for top, row in _GRAMMAR.items() for first, then in row.items()}
+    table = F.from_json(F.lit(json.dumps(rules)), "map<string,string>")
+
+    def step(expected: Column, token: Column) -> Column:
+        first = F.translate(F.substring(token, 1, 1), "-123456789tfn", "0" * 13)
+        then = F.try_element_at(table, F.concat(F.substring(expected, 1, 1), first))
+        return F.concat(then, F.substr(expected, F.lit(2)))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 1), F.lit("T"), step) == ""
+
+
+def _members(text: Column) -> Column:
+    """The ``keys`` and ``values`` of a valid object, last first. Nested values stay as written."""
     pieces = F.regexp_extract_all(text, F.lit(_BRACKET_OR_RUN), 0)
     start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    flat = F.aggregate(pieces, start, _quote_nested)["text"]
-    options = {"allowUnquotedControlChars": "true"}
-    return F.from_json(_quote_numbers(flat), _text_fields(names), options)
+    flat = _let(F.aggregate(pieces, start, _quote_nested)["text"], _quote_numbers)
+    tokens = F.regexp_extract_all(flat, F.lit(f"{_STRING}|{_LITERAL}"), 0)
+    listed = F.concat(F.lit("["), F.array_join(F.reverse(tokens), ","), F.lit("]"))
+
+    def apart(items: Column) -> Column:
+        keys = F.filter(items, lambda _, index: index % 2 == 1).alias("keys")
+        return F.struct(keys, F.filter(items, lambda _, index: index % 2 == 0).alias("values"))
+
+    return _let(F.from_json(listed, "array<string>", {"allowUnquotedControlChars": "true"}), apart)
+
+
+def _last_value(members: Column, key: Column) -> Column:
+    return F.get(members["values"], F.array_position(members["keys"], key).cast("int") - 1)
 
 
 def _quote_numbers(text: Column) -> Column:
@@ -120,15 +167,11 @@ def _quote_nested(state: Column, piece: Column) -> Column:
 
 
 def _last_of_each_key(members: Column) -> Column:
-    # A parsed map keeps repeated keys, and a search finds the first of them.
-    keys, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-
     def described(key: Column) -> Column:
-        value = F.get(values, F.array_position(keys, key).cast("int") - 1)
-        kind = _let(F.substring(value, 1, 1), _json_type)
+        kind = _let(F.substring(_last_value(members, key), 1, 1), _json_type)
         return F.struct(F.substr(key, F.lit(2)).alias("key_name"), kind.alias("json_type"))
 
-    return F.transform(F.array_distinct(keys), described)
+    return F.transform(F.array_distinct(members["keys"]), described)
 
 
 def _json_type(initial: Column) -> Column:

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import re
+from itertools import cycle
 
 import pytest
 from hypothesis import given
@@ -51,6 +52,19 @@ def test_messages_decode_as_a_strict_parser_reads_them(spark, batch):
         assert (tuple(values) if status == "ok" else None) == expected, payload
 
 
+@given(st.lists(payloads(), min_size=60, max_size=60))
+def test_a_member_beyond_the_parsers_limits_changes_no_verdict(spark, batch):
+    extras = ['"x":' + "[" * 1100 + "]" * 1100, f'"x":[{"7" * 1100}]', f'"{"k" * 60_000}":1']
+    pairs = [
+        [payload.replace(b"{", b"{" + extra.encode() + b",", 1) for extra in (huge, '"x":1')]
+        for huge, payload in zip(cycle(extras), [*[b'{"a": 1.50, "a": [ 2 ]}'] * 3, *batch])
+    ]
+    decoded = messages.decode(frame(spark, pairs, "payload binary, modest binary"), KEYS)
+    for modest, status, *values in tuples(decoded.drop("payload")):
+        expected = formats.message_values(modest, KEYS)
+        assert (tuple(values) if status == "ok" else None) == expected, modest
+
+
 def test_strict_decoding_names_the_message_that_stops_it(spark):
     deliveries = frame(spark, [(3, 17, None, b"ping")], messages.DELIVERY_SCHEMA)
     with pytest.raises(PySparkException, match="partition 3, offset 17"):
