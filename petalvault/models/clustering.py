@@ -6,6 +6,7 @@ those bands. MLlib's ``KMeans`` cannot promise that, as it chooses its own rando
 
 import logging
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ log = logging.getLogger(__name__)
 # The mean of each cluster that has rows, by its number.
 Centres = dict[int, list[float]]
 
-_MOST_STEPS = 300
-
 
 def cluster(
     rows: DataFrame,
@@ -36,8 +35,11 @@ def cluster(
     """Give each row with finite measures a ``cluster_no`` and the ``distance_cm`` to its mean.
 
     Steps are taken until at most ``settled_share`` of the rows have a nearer mean than their own.
-    A step is one aggregation over the distinct points, and returns ``k`` rows.
+    A step is one aggregation over the distinct points, and returns ``k`` rows. There is no limit
+    on their number: no assignment comes twice, so they always end.
     """
+    if settled_share < 0:
+        raise ValueError("settled_share cannot be negative")
     usable = finite_rows(rows, measures)
     banded = usable.withColumn("band", _equal_bands(usable, band_by, id_column, k))
     distinct = banded.groupBy(*measures, "band").agg(F.count("*").alias("n"))
@@ -45,14 +47,12 @@ def cluster(
 
     centres = None
     means, _ = _step(points, measures, None, None)
-    for step in range(1, _MOST_STEPS + 1):
+    for step in count(1):
         next_means, moved_share = _step(points, measures, means, centres)
         if moved_share <= settled_share:
             log.info("%d clusters settled after %d steps", len(means), step)
             break
         centres, means = means, next_means
-    else:
-        log.warning("%.1f%% of the rows were still moving at the last step", 100 * moved_share)
 
     distance = F.lit(None).cast("double")
     for number, mean in means.items():
