@@ -1,14 +1,17 @@
 """Checks on the files in the landing folder: their headers, their versions and their copies."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.functions.text import is_number
 from petalvault.layout import Layout
 from petalvault.operators import records, sizing
-from petalvault.operators.groups import Running, attach, with_running, with_totals
+from petalvault.operators.groups import Running, attach, with_running, with_totals, without
 from petalvault.operators.multisets import count_sides
 from petalvault.operators.records import ARRIVAL_ORDER, data_lines
+from petalvault.sources.scratch import materialize
 
 
 def header_kinds(files: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
@@ -76,29 +79,39 @@ def version_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
 def duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Files whose data lines, in any order, equal those of an earlier file.
 
-    A file's fingerprint is its line count and the exact sums of two 64-bit hashes of its lines. It
-    adds up in any order, so no line is shuffled, and each copy meets only the first of its kind.
+    Files with one line count and one sum of line hashes are candidates, and only their lines are
+    shuffled. Each is compared, line by line, with the first of its kind. Any that differ from it
+    go round again among themselves.
     """
-    sums = [F.sum(F.xxhash64(F.lit(seed), "line_text").cast("decimal(28,0)")) for seed in (1, 2)]
-    fingerprints = sizing.reusable(
-        data_lines(lines)
-        .groupBy("file_id")
-        .agg(F.count("*").alias("n_lines"), F.struct(*sums).alias("hashes"))
-        .join(files, "file_id")
-    )
+    hashes = F.sum(F.xxhash64("line_text").cast("decimal(28,0)")).alias("hashes")
+    summed = data_lines(lines).groupBy("file_id").agg(F.count("*").alias("n_lines"), hashes)
+    undecided, found = sizing.reusable(summed.join(files, "file_id")), []
     first = F.min(F.struct(*ARRIVAL_ORDER, "file_name"))
-    return (
-        with_totals(fingerprints, ["n_lines", "hashes"], first=first)
-        .where(F.col("file_id") != F.col("first.file_id"))
-        .select(
-            "file_id",
-            F.col("first.file_id").alias("first_file_id"),
-            (F.col("file_name") == F.col("first.file_name")).alias("same_name"),
-            "n_lines",
-        )
+    while not found or not undecided.isEmpty():
+        led = with_totals(undecided, ["n_lines", "hashes"], first=first)
+        candidates = materialize(led.where(F.col("file_id") != F.col("first.file_id")))
+        differing = materialize(_unlike_their_first(candidates, data_lines(lines)))
+        found.append(candidates.join(differing, "file_id", "left_anti"))
+        undecided = candidates.join(differing, "file_id", "left_semi").drop("first")
+    return reduce(DataFrame.union, found).select(
+        "file_id",
+        F.col("first.file_id").alias("first_file_id"),
+        (F.col("file_name") == F.col("first.file_name")).alias("same_name"),
+        "n_lines",
     )
 
 
+def _unlike_their_first(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """The candidates with a line that their ``first`` does not have just as often."""
+    pairs = candidates.select("file_id", F.col("first.file_id").alias("first_id"))
+    involved = pairs.select(F.explode(F.array("file_id", "first_id")).alias("file_id")).distinct()
+    counts = attach(lines, involved, ["file_id"]).groupBy("file_id", "line_text").count()
+    counts = sizing.reusable(counts)
+    originals = counts.withColumnRenamed("file_id", "first_id")
+    unmatched = without(attach(counts, pairs, ["file_id"]), originals, originals.columns)
+    return unmatched.select("file_id").distinct()
+
+
 def batch_stream_divergence(
     files: DataFrame, lines: DataFrame, layout: Layout, label: str
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalvault.functions.cipher import is_void, nonce_of, token_bytes, unseal
@@ -10,6 +10,7 @@ from petalvault.functions.columns import named, pinned
 from petalvault.functions.keys import Key, Keys
 from petalvault.functions.text import ascii_lower
 from petalvault.operators.encryption import decrypt
+from petalvault.operators.records import data_lines
 
 # With random nonces one key may seal 2**32 values (NIST SP 800-38D, section 8.3).
 TOKENS_PER_KEY = 2**32
@@ -22,13 +23,8 @@ def cell_statuses(
 
     The status is ``void``, ``malformed``, the name of the key that opens it, or ``unverified``.
     """
-    token = F.col("token")
-    status = F.when(is_void(F.col("cell")), "void").when(token.isNull(), "malformed")
-    for name, key in keys.items():
-        status = status.when(unseal(token, [key.column(tokens.sparkSession)]).isNotNull(), name)
-    return _cells(tokens, columns, keep).select(
-        *keep, "column_name", pinned(status.otherwise("unverified")).alias("status")
-    )
+    status = _status(tokens.sparkSession, keys).alias("status")
+    return _cells(tokens, columns, keep).select(*keep, "column_name", status)
 
 
 def integrity_counts(
@@ -43,17 +39,26 @@ def integrity_counts(
 
 
 def key_usage(
-    tokens: DataFrame, columns: Sequence[str], keys: Mapping[str, Key], load: str
+    tokens: DataFrame,
+    csv_lines: DataFrame,
+    columns: Sequence[str],
+    keys: Mapping[str, Key],
+    load: str,
 ) -> DataFrame:
-    """Per key in use: the tokens and loads that depend on it, and how much of its limit is spent.
+    """Per key in use in the table or the CSV: its tokens, its loads and the share of its limit.
 
-    A key with no row here can be destroyed. One whose ``limit_share`` nears 1 is due for rotation.
+    A token that was copied counts once, and one in a broken CSV line counts too. Neither store
+    needs a key that has no row here. One whose ``limit_share`` nears 1 is due for rotation; tokens
+    that have since been overwritten are not seen, so the true share may be higher.
     """
+    in_table = tokens.select(load, F.explode(F.array(*map(named, columns))).alias("stored"))
+    in_csv = data_lines(csv_lines).select(load, F.explode(F.split("line_text", ",")))
     return (
-        cell_statuses(tokens, columns, keys, [load])
-        .where(F.col("status").isin(*keys))
-        .groupBy(F.col("status").alias("key_name"))
-        .agg(F.count("*").alias("n_tokens"), F.count_distinct(load).alias("n_loads"))
+        _cells(in_table.union(in_csv), ["stored"], [load])
+        .withColumn("key_name", _status(tokens.sparkSession, keys))
+        .where(F.col("key_name").isin(*keys))
+        .groupBy("key_name")
+        .agg(F.count_distinct("token").alias("n_tokens"), F.count_distinct(load).alias("n_loads"))
         .withColumn("limit_share", F.col("n_tokens") / TOKENS_PER_KEY)
     )
 
@@ -101,6 +106,14 @@ def length_exposure(tokens: DataFrame, column: str, keys: Keys) -> DataFrame:
     )
 
 
+def _status(spark: SparkSession, keys: Mapping[str, Key]) -> Column:
+    token = F.col("token")
+    status = F.when(is_void(F.col("cell")), "void").when(token.isNull(), "malformed")
+    for name, key in keys.items():
+        status = status.when(unseal(token, [key.column(spark)]).isNotNull(), name)
+    return pinned(status.otherwise("unverified"))
+
+
 def _cells(tokens: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     cells = tokens.unpivot(list(keep), [named(name) for name in columns], "column_name", "cell")
     return cells.withColumn("token", pinned(token_bytes(F.col("cell"))))

@@ -15,7 +15,6 @@ from petalvault.operators.groups import Running, attach, earlier_rows, with_runn
 
 # The number of positions in one of Spark's bitmaps.
 OFFSETS_PER_BLOCK = 32_768
-_PARTITION_TILES = 16
 
 
 def schema_drift(deliveries: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -92,7 +91,7 @@ def group_lag(
     ranges = sizing.reusable(positions.offset_ranges(deliveries))
     saved = sizing.reusable(positions.saved_positions(commits))
     starts = sizing.reusable(
-        _assignments(saved.select("group_name").distinct(), ranges)
+        _assignments(saved.select("group_name").distinct(), ranges, sizing.task_count(deliveries))
         .join(saved, ["group_name", "partition_no"], "left")
         .withColumns(positions.start_columns())
         .select("group_name", "partition_no", "start_offset", "was_reset")
@@ -128,10 +127,10 @@ def _block_of(offset: str, block_size: int) -> Column:
     return F.col(offset) - F.pmod(F.col(offset), F.lit(block_size))
 
 
-def _assignments(groups: DataFrame, partitions: DataFrame) -> DataFrame:
+def _assignments(groups: DataFrame, partitions: DataFrame, tiles: int) -> DataFrame:
     """Every group reads every partition. Tiles spread that list without broadcasting a side."""
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(_PARTITION_TILES - 1)))
-    own_tile = F.pmod(F.hash("partition_no"), F.lit(_PARTITION_TILES))
+    every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    own_tile = F.pmod(F.hash("partition_no"), F.lit(tiles))
     tiled = partitions.withColumn("tile", own_tile)
     return groups.withColumn("tile", every_tile).join(tiled, "tile").drop("tile")
 

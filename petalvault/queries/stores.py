@@ -111,9 +111,9 @@ def token_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys the table still depends on, and how close each is to its limit of tokens."""
-    tokens = spread(read_table(spark, data_dir, "encrypted_rows"))
-    return token_audit.key_usage(tokens, FLOWERS.columns, NAMED_KEYS, "load_id")
+    """Which keys the two stores still depend on, and how close each is to its limit of tokens."""
+    stores = map(spread, read_tables(spark, data_dir, "encrypted_rows", "encrypted_csv_lines"))
+    return token_audit.key_usage(*stores, FLOWERS.columns, NAMED_KEYS, "load_id")
 
 
 def nonce_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

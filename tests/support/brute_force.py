@@ -54,6 +54,18 @@ def csv_attach_header(data_dir):
     ]
 
 
+def stream_csv_source(data_dir):
+    return [row[1:] for row in csv_attach_header(data_dir)]
+
+
+def csv_scan_infer(data_dir):
+    for _, lines in landed_files(data_dir).values():
+        filled = [line for line in lines if line.strip(" \t")]
+        cells = [cell for line in filled for cell in formats.fields(line)[:4] if cell is not None]
+        if None not in map(number, cells):
+            yield from (row for row in map(formats.record, filled) if row[-1] == SETOSA)
+
+
 def kept_downloads(data_dir):
     return [row[1:] for row in csv_attach_header(data_dir) if row[-1] == SETOSA]
 
@@ -175,11 +187,12 @@ def token_integrity_audit(data_dir):
 
 
 def key_usage(data_dir):
-    audit = token_integrity_audit(data_dir)
-    for name in KEYS:
-        if own := [(load, n) for load, _, status, n in audit if status == name]:
-            n_tokens = sum(n for _, n in own)
-            yield name, n_tokens, len({load for load, _ in own}), n_tokens / 2**32
+    stored = [*stored_rows(data_dir), *csv_rows(data_dir)]
+    cells = [(row["load_id"], cell) for row, own in stored for cell in own]
+    for name, key in KEYS.items():
+        if own := [(load, decoded(cell)) for load, cell in cells if unseal(cell, key) is not None]:
+            loads, tokens = map(set, zip(*own, strict=True))
+            yield name, len(tokens), len(loads), len(tokens) / 2**32
 
 
 def label_length_exposure(data_dir):
