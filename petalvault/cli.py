@@ -108,10 +108,10 @@ def _preview(launcher: Launcher, options: Options) -> None:
 
 
 def _consumer(launcher: Launcher, options: Options) -> None:
-    """print the topic's records from the earliest offset on, until stopped"""
+    """write a line for each of the topic's records, from the earliest offset on, until stopped"""
     spark, settings = launcher.spark, launcher.settings
     group = options.group and Group(options.group[0], spark.read.parquet(options.group[1]))
-    consume(
+    replay = consume(
         spark,
         settings.topic,
         settings.consumer_dir,
@@ -119,8 +119,11 @@ def _consumer(launcher: Launcher, options: Options) -> None:
         group=group,
         strict=options.strict,
         interval=None if options.once else settings.trigger_interval,
-        echo=None if options.quiet else print,
-    ).finish()
+        echo=print if options.echo else None,
+    )
+    if not options.echo:
+        print(f"the consumer's lines are in {replay.lines_dir}", flush=True)
+    replay.finish()
 
 
 def _archive(launcher: Launcher, options: Options) -> None:
@@ -236,7 +239,7 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
         jobs[run].add_argument("--once", action="store_true", help="stop when nothing is waiting")
     for run in (_publish, _consumer):
         jobs[run].add_argument("--strict", action="store_true", help="fail on a bad row or message")
-    jobs[_consumer].add_argument("--quiet", action="store_true", help="only write the lines")
+    jobs[_consumer].add_argument("--echo", action="store_true", help="also print every line")
     jobs[_consumer].add_argument(
         "--group", nargs=2, metavar=("NAME", "COMMITS"), help="resume from a table of commits"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from petalvault.functions.fields import is_blank
 from petalvault.functions.names import file_name_of, is_https, output_name_of
 from petalvault.operators import sizing
-from petalvault.operators.groups import earlier_rows, latest
+from petalvault.operators.groups import attach, earlier_rows, latest
 
 DOWNLOAD_SCHEMA = (
     "download_id bigint, url string, requested_at timestamp, redirect_url string, "
@@ -78,32 +78,30 @@ def body_parts(
 ) -> DataFrame:
     """The bodies of the ``wanted`` downloads, as runs of whole lines of bounded size.
 
-    Returns the columns of ``wanted`` with ``part_no`` and ``content``, partitioned by ranges of
-    download and part. A body is its parts in order, byte for byte; an empty one has one part.
+    Returns the columns of ``wanted`` with ``part_no`` and ``content``. A body is its parts in
+    order, byte for byte; an empty one has one part.
 
     Chunks are grouped into blocks by their number, and a part starts after the first line end of a
-    block. So no task holds a whole body, and no line or character is cut in two.
+    block. So no task holds a whole body, and no line or character is cut in two. An outline of the
+    wanted blocks tells each chunk its part, and the chunks of other downloads go no further.
     """
     blocked = chunks.withColumn("block", F.expr(f"chunk_no DIV {int(chunks_per_part)}"))
-    last_cut = F.max(F.when(F.col("is_cut"), F.col("block")))
+    cut_chunk = F.min(F.when(_first_line_end("chunk_bytes") > 0, F.col("chunk_no")))
+    last_cut = F.max(F.when(F.col("cut_chunk").isNotNull(), F.col("block")))
     outline = (
         blocked.groupBy("download_id", "block")
-        .agg(F.bool_or(_first_line_end("chunk_bytes") > 0).alias("is_cut"))
+        .agg(cut_chunk.alias("cut_chunk"))
         .withColumn("open_part", last_cut.over(earlier_rows(["download_id"], ["block"])))
         .join(wanted, "download_id")
     )
-    pieces = (
-        blocked.groupBy("download_id", "block")
-        .agg(_joined("chunk_bytes", order="chunk_no").alias("content"))
-        .join(outline.hint("shuffle_hash"), ["download_id", "block"])
-        .select(*wanted.columns, "block", F.inline(_pieces_of_block()))
-    )
-    empty_start = wanted.selectExpr("*", "-1 AS block", "0 AS part_no", "X'' AS piece")
+    placed = attach(blocked, outline, ["download_id", "block"])
+    pieces = placed.select(*wanted.columns, "chunk_no", F.inline(_pieces_of_chunk()))
+    empty_start = wanted.selectExpr("*", "-1 AS chunk_no", "0 AS part_no", "X'' AS piece")
     return (
         pieces.unionByName(empty_start)
-        .repartitionByRange(sizing.task_count(chunks), "download_id", "part_no")
+        .repartition(sizing.task_count(chunks), "download_id", "part_no")
         .groupBy(*wanted.columns, "part_no")
-        .agg(_joined("piece", order="block").alias("content"))
+        .agg(_joined("piece", order="chunk_no").alias("content"))
     )
 
 
@@ -127,15 +125,16 @@ def _joined(content: str, order: str) -> Column:
     return F.concat_ws("", F.sort_array(pieces)["bytes"]).cast("binary")
 
 
-def _pieces_of_block() -> Column:
+def _pieces_of_chunk() -> Column:
     """Send a block's bytes up to its first line end to the open part, and the rest to a new one."""
 
     def piece(part_no: Column, content: Column) -> Column:
         return F.struct(part_no.alias("part_no"), content.alias("piece"))
 
-    content, line_end = F.col("content"), _first_line_end("content")
+    content, line_end = F.col("chunk_bytes"), _first_line_end("chunk_bytes")
     open_part, new_part = F.zeroifnull("open_part"), F.col("block")
     head, rest = F.substr(content, F.lit(1), line_end), F.substr(content, line_end + 1)
     in_two = F.array(piece(open_part, head), piece(new_part, rest))
-    whole = F.array(piece(open_part, content))
-    return F.when(F.col("is_cut") & (new_part > 0), in_two).otherwise(whole)
+    own_part = F.when(F.col("chunk_no") > F.col("cut_chunk"), new_part).otherwise(open_part)
+    is_cut = (F.col("chunk_no") == F.col("cut_chunk")) & (new_part > 0)
+    return F.when(is_cut, in_two).otherwise(F.array(piece(own_part, content)))

@@ -1,61 +1,17 @@
-"""Dropping repeated deliveries of a message, however late they come.
+"""Dropping repeated deliveries of a message, however late they come."""
 
-In a stream, ``dropDuplicates`` would keep a row of state for every message ever seen, and a
-watermark would let late repeats through. Offsets are dense, so the state here is one compressed
-bitmap per block of offsets: at most a bit per message, and a few bytes for a block that is full.
-"""
-
-import sys
-import warnings
-import zlib
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Executors get this module's task code with the task, so they need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK_BITS = 12
-_BLOCK_SIZE = 1 << _BLOCK_BITS
+from petalvault.operators.messages import POSITION
 
 
 def each_once(deliveries: DataFrame) -> DataFrame:
-    """One row per partition and offset. Equal payloads at different offsets all stay."""
-    if not deliveries.isStreaming:
-        # Repeats are exact copies, and hashing whole rows is quicker than picking one per key.
-        return deliveries.distinct()
-    # As text, an instant is safe from pandas' narrower range and its conversion to local time.
-    blocks = deliveries.withColumns(
-        {
-            "sent_at": F.unix_micros("sent_at").cast("string"),
-            "_block": F.shiftright("offset_no", _BLOCK_BITS),
-        }
-    )
-    first_deliveries = blocks.groupBy("partition_no", "_block").applyInPandasWithState(
-        _drop_seen,
-        outputStructType=blocks.drop("_block").schema,
-        stateStructType="seen binary",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return first_deliveries.withColumn("sent_at", F.timestamp_micros(F.expr("BIGINT(sent_at)")))
-
-
-def _drop_seen(
-    block: tuple, batches: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    # PySpark pads the output with empty rows, about which pandas would warn for every task.
-    warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
-    bitmap = zlib.decompress(state.get[0]) if state.exists else bytes(_BLOCK_SIZE // 8)
-    seen = np.unpackbits(np.frombuffer(bitmap, np.uint8))
-    for batch in batches:
-        slots, rows = np.unique(batch["offset_no"].to_numpy() % _BLOCK_SIZE, return_index=True)
-        new_rows = rows[seen[slots] == 0]
-        seen[slots] = 1
-        yield batch.iloc[new_rows].drop(columns="_block")
-    state.update((zlib.compress(np.packbits(seen).tobytes()),))
+    """One row per partition and offset. Equal payloads at different offsets all stay.
+
+    A stream remembers every position in its state on disk, as a watermark would let late repeats
+    through. All columns are shuffled, so select the needed ones first.
+    """
+    if deliveries.isStreaming:
+        return deliveries.dropDuplicates(list(POSITION))
+    # Repeats are exact copies, and hashing whole rows is quicker than picking one per key.
+    return deliveries.distinct()

@@ -7,6 +7,7 @@ from petalvault.plans.extract import extract
 from petalvault.plans.load import LoadReport, load
 from petalvault.settings import Settings
 from petalvault.sources.landing import LandingFolder
+from petalvault.sources.scratch import materialize
 
 
 def run_batch(
@@ -18,5 +19,5 @@ def run_batch(
     """
     require_key(settings.key)
     extract(downloads, chunks, landing, settings.download_report_dir)
-    landed = landing.files(downloads.sparkSession)
+    landed = materialize(landing.files(downloads.sparkSession))
     return load(landing.records(landed, settings.label), settings)

@@ -10,7 +10,6 @@ from petalvault.plans.batch import run_batch
 from petalvault.plans.extract import ExtractReport, extract
 from petalvault.plans.load import LoadReport
 from petalvault.settings import Settings
-from petalvault.sources import folders
 from petalvault.sources.landing import LandingFolder
 from petalvault.sources.warehouse import preview
 from petalvault.streaming.consumer import Replay, consume
@@ -75,28 +74,21 @@ class Launcher:
         return consume(self.spark, settings.topic, settings.consumer_dir, settings.layout).finish()
 
     def reset(self) -> None:
-        """Move on to an empty landing folder and no saved progress. The topic stays.
+        """Go on as if the landing folder were empty, with no saved progress. The topic stays.
 
-        Both get a new ``generation-N`` subfolder. Nothing is deleted: earlier generations remain
-        until their owner removes them.
+        The folder keeps its path, so whoever feeds it need not know. Nothing is deleted: earlier
+        files and progress remain until their owner removes them.
         """
-        folders.take_number(self.spark, self._resets)
+        self.landing().reset(self.spark)
 
     def landing(self) -> LandingFolder:
-        """The landing folder in use since the last reset."""
+        """The landing folder as it is since the last reset."""
         settings = self.settings
-        path = self._current(settings.landing_dir)
-        return LandingFolder(path, settings.layout, settings.files_per_trigger)
+        folder = LandingFolder(settings.landing_dir, settings.layout, settings.files_per_trigger)
+        return folder.current(self.spark)
 
     def watcher(self) -> Watcher:
         """The watcher of that folder, with its saved progress."""
-        progress_dir = self._current(self.settings.progress_dir)
-        return Watcher(self.landing(), replace(self.settings, progress_dir=progress_dir))
-
-    @property
-    def _resets(self) -> str:
-        return f"{self.settings.landing_dir}/resets"
-
-    def _current(self, folder: str) -> str:
-        resets = folders.numbers_taken(self.spark, self._resets)
-        return f"{folder}/generation-{resets}" if resets else folder
+        landing = self.landing()
+        progress_dir = f"{self.settings.progress_dir}/generation-{landing.generation}"
+        return Watcher(landing, replace(self.settings, progress_dir=progress_dir))

@@ -22,8 +22,8 @@ _MOST_SHARDS = 65_536
 class CurrentFilesTable:
     """The kept rows of the last version of every file name.
 
-    Beside its rows each name has one marker row, with no line number, that says which version is
-    held. So an emptied file is remembered, and a version that turns up late cannot undo it.
+    A side table says which version of each name is held. So an emptied file is remembered, and a
+    version that turns up late cannot undo it.
 
     Names are hashed into ``shards`` partitions: by default, as many as suit the first load's size.
     """
@@ -38,30 +38,31 @@ class CurrentFilesTable:
         """Insert new names, replace rewritten ones and delete the rows of emptied ones.
 
         Only newer versions are read and encrypted. All other rows keep their tokens, and merging
-        the same files again changes nothing.
+        the same files again changes nothing. The versions are recorded last, so a merge that
+        failed can be run again.
         """
-        table = self._table(files.sparkSession, self.shards or min(task_count(lines), _MOST_SHARDS))
-        incoming = records.last_versions(files)
-        held = (
-            table.read_shards_of(files)
-            .where(F.col("line_no").isNull())
-            .select("file_name", F.struct(*ARRIVAL_ORDER).alias("held"))
-        )
-        is_newer = F.col("held").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("held"))
+        spark, shards = files.sparkSession, self.shards or min(task_count(lines), _MOST_SHARDS)
+        versions = self._table(spark, "versions", FILE_SCHEMA, shards)
+        incoming = records.last_versions(files.select("file_name", *ARRIVAL_ORDER))
+        version = F.struct(*ARRIVAL_ORDER)
+        held = versions.read_shards_of(files).select("file_name", version.alias("held"))
+        is_newer = F.col("held").isNull() | (version > F.col("held"))
         newer = materialize(incoming.join(held, "file_name", "left").where(is_newer).drop("held"))
         candidates = records.may_hold(records.data_lines(lines), self.label)
         kept = records.to_records(attach(candidates, newer, ["file_id"]), self.layout, self.label)
-        table.replace(
-            newer,
-            kept.unionByName(newer, allowMissingColumns=True),
-            finish=lambda rows: encrypt(rows, self.key, self.layout.columns),
+        self._rows(spark, shards).replace(
+            newer, kept, finish=lambda rows: encrypt(rows, self.key, self.layout.columns)
         )
+        versions.upsert(newer)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, still encrypted, with the file and line that each came from."""
-        return self._table(spark).read(spark).where(F.col("line_no").isNotNull())
+        return self._rows(spark).read(spark)
 
-    def _table(self, spark: SparkSession, shards: int = 1) -> KeyedTable:
+    def _rows(self, spark: SparkSession, shards: int = 1) -> KeyedTable:
         schema = f"{FILE_SCHEMA}, line_no bigint, {self.layout.text_schema}"
-        key = ["file_name"]
-        return KeyedTable(self.path, schema, key, hash_shard(spark, self.path, key, shards))
+        return self._table(spark, "rows", schema, shards)
+
+    def _table(self, spark: SparkSession, name: str, schema: str, shards: int) -> KeyedTable:
+        path, key = f"{self.path}/{name}", ["file_name"]
+        return KeyedTable(path, schema, key, hash_shard(spark, path, key, shards))

@@ -1,5 +1,6 @@
 """Recovery drills: stop or crash a stream on purpose, resume it, and return what it has stored."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -13,16 +14,18 @@ from petalvault.operators import messages, sizing
 from petalvault.operators.encryption import decrypt, decrypt_typed
 from petalvault.operators.groups import Running, with_running
 from petalvault.operators.records import ARRIVAL_ORDER, LINE_SCHEMA
-from petalvault.queries.workspace import CURRENT_KEY, scratch_settings
+from petalvault.queries.workspace import CURRENT_KEY, scratch_settings, trigger_size
 from petalvault.sources import folders
 from petalvault.sources.landing import RecordedLanding
 from petalvault.sources.scratch import scratch_folder
-from petalvault.sources.snapshot import read_table, read_tables
+from petalvault.sources.snapshot import read_table, read_tables, table_path
 from petalvault.sources.topic import DeliveryLog, FolderTopic
 from petalvault.streaming.archive import Archive
 from petalvault.streaming.history import History
 from petalvault.streaming.watcher import Watcher
 
+log = logging.getLogger(__name__)
+
 
 class PlannedCrashError(RuntimeError):
     """The failure that a drill brings about."""
@@ -45,12 +48,18 @@ class CrashingHistory(History):
 
 @contextmanager
 def surviving_planned_crash() -> Iterator[None]:
-    """Let a stream end with :class:`PlannedCrashError`. Any other failure is raised."""
+    """Let a stream end with :class:`PlannedCrashError`. Any other failure is raised.
+
+    A stream with nothing to do never gets as far as the crash, and the drill then proves nothing.
+    """
     try:
         yield
     except StreamingQueryException as failure:
         if PlannedCrashError.__name__ not in str(failure):
             raise
+        log.info("the stream crashed as planned")
+    else:
+        log.warning("the stream never reached the planned crash")
 
 
 def stream_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +70,8 @@ def stream_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     files, lines = read_tables(spark, data_dir, "landing_files", "landing_lines")
     earlier, later = _halves_in_arrival_order(files)
     settings = scratch_settings(spark)
-    landing = RecordedLanding(lines, scratch_folder(spark, "arrivals"))
+    folder = scratch_folder(spark, "arrivals")
+    landing = RecordedLanding(lines, folder, files_per_trigger=trigger_size(files, batches=4))
 
     landing.deliver(earlier)
     Watcher(landing, settings).catch_up(spark)
@@ -80,7 +90,8 @@ def stream_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all landed lines into the history table, replaying a batch after a crash."""
-    files, lines = read_tables(spark, data_dir, "landing_files", "landing_lines")
+    files = table_path(data_dir, "landing_files")
+    lines = read_table(spark, data_dir, "landing_lines")
     feed, folder = scratch_folder(spark, "feed"), scratch_folder(spark, "history")
     stream = folders.stream_parquet(spark, feed, LINE_SCHEMA)
     before_crash, after_crash = lines.randomSplit([0.2, 0.8], seed=0)

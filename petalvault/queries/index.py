@@ -23,12 +23,17 @@ _MODULES = (etl, drills, downloads, landing, stores, charts, measurements, topic
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules that takes ``(spark, data_dir)``."""
+    """Every public function of the query modules that needs just ``(spark, data_dir)``."""
     return {
         name: function
         for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and _required_parameters(function) == ["spark", "data_dir"]
     }
+
+
+def _required_parameters(function: Callable[..., object]) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

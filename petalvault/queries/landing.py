@@ -8,10 +8,8 @@ from petalvault.operators import records
 from petalvault.operators.groups import attach
 from petalvault.operators.inference import column_types
 from petalvault.plans.quarantine import quarantine_lines
-from petalvault.sources.incremental import BatchLog
 from petalvault.sources.scratch import scratch_folder
 from petalvault.sources.snapshot import read_table, read_tables, stream_table
-from petalvault.streaming import runner
 from petalvault.streaming.aggregates import LiveHistogram
 
 
@@ -54,16 +52,6 @@ def batch_stream_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.batch_stream_divergence(*_files_and_lines(spark, data_dir), FLOWERS, DEFAULT_LABEL)
 
 
-def stream_csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all data lines through the fixed schema into a table of typed rows."""
-    folder = scratch_folder(spark, "typed-rows")
-    lines = records.data_lines(stream_table(spark, data_dir, "landing_lines"))
-    rows = records.to_records(lines, FLOWERS)
-    table = BatchLog(f"{folder}/table", rows.schema.toDDL())
-    runner.start(rows, table.write, f"{folder}/progress").awaitTermination()
-    return table.read(spark)
-
-
 def stream_running_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the petal width histogram current over all lines landed so far, and return it."""
     lines = records.data_lines(stream_table(spark, data_dir, "landing_lines"))

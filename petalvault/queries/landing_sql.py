@@ -3,8 +3,6 @@
 from petalvault.layout import FLOWERS
 from petalvault.queries.terms_sql import LABEL, LANDING, MEASURES, number, ten_bins
 
-ROWS_BY_POSITION = f"WITH {LANDING} SELECT * FROM by_position"
-
 ROWS_BY_HEADER = f"WITH {LANDING} SELECT * FROM by_header"
 
 COLUMN_TYPES = f"""

@@ -18,7 +18,6 @@ from petalvault.streaming.consumer import Group, consume
 
 CONSUMER_GROUP = "herbarium"
 TRIAL_TOPIC = "petalvault-trial"
-BROKER_SETTING = "spark.petalvault.kafka.bootstrapServers"
 
 
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,25 +28,20 @@ def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(F.col("payload").cast("string"), *FLOWERS.columns)
 
 
-def live_broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the table while an independent consumer follows, and return what it received.
+def live_broker_delivery(spark: SparkSession, data_dir: str, servers: str) -> DataFrame:
+    """Publish the table to Kafka while an independent consumer follows, and return what it got.
 
-    The broker is the session's ``spark.petalvault.kafka.bootstrapServers``, and the topic is
-    ``petalvault-trial``. Without that setting a folder topic stands in for the broker;
-    ``transport`` says which was used.
+    The topic is ``petalvault-trial``. Nothing stands in for the broker, so this needs its
+    ``servers`` and is not among the queries that run on a snapshot alone.
     """
-    servers = spark.conf.get(BROKER_SETTING, None)
-    if servers:
-        transport, topic = "kafka", KafkaTopic(servers, TRIAL_TOPIC)
-    else:
-        transport, topic = "folder", FolderTopic(scratch_folder(spark, "topic"))
+    topic = KafkaTopic(servers, TRIAL_TOPIC)
     replay = consume(spark, topic, scratch_folder(spark, "consumer"), interval="500 milliseconds")
     try:
         _publish(spark, data_dir, topic)
         replay.query.processAllAvailable()
     finally:
         replay.query.stop()
-    return replay.records(spark).withColumn("transport", F.lit(transport))
+    return replay.records(spark)
 
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:

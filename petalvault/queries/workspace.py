@@ -1,5 +1,6 @@
 """The keys and scratch locations that the snapshot queries run with."""
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -35,6 +36,11 @@ def scratch_settings(spark: SparkSession) -> Settings:
     return Settings.under(root, CURRENT_KEY, table=scratch_table(spark), files_per_trigger=None)
 
 
+def trigger_size(files: DataFrame, batches: int = 3) -> int:
+    """How many files a trigger must admit for a replay of ``files`` to take so many batches."""
+    return max(math.ceil(files.count() / batches), 1)
+
+
 def stored_numbers(
     spark: SparkSession, data_dir: str, measures: Sequence[str] = FLOWERS.measures
 ) -> DataFrame:

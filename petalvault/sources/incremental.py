@@ -1,14 +1,18 @@
 """Parquet tables that grow batch by batch, and that a repeated batch leaves unchanged."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from petalvault.functions.names import folder_key
 from petalvault.operators import sizing
-from petalvault.operators.groups import attach, without
+from petalvault.operators.groups import without
 from petalvault.sources import folders
 from petalvault.sources.scratch import materialize
 
@@ -30,41 +34,44 @@ class BatchLog:
         rows = folders.read_parquet(spark, self.path, f"{self.schema}, batch_id bigint")
         return rows.drop("batch_id")
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch, without a look at the others."""
+        return folders.read_parquet(spark, f"{self.path}/batch_id={batch_id}", self.schema)
 
-@dataclass(frozen=True)
-class CompactedLog(BatchLog):
-    """A log that every batch reads back, from few files however many batches there have been.
 
-    After each ``period`` batches, all rows so far are copied into a snapshot. Two snapshots take
-    turns, so the one that a replayed batch needs is never the one being overwritten.
+class Manifest(NamedTuple):
+    """Which of its two folders, side 0 or 1, holds each shard of a :class:`KeyedTable`.
+
+    Two manifest files take turns. One that was left half written does not parse, so the one before
+    it stays in force.
     """
 
-    period: int = 50
+    version: int
+    sides: dict[str, int]
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        stored = super().write(rows, batch_id)
-        if (batch_id + 1) % self.period == 0:
-            so_far = self.before(rows.sparkSession, batch_id).union(stored).hint("rebalance")
-            so_far.write.mode("overwrite").parquet(self._snapshot_for(batch_id + 1))
-        return stored
-
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of the batches before the one that is being handled."""
-        recent = range(batch_id - batch_id % self.period, batch_id)
-        paths = [f"{self.path}/batch_id={earlier}" for earlier in recent]
-        paths.append(folders.ensure(spark, self._snapshot_for(batch_id)))
-        return folders.load(spark, spark.read.format("parquet").schema(self.schema), paths)
+    @staticmethod
+    def read(spark: SparkSession, path: str) -> "Manifest":
+        """The manifest in force for the table at ``path``."""
+        found = [Manifest(0, {})]
+        for turn in (0, 1):
+            text = folders.read_text(spark, f"{path}/_manifest-{turn}.json")
+            with suppress(json.JSONDecodeError):
+                found.append(Manifest(**json.loads(text)))
+        return max(found, key=lambda manifest: manifest.version)
 
-    def _snapshot_for(self, batch_id: int) -> str:
-        return f"{self.path}-snapshot-{batch_id // self.period % 2}"
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Put this manifest in force."""
+        text = json.dumps(self._asdict())
+        folders.write_text(spark, f"{path}/_manifest-{self.version % 2}.json", text)
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table in which a change rewrites only the partitions that it touches.
+    """A table in which a change rewrites only the shards that it touches, all or none of them.
 
-    ``shard`` names a row's partition, and must depend on nothing but its ``key``: a period of
-    time, say, or a :func:`hash_shard`.
+    ``shard`` names a row's shard, and must depend on nothing but its ``key``: a period of time,
+    say, or a :func:`hash_shard`. A change goes to the side of each shard that is not in use, and a
+    new :class:`Manifest` then switches over. So a failure at any point leaves the old rows whole.
     """
 
     path: str
@@ -74,44 +81,63 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
-        return folders.read_parquet(spark, self.path, f"{self.schema}, shard string").drop("shard")
+        return self._load(spark, Manifest.read(spark, self.path).sides.items())
 
     def read_shards_of(self, keys: DataFrame) -> DataFrame:
-        """The rows of the partitions that ``keys`` fall into, each with its ``shard``."""
-        touched = self._placed(keys).select("shard").distinct()
-        reader = keys.sparkSession.read.format("parquet")
-        rows = folders.load_partitions(reader, self.schema, self.path, touched)
-        return attach(rows, touched, ["shard"])
+        """The rows of the shards that ``keys`` fall into."""
+        spark = keys.sparkSession
+        return self._load(spark, self._touched(keys, Manifest.read(spark, self.path)).items())
 
     def replace(
         self, keys: DataFrame, rows: DataFrame, finish: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Put ``rows`` in place of all stored rows with one of ``keys``, their distinct keys.
+        """Put ``rows`` in place of all stored rows with one of ``keys``, which include theirs.
 
         ``finish`` is costly work such as encryption. It is applied once the rows are shared out
         evenly, so that a key with many rows does not hold up the write.
         """
-        self._overwrite(keys, finish(sizing.gather(self._placed(rows), ["shard"])))
+        self._commit(keys, finish(sizing.gather(self._placed(rows), ["shard"])))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which have one row per key and are computed only once."""
-        if not folders.is_empty(rows.sparkSession, self.path):
+        if Manifest.read(rows.sparkSession, self.path).sides:
             rows = materialize(rows)
-        self._overwrite(rows, self._placed(rows).hint("rebalance", "shard"))
+        self._commit(rows, self._placed(rows).hint("rebalance", "shard"))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shard", self.shard.cast("string"))
+        named = rows.withColumn("shard", F.coalesce(self.shard.cast("string"), F.lit("")))
+        return named.withColumn("shard", folder_key("shard"))
+
+    def _touched(self, keys: DataFrame, manifest: Manifest) -> dict[str, int]:
+        """The stored shards that ``keys`` fall into, with their sides."""
+        shards = self._placed(keys).select("shard").distinct().collect() if manifest.sides else []
+        return {shard: manifest.sides[shard] for (shard,) in shards if shard in manifest.sides}
 
-    def _overwrite(self, keys: DataFrame, placed: DataFrame) -> None:
-        if not folders.is_empty(keys.sparkSession, self.path):
-            neighbours = without(self.read_shards_of(keys), keys, self.key)
+    def _load(self, spark: SparkSession, sides: Iterable[tuple[str, int]]) -> DataFrame:
+        paths = [f"{self.path}/shard={shard}_{side}" for shard, side in sides]
+        return folders.load(spark, spark.read.format("parquet").schema(self.schema), paths)
+
+    def _commit(self, keys: DataFrame, placed: DataFrame) -> None:
+        spark = keys.sparkSession
+        before = Manifest.read(spark, self.path)
+        if touched := self._touched(keys, before):
+            neighbours = self._placed(without(self._load(spark, touched.items()), keys, self.key))
             placed = placed.unionByName(neighbours.hint("rebalance", "shard"))
-        folders.replacing_partitions(placed, "shard").parquet(self.path)
+
+        moving = [shard for shard, side in touched.items() if side == 0]
+        folder = F.concat_ws("_", "shard", F.col("shard").isin(moving).cast("int"))
+        seen = Observation()
+        sided = placed.observe(seen, F.collect_set("shard").alias("shards"))
+        folders.replacing_partitions(sided.withColumn("shard", folder), "shard").parquet(self.path)
+
+        untouched = {shard: side for shard, side in before.sides.items() if shard not in touched}
+        written = {shard: int(touched.get(shard) == 0) for shard in seen.get["shards"]}
+        Manifest(before.version + 1, untouched | written).write(spark, self.path)
 
 
 def hash_shard(spark: SparkSession, path: str, key: Sequence[str], count: int) -> Column:
     """One of ``count`` shards by the hash of ``key``. A table at ``path`` keeps its own count."""
-    stored = next(folders.children(spark, path), None)
+    stored = next(iter(Manifest.read(spark, path).sides), None)
     if stored is not None:
         count = int(stored.rpartition("-of-")[2])
     return F.concat_ws("-of-", F.pmod(F.xxhash64(*key), F.lit(count)), F.lit(count))

@@ -14,8 +14,6 @@ from petalvault.sources.incremental import KeyedTable, hash_shard
 from petalvault.sources.scratch import materialize
 from petalvault.streaming import runner
 
-_HASH_SHARDS = 8
-
 
 @dataclass(frozen=True, eq=False)
 class LiveTable:
@@ -23,13 +21,15 @@ class LiveTable:
 
     Spark keeps the running totals with its progress and hands over whole totals, not increments,
     so neither a restart nor a replayed batch counts a row twice. The table is partitioned by
-    ``shard``, a function of the ``key``, or else by the key's hash.
+    ``shard``, a function of the ``key``, or else by the key's hash into ``shards`` parts: by
+    default one per core. A batch rewrites the parts that it touches, so give a large table many.
     """
 
     totals: DataFrame
     key: Sequence[str]
     folder: str
     shard: Column | None = None
+    shards: int | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Follow the stream from the saved progress."""
@@ -53,9 +53,10 @@ class LiveTable:
 
     @property
     def _table(self) -> KeyedTable:
-        path, shard = f"{self.folder}/table", self.shard
+        spark, path, shard = self.totals.sparkSession, f"{self.folder}/table", self.shard
         if shard is None:
-            shard = hash_shard(self.totals.sparkSession, path, self.key, _HASH_SHARDS)
+            count = self.shards or spark.sparkContext.defaultParallelism
+            shard = hash_shard(spark, path, self.key, count)
         return KeyedTable(path, self.totals.schema.toDDL(), self.key, shard)
 
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petalvault.functions.keys import Key
@@ -11,7 +12,9 @@ from petalvault.operators import records
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.groups import attach
 from petalvault.operators.sizing import spread
+from petalvault.sources import folders
 from petalvault.sources.incremental import BatchLog
+from petalvault.sources.scratch import materialize
 from petalvault.streaming import runner
 
 
@@ -19,11 +22,13 @@ from petalvault.streaming import runner
 class History:
     """Adds the kept rows of a stream of lines to a table, one partition per micro-batch.
 
-    Every version listed in ``files`` is a load of its own. Earlier partitions are never touched,
-    and a replayed batch overwrites its own, so no line is stored twice.
+    Every version listed in the Parquet table at ``files_path`` is a load of its own. That table is
+    read anew for each batch, and a line whose file is not in it yet waits, encrypted, for a later
+    batch. Earlier partitions are never touched, and a replayed batch overwrites its own, so no
+    line is stored twice.
     """
 
-    files: DataFrame
+    files_path: str
     folder: str
     key: Key
     layout: Layout = FLOWERS
@@ -34,11 +39,19 @@ class History:
         return runner.start(lines, self.add_batch, self.progress_dir, interval)
 
     def add_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Store the kept rows of one batch of lines."""
+        """Store the kept rows of one batch of lines, and those that have waited for their file."""
+        spark = lines.sparkSession
         candidates = spread(records.may_hold(records.data_lines(lines), self.label))
-        dated = attach(candidates, self.files.select("file_id", "modified_at"), ["file_id"])
-        kept = records.to_records(dated, self.layout, self.label)
-        self._table.write(encrypt(kept, self.key, self.layout.columns), batch_id)
+        kept = records.to_records(candidates, self.layout, self.label)
+        tokens = encrypt(kept, self.key, self.layout.columns)
+        waited = folders.read_parquet(spark, self._waiting_after(batch_id - 1), tokens.schema)
+
+        files = spark.read.schema(records.FILE_SCHEMA).parquet(self.files_path)
+        listed = files.select("file_id", "modified_at", F.lit(True).alias("listed"))
+        dated = attach(materialize(tokens.union(waited)), listed, ["file_id"], "left")
+        self._table.write(dated.where("listed"), batch_id)
+        waiting = dated.where("listed IS NULL").drop("modified_at", "listed")
+        folders.write_parquet(waiting, self._waiting_after(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, still encrypted, with their file, line and time."""
@@ -53,3 +66,7 @@ class History:
     def _table(self) -> BatchLog:
         origin = "file_id bigint, line_no bigint, modified_at timestamp"
         return BatchLog(f"{self.folder}/table", f"{origin}, {self.layout.text_schema}")
+
+    def _waiting_after(self, batch_id: int) -> str:
+        """Two folders take turns, so a replayed batch finds what it found the first time."""
+        return f"{self.folder}/waiting-{batch_id % 2}"

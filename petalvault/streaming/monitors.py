@@ -34,13 +34,14 @@ def hourly_stats(
     spark: SparkSession, source: MessageSource, layout: Layout, measure: str, folder: str
 ) -> LiveTable:
     """Per UTC hour: messages, invalid ones, payload bytes and the mean of ``measure``."""
+    size = F.zeroifnull(F.octet_length("payload")).alias("payload_bytes")
     totals = (
-        messages.decode_records(_timed_messages(spark, source), layout)
+        _timed_records(spark, source, layout, ["status", size, named(measure)])
         .groupBy(F.timestamp_micros(_period_start("sent_at", _HOUR)).alias("hour_start"))
         .agg(
             F.count("*").alias("n_messages"),
             F.count_if(~messages.is_valid()).alias("n_invalid"),
-            F.sum(F.zeroifnull(F.octet_length("payload"))).alias("payload_bytes"),
+            F.sum("payload_bytes").alias("payload_bytes"),
             F.avg(named(measure)).alias(f"mean_{measure}"),
         )
     )
@@ -52,7 +53,7 @@ def daily_quartiles(
 ) -> LiveTable:
     """Per UTC day and measure: the exact count, and quartiles from a sketch of bounded size."""
     day = F.date_from_unix_date((_period_start("sent_at", _DAY) / _DAY).cast("int"))
-    numbers = messages.decode_records(_timed_messages(spark, source), layout)
+    numbers = _timed_records(spark, source, layout, [named(name) for name in layout.measures])
     totals = (
         finite_values(numbers.withColumn("sent_on", day), layout.measures, ["sent_on"])
         .groupBy("sent_on", "measure")
@@ -111,7 +112,7 @@ class OutlierAlerts:
         measures = self.layout.measures
         numbers = messages.decode_records(self.source.stream(spark), self.layout)
         # Repeats are dropped after the test, so only alerting messages are shuffled.
-        alerting = numbers.where(is_outlying(self.fences)).select(*POSITION, "sent_at", *measures)
+        alerting = numbers.where(is_outlying(self.fences)).select(*POSITION, *measures)
         cells = outlying_cells(self.source.each_once(alerting), measures, self.fences, POSITION)
         alerts = cells.withColumnRenamed("value", "value_cm")
         return runner.start(alerts, self._alerts.write, f"{self.folder}/progress", interval)
@@ -125,8 +126,12 @@ class OutlierAlerts:
         return BatchLog(f"{self.folder}/alerts", _ALERT_SCHEMA)
 
 
-def _timed_messages(spark: SparkSession, source: MessageSource) -> DataFrame:
-    return source.each_once(source.stream(spark).dropna(subset=["sent_at"]))
+def _timed_records(
+    spark: SparkSession, source: MessageSource, layout: Layout, columns: Sequence[Column | str]
+) -> DataFrame:
+    """Each message that has a time, once. It is decoded first, so no payload is shuffled."""
+    decoded = messages.decode_records(source.stream(spark).dropna(subset=["sent_at"]), layout)
+    return source.each_once(decoded.select(*POSITION, "sent_at", *columns))
 
 
 def _period_start(instant: str, length: int) -> Column:

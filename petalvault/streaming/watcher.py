@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petalvault.functions.columns import named
 from petalvault.functions.keys import require_key
+from petalvault.operators.encryption import encrypt
 from petalvault.operators.groups import Running, attach, with_running
 from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA, first_versions, last_versions
-from petalvault.plans.load import load
+from petalvault.operators.sizing import spread
+from petalvault.plans.load import load_tokens
 from petalvault.settings import Settings
-from petalvault.sources.incremental import CompactedLog
+from petalvault.sources.incremental import BatchLog
 from petalvault.sources.landing import Landing
 from petalvault.sources.scratch import materialize
 from petalvault.streaming import runner
@@ -29,9 +31,12 @@ class Watcher:
 
     Only the first version of a name is read, unless the settings ask to ``reread_downloads``. A
     file that keeps a row replaces the CSV, the table and the charts, and its rows are added to the
-    topic; any other file changes nothing. Where a micro-batch holds several files, all are
-    published but only the last is stored, which ends the same as taking them one by one. A
-    ``dry_run`` writes the log and nothing else.
+    topic; any other file changes nothing. A ``dry_run`` writes the log and nothing else.
+
+    The kept rows of all files of a micro-batch are encrypted and stored in one job, and published
+    from there. The last file's share fills the CSV and the table, which ends the same as taking the
+    files one by one. The names seen so far are the stream's state, so a batch costs the same
+    however many came before it.
     """
 
     landing: Landing
@@ -58,33 +63,44 @@ class Watcher:
         return self._log.read(spark)
 
     @property
-    def _log(self) -> CompactedLog:
-        return CompactedLog(f"{self.settings.progress_dir}/file_log", _LOG_SCHEMA)
+    def _log(self) -> BatchLog:
+        return BatchLog(f"{self.settings.progress_dir}/file_log", _LOG_SCHEMA)
 
     def _start(self, spark: SparkSession, interval: str | None) -> StreamingQuery:
         checkpoint = f"{self.settings.progress_dir}/checkpoint"
-        return runner.start(self.landing.arrivals(spark), self._handle, checkpoint, interval)
-
-    def _handle(self, arrivals: DataFrame, batch_id: int) -> None:
-        history = self._log.before(arrivals.sparkSession, batch_id)
-        entries = materialize(self._assess(arrivals, history).withColumn("batch", F.lit(batch_id)))
+        arrivals = self.landing.arrivals(spark).withColumn("is_file", F.lit(True))
+        new_names = arrivals.select("file_name").distinct().withColumn("is_file", F.lit(False))
+        both = arrivals.unionByName(new_names, allowMissingColumns=True)
+        return runner.start(both, self._handle, checkpoint, interval)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        assessed = self._assess(batch.where("is_file"), batch.where("NOT is_file"))
+        entries = materialize(assessed.withColumn("batch", F.lit(batch_id)))
         if not self.dry_run:
             self._load(entries.where("outcome = 'loaded'"), batch_id)
-        published_before = F.zeroifnull(history.agg(F.max("published_so_far")).scalar())
+        published_before = self._published_before(batch.sparkSession, batch_id)
         published = published_before + F.expr("zeroifnull(kept_before) + n_kept")
         kept_before = Running("sum", "n_kept")
         counted = with_running(entries, ["batch"], ARRIVAL_ORDER, kept_before=kept_before)
         self._log.write(counted.withColumn("published_so_far", published), batch_id)
 
-    def _to_read(self, arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    def _published_before(self, spark: SparkSession, batch_id: int) -> int:
+        """The running total at the end of the last batch that had a file."""
+        for earlier in reversed(range(batch_id)):
+            (total,) = self._log.read_batch(spark, earlier).agg(F.max("published_so_far")).first()
+            if total is not None:
+                return total
+        return 0
+
+    def _to_read(self, arrivals: DataFrame, new_names: DataFrame) -> DataFrame:
         if self.settings.reread_downloads:
             return last_versions(arrivals)
-        seen = history.where("outcome <> 'ignored'").select("file_name")
-        return first_versions(arrivals).join(seen, "file_name", "left_anti")
+        return first_versions(arrivals).join(new_names, "file_name", "left_semi")
 
-    def _assess(self, arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    def _assess(self, arrivals: DataFrame, new_names: DataFrame) -> DataFrame:
         """Count the rows of each file that is to be read, and decide every file's outcome."""
-        fresh = materialize(self._to_read(arrivals, history))
+        fresh = materialize(self._to_read(arrivals, new_names))
         version = ["file_name", *ARRIVAL_ORDER]
         counts = self.landing.counts(fresh, self.settings.label)
         read = fresh.select(*version).join(counts, "file_name")
@@ -95,11 +111,12 @@ class Watcher:
         newest = files.orderBy(*map(F.desc, ARRIVAL_ORDER)).select("file_name").take(2)
         if not newest:
             return
-        is_last, label = named("file_name") == newest[0].file_name, self.settings.label
-        superseded = self.landing.records(files.where(~is_last), label) if newest[1:] else None
-        load(
-            self.landing.records(files.where(is_last), label),
-            self.settings,
-            superseded=superseded,
+        settings, is_last = self.settings, named("file_name") == newest[0].file_name
+        kept = spread(self.landing.records(files, settings.label))
+        tokens = materialize(encrypt(kept, settings.key, settings.layout.columns))
+        load_tokens(
+            tokens.where(is_last).drop("file_name"),
+            settings,
+            superseded=tokens.where(~is_last).drop("file_name") if newest[1:] else None,
             send_id=f"{runner.stream_id(files.sparkSession)}-{batch_id}",
         )

@@ -90,7 +90,7 @@ def test_a_body_lands_whole_however_it_is_cut(spark, landing, chunk_bytes, chunk
 def test_a_large_body_lands_as_bounded_parts_that_any_reader_can_open(spark, landing):
     downloads, chunks = downloads_of(spark, {"a.csv": LARGE_BODY}, 1000)
     landing.land(downloads.selectExpr("download_id", "'a.csv' AS file_name"), chunks, 4)
-    parts, header = parts_in(f"{landing.downloaded}/name=a.csv"), f"{HEADER}\n".encode()
+    parts, header = parts_in(landing.downloaded), f"{HEADER}\n".encode()
     assert all(part.startswith(header) and len(part) < 4200 for part in parts)
     assert b"".join(part.removeprefix(header) for part in parts) == LARGE_BODY
     assert spark.read.csv(landing.downloaded, header=True).count() == 2000
@@ -117,14 +117,23 @@ def test_landed_rows_follow_the_same_field_rules_as_recorded_ones(spark, landing
 
 def test_files_put_in_by_hand_are_numbered_across_splits(spark, landing, both_plans):
     bodies = {"plot 7+[a]%20?x=1.csv": LARGE_BODY, "small.csv": b"\n1,2"}
-    Path(landing.inbox).mkdir(parents=True)
+    Path(landing.path).mkdir(parents=True)
     for name, body in bodies.items():
-        Path(landing.inbox, name).write_bytes(f"{HEADER}\n".encode() + body)
+        Path(landing.path, name).write_bytes(f"{HEADER}\n".encode() + body)
     expected = [line for name, body in bodies.items() for line in numbered(name, body)]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 9000}):
         assert_same_rows(landed_lines(spark, landing), expected)
 
 
+def test_a_reset_empties_the_folder_without_moving_it_or_deleting_a_file(spark, landing, tmp_path):
+    extract(*downloads_of(spark, {"a": b"fetched"}), landing, str(tmp_path / "report"))
+    Path(landing.path, "before.csv").write_text(f"{HEADER}\nold")
+    landing.reset(spark)
+    Path(landing.path, "after.csv").write_text(f"{HEADER}\nnew")
+    assert_same_rows(landed_lines(spark, landing.current(spark)), numbered("after.csv", b"new"))
+    assert landing.files(spark).count() == 3
+
+
 def test_only_whole_https_answers_are_landed(spark, landing, tmp_path):
     outcomes = {
         "https://h.example/large.csv": ("ok", False),
