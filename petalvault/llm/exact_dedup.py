@@ -117,7 +117,8 @@ class ExactDeduplicator:
         source = self._read_source()
         opened = source.where(source.metadataColumn("_metadata")["file_path"].isin(files))
         texts = opened.select(_place(source), utf8().alias("text"))
-        wanted = texts.join(places.distinct(), "place", "left_semi")
+        # File names compress so well that the planner would take many places for few.
+        wanted = texts.join(places.distinct().hint("merge"), "place", "left_semi")
         return stored(wanted.withColumn("text", _normalised(F.col("text"))))
 
     def _read_source(self) -> DataFrame:
