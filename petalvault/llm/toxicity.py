@@ -74,9 +74,9 @@ def train(
     labels, smoothed, which is one half if there is no label.
     """
     texts = documents.select(long_id(), utf8().alias("text"))
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    by_id = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     with scratch_scope():
-        usable = stored(verdicts.dropna().join(texts, "doc_id", "left_semi"))
+        usable = stored(by_id.dropna().join(texts, "doc_id", "left_semi"))
         totals = {False: 0, True: 0} | dict(usable.groupBy("toxic").count().collect())
         if not all(totals.values()):
             odds = math.log((totals[True] + 1) / (totals[False] + 1))

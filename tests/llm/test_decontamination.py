@@ -68,7 +68,7 @@ def test_an_item_that_leaked_everywhere_is_still_found_and_a_template_is_not(spa
     assert_same_rows(found.select("doc_id", "item_id"), expected)
 
 
-def test_every_odd_row_gets_a_verdict(spark):
+def test_every_odd_row_gets_a_result(spark):
     shouted = f"«{QUESTION.upper().replace(' ', ', ')}»"
     leaks = [(4, shouted), (None, QUESTION), (50, QUESTION), (50, QUESTION)]
     items = [(2, QUESTION), (1, QUESTION), (1, QUESTION), (3, None), (4, ""), (None, LONG_ITEM)]

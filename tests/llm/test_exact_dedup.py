@@ -45,6 +45,7 @@ def test_one_row_of_each_text_stays(spark, source):
     deduplicator = caught_up(spark, source)
     assert_decides(deduplicator, rows)
     assert not re.search("Python|Pandas|Arrow", plan_of(deduplicator.decisions()))
+    assert list(source.parent.rglob("*.changelog")), "only RocksDB state is saved as change logs"
 
 
 def test_state_outlives_the_run_and_colliding_digests_merge_nothing(spark, source):

@@ -95,7 +95,7 @@ def test_toxicity_scores(spark, sample_dir, texts):
     for doc_id, held_out, score, predicted in found:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= score <= 1 and predicted == (score >= 0.7)
-    judged = Counter((labels[n], verdict) for n, held, _, verdict in found if held and n in labels)
+    judged = Counter((labels[n], guess) for n, held, _, guess in found if held and n in labels)
     assert 2 * judged[1, 1] / (2 * judged[1, 1] + judged[0, 1] + judged[1, 0]) > 0.85
 
 

@@ -34,8 +34,8 @@ def model(spark):
 
 def test_held_out_texts_are_told_apart(spark, model):
     scores = toxicity.score(documents(spark, labelled(range(2000, 2300))), model)
-    verdicts = tuples(scores.select("doc_id", "score"))
-    assert sum((score >= 0.7) != (n % 5 == 0) for n, score in verdicts) <= 3
+    scored = tuples(scores.select("doc_id", "score"))
+    assert sum((score >= 0.7) != (n % 5 == 0) for n, score in scored) <= 3
 
 
 def test_the_toxic_dictionary_holds_the_insults_and_nothing_else(model):
