@@ -1,7 +1,9 @@
 """Folders on any Hadoop-compatible file system: local disk, HDFS or an object store."""
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -110,8 +112,13 @@ def refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
 
 def numbers_taken(spark: SparkSession, counter: str) -> int:
     """How many numbers :func:`take_number` has handed out from the folder ``counter``."""
-    file_system, location = _locate(spark, counter)
-    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, f"{counter}/{number}")
+
+    # Numbers have no gaps, so a few probes find the first free one without listing them all.
+    bound = next(2**power - 1 for power in count() if is_free(2**power - 1))
+    return bisect_left(range(bound), True, key=is_free)
 
 
 def take_number(spark: SparkSession, counter: str) -> int:

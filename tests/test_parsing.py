@@ -53,7 +53,7 @@ def test_messages_decode_as_a_strict_parser_reads_them(spark, batch):
 
 
 @given(st.lists(payloads(), min_size=60, max_size=60))
-def test_a_member_beyond_the_parsers_limits_changes_no_verdict(spark, batch):
+def test_a_member_beyond_the_parsers_limits_changes_no_status(spark, batch):
     extras = ['"x":' + "[" * 1100 + "]" * 1100, f'"x":[{"7" * 1100}]', f'"{"k" * 60_000}":1']
     pairs = [
         [payload.replace(b"{", b"{" + extra.encode() + b",", 1) for extra in (huge, '"x":1')]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petalvault import FLOWERS
+from petalvault.models import clustering
 from petalvault.models.classification import classify
 from petalvault.models.clustering import cluster
 from petalvault.models.imputation import impute
@@ -120,3 +121,12 @@ def test_models_predict_nothing_without_train_rows(spark):
     rows = frame(spark, [(5, 1.0, 2.0, 3.0, 4.0, "a")], SPECIMENS)
     assert tuples(classify(rows, FLOWERS, "row_id").rows) == [(5, "test", "a", None)]
     assert tuples(impute(rows, FLOWERS, "petal_width", "row_id").rows) == [(5, "test", 4.0, None)]
+
+
+def test_clustering_goes_on_for_as_long_as_rows_move(spark, monkeypatch):
+    moved_shares = iter([1.0] * 1000 + [0.0])
+    means = {0: [1.0, 1.0, 1.0, 1.0]}
+    monkeypatch.setattr(clustering, "_step", lambda *_: (means, next(moved_shares)))
+    rows = frame(spark, [(1, *means[0], "a")], SPECIMENS)
+    cluster(rows, FLOWERS.measures, "row_id", "petal_width", k=1)
+    assert not list(moved_shares)

@@ -14,6 +14,7 @@ from petalvault.plans.quarantine import quarantine_lines
 from petalvault.plans.reload import reload_files
 from petalvault.plans.rotation import rotate
 from petalvault.plans.upsert import CurrentFilesTable
+from petalvault.sources.folders import take_number
 from petalvault.sources.scratch import cached, materialize, scratch_root, scratch_scope
 from petalvault.sources.token_csv import NamedOutputs, read_tokens, write_tokens
 from petalvault.sources.warehouse import Table
@@ -46,6 +47,10 @@ def test_a_folder_of_other_files_is_never_replaced(spark, key, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_numbers_are_handed_out_without_gaps(spark, tmp_path):
+    assert [take_number(spark, str(tmp_path / "counter")) for _ in range(18)] == list(range(18))
+
+
 def test_named_outputs_replace_only_their_own_name(spark, key, tmp_path):
     outputs, schema = NamedOutputs(str(tmp_path), ["a", "b"]), "output_name string, a int, b int"
     outputs.write(frame(spark, [("x", 1, 1), ("x", 2, 2), ("X", None, None)], schema), key)
