@@ -41,7 +41,7 @@ class RunLengthIndex:
         suffixes = suffix_array(symbols)
         transform = symbols[suffixes - 1]
         self.run_starts = arrays.run_starts(transform)
-        run_lengths = np.diff(self.run_starts, append=len(symbols))
+        self._run_lengths = run_lengths = np.diff(self.run_starts, append=len(symbols))
         first_samples = (suffixes[self.run_starts] - 1) % len(symbols)
         last_samples = (suffixes[self.run_starts + run_lengths - 1] - 1) % len(symbols)
 
@@ -62,13 +62,14 @@ class RunLengthIndex:
         """
         sources, lengths = np.zeros((2, self._terminators[-1] + 1), np.int64)
         sizes = np.diff(self._terminators, prepend=-1) - 1
+        run_of_row = np.repeat(np.arange(len(self.run_starts)), self._run_lengths)
         # Passage i begins its walk in row i, the row of its terminator.
         row = np.argsort(-sizes, kind="stable")
         place, source = self._terminators[row], self._terminators[row - 1]
         length = np.zeros(len(row), np.int64)
         for going in np.searchsorted(-sizes[row], -np.arange(sizes.max())):
             row, place = row[:going], place[:going] - 1
-            run = arrays.rows_at(self.run_starts, row)
+            run = run_of_row[row]
             depth = row - self.run_starts[run]
             sources[place] = source = np.where(depth, source[:going] - 1, self._sources[run])
             lengths[place] = length = np.where(depth, length[:going] + 1, self._lengths[run])

@@ -41,25 +41,27 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     still tied, by the rank of the suffix that begins where their known common prefix ends.
     """
     size = len(symbols)
-    bits = max(int(symbols.max()).bit_length(), 1)
-    depth = min(63 // bits, size)
+    bits, place_bits = max(int(symbols.max()).bit_length(), 1), size.bit_length()
+    depth = min((63 - place_bits) // bits, size)
     keys = np.zeros(size, np.int64)
     for shift in range(depth):
         keys <<= bits
         keys[: size - shift] |= symbols[shift:]
 
+    # Sorting numbers is much faster than finding their order, so the places ride in the low bits.
+    rows = np.arange(size)
+    keys = np.sort(keys << place_bits | rows)
+    tied, keys = keys & (1 << place_bits) - 1, keys >> place_bits
     ranks = np.empty(size, np.int32)
-    tied = rows = np.arange(size)
     while len(tied):
-        order = np.argsort(keys, kind="stable")
-        tied, keys = tied[order], keys[order]
         opens = np.ones(len(tied) + 1, bool)
         opens[1:-1] = keys[1:] != keys[:-1]
         ranks[tied] = first_rows = np.maximum.accumulate(rows * opens[:-1])
         still = np.flatnonzero(~(opens[:-1] & opens[1:]))
         tied, rows = tied[still], rows[still]
         keys = first_rows[still] << 32 | ranks[tied + depth]
-        depth *= 2
+        order = np.argsort(keys, kind="stable")
+        tied, keys, depth = tied[order], keys[order], 2 * depth
     starts = np.empty(size, np.int64)
     starts[ranks] = np.arange(size)
     return starts
