@@ -9,7 +9,7 @@ block takes quadratic time. So passages are routed to the only block that can ho
    windows with one home travel there as one passage, so a copied text is shuffled about once.
 3. The passages of several homes form a block, in which an index marks the repeated windows.
 4. A home too large for a block is split, and each part is searched on its own. The windows that
-   are first in their part go round again with longer anchors, until no home needs splitting.
+   are first in their part go round again, each as its own anchor, until no home needs splitting.
 
 Hashes only decide where a window goes. The index compares the text itself, so results are exact.
 """
@@ -50,7 +50,7 @@ class Search:
     mark: Callable[[Block, int], np.ndarray]
     within_document: bool
     block_units: int
-    slack_share: float = 0.6
+    whole_anchors: bool = False
 
     def __post_init__(self) -> None:
         if self.window < 1 or self.block_units < 1:
@@ -59,11 +59,11 @@ class Search:
     @property
     def slack(self) -> int:
         """How much shorter than its window an anchor is."""
-        return int(self.window * self.slack_share)
+        return 0 if self.whole_anchors else self.window * 3 // 5
 
     def refined(self) -> "Search":
         """The search for the next round. Larger blocks make sure that the rounds end."""
-        return replace(self, slack_share=self.slack_share / 4, block_units=2 * self.block_units)
+        return replace(self, whole_anchors=True, block_units=2 * self.block_units)
 
 
 def remove_repeats(documents: DataFrame, search: Search) -> DataFrame:
