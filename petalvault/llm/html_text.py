@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from enum import IntEnum
 from functools import partial
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -45,7 +46,7 @@ _FURNITURE_NAMES = frozenset(
 )
 # Classes such as "has-sidebar" describe the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
-_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # Python refuses to read numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -70,10 +71,10 @@ def extract_text(pages: DataFrame, window: int = 3, surge: int = 120) -> DataFra
 def main_text(html: str, window: int = 3, surge: int = 120) -> str:
     """The blocks of a page's article in order, with tidied white space and a blank line between.
 
-    The page is stripped to one line per block, with blank lines where containers open and close.
-    Text outside links is then summed over each ``window`` consecutive lines. Where that sum surges
-    to ``surge`` characters, or to its peak on a shorter page, the text is kept from the foot of the
-    rise to the point at which the sum dives to zero.
+    The page is stripped to one line per block, with a blank line for each container that must be
+    left or entered to get from one to the next. Text outside links is then summed over each
+    ``window`` consecutive lines. Where that sum surges to ``surge`` characters, or to its peak on a
+    shorter page, the text is kept from the foot of the rise to where the sum dives to zero.
     """
     texts, weights = _weighed(_Stripper().lines_of(html), window)
     if not any(weights):
@@ -87,20 +88,29 @@ def main_text(html: str, window: int = 3, surge: int = 120) -> str:
     return "\n\n".join(filter(None, kept))
 
 
+class _Part(IntEnum):
+    """What a page declares some of its content to be, from the least to the most specific."""
+
+    UNDECLARED = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 class _Line(NamedTuple):
     text: str
     prose_chars: int
     blanks_before: int
-    depth: int
+    part: _Part
 
 
 class _Element(NamedTuple):
-    """An open element. ``depth`` is 2 in a declared article, 1 in the main part, or else 0."""
+    """An open element, inside so many ``containers``, itself included."""
 
     tag: str
     hidden: bool = False
     furniture: bool = False
-    depth: int = 0
+    part: _Part = _Part.UNDECLARED
+    containers: int = 0
 
 
 def _weighed(lines: list[_Line], window: int) -> tuple[list[str], list[int]]:
@@ -108,14 +118,16 @@ def _weighed(lines: list[_Line], window: int) -> tuple[list[str], list[int]]:
 
     Where a page declares its article, nothing outside it has weight and no gap inside it counts.
     """
-    deepest = max((line.depth for line in lines if line.prose_chars), default=0)
+    declared = max((line.part for line in lines if line.prose_chars), default=_Part.UNDECLARED)
     texts, weights = [], []
     for line in lines:
-        blanks = min(line.blanks_before, window)
-        weight = line.prose_chars if 2 * line.prose_chars > len(line.text) else 0
-        if deepest:
-            blanks, weight = 0, max(line.prose_chars, 1) * (line.depth == deepest)
-        texts += [""] * blanks + [line.text * (line.depth == deepest)]
+        text = line.text if line.part == declared else ""
+        if declared:
+            blanks, weight = 0, max(line.prose_chars, 1) if text else 0
+        else:
+            blanks = min(line.blanks_before, window)
+            weight = line.prose_chars if 2 * line.prose_chars > len(line.text) else 0
+        texts += [""] * blanks + [text]
         weights += [0] * blanks + [weight]
     return texts, weights
 
@@ -127,8 +139,10 @@ class _Stripper(HTMLParser):
         super().__init__()
         self._lines: list[_Line] = []
         self._open, self._open_counts = [_Element("")], Counter()
-        self._parts: list[str] = []
-        self._link_chars = self._blanks = 0
+        self._pieces: list[str] = []
+        self._link_chars = 0
+        # The containers around the last line, and how many of those are still open.
+        self._last_containers = self._shared_containers = 0
         self._after_break = False
 
     def lines_of(self, html: str) -> list[_Line]:
@@ -141,11 +155,11 @@ class _Stripper(HTMLParser):
         if tag == "br":
             if self._after_break:
                 self._end_line()
-            self._parts.append(" ")
+            self._pieces.append(" ")
             self._after_break = True
         if tag in _BLOCKS:
             self._close("p")
-            self._end_block(tag)
+            self._end_block()
         self._close_sibling(_CLOSED_BY.get(tag, ()))
         if tag not in _VOID:
             self._open.append(_entered(self._open[-1], tag, dict(attrs)))
@@ -153,34 +167,37 @@ class _Stripper(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self._end_block(tag)
+            self._end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
         if not inside.hidden and not inside.furniture:
-            self._parts.append(data)
+            self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open_counts["a"] else 0
             self._after_break &= data.isspace()
 
-    def _end_block(self, tag: str) -> None:
+    def _end_block(self) -> None:
         if not self._open[-1].hidden:
             self._end_line()
-            self._blanks += tag in _CONTAINERS
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            prose_chars = max(len(text) - self._link_chars, 0)
-            self._lines.append(_Line(text, prose_chars, self._blanks, self._open[-1].depth))
-            self._blanks = 0
-        self._parts, self._link_chars = [], 0
+        if text := " ".join("".join(self._pieces).split()):
+            inside, prose_chars = self._open[-1], max(len(text) - self._link_chars, 0)
+            blanks = self._last_containers + inside.containers - 2 * self._shared_containers
+            self._lines.append(_Line(text, prose_chars, blanks, inside.part))
+            self._last_containers = self._shared_containers = inside.containers
+        self._pieces, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if any, with all that was left open inside it."""
         closed = None
         while self._open_counts[tag] and closed != tag:
+            if self._open[-1].tag in _BLOCKS:
+                self._end_block()
             closed = self._open.pop().tag
             self._open_counts[closed] -= 1
+        self._shared_containers = min(self._shared_containers, self._open[-1].containers)
 
     def _close_sibling(self, tags: tuple[str, ...]) -> None:
         if any(self._open_counts[tag] for tag in tags):
@@ -193,13 +210,15 @@ class _Stripper(HTMLParser):
 def _entered(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
     style = (attrs.get("style") or "").replace(" ", "").lower()
     hidden = parent.hidden or tag in _NO_PROSE or "hidden" in attrs or "display:none" in style
+    containers = parent.containers + (tag in _CONTAINERS)
     if tag == "main" or attrs.get("role") == "main":
-        return _Element(tag, hidden, False, max(parent.depth, 1))
+        return _Element(tag, hidden, False, max(parent.part, _Part.MAIN), containers)
 
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    parts = {part.lower() for part in _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))}
-    signs = parts & _FURNITURE_NAMES | {tag} & _FURNITURE
-    if parent.depth == 2:
+    words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names))}
+    signs = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
+    if parent.part == _Part.ARTICLE:
         signs.discard("header")
     furniture = parent.furniture or (bool(signs) and tag not in ("html", "body"))
-    return _Element(tag, hidden, furniture, 2 if tag == "article" else parent.depth)
+    part = _Part.ARTICLE if tag == "article" else parent.part
+    return _Element(tag, hidden, furniture, part, containers)

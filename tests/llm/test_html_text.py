@@ -19,6 +19,11 @@ def test_text_density_alone_finds_an_unmarked_article():
     assert main_text(page, surge=10).startswith("Welcome, guest\n\nTitle")
 
 
+def test_an_advert_between_two_paragraphs_does_not_part_them():
+    advert = '<div><div class="ad"><div>Buy our hats</div></div></div>'
+    assert main_text(f"<div><p>{FIRST}</p>{advert}<p>The end.</p></div>") == f"{FIRST}\n\nThe end."
+
+
 def test_declared_furniture_goes_however_long_it_is():
     page = f"""<html><head><title>{THIRD}</title><style>p {{}}</style>
         <script>var closing = "</p>";</script></head><body class="has-sidebar">
@@ -40,12 +45,13 @@ def test_declared_furniture_goes_however_long_it_is():
         ("<p>1 < 2</span></div>", "1 < 2"),
         ("<ul><li class=ad>advert<li>item<ul><li>inner</ul></ul>", "item\n\ninner"),
         ("<form><nav>unclosed<main><p>wrapped</p></main></form>", "wrapped"),
+        ("<html><article><p>first<p>last</html>", "first\n\nlast"),
         ("<p>cut off<script>var a = 1", "cut off"),
         ("<p>a&#" + "9" * 5000 + ";", "a\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<ul>{LINKS}</ul>", ""),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_is_read_as_it_was_meant(html, text):
     assert main_text(html) == text
