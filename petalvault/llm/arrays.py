@@ -87,7 +87,7 @@ def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
         if bit == "1":
             hashes = hashes[:-1] * _BASE + values[length:]
             length += 1
-    return mix(hashes)
+    return hashes * _BASE
 
 
 def range_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -38,7 +38,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order.
 
     This is prefix doubling (Larsson and Sadakane, 2007): each pass sorts only the suffixes that are
-    still tied, by the rank of the suffix that begins where their known common prefix ends.
+    still tied, by the rank of the suffix that begins where their known common prefix ends. As many
+    further ranks as fit into the sort key lengthen that prefix more than twofold.
     """
     size = len(symbols)
     bits, place_bits = max(int(symbols.max()).bit_length(), 1), size.bit_length()
@@ -52,16 +53,19 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     rows = np.arange(size)
     keys = np.sort(keys << place_bits | rows)
     tied, keys = keys & (1 << place_bits) - 1, keys >> place_bits
-    ranks = np.empty(size, np.int32)
+    ranks, ranks_per_key = np.empty(size, np.int32), 63 // place_bits
     while len(tied):
         opens = np.ones(len(tied) + 1, bool)
         opens[1:-1] = keys[1:] != keys[:-1]
         ranks[tied] = first_rows = np.maximum.accumulate(rows * opens[:-1])
         still = np.flatnonzero(~(opens[:-1] & opens[1:]))
         tied, rows = tied[still], rows[still]
-        keys = first_rows[still] << 32 | ranks[tied + depth]
+        keys = first_rows[still]
+        for step in range(1, ranks_per_key):
+            keys <<= place_bits
+            keys |= ranks.take(tied + step * depth, mode="clip")
         order = np.argsort(keys, kind="stable")
-        tied, keys, depth = tied[order], keys[order], 2 * depth
+        tied, keys, depth = tied[order], keys[order], ranks_per_key * depth
     starts = np.empty(size, np.int64)
     starts[ranks] = np.arange(size)
     return starts
