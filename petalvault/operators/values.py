@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalvault.functions.columns import quoted
+from petalvault.functions.columns import named
 from petalvault.functions.text import is_finite
 from petalvault.operators import sizing
 from petalvault.operators.groups import Running, with_running, with_totals
@@ -17,8 +17,9 @@ from petalvault.operators.groups import Running, with_running, with_totals
 
 def long_form(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``measure`` (the column name) and ``value``."""
-    values = [F.expr(f"DOUBLE({name}) AS {name}") for name in map(quoted, measures)]
-    return rows.unpivot(list(keep), values, "measure", "value")
+    cells = [part for name in measures for part in (F.lit(name), named(name).cast("double"))]
+    # After ``unpivot`` with kept columns, Spark misses cached rows on one side of a self-join.
+    return rows.select(*keep, F.stack(F.lit(len(measures)), *cells).alias("measure", "value"))
 
 
 def finite_values(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

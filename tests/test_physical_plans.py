@@ -6,6 +6,7 @@ import pytest
 
 from petalvault.operators import sizing
 from petalvault.operators.encryption import decrypt_numbers
+from petalvault.operators.values import value_counts
 from petalvault.queries import charts, landing, measurements, stores, topic
 from petalvault.session import configured
 from petalvault.sources.scratch import scratch_scope
@@ -49,6 +50,13 @@ def test_no_decrypted_value_is_written_to_scratch(spark, odd_dir, tmp_path, monk
         assert parts_in(tmp_path) == []
 
 
+def test_the_counts_of_a_large_table_are_computed_once_for_both_sides_of_a_join(spark, large_plans):
+    rows = spark.range(9).selectExpr("id % 2 AS label", "id AS a", "-id AS b")
+    counts = value_counts(rows, ["a", "b"], ["label"])
+    joined = counts.join(counts.groupBy("label").count(), "label")
+    assert plan_of(joined, "simple").count("InMemoryTableScan") == 2
+
+
 def test_the_label_filter_reaches_the_scan(spark, odd_dir):
     assert "EqualTo(species,Iris-setosa)" in plan_of(measurements.source_drift(spark, odd_dir))
     lines_plan = plan_of(landing.batch_stream_divergence(spark, odd_dir))
