@@ -26,6 +26,8 @@ ROWS_PER_TASK = "spark.petalvault.rowsPerTask"
 _DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, BROADCAST_BYTES: 64 << 20, ROWS_PER_TASK: 500_000}
 _INPUT_BYTES_PER_TASK = 64 << 20
 _SPLIT_BYTES = 128 << 20
+# Spark packs smaller files into tasks by their number more than by their size.
+_FAIR_FILE_BYTES = 4 << 20
 _UNKNOWN_SIZE = 1 << 62
 
 
@@ -61,14 +63,15 @@ def task_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work, such as encryption.
 
-    An input with a full split or a file for every core is not shuffled.
+    An input with a full split or a fair-sized file for every core is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
     if size is None or size > cores * _SPLIT_BYTES:
         return rows
-    # Counted in the JVM, as fetching the paths takes a call for each.
-    return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores)
+    # Files are counted in the JVM, as fetching their paths takes a call for each.
+    well_split = size > cores * _FAIR_FILE_BYTES and len(rows._jdf.inputFiles()) >= cores
+    return rows if well_split else rows.repartition(cores)
 
 
 def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:

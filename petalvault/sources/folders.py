@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a mounted disk, and not in HDFS or an object store."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def ensure(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing, and return its path."""
     file_system, location = _locate(spark, path)
