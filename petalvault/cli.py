@@ -23,7 +23,8 @@ from petalvault.sources.snapshot import read_tables
 from petalvault.sources.topic import FolderTopic, KafkaTopic
 from petalvault.sources.warehouse import Table
 from petalvault.streaming.archive import Archive
-from petalvault.streaming.consumer import Group, consume
+from petalvault.streaming.consumer import consume
+from petalvault.streaming.drop_folder import DropFolderWatcher
 
 Options = argparse.Namespace
 
@@ -34,6 +35,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Check the settings and the key, and only then start Spark and run the command."""
     parser = _parser(os.environ)
     options = parser.parse_args(argv)
+    if options.command == "consumer" and options.commit and options.group is None:
+        parser.error("--commit needs --group")
     try:
         settings = None if options.command == "query" else _settings(options, os.environ)
     except ValueError as problem:
@@ -79,6 +82,17 @@ def _watch(launcher: Launcher, options: Options) -> None:
         launcher.watcher().start(launcher.spark).awaitTermination()
 
 
+def _watch_folder(launcher: Launcher, options: Options) -> None:
+    """load and publish the plain CSV files that other programs drop into a folder, until stopped"""
+    watcher = DropFolderWatcher(options.folder, launcher.settings)
+    if options.reset:
+        watcher.reset(launcher.spark)
+    if options.once:
+        watcher.catch_up(launcher.spark)
+    else:
+        watcher.start(launcher.spark).awaitTermination()
+
+
 def _reload(launcher: Launcher, options: Options) -> None:
     """load the landing folder again, each file by its own header and to its own CSV output"""
     landing = launcher.landing()
@@ -108,15 +122,15 @@ def _preview(launcher: Launcher, options: Options) -> None:
 
 
 def _consumer(launcher: Launcher, options: Options) -> None:
-    """write a line for each of the topic's records, from the earliest offset on, until stopped"""
+    """write a line for each of the topic's records, or those a group has not read, until stopped"""
     spark, settings = launcher.spark, launcher.settings
-    group = options.group and Group(options.group[0], spark.read.parquet(options.group[1]))
     replay = consume(
         spark,
         settings.topic,
         settings.consumer_dir,
         settings.layout,
-        group=group,
+        group=options.group,
+        commit=options.commit,
         strict=options.strict,
         interval=None if options.once else settings.trigger_interval,
         echo=print if options.echo else None,
@@ -165,10 +179,9 @@ def _settings(options: Options, environment: Mapping[str, str]) -> Settings:
     root = options.root if "://" in options.root else os.path.abspath(options.root)
     *measures, label_column = options.columns.split(",")
     location = None if options.metastore else f"{root}/warehouse"
+    topic = FolderTopic(f"{root}/topics/{options.topic}")
     if options.bootstrap_servers:
-        topic = KafkaTopic(options.bootstrap_servers, options.topic)
-    else:
-        topic = FolderTopic(f"{root}/topics/{options.topic}")
+        topic = KafkaTopic(options.bootstrap_servers, options.topic, commits_dir=topic.commits_dir)
     folders = ("landing_dir", "output_dir", "progress_dir")
     return Settings.under(
         root,
@@ -224,7 +237,8 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
         prog="petalvault", description="Encrypted ETL on Spark. Set AES_KEY to 64 hex digits."
     )
     commands = parser.add_subparsers(dest="command", required=True)
-    fetching, following = (_all, _batch, _stream, _extract), (_watch, _consumer, _archive)
+    fetching = (_all, _batch, _stream, _extract)
+    following = (_watch, _watch_folder, _consumer, _archive)
     jobs = {}
     for run in (*fetching, *following, _reload, _charts, _publish, _preview, _rotate_key):
         name = run.__name__.strip("_").replace("_", "-")
@@ -239,10 +253,14 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
         jobs[run].add_argument("--once", action="store_true", help="stop when nothing is waiting")
     for run in (_publish, _consumer):
         jobs[run].add_argument("--strict", action="store_true", help="fail on a bad row or message")
-    jobs[_consumer].add_argument("--echo", action="store_true", help="also print every line")
-    jobs[_consumer].add_argument(
-        "--group", nargs=2, metavar=("NAME", "COMMITS"), help="resume from a table of commits"
-    )
+    add = jobs[_watch_folder].add_argument
+    add("folder", metavar="FOLDER")
+    add("--reset", action="store_true", help="forget the saved progress and read every file again")
+    add = jobs[_consumer].add_argument
+    add("--echo", action="store_true", help="also print every line")
+    group = environment.get("KAFKA_GROUP_ID") or None
+    add("--group", default=group, help="resume from the positions that this group has saved")
+    add("--commit", action="store_true", help="save the group's positions while reading")
     jobs[_rotate_key].add_argument("--new-table", required=True)
 
     query = commands.add_parser("query", parents=[session], help="run a query on a snapshot")

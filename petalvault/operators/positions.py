@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petalvault.operators.groups import latest
+from petalvault.operators.groups import attach, latest
+from petalvault.operators.messages import POSITION
 
 COMMIT_SCHEMA = "group_name string, partition_no int, next_offset bigint, committed_at timestamp"
 
@@ -27,9 +28,32 @@ def start_columns() -> dict[str, Column]:
     A group with no position, or one outside the partition, starts at the earliest message.
     """
     saved = F.col("next_offset")
-    end = F.coalesce(F.try_add("last_offset", F.lit(1)), "last_offset")
-    usable = saved.isNotNull() & saved.between(F.col("first_offset"), end)
+    usable = saved.isNotNull() & saved.between(F.col("first_offset"), _end_offset())
     return {
         "start_offset": F.when(usable, saved).otherwise(F.col("first_offset")),
         "was_reset": ~usable,
     }
+
+
+def unread(deliveries: DataFrame, starts: DataFrame) -> DataFrame:
+    """The deliveries from their partition's ``start_offset`` on; all of them where it has none."""
+    start = F.col("start_offset")
+    placed = attach(deliveries, starts, ["partition_no"], "left")
+    return placed.where(start.isNull() | (F.col("offset_no") >= start)).drop("start_offset")
+
+
+def reached(handled: DataFrame, due: DataFrame | None = None) -> DataFrame:
+    """The ``next_offset`` after the ``handled`` messages, for each partition that has one.
+
+    It stops short at the first message that was ``due`` but has not been handled.
+    """
+    ends = offset_ranges(handled).select("partition_no", _end_offset().alias("next_offset"))
+    if due is None:
+        return ends
+    waiting = offset_ranges(due.join(handled.select(*POSITION), list(POSITION), "left_anti"))
+    safe = F.least("next_offset", "first_offset").alias("next_offset")
+    return ends.join(waiting, "partition_no", "left").select("partition_no", safe)
+
+
+def _end_offset() -> Column:
+    return F.coalesce(F.try_add("last_offset", F.lit(1)), "last_offset")

@@ -4,23 +4,25 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalvault.layout import FLOWERS
-from petalvault.operators import messages, sizing
+from petalvault.operators import messages, positions, sizing
 from petalvault.operators.encryption import decrypt, decrypt_typed
-from petalvault.operators.groups import Running, with_running
+from petalvault.operators.groups import Running, attach, with_running
 from petalvault.operators.records import ARRIVAL_ORDER, LINE_SCHEMA
 from petalvault.queries.workspace import CURRENT_KEY, scratch_settings, trigger_size
 from petalvault.sources import folders
 from petalvault.sources.landing import RecordedLanding
-from petalvault.sources.scratch import scratch_folder
+from petalvault.sources.scratch import materialize, scratch_folder
 from petalvault.sources.snapshot import read_table, read_tables, table_path
 from petalvault.sources.topic import DeliveryLog, FolderTopic
 from petalvault.streaming.archive import Archive
+from petalvault.streaming.consumer import consume
 from petalvault.streaming.history import History
 from petalvault.streaming.watcher import Watcher
 
@@ -118,6 +120,40 @@ def archive_topic_encrypted(spark: SparkSession, data_dir: str) -> DataFrame:
     return decrypt(sizing.spread(archive.read(spark)), CURRENT_KEY, FLOWERS.columns, strict=True)
 
 
+def consume_and_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let one group read half the topic and resume once the rest is there, then another group.
+
+    Returns what each run read in each partition, and the position that it left saved.
+    """
+    earlier, later = _halves_by_offset(read_table(spark, data_dir, "topic_messages"))
+    topic = DeliveryLog(scratch_folder(spark, "feed"), scratch_folder(spark, "commits"))
+    earlier.write.mode("append").parquet(topic.path)
+    runs = [_committing_run(spark, topic, 1, "herbarium")]
+    later.write.mode("append").parquet(topic.path)
+    runs.append(_committing_run(spark, topic, 2, "herbarium"))
+    runs.append(_committing_run(spark, topic, 3, "dashboard"))
+    return reduce(DataFrame.unionByName, runs)
+
+
+def _committing_run(spark: SparkSession, topic: DeliveryLog, run_no: int, group: str) -> DataFrame:
+    replay = consume(spark, topic, scratch_folder(spark, "consumer"), group=group, commit=True)
+    read = replay.finish().summary(spark)
+    saved = positions.saved_positions(topic.commits.read(spark)).where(F.col("group_name") == group)
+    report = read.join(saved, "partition_no").withColumn("run_no", F.lit(run_no))
+    return materialize(report.select("run_no", "group_name", *read.columns, "next_offset"))
+
+
+def _halves_by_offset(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    by = ["partition_no"]
+    offsets = materialize(deliveries.select(*messages.POSITION).distinct())
+    numbered = with_running(offsets, by, ["offset_no"], before=Running("sum", F.lit(1)))
+    counted = attach(numbered, offsets.groupBy(*by).agg(F.count("*").alias("n")), by)
+    middles = counted.where("zeroifnull(before) = n div 2").selectExpr(*by, "offset_no AS middle")
+    placed = attach(deliveries, materialize(middles), by)
+    is_earlier = F.col("offset_no") < F.col("middle")
+    return placed.where(is_earlier).drop("middle"), placed.where(~is_earlier).drop("middle")
+
+
 def _halves_in_arrival_order(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     numbered = with_running(files, [], ARRIVAL_ORDER, before=Running("sum", F.lit(1)))
     is_earlier = F.zeroifnull("before") < files.count() // 2

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalvault.audits import topic as audit
+from petalvault.audits.republished import repeated_bursts
 from petalvault.layout import FLOWERS
 from petalvault.operators import messages
 from petalvault.operators.boxplot import measure_fences
@@ -14,7 +15,7 @@ from petalvault.sources.scratch import scratch_folder
 from petalvault.sources.snapshot import read_table, read_tables, table_path
 from petalvault.sources.topic import DeliveryLog, FolderTopic, KafkaTopic, Topic
 from petalvault.streaming import monitors
-from petalvault.streaming.consumer import Group, consume
+from petalvault.streaming.consumer import consume
 
 CONSUMER_GROUP = "herbarium"
 TRIAL_TOPIC = "petalvault-trial"
@@ -65,9 +66,8 @@ def consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_topic_as_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer from a group's saved positions, and return what was still unread."""
-    group = Group(CONSUMER_GROUP, read_table(spark, data_dir, "offset_commits"))
-    replay = consume(spark, _recorded(data_dir), scratch_folder(spark, "consumer"), group=group)
-    return replay.finish().records(spark)
+    folder = scratch_folder(spark, "consumer")
+    return consume(spark, _recorded(data_dir), folder, group=CONSUMER_GROUP).finish().records(spark)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,11 @@ def topic_publish_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.bursts(slots.caught_up())
 
 
+def republished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts of messages whose records repeat an earlier burst, each with the earliest such."""
+    return repeated_bursts(read_table(spark, data_dir, "topic_messages"), FLOWERS.columns)
+
+
 def stream_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the daily quartiles of each measure without keeping every value."""
     folder = scratch_folder(spark, "quartiles")
@@ -119,7 +124,8 @@ def topic_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recorded(data_dir: str) -> DeliveryLog:
-    return DeliveryLog(table_path(data_dir, "topic_messages"))
+    commits = table_path(data_dir, "offset_commits")
+    return DeliveryLog(table_path(data_dir, "topic_messages"), commits)
 
 
 def _publish(spark: SparkSession, data_dir: str, topic: Topic) -> None:

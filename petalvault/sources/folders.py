@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 from itertools import count
 
 from py4j.java_gateway import JavaObject
@@ -154,10 +154,15 @@ class OwnFolder:
         self._file_system.delete(self._location, True)
 
 
-def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """``reader.load``, listing subfolders in a few tasks per core instead of one task each."""
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let readers and streams made in the block list paths in a few tasks per core, not one each."""
     tasks = 2 * spark.sparkContext.defaultParallelism
-    with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """``reader.load``, for paths that may have many subfolders."""
+    with listing_in_few_tasks(spark):
         return reader.load(list(paths))
 
 

@@ -4,6 +4,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from petalvault.operators import messages, redelivery
 from petalvault.operators.tally import Tally
 from petalvault.sources import folders
+from petalvault.sources.commits import CommitLog
 from petalvault.sources.scratch import cached
 
 # ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
@@ -21,6 +23,17 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 class MessageSource(ABC):
     """Somewhere to read deliveries from, in the shape of ``messages.DELIVERY_SCHEMA``."""
 
+    # Whether a stream hands over a partition's lower offsets no later than its higher ones.
+    in_offset_order: ClassVar[bool] = True
+    commits_dir: str | None
+
+    @property
+    def commits(self) -> CommitLog:
+        """The positions that consumer groups have saved here."""
+        if self.commits_dir is None:
+            raise ValueError("consumer groups need a source with a commits_dir")
+        return CommitLog(self.commits_dir)
+
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that is there now."""
@@ -54,12 +67,14 @@ class Topic(MessageSource):
 class KafkaTopic(Topic):
     """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` connector; delivery is at least once.
 
-    ``options`` go to the connector as they are, for example security settings.
+    ``options`` go to the connector as they are, for example security settings. Spark commits no
+    position to the broker, so those of consumer groups are kept in ``commits_dir``.
     """
 
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    commits_dir: str | None = None
 
     def send(self, payloads: DataFrame, send_id: str | None = None) -> int:
         options = self._options({"topic": self.name, "kafka.acks": "all"})
@@ -99,11 +114,16 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """Messages as Parquet files, one folder per send. A repeated ``send_id`` is sent once.
 
-    Each writing task is a partition, and each send has a range of offsets of its own.
+    Each writing task is a partition, and each send has a range of offsets of its own. Sends that
+    overlap in time can appear out of that order, so let them take turns if a group commits.
     """
 
     path: str
 
+    @property
+    def commits_dir(self) -> str:
+        return f"{self.path}/commits"
+
     def send(self, payloads: DataFrame, send_id: str | None = None) -> int:
         spark = payloads.sparkSession
         folder = f"{self._messages}/{send_id or uuid.uuid4().hex}"
@@ -136,9 +156,12 @@ class FolderTopic(Topic):
 
 @dataclass(frozen=True)
 class DeliveryLog(MessageSource):
-    """A Parquet recording of what a consumer was handed, repeated deliveries included."""
+    """A Parquet recording of what a consumer was handed, in any order and with repeats."""
+
+    in_offset_order: ClassVar[bool] = False
 
     path: str
+    commits_dir: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(messages.DELIVERY_SCHEMA).parquet(self.path)

@@ -1,4 +1,4 @@
-"""The consumer: replay a topic and write one line per record. It never commits a position."""
+"""The consumer: read a topic, write one line per record and, if asked to, save how far it got."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,22 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petalvault.layout import FLOWERS, Layout
 from petalvault.operators import messages, positions
-from petalvault.operators.groups import attach
 from petalvault.operators.messages import POSITION
 from petalvault.sources import folders
 from petalvault.sources.incremental import BatchLog
+from petalvault.sources.scratch import materialize
 from petalvault.sources.topic import MessageSource
 from petalvault.streaming import runner
 
 
-@dataclass(frozen=True)
-class Group:
-    """A consumer group, and the table of commits in which its positions are found."""
-
-    name: str
-    commits: DataFrame
-
-
 @dataclass(frozen=True)
 class Replay:
     """One run of the consumer, and what it has written so far."""
@@ -32,10 +24,12 @@ class Replay:
     query: StreamingQuery
     lines_dir: str
     decoded: BatchLog
+    at_end: Callable[[], None]
 
     def finish(self) -> "Replay":
-        """Wait until the run has ended."""
+        """Wait until the run has ended, and save the positions that had to wait for that."""
         self.query.awaitTermination()
+        self.at_end()
         return self
 
     def records(self, spark: SparkSession) -> DataFrame:
@@ -46,6 +40,15 @@ class Replay:
         """Partition, offset and ``status`` of each message that could not be read."""
         return self.decoded.read(spark).where(~messages.is_valid()).select(*POSITION, "status")
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """Per partition that was read: its ``first_offset``, ``n_valid`` and ``n_invalid``."""
+        by_partition = self.decoded.read(spark).groupBy("partition_no")
+        return by_partition.agg(
+            F.min("offset_no").alias("first_offset"),
+            F.count_if(messages.is_valid()).alias("n_valid"),
+            F.count_if(~messages.is_valid()).alias("n_invalid"),
+        )
+
 
 def consume(
     spark: SparkSession,
@@ -53,17 +56,25 @@ def consume(
     output_dir: str,
     layout: Layout = FLOWERS,
     *,
-    group: Group | None = None,
+    group: str | None = None,
+    commit: bool = False,
     strict: bool = False,
     interval: str | None = None,
     echo: Callable[[str], object] | None = None,
 ) -> Replay:
     """Start a run in a new folder under ``output_dir``.
 
-    It starts at the earliest offset, or at the saved positions of ``group``. Invalid messages are
-    set aside; with ``strict`` they stop the run. ``echo`` is also handed each line, one partition
-    at a time, which suits a terminal but not a large topic.
+    It starts each partition at the position that ``group`` has saved with the source, or else at
+    the earliest offset. With ``commit`` it saves new positions, never beyond a message that is not
+    yet written or set aside: after each batch, or in :meth:`Replay.finish` if the source does not
+    deliver in the order of its offsets. After a failure the group reads the unsaved part again.
+
+    Invalid messages are set aside; with ``strict`` they stop the run. ``echo`` is also handed each
+    line, one partition at a time, which suits a terminal but not a large topic.
     """
+    if commit and group is None:
+        raise ValueError("only a group can save its positions")
+    starts = None if group is None else _starts(spark, source, group)
     folder = f"{output_dir}/run-{folders.take_number(spark, f'{output_dir}/runs')}"
     lines_dir = f"{folder}/lines"
     schema = f"partition_no int, offset_no bigint, status string, {layout.text_schema}"
@@ -76,12 +87,19 @@ def consume(
         if echo:
             for (line,) in lines.toLocalIterator():
                 echo(line)
+        if commit and source.in_offset_order:
+            source.commits.save(group, positions.reached(stored))
+
+    def at_end() -> None:
+        if commit and not source.in_offset_order:
+            due = positions.unread(source.read(spark).select(*POSITION), starts)
+            source.commits.save(group, positions.reached(decoded.read(spark), due))
 
     deliveries = source.stream(spark)
-    if group is not None:
-        deliveries = _unread(deliveries, source.read(spark), group)
+    if starts is not None:
+        deliveries = positions.unread(deliveries, starts)
     query = runner.start(source.each_once(deliveries), handle, f"{folder}/progress", interval)
-    return Replay(query, lines_dir, decoded)
+    return Replay(query, lines_dir, decoded, at_end)
 
 
 def _lines(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,14 +107,13 @@ def _lines(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     return valid.select(messages.display_line(columns).alias("line_text"))
 
 
-def _unread(deliveries: DataFrame, present: DataFrame, group: Group) -> DataFrame:
-    saved = positions.saved_positions(group.commits.where(F.col("group_name") == group.name))
-    starts = (
-        saved.join(positions.offset_ranges(present), "partition_no")
+def _starts(spark: SparkSession, source: MessageSource, group: str) -> DataFrame:
+    """The group's usable positions, written down so that the run's own commits cannot move them."""
+    own = source.commits.read(spark).where(F.col("group_name") == group)
+    return materialize(
+        positions.saved_positions(own)
+        .join(positions.offset_ranges(source.read(spark)), "partition_no")
         .withColumns(positions.start_columns())
         .where(~F.col("was_reset"))
         .select("partition_no", "start_offset")
     )
-    start = F.col("start_offset")
-    placed = attach(deliveries, starts, ["partition_no"], "left")
-    return placed.where(start.isNull() | (F.col("offset_no") >= start)).drop("start_offset")

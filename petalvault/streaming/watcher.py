@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from petalvault.functions.columns import named
 from petalvault.functions.keys import require_key
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.groups import Running, attach, with_running
 from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA, first_versions, last_versions
 from petalvault.operators.sizing import spread
-from petalvault.plans.load import load_tokens
+from petalvault.plans.load import load_files
 from petalvault.settings import Settings
 from petalvault.sources.incremental import BatchLog
 from petalvault.sources.landing import Landing
@@ -108,15 +107,11 @@ class Watcher:
         return entries.fillna({"outcome": "ignored", "n_rows": 0, "n_kept": 0})
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        newest = files.orderBy(*map(F.desc, ARRIVAL_ORDER)).select("file_name").take(2)
-        if not newest:
+        newest = files.orderBy(*map(F.desc, ARRIVAL_ORDER)).select("file_name").first()
+        if newest is None:
             return
-        settings, is_last = self.settings, named("file_name") == newest[0].file_name
+        settings = self.settings
         kept = spread(self.landing.records(files, settings.label))
         tokens = materialize(encrypt(kept, settings.key, settings.layout.columns))
-        load_tokens(
-            tokens.where(is_last).drop("file_name"),
-            settings,
-            superseded=tokens.where(~is_last).drop("file_name") if newest[1:] else None,
-            send_id=f"{runner.stream_id(files.sparkSession)}-{batch_id}",
-        )
+        send_id = f"{runner.stream_id(files.sparkSession)}-{batch_id}"
+        load_files(tokens, newest.file_name, settings, send_id)

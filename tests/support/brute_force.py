@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 from functools import cache
 from itertools import count
 from operator import itemgetter
@@ -260,6 +261,41 @@ def consume_topic_as_group(data_dir):
             yield partition, offset, *values
 
 
+def consume_and_commit(data_dir):
+    valid = {position for position, _, _ in valid_messages(data_dir)}
+    partitions = defaultdict(list)
+    for partition, offset in sorted(position for position, _, _ in messages(data_dir)):
+        partitions[partition].append(offset)
+    for partition, offsets in partitions.items():
+        half = len(offsets) // 2
+        runs = [("herbarium", offsets[:half]), ("herbarium", offsets[half:]), ("dashboard", offsets)]
+        for run_no, (group, read) in enumerate(runs, 1):
+            if read:
+                n_valid = sum((partition, offset) in valid for offset in read)
+                yield run_no, group, partition, read[0], n_valid, len(read) - n_valid, read[-1] + 1
+
+
+def republished_runs(data_dir):
+    sent = [(row["sent_at"], tuple(values)) for _, row, values in valid_messages(data_dir)]
+    return repeated_bursts([(time, record) for time, record in sent if time])
+
+
+def repeated_bursts(timed_records):
+    bursts = []
+    for time, record in sorted(timed_records, key=itemgetter(0)):
+        if not bursts or time - bursts[-1][0][-1] > timedelta(seconds=10):
+            bursts.append(([], Counter()))
+        bursts[-1][0].append(time)
+        bursts[-1][1][record] += 1
+    bursts = [burst for burst in bursts if len(burst[0]) >= 2]
+    for place, (times, records) in enumerate(bursts):
+        for earlier, earlier_records in bursts[:place]:
+            shared = (records & earlier_records).total()
+            if 10 * shared >= 9 * max(len(times), len(earlier)):
+                yield times[0], times[-1], len(times), earlier[0], len(earlier), shared
+                break
+
+
 def message_schema_drift(data_dir):
     kinds = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
     seen = defaultdict(list)

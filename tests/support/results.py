@@ -35,6 +35,10 @@ SCHEMAS = {
     "check_urls": "download_id bigint, accepted boolean, file_name string, output_name string",
     "classify_species": "row_id bigint, row_role string, species string, predicted string",
     "cluster_specimens": "row_id bigint, cluster_no int, distance_cm double",
+    "consume_and_commit": (
+        "run_no int, group_name string, partition_no int, first_offset bigint, n_valid bigint, "
+        "n_invalid bigint, next_offset bigint"
+    ),
     "consume_topic": "partition_no int, offset_no bigint, line_text string",
     "consume_topic_as_group": f"partition_no int, offset_no bigint, {TEXTS}",
     "consumer_group_lag": (
@@ -110,6 +114,10 @@ SCHEMAS = {
     "reconcile_table_and_topic": f"{TEXTS}, n_table bigint, n_topic bigint, status string",
     "refresh_charts": "chart string, x double, y double",
     "rename_positional": f"file_id bigint, line_no bigint, {RECORD}",
+    "republished_runs": (
+        "first_sent timestamp, last_sent timestamp, n_messages bigint, "
+        "earlier_first_sent timestamp, earlier_n_messages bigint, n_shared bigint"
+    ),
     "restore_table_from_csv": f"load_id bigint, line_no bigint, status string, {TEXTS}",
     "rotate_key": f"row_id bigint, load_id bigint, status string, {TEXTS}",
     "run_all_modes": f"{RECORD}, n_messages bigint",
