@@ -5,6 +5,7 @@ from collections import Counter
 from enum import IntEnum
 from functools import partial
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ _CLOSED_BY = {
 _SCOPES = frozenset("dl menu ol table ul".split())
 # Elements that hold no prose, elements around an article, and the class, id or role of such parts.
 _NO_PROSE = frozenset(
-    "audio button canvas dialog iframe noscript object script select style svg template "
+    "audio button canvas dialog iframe label noscript object script select style svg template "
     "textarea title video".split()
 )
 _FURNITURE = frozenset("aside footer form header menu nav".split())
@@ -44,6 +45,8 @@ _FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
     "sponsored subscribe".split()
 )
+# The signs of furniture that are also found on an element around the whole page.
+_WRAPPER_SIGNS = frozenset("ads footer form header menu nav navbar navigation sidebar".split())
 # Classes such as "has-sidebar" describe the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
@@ -75,17 +78,20 @@ def main_text(html: str, window: int = 3, surge: int = 120) -> str:
     left or entered to get from one to the next. Text outside links is then summed over each
     ``window`` consecutive lines. Where that sum surges to ``surge`` characters, or to its peak on a
     shorter page, the text is kept from the foot of the rise to where the sum dives to zero.
+
+    Some sites wrap the whole page in a form, or in a class such as ``sidebar-left``. Where nothing
+    else surges, an element of that kind is opened if it holds a headline and most of the prose.
     """
-    texts, weights = _weighed(_Stripper().lines_of(html), window)
-    if not any(weights):
-        return ""
-    sums = np.convolve(weights, np.ones(window, np.int64))
-    level = min(surge, sums.max())
-    kept = []
-    for foot, dive in zip(*arrays.true_runs(sums > 0, []), strict=True):
-        if sums[foot:dive].max() >= level:
-            kept += texts[foot : dive - window + 1]
-    return "\n\n".join(filter(None, kept))
+    stripper = _Stripper()
+    lines = stripper.lines_of(html)
+    runs = _article_runs(lines, window, surge)
+    found = _peak(runs) >= surge or any(line.part for line in lines)
+    if not found and (wrappers := stripper.wrappers()):
+        inside = _article_runs(_Stripper(wrappers).lines_of(html), window, surge)
+        runs = inside if _peak(inside) >= surge else runs
+    level = min(surge, _peak(runs))
+    kept = (run for run in runs if run.peak >= level or (run.part and run.has_headline))
+    return "\n\n".join(line.text for run in kept for line in run.lines)
 
 
 class _Part(IntEnum):
@@ -101,6 +107,23 @@ class _Line(NamedTuple):
     prose_chars: int
     blanks_before: int
     part: _Part
+    is_headline: bool
+
+
+class _Run(NamedTuple):
+    """The lines of one part from the foot of a rise to the next dive, and their highest sum."""
+
+    lines: list[_Line]
+    part: _Part
+    peak: int
+
+    @property
+    def has_headline(self) -> bool:
+        return any(line.is_headline for line in self.lines)
+
+    @property
+    def prose_chars(self) -> int:
+        return sum(line.prose_chars for line in self.lines)
 
 
 class _Element(NamedTuple):
@@ -111,34 +134,73 @@ class _Element(NamedTuple):
     furniture: bool = False
     part: _Part = _Part.UNDECLARED
     containers: int = 0
+    outside: bool = False
 
 
-def _weighed(lines: list[_Line], window: int) -> tuple[list[str], list[int]]:
-    """All lines, blank ones too, and their weights.
+class _Suspect(NamedTuple):
+    """An open element that may be a wrapper, with the page's totals at the time it was entered."""
 
-    Where a page declares its article, nothing outside it has weight and no gap inside it counts.
+    number: int
+    depth: int
+    prose_chars: int
+    headlines: int
+
+
+def _peak(runs: list[_Run]) -> int:
+    return max((run.peak for run in runs), default=0)
+
+
+def _article_runs(lines: list[_Line], window: int, surge: int) -> list[_Run]:
+    """The runs of the most specific part, unless that only holds teasers.
+
+    It does if it has no headline, while a run elsewhere has one, surges and outweighs it.
     """
-    declared = max((line.part for line in lines if line.prose_chars), default=_Part.UNDECLARED)
-    texts, weights = [], []
+    chosen: list[_Run] = []
+    for part in sorted({line.part for line in lines if line.prose_chars}, reverse=True):
+        runs, to_beat = _runs(lines, part, window), sum(run.prose_chars for run in chosen)
+        headed = (run for run in runs if run.has_headline and run.peak >= surge)
+        if not chosen or any(run.prose_chars > to_beat for run in headed):
+            chosen = runs
+        if any(run.has_headline for run in chosen):
+            break
+    return chosen
+
+
+def _runs(lines: list[_Line], part: _Part, window: int) -> list[_Run]:
+    """Where the sliding sum of one part's weights is above zero. A declared part has no gaps."""
+    slots: list[_Line | None] = []
     for line in lines:
-        text = line.text if line.part == declared else ""
-        if declared:
-            blanks, weight = 0, max(line.prose_chars, 1) if text else 0
-        else:
-            blanks = min(line.blanks_before, window)
-            weight = line.prose_chars if 2 * line.prose_chars > len(line.text) else 0
-        texts += [""] * blanks + [text]
-        weights += [0] * blanks + [weight]
-    return texts, weights
+        slots += [None] * (0 if part else min(line.blanks_before, window))
+        slots.append(line if line.part == part else None)
+    sums = np.convolve([_weight(line) if line else 0 for line in slots], np.ones(window, np.int64))
+    return [
+        _Run(list(filter(None, slots[foot : dive - window + 1])), part, sums[foot:dive].max())
+        for foot, dive in zip(*arrays.true_runs(sums > 0, []), strict=True)
+    ]
+
+
+def _weight(line: _Line) -> int:
+    """A line that is mostly links weighs nothing, unless it is declared to be of the article."""
+    if line.part == _Part.ARTICLE or (line.part and line.is_headline):
+        return max(line.prose_chars, 1)
+    return line.prose_chars if 2 * line.prose_chars > len(line.text) else 0
 
 
 class _Stripper(HTMLParser):
-    """Takes the markup, the scripts and the declared furniture out of a page."""
+    """Takes the markup, the scripts and the declared furniture out of a page.
 
-    def __init__(self) -> None:
+    The elements with the numbers in ``opened``, counted by start tag, are not taken for furniture.
+    If there are any, only what they wrap is read.
+    """
+
+    def __init__(self, opened: frozenset[int] = frozenset()) -> None:
         super().__init__()
+        self._opened, self._numbers = opened, count()
+        self._suspects: list[_Suspect] = []
+        self._headed_suspects: dict[int, int] = {}
+        self._prose_chars = self._headlines = 0
         self._lines: list[_Line] = []
-        self._open, self._open_counts = [_Element("")], Counter()
+        self._open, self._open_counts = [_Element("", outside=bool(opened))], Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         # The containers around the last line, and how many of those are still open.
@@ -149,8 +211,14 @@ class _Stripper(HTMLParser):
         self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._end_line()
+        self._leave_suspects(0)
         return self._lines
 
+    def wrappers(self) -> frozenset[int]:
+        """The numbers of the furniture that held a headline or article, and most of the prose."""
+        held = self._headed_suspects.items()
+        return frozenset(number for number, chars in held if 2 * chars > self._prose_chars)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             if self._after_break:
@@ -162,8 +230,7 @@ class _Stripper(HTMLParser):
             self._end_block()
         self._close_sibling(_CLOSED_BY.get(tag, ()))
         if tag not in _VOID:
-            self._open.append(_entered(self._open[-1], tag, dict(attrs)))
-            self._open_counts[tag] += 1
+            self._enter(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -172,11 +239,30 @@ class _Stripper(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
-        if not inside.hidden and not inside.furniture:
+        if not inside.hidden and not self._open_counts["a"]:
+            self._prose_chars += len(data.strip())
+        if not (inside.hidden or inside.furniture or inside.outside):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open_counts["a"] else 0
             self._after_break &= data.isspace()
 
+    def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
+        parent, number, depth = self._open[-1], next(self._numbers), len(self._open)
+        signs = _furniture_signs(parent, tag, attrs)
+        if number in self._opened:
+            parent, signs = parent._replace(outside=False), set()
+        if signs and signs <= _WRAPPER_SIGNS and tag in ("div", "form", "section"):
+            self._suspects.append(_Suspect(number, depth, self._prose_chars, self._headlines))
+        self._headlines += tag in ("article", "h1")
+        self._open.append(_entered(parent, tag, attrs, bool(signs)))
+        self._open_counts[tag] += 1
+
+    def _leave_suspects(self, depth: int) -> None:
+        while self._suspects and self._suspects[-1].depth >= depth:
+            suspect = self._suspects.pop()
+            if self._headlines > suspect.headlines:
+                self._headed_suspects[suspect.number] = self._prose_chars - suspect.prose_chars
+
     def _end_block(self) -> None:
         if not self._open[-1].hidden:
             self._end_line()
@@ -185,7 +271,8 @@ class _Stripper(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             inside, prose_chars = self._open[-1], max(len(text) - self._link_chars, 0)
             blanks = self._last_containers + inside.containers - 2 * self._shared_containers
-            self._lines.append(_Line(text, prose_chars, blanks, inside.part))
+            is_headline = self._open_counts["h1"] > 0
+            self._lines.append(_Line(text, prose_chars, blanks, inside.part, is_headline))
             self._last_containers = self._shared_containers = inside.containers
         self._pieces, self._link_chars = [], 0
 
@@ -197,6 +284,7 @@ class _Stripper(HTMLParser):
                 self._end_block()
             closed = self._open.pop().tag
             self._open_counts[closed] -= 1
+        self._leave_suspects(len(self._open))
         self._shared_containers = min(self._shared_containers, self._open[-1].containers)
 
     def _close_sibling(self, tags: tuple[str, ...]) -> None:
@@ -207,18 +295,22 @@ class _Stripper(HTMLParser):
                 self._close(nearest)
 
 
-def _entered(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
-    style = (attrs.get("style") or "").replace(" ", "").lower()
-    hidden = parent.hidden or tag in _NO_PROSE or "hidden" in attrs or "display:none" in style
-    containers = parent.containers + (tag in _CONTAINERS)
-    if tag == "main" or attrs.get("role") == "main":
-        return _Element(tag, hidden, False, max(parent.part, _Part.MAIN), containers)
-
+def _furniture_signs(parent: _Element, tag: str, attrs: dict[str, str | None]) -> set[str]:
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names))}
     signs = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
     if parent.part == _Part.ARTICLE:
         signs.discard("header")
-    furniture = parent.furniture or (bool(signs) and tag not in ("html", "body"))
-    part = _Part.ARTICLE if tag == "article" else parent.part
-    return _Element(tag, hidden, furniture, part, containers)
+    return set() if tag in ("html", "body") else signs
+
+
+def _entered(parent: _Element, tag: str, attrs: dict[str, str | None], furniture: bool) -> _Element:
+    style = (attrs.get("style") or "").replace(" ", "").lower()
+    hidden = parent.hidden or tag in _NO_PROSE or "hidden" in attrs or "display:none" in style
+    containers = parent.containers + (tag in _CONTAINERS)
+    if tag == "main" or attrs.get("role") == "main":
+        furniture, part = False, max(parent.part, _Part.MAIN)
+    else:
+        furniture |= parent.furniture
+        part = _Part.ARTICLE if tag == "article" else parent.part
+    return _Element(tag, hidden, furniture, part, containers, parent.outside)

@@ -8,6 +8,7 @@ from tests.support.frames import assert_same_rows, frame
 
 FIRST, SECOND, THIRD = (prose(seed, 50) for seed in range(3))
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(30))
+STORY, STORY_TEXT = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>", f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
 def test_text_density_alone_finds_an_unmarked_article():
@@ -36,6 +37,29 @@ def test_declared_furniture_goes_however_long_it_is():
     assert main_text(page) == "Short\n\nTiny.\n\nSee this link"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{STORY}</div><div><article><p>Read also: hats</p></article></div>",
+        f"<form><div class=header><h1>Site</h1></div><div>{STORY}</div><form>Search</form></form>",
+        f"<form><article>{STORY}</article><label>{THIRD}</label>",
+        f"Hello<div class='page sidebar-left'><div>{STORY}</div>"
+        f"<div class=sidebar>{THIRD}</div></div>",
+        f"<main><ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul><p>All rights reserved</main>",
+        f"<main><h1><a href=x>Title</a></h1><ul>{LINKS}</ul><p>{FIRST}<p>{SECOND}</main>",
+    ],
+    ids=["teaser", "form", "open form", "layout class", "menus in main", "menu below headline"],
+)
+def test_the_distribution_of_text_overrules_misleading_tags(page):
+    assert main_text(page) == STORY_TEXT
+
+
+def test_furniture_with_a_headline_is_no_wrapper():
+    assert main_text(f"<form><h1>Sign in</h1><label>{FIRST}</label></form>") == ""
+    assert main_text(f"<div class=comments><article>{STORY}</article></div>") == ""
+    assert main_text(f"<article>Short.</article><div class=sidebar>{STORY}</div>") == "Short."
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
