@@ -1,7 +1,7 @@
 """Finding benchmark items in training documents: rare n-grams seed, local alignment decides.
 
-Words are compared in lower case and without punctuation. An alignment gains 2 for a matching word
-and loses 1 for a changed, added or missing one.
+Words are compared regardless of case, Unicode form and punctuation. An alignment gains 2 for a
+matching word and loses 1 for a changed, added or missing one.
 """
 
 from dataclasses import dataclass
@@ -145,7 +145,11 @@ def _copies(texts: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _seeds(grams: DataFrame, hits: DataFrame, common_count: float, rules: Rules) -> DataFrame:
-    """The rare n-grams of each item, by their counts in the whole benchmark and corpus."""
+    """The rare n-grams of each item, by their counts in the whole benchmark and corpus.
+
+    An n-gram that an item repeats seeds it once, from its first place. That misplaces the item by
+    less than its length, which the aligned passage allows for, and periodic text multiplies no hit.
+    """
     sharing = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
     counts = sharing.join(hits.groupBy("gram").count(), "gram", "left").fillna(0, "count")
     in_item = Window.partitionBy("item")
@@ -160,6 +164,8 @@ def _seeds(grams: DataFrame, hits: DataFrame, common_count: float, rules: Rules)
         .withColumn("rare", rare)
         .where("rare")
         .select("gram", "item", "item_place", hits_needed.alias("hits_needed"))
+        .groupBy("item", "gram", "hits_needed")
+        .agg(F.min("item_place").alias("item_place"))
     )
 
 

@@ -2,6 +2,7 @@
 
 import re
 import string
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ _OTHER_MARKS = re.compile(r"[\u0080-\u00BF\u2000-\u206F\u3000-\u303F]")
 
 
 def fold(text: bytes) -> bytes:
-    """UTF-8 text in lower case, with spaces in place of its punctuation."""
-    lowered = text.decode(errors="replace").lower()
-    plain = lowered if lowered.isascii() else _OTHER_MARKS.sub(" ", lowered)
-    return plain.encode().translate(_MARKS_TO_SPACES)
+    """UTF-8 text in one case and one Unicode form, with spaces in place of its punctuation."""
+    if not text.isascii():
+        uniform = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
+        text = _OTHER_MARKS.sub(" ", uniform).encode()
+    return text.lower().translate(_MARKS_TO_SPACES)
 
 
 class Bytes:

@@ -1,5 +1,7 @@
 """The benchmark items here are made up."""
 
+import unicodedata
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +70,21 @@ def test_an_item_that_leaked_everywhere_is_still_found_and_a_template_is_not(spa
     assert_same_rows(found.select("doc_id", "item_id"), expected)
 
 
+def test_capitals_and_unicode_forms_hide_no_copy(spark):
+    item = "größe straße café über mäßig fließen"
+    wide = item.translate({letter: letter + 0xFEE0 for letter in range(ord("a"), ord("z") + 1)})
+    forms = [item.upper(), unicodedata.normalize("NFD", item), wide]
+    rows = [(n, inside(n + 1, form)) for n, form in enumerate(forms)]
+    found = find_copies(documents(spark, rows), frame(spark, [(1, item)], ITEMS))
+    assert_same_rows(found.select("doc_id", "similarity"), [(n, 1.0) for n, _ in rows])
+
+
+def test_a_periodic_item_is_found_whole_in_long_periodic_text(spark):
+    rows = [(1, "0 1 " * 30_000), (2, inside(5, "0 1 " * 1500))]
+    found = find_copies(documents(spark, rows), frame(spark, [(1, "0 1 " * 1500)], ITEMS))
+    assert_same_rows(found.select("doc_id", "similarity", "start"), [(1, 1.0, 0), (2, 1.0, 70)])
+
+
 def test_every_odd_row_gets_a_result(spark):
     shouted = f"«{QUESTION.upper().replace(' ', ', ')}»"
     leaks = [(4, shouted), (None, QUESTION), (50, QUESTION), (50, QUESTION)]
