@@ -115,8 +115,9 @@ def _earliest_matches(prefixes: DataFrame, contents: DataFrame, min_percent: int
     matches, start, end = None, 0, _FIRST_HOLDERS
     while matches is None or not probes.isEmpty():
         met = attach(probes, holders.where(F.col("place").between(start, end - 1)), key)
-        pairs = met.where(is_earlier & could_match).select("burst", "size", "earlier", "earlier_size")
-        found = materialize(_confirmed(materialize(pairs.distinct()), contents, min_percent))
+        met = met.where(is_earlier & could_match)
+        pairs = materialize(met.select("burst", "size", "earlier", "earlier_size").distinct())
+        found = materialize(_confirmed(pairs, contents, min_percent))
         matches = found if matches is None else matches.unionByName(found)
 
         # A probe goes on only while its next holder is older than the burst's best match.

@@ -155,7 +155,7 @@ class OwnFolder:
 
 
 def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let readers and streams made in the block list paths in a few tasks per core, not one each."""
+    """Let readers and streams made in the block list their paths in a few tasks per core."""
     tasks = 2 * spark.sparkContext.defaultParallelism
     return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 

@@ -268,8 +268,8 @@ def consume_and_commit(data_dir):
         partitions[partition].append(offset)
     for partition, offsets in partitions.items():
         half = len(offsets) // 2
-        runs = [("herbarium", offsets[:half]), ("herbarium", offsets[half:]), ("dashboard", offsets)]
-        for run_no, (group, read) in enumerate(runs, 1):
+        halves = [("herbarium", offsets[:half]), ("herbarium", offsets[half:])]
+        for run_no, (group, read) in enumerate([*halves, ("dashboard", offsets)], 1):
             if read:
                 n_valid = sum((partition, offset) in valid for offset in read)
                 yield run_no, group, partition, read[0], n_valid, len(read) - n_valid, read[-1] + 1
