@@ -1,4 +1,4 @@
-"""Finding benchmark items in training documents: rare n-grams seed, local alignment decides.
+"""Finding benchmark items in training documents: shared n-grams seed, local alignment decides.
 
 Words are compared regardless of case, Unicode form and punctuation. An alignment gains 2 for a
 matching word and loses 1 for a changed, added or missing one.
@@ -32,10 +32,10 @@ class Rules:
     ``enough_words`` in a row. It must score as much as ``least_words`` in a row, or be the whole
     item. An item of fewer than ``min_item_words`` cannot be told from chance and is not looked for.
 
-    Seeds are the item's rare n-grams of ``seed_words``. One is not rare if more than
-    ``template_items`` items share it, unless the item has no others. Nor is it if the corpus has it
-    more often than ``common_rate`` per document and it is among the commonest third of the item's
-    n-grams. So an item keeps its seeds however often it has leaked.
+    Seeds are all the item's n-grams of ``seed_words``, apart from a template's: those that more
+    than ``template_items`` items share, unless the item has no others. How often the corpus has an
+    n-gram plays no part, since a leak makes its own n-grams common. So a document is judged the
+    same whatever the other documents hold.
     """
 
     min_similarity: float = 0.5
@@ -44,7 +44,6 @@ class Rules:
     min_item_words: int = 5
     seed_words: int = 3
     template_items: int = 20
-    common_rate: float = 1e-4
 
 
 def find_copies(documents: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -120,7 +119,7 @@ def _copies(texts: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
     sieve = texts.sparkSession.sparkContext.broadcast(_bit_filter(grams))
     key = f"key {texts.schema['key'].dataType.simpleString()}"
     hits = stored(texts.mapInArrow(partial(_hits, rules, sieve), f"{key}, place long, gram long"))
-    seeds = stored(_seeds(grams, hits, rules.common_rate * texts.count(), rules))
+    seeds = stored(_seeds(grams, rules))
 
     # Hits of one copy agree on about where in the document the item would begin.
     origins = F.array_sort(F.collect_list(F.col("place") - F.col("item_place"))).alias("origins")
@@ -144,25 +143,20 @@ def _copies(texts: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
     return copies.join(stored(named.select("item", "item_id").distinct()), "item")
 
 
-def _seeds(grams: DataFrame, hits: DataFrame, common_count: float, rules: Rules) -> DataFrame:
-    """The rare n-grams of each item, by their counts in the whole benchmark and corpus.
+def _seeds(grams: DataFrame, rules: Rules) -> DataFrame:
+    """The n-grams of each item that are its own, and not part of a template.
 
     An n-gram that an item repeats seeds it once, from its first place. That misplaces the item by
     less than its length, which the aligned passage allows for, and periodic text multiplies no hit.
     """
     sharing = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    counts = sharing.join(hits.groupBy("gram").count(), "gram", "left").fillna(0, "count")
     in_item = Window.partitionBy("item")
     own = F.col("items") <= F.greatest(F.min("items").over(in_item), F.lit(rules.template_items))
-    commonest = F.percent_rank().over(in_item.orderBy("count")) > 2 / 3
-    rare = ~commonest | (F.col("count") <= max(common_count, 1))
     hits_needed = F.when(F.count("*").over(in_item) < _FEW_SEEDS, 1).otherwise(2)
     return (
-        grams.join(stored(counts), "gram")
+        grams.join(stored(sharing), "gram")
         .withColumn("own", own)
         .where("own")
-        .withColumn("rare", rare)
-        .where("rare")
         .select("gram", "item", "item_place", hits_needed.alias("hits_needed"))
         .groupBy("item", "gram", "hits_needed")
         .agg(F.min("item_place").alias("item_place"))

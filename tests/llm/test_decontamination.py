@@ -70,6 +70,18 @@ def test_an_item_that_leaked_everywhere_is_still_found_and_a_template_is_not(spa
     assert_same_rows(found.select("doc_id", "item_id"), expected)
 
 
+def test_an_excerpt_that_many_documents_share_is_found_in_each(spark):
+    items = [(n, prose(400 + n, 60)) for n in range(4)]
+    cuts = [slice(13), slice(20, 33), slice(-13, None), slice(10, 33)]
+    excerpts = [" ".join(text.split()[cuts[n]]) for n, text in items]
+    excerpts[3] = edited(excerpts[3], 4)
+    rows = [(n, inside(n + 2000, excerpts[n % 4])) for n in range(120)]
+    found = find_copies(documents(spark, rows), frame(spark, items, ITEMS))
+    scores = [cell_by_cell(text.split(), excerpts[n].split()) for n, text in items]
+    expected = [(n, n % 4, scores[n % 4]) for n, _ in rows]
+    assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
+
+
 def test_capitals_and_unicode_forms_hide_no_copy(spark):
     item = "größe straße café über mäßig fließen"
     wide = item.translate({letter: letter + 0xFEE0 for letter in range(ord("a"), ord("z") + 1)})
