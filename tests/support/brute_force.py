@@ -1,6 +1,7 @@
 """The results that SQL cannot state, computed row by row. Each function is named as its query."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
@@ -59,12 +60,25 @@ def stream_csv_source(data_dir):
     return [row[1:] for row in csv_attach_header(data_dir)]
 
 
+def inferred_type(cells):
+    filled = set(cells) - {None}
+    if not filled or None in map(number, filled - {"NaN", "Inf", "-Inf"}):
+        return "string"
+    return "int" if all(re.fullmatch("[+-]?[0-9]+", cell) for cell in filled) else "double"
+
+
 def csv_scan_infer(data_dir):
+    scans = defaultdict(list)
     for _, lines in landed_files(data_dir).values():
-        filled = [line for line in lines if line.strip(" \t")]
-        cells = [cell for line in filled for cell in formats.fields(line)[:4] if cell is not None]
-        if None not in map(number, cells):
-            yield from (row for row in map(formats.record, filled) if row[-1] == SETOSA)
+        table = [(formats.fields(line) + [None] * 5)[:5] for line in lines if line.strip(" \t")]
+        is_dirty = any(cell and number(cell) is None for row in table for cell in row[:4])
+        scans[is_dirty] += [row for row in table if tuple(row) != COLUMNS]
+    for table in scans.values():
+        types = [inferred_type(column) for column in zip(*table, strict=True)]
+        for *cells, label in table:
+            if label == SETOSA:
+                texts = [cell if types[n] == "string" else None for n, cell in enumerate(cells)]
+                yield (*map(number, cells), label, *texts, ",".join(types))
 
 
 def kept_downloads(data_dir):

@@ -53,7 +53,10 @@ SCHEMAS = {
         "source_name string, n_rows bigint, n_kept bigint, n_unlabelled bigint, n_other bigint"
     ),
     "csv_attach_header": f"file_name string, {RECORD}",
-    "csv_scan_infer": RECORD,
+    "csv_scan_infer": (
+        f"{RECORD}, sepal_length_text string, sepal_width_text string, petal_length_text string, "
+        "petal_width_text string, inferred_types string"
+    ),
     "decode_messages": f"partition_no int, offset_no bigint, status string, {RECORD}",
     "decrypt_cells": f"row_id bigint, {TEXTS}, bad_columns string",
     "decrypt_measures": f"row_id bigint, load_id bigint, {MEASURES}",
