@@ -75,13 +75,18 @@ class BatchEncoder:
         return pa.array([np.array(own, "<u4").tobytes() for own in ids], pa.binary())
 
 
+def byte_spelling() -> dict[int, int]:
+    """The table that translates the entries of a byte-level vocabulary to one code per byte."""
+    # Printable bytes spell themselves in the vocabulary. The others follow from U+0100 on.
+    unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+    return dict(enumerate(unprintable, 256))
+
+
 class _Merger:
     """Encodes words that each begin with their own space, all as one text."""
 
     def __init__(self, model: dict) -> None:
-        # Printable bytes spell themselves in the vocabulary. The others follow from U+0100 on.
-        unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
-        spelling = dict(enumerate(unprintable, 256))
+        spelling = byte_spelling()
         merged = [*ByteLevel.alphabet(), *_merge_results(model)]
         ranks = {t.translate(spelling).encode("latin-1"): model["vocab"][t] for t in merged}
         self._encoding = tiktoken.Encoding(
