@@ -8,12 +8,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalvault.llm import packing, toxicity
-from petalvault.llm.corpus import utf8
+from petalvault.llm import packing, token_alignment, toxicity
+from petalvault.llm.corpus import stored, utf8
 from petalvault.llm.decontamination import contamination
 from petalvault.llm.exact_dedup import ExactDeduplicator
 from petalvault.llm.html_text import extract_text
 from petalvault.llm.lempel_ziv_dedup import remove_copied_words
+from petalvault.llm.line_dedup import index_lines, remove_common_lines
 from petalvault.llm.personal_data import find_personal_data
 from petalvault.llm.run_length_dedup import remove_repeated_bytes
 from petalvault.llm.sharding import assign_shards
@@ -118,6 +119,30 @@ def copied_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how usual that is.
+
+    The folder of vocabularies defaults to TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align(read_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return token_alignment.score_links(aligned, token_alignment.pair_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left when a line that three documents share stays only in the last."""
+    documents = read_table(spark, data_dir, "documents")
+    cut = remove_common_lines(documents, index_lines(documents, min_chars=20), min_documents=3)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.CompressionModel:
     """A model trained on two thirds of the snapshot's labels. The rest can judge it."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())

@@ -34,3 +34,21 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
            AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
+
+TEXTS_WITHOUT_COMMON_LINES = r"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+placed AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM placed),
+common AS (
+    SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3),
+judged AS (
+    SELECT *, coalesce(owner <> doc_id, false) AS dropped FROM keyed LEFT JOIN common USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

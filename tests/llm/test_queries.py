@@ -15,6 +15,7 @@ from tests.llm.test_packing import ids_of
 from tests.llm.test_personal_data import by_plain_patterns
 from tests.llm.test_repeats import every_window
 from tests.llm.test_simhash import bit_by_bit, close_groups
+from tests.llm.test_token_alignment import by_hand as aligned_by_hand
 from tests.support.frames import assert_same_rows, run_sql, tuples
 
 
@@ -154,3 +155,21 @@ def test_copied_words(spark, sample_dir):
     schema = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
     found = rows_of(queries.copied_words(spark, sample_dir), schema)
     assert_same_rows(found, run_sql(queries_sql.WORDS_WITHOUT_COPIES, sample_dir))
+
+
+def test_token_alignments(spark, sample_dir, texts):
+    found = rows_of(
+        queries.token_alignments(spark, sample_dir),
+        "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
+        "count_sum bigint, groups_sha256 string",
+    )
+    expected = [
+        (*row[:4], *row[5:], row[4] and sha256(row[4].encode())) for row in aligned_by_hand(texts)
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_common_lines(spark, sample_dir):
+    schema = "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string"
+    found = rows_of(queries.common_lines(spark, sample_dir), schema)
+    assert_same_rows(found, run_sql(queries_sql.TEXTS_WITHOUT_COMMON_LINES, sample_dir))
