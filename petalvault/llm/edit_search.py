@@ -9,7 +9,6 @@ any other, in upper case if the row is truncated, or ``-`` for a row that must b
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from math import inf
 from typing import NamedTuple
