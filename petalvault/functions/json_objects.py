@@ -5,7 +5,9 @@ whatever follows the first value, and rewrites ``1.50`` as ``1.5``. The expressi
 text so that Spark's parser rejects the former and keeps the latter as it was written.
 
 That parser also gives up on very deep nesting and very long numbers and keys. A long text that it
-rejects is therefore checked once more, token by token, and is read in a flat form without limits.
+rejects is therefore checked once more, level by level, and is read in a flat form without limits.
+For both, the text is cut at its brackets and only the depths and places of the pieces are worked
+on, so the time follows the length of the text however it is nested.
 """
 
 import json
@@ -33,26 +35,21 @@ _STRING_WITHOUT_ESCAPES = r'"[^"\\\x00-\x1f]*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NUMBER_AHEAD = r":\s*+[-0-9]"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|(?!{_NUMBER_AHEAD})[^"])*+:\s*+)({_NUMBER})'
-_BRACKET_OR_RUN = rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'
 _STRICT_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _LITERAL = "true|false|null"
-# Anything that is no token gives an empty one, and ends the list.
-_TOKEN = rf"(?s)\G[ \t\r\n]*+(?:({_STRICT_STRING}|{_NUMBER}|{_LITERAL}|[\[\]{{}}:,])|.++)"
 _LOWEST_PARSER_LIMIT = 1000
 
-# JSON's grammar. Each letter is something expected; under it are the first characters of the tokens
-# that may come, with 0 for any number or literal, and what is expected after each.
-_VALUE = {'"': "", "0": "", "{": "O", "[": "A"}
-_GRAMMAR = {
-    "T": {"{": "O"},  # the top-level object
-    "V": _VALUE,  # any value
-    "O": {'"': "CVM", "}": ""},  # an object's first key, or its end
-    "M": {",": "K", "}": ""},  # more members, or the end
-    "K": {'"': "CVM"},  # a key
-    "C": {":": ""},  # a colon
-    "A": {first: f"{then}I" for first, then in _VALUE.items()} | {"]": ""},  # an array's first item
-    "I": {",": "VI", "]": ""},  # more items, or the end
-}
+# A piece is a bracket outside strings, with the text up to the next one.
+_PIECE = rf'[\[\]{{}}](?:[^"\[\]{{}}]++|{_STRING})*+'
+_PLACE_BITS = 32
+
+# JSON's grammar for objects and arrays that hold no others.
+_GAP = r"[ \t\r\n]*+"
+_SCALAR = f"{_GAP}(?:{_NUMBER}|{_STRICT_STRING}|{_LITERAL}){_GAP}"
+_MEMBER = f"{_GAP}{_STRICT_STRING}{_GAP}:{_SCALAR}"
+_FLAT_OBJECT = rf"\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_GAP})\}}"
+_FLAT_ARRAY = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_GAP})\]"
+_STAND_IN = " 0 "
 
 
 def to_object(names: Sequence[str]) -> Column:
@@ -118,23 +115,85 @@ def _parsed_values(text: Column, names: Sequence[str]) -> Column:
 
 
 def _is_object(text: Column) -> Column:
-    """Whether the tokens follow the grammar. What is still expected is kept as a stack."""
-    rules = {top + first: then for top, row in _GRAMMAR.items() for first, then in row.items()}
-    table = F.from_json(F.lit(json.dumps(rules)), "map<string,string>")
+    """Whether the text is one JSON object, to any depth.
+
+    In the order of their depth, the pieces spell each object and array on its own, with a number
+    standing in for every value nested in it. One pattern then checks them all.
+    """
+
+    def level_by_level(pieces: Column) -> Column:
+        def written(key: Column) -> Column:
+            piece, following = F.get(pieces, _place(key)), F.get(pieces, _place(key) + 1)
+            start = F.when(_opens(piece), _bracket(piece)).otherwise(_STAND_IN)
+            end = F.when(~_opens(following), _bracket(following))
+            return F.concat_ws("", start, _after_bracket(piece), end)
+
+        return F.array_join(F.transform(F.sort_array(_depths_and_places(pieces)), written), "")
+
+    is_all_pieces = text.rlike(rf"\A{_GAP}(?=\{{)(?:{_PIECE})*+\z")
+    containers = rf"\A{_STAND_IN}{_GAP}(?:{_FLAT_OBJECT}|{_FLAT_ARRAY})*+\z"
+    return is_all_pieces & _let(_pieces(text), level_by_level).rlike(containers)
+
+
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PIECE), 0)
+
+
+def _depths_and_places(pieces: Column) -> Column:
+    """For each piece, in no order, one number: its depth in the high bits and its place below.
+
+    A depth is the opening less the closing brackets so far, and so follows from how many of the
+    brackets before a piece are of its own kind.
+    """
+
+    def keys(sign: int) -> Column:
+        def key(place: Column, same_before: Column) -> Column:
+            depth = (sign * (2 * same_before + 1 - place)).cast("long")
+            return F.shiftleft(depth, _PLACE_BITS) + place
+
+        places = F.transform(pieces, lambda piece, at: F.when(_opens(piece) == (sign > 0), at))
+        return F.transform(F.array_compact(places), key)
 
-    def step(expected: Column, token: Column) -> Column:
-        first = F.translate(F.substring(token, 1, 1), "-123456789tfn", "0" * 13)
-        then = F.try_element_at(table, F.concat(F.substring(expected, 1, 1), first))
-        return F.concat(then, F.substr(expected, F.lit(2)))
+    return F.concat(keys(1), keys(-1))
 
-    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 1), F.lit("T"), step) == ""
+
+def _place(key: Column) -> Column:
+    return key.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+
+
+def _opens(piece: Column) -> Column:
+    return piece.startswith("[") | piece.startswith("{")
+
+
+def _bracket(piece: Column) -> Column:
+    return F.substring(piece, 1, 1)
+
+
+def _after_bracket(piece: Column) -> Column:
+    return F.substr(piece, F.lit(2))
+
+
+def _quote_nested(pieces: Column) -> Column:
+    """The text of a valid object, with each object or array in it written as a string."""
+
+    def rewritten(top: Column) -> Column:
+        def member_text(place: Column, index: Column) -> Column:
+            piece, inside = F.get(pieces, place), F.sequence(F.get(top, index - 1) + 1, place - 1)
+            nested = F.array_join(F.transform(inside, lambda own: F.get(pieces, own)), "")
+            escaped, quote = F.regexp_replace(nested, r'["\\]', r"\\$0"), F.lit('"')
+            closed = F.concat(quote, escaped, _bracket(piece), quote, _after_bracket(piece))
+            return F.when(index == 0, piece).otherwise(closed)
+
+        return F.array_join(F.transform(top, member_text), "")
+
+    # The object's own opening bracket comes first, then those that close its nested values.
+    at_top = F.filter(_depths_and_places(pieces), lambda key: F.shiftright(key, _PLACE_BITS) == 1)
+    return _let(F.transform(at_top, _place), rewritten)
 
 
 def _members(text: Column) -> Column:
     """The ``keys`` and ``values`` of a valid object, last first. Nested values stay as written."""
-    pieces = F.regexp_extract_all(text, F.lit(_BRACKET_OR_RUN), 0)
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    flat = _let(F.aggregate(pieces, start, _quote_nested)["text"], _quote_numbers)
+    flat = _let(_let(_pieces(text), _quote_nested), _quote_numbers)
     tokens = F.regexp_extract_all(flat, F.lit(f"{_STRING}|{_LITERAL}"), 0)
     listed = F.concat(F.lit("["), F.array_join(F.reverse(tokens), ","), F.lit("]"))
 
@@ -154,24 +213,18 @@ def _quote_numbers(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_AHEAD), quoted).otherwise(text)
 
 
-def _quote_nested(state: Column, piece: Column) -> Column:
-    before = state["depth"]
-    after = before + F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
-    written = (
-        F.when((before == 1) & (after == 2), F.concat(F.lit('"'), piece))
-        .when((before == 2) & (after == 1), F.concat(piece, F.lit('"')))
-        .when(before >= 2, F.regexp_replace(piece, r'["\\]', r"\\$0"))
-        .otherwise(piece)
-    )
-    return F.struct(after.alias("depth"), F.concat(state["text"], written).alias("text"))
+def _last_of_each_key(members: Column) -> Column:
+    def described(member: Column) -> Column:
+        kind = _let(F.substring(F.get(members["values"], member.place), 1, 1), _json_type)
+        return F.struct(F.substr(member.key, F.lit(2)).alias("key_name"), kind.alias("json_type"))
 
+    def firsts(by_key: Column) -> Column:
+        return F.filter(by_key, lambda own, at: ~own.key.eqNullSafe(F.get(by_key, at - 1).key))
 
-def _last_of_each_key(members: Column) -> Column:
-    def described(key: Column) -> Column:
-        kind = _let(F.substring(_last_value(members, key), 1, 1), _json_type)
-        return F.struct(F.substr(key, F.lit(2)).alias("key_name"), kind.alias("json_type"))
+    def placed(key: Column, place: Column) -> Column:
+        return F.struct(key.alias("key"), place.alias("place"))
 
-    return F.transform(F.array_distinct(members["keys"]), described)
+    return F.transform(_let(F.sort_array(F.transform(members["keys"], placed)), firsts), described)
 
 
 def _json_type(initial: Column) -> Column:

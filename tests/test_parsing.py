@@ -4,7 +4,8 @@ import csv
 import io
 import json
 import re
-from itertools import cycle
+import time
+from itertools import cycle, product
 
 import pytest
 from hypothesis import given
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from petalvault import FLOWERS
 from petalvault.functions.fields import field_text, split_fields
+from petalvault.functions.json_objects import member_types
 from petalvault.functions.names import folder_key, name_of_folder
 from petalvault.operators import messages
 from petalvault.operators.cells import with_numbers
@@ -78,6 +80,37 @@ def test_long_and_deep_messages_are_read_whole(spark):
     assert tuples(decoded.select("a", "b", "c")) == [(text, deep, "1.0")]
 
 
+def test_every_short_run_of_tokens_is_judged_alike_beyond_the_parsers_limits(spark):
+    tokens = ["[", "]", "{", "}", ",", '"a":', "1"]
+    endings = ["".join(run) for size in range(1, 6) for run in product(tokens, repeat=size)]
+    endings += ["1} {}", "1} x", '1} "', "[1 2]}", "[[]1]}", "[1[]]}", "[[].5]}", "-[]}", "[01]}"]
+    payload = F.concat(F.lit(f'{{"x":[{"7" * 1100}],"a":'), "ending").cast("binary")
+    rows = frame(spark, [(ending,) for ending in endings], "ending string").repartition(4)
+    decoded = messages.decode(rows.withColumn("payload", payload), ["a"])
+    for ending, status, value in tuples(decoded.drop("payload")):
+        expected = formats.message_values(f'{{"a":{ending}'.encode(), ["a"])
+        assert ((value,) if status == "ok" else None) == expected, ending
+
+
+@pytest.mark.parametrize(
+    "members",
+    [
+        {"a": f"[{'[1],' * 200_000}[]]"},
+        {"a": "[" * 400_000 + "]" * 400_000},
+        {f"k{number}": '{"b":"]"}' for number in range(50_000)} | {"a": "[ 1.50 ]"},
+    ],
+    ids=["wide", "deep", "many members"],
+)
+def test_a_message_of_most_of_a_megabyte_does_not_stall_its_task(spark, members):
+    text = "{" + ",".join(f'"{name}":{value}' for name, value in members.items()) + "}"
+    rows = frame(spark, [(text.encode(),)], "payload binary").repartition(1)
+    kinds = F.size(member_types(F.col("payload").cast("string"), ["a"]))
+    decoded = messages.decode(rows, ["a"]).select("a", kinds.alias("kinds"))
+    start = time.perf_counter()
+    assert tuples(decoded) == [(members["a"], len(members))]
+    assert time.perf_counter() - start < 20
+
+
 @given(st.lists(st.lists(st.text('a ,\\"ø\t', max_size=5), min_size=1), min_size=30, max_size=30))
 def test_fields_come_back_from_a_written_line(spark, records):
     lines = []
