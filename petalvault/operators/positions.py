@@ -1,6 +1,11 @@
 """Where consumer groups stand in a topic."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from datetime import datetime
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalvault.operators.groups import attach, latest
@@ -8,6 +13,11 @@ from petalvault.operators.messages import POSITION
 
 COMMIT_SCHEMA = "group_name string, partition_no int, next_offset bigint, committed_at timestamp"
 
+# The first offset to read in each partition. One that is left out is read from its earliest.
+Starts = Mapping[int, int]
+
+_MOST_PUSHED_RANGES = 64
+
 
 def saved_positions(commits: DataFrame) -> DataFrame:
     """The ``next_offset`` that each group committed last in each partition; ties go forward."""
@@ -35,11 +45,35 @@ def start_columns() -> dict[str, Column]:
     }
 
 
-def unread(deliveries: DataFrame, starts: DataFrame) -> DataFrame:
-    """The deliveries from their partition's ``start_offset`` on; all of them where it has none."""
-    start = F.col("start_offset")
-    placed = attach(deliveries, starts, ["partition_no"], "left")
-    return placed.where(start.isNull() | (F.col("offset_no") >= start)).drop("start_offset")
+def at_time(deliveries: DataFrame, time: datetime) -> DataFrame:
+    """Per partition, as ``next_offset``: the lowest one sent at or after ``time``, else the end."""
+    first_since = F.min(F.when(F.col("sent_at") >= time, F.col("offset_no")))
+    ranges = deliveries.groupBy("partition_no").agg(
+        first_since.alias("first_offset"), F.max("offset_no").alias("last_offset")
+    )
+    position = F.coalesce("first_offset", _end_offset())
+    return ranges.select("partition_no", position.alias("next_offset"))
+
+
+def as_table(spark: SparkSession, starts: Starts) -> DataFrame:
+    """The positions as ``partition_no`` and ``next_offset``."""
+    columns = [pa.array(starts.keys(), pa.int32()), pa.array(starts.values(), pa.int64())]
+    return spark.createDataFrame(pa.table(columns, ["partition_no", "next_offset"]))
+
+
+def unread(deliveries: DataFrame, starts: Starts) -> DataFrame:
+    """The deliveries from their partition's start on.
+
+    The condition reaches a Parquet scan, which then skips the row groups and pages below the
+    starts. Among very many partitions neighbours share a bound there, and a join does the rest.
+    """
+    if not starts:
+        return deliveries
+    near = deliveries.where(_pushed_bounds(starts))
+    if len(starts) <= _MOST_PUSHED_RANGES:
+        return near
+    placed = attach(near, as_table(near.sparkSession, starts), ["partition_no"], "left", few=True)
+    return placed.where("next_offset IS NULL OR offset_no >= next_offset").drop("next_offset")
 
 
 def reached(handled: DataFrame, due: DataFrame | None = None) -> DataFrame:
@@ -55,5 +89,19 @@ def reached(handled: DataFrame, due: DataFrame | None = None) -> DataFrame:
     return ends.join(waiting, "partition_no", "left").select("partition_no", safe)
 
 
+def _pushed_bounds(starts: Starts) -> str:
+    """Ranges that cover all partitions. One whose partitions all have a start has their lowest."""
+    ranges, uncovered = [], "true"
+    for run in batched(sorted(starts), -(-len(starts) // _MOST_PUSHED_RANGES)):
+        first, last = run[0], run[-1]
+        if len(run) == last - first + 1:
+            lowest = min(starts[partition] for partition in run)
+            if uncovered != f"partition_no > {first - 1}":
+                ranges.append(f"{uncovered} AND partition_no < {first}")
+            ranges.append(f"partition_no BETWEEN {first} AND {last} AND offset_no >= {lowest}L")
+            uncovered = f"partition_no > {last}"
+    return " OR ".join([*ranges, uncovered])
+
+
 def _end_offset() -> Column:
     return F.coalesce(F.try_add("last_offset", F.lit(1)), "last_offset")

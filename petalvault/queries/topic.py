@@ -1,5 +1,8 @@
 """Publishing to a topic, and consuming, checking and monitoring the recorded one."""
 
+import math
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,10 @@ from petalvault.sources.scratch import scratch_folder
 from petalvault.sources.snapshot import read_table, read_tables, table_path
 from petalvault.sources.topic import DeliveryLog, FolderTopic, KafkaTopic, Topic
 from petalvault.streaming import monitors
-from petalvault.streaming.consumer import consume
+from petalvault.streaming.consumer import backlog_size, consume, move_to_time
 
 CONSUMER_GROUP = "herbarium"
+REPLAYING_GROUP, REPLAY_TIME, REPLAY_BATCHES = "archive", datetime(2025, 3, 16, tzinfo=UTC), 4
 TRIAL_TOPIC = "petalvault-trial"
 
 
@@ -70,6 +74,25 @@ def consume_topic_as_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return consume(spark, _recorded(data_dir), folder, group=CONSUMER_GROUP).finish().records(spark)
 
 
+def replay_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a group to a point in time, and let it work off its backlog in four bounded batches.
+
+    Returns every message of the backlog, the invalid ones marked, with the batch that handled it.
+    """
+    source = DeliveryLog(table_path(data_dir, "topic_messages"), scratch_folder(spark, "commits"))
+    move_to_time(spark, source, REPLAYING_GROUP, REPLAY_TIME)
+    limit = max(math.ceil(backlog_size(spark, source, REPLAYING_GROUP) / REPLAY_BATCHES), 1)
+    folder = scratch_folder(spark, "consumer")
+    replay = consume(spark, source, folder, group=REPLAYING_GROUP, batch_limit=limit).finish()
+    return replay.handled(spark).select(
+        *POSITION,
+        "sent_at",
+        messages.is_valid().alias("is_valid"),
+        *FLOWERS.columns,
+        F.col("batch_id").alias("batch_no"),
+    )
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and value types producers send, and since when."""
     return audit.schema_drift(read_table(spark, data_dir, "topic_messages"), FLOWERS.columns)

@@ -58,3 +58,8 @@ REWINDS = """
     SELECT *, lag(next_offset) OVER (
         PARTITION BY group_name, partition_no ORDER BY committed_at, next_offset) AS previous_offset
     FROM offset_commits QUALIFY next_offset < previous_offset"""
+
+BACKLOG_FROM_REPLAY_TIME = """
+    SELECT DISTINCT partition_no, offset_no, sent_at FROM topic_messages
+    QUALIFY offset_no >= min(offset_no) FILTER (sent_at >= TIMESTAMPTZ '2025-03-16 00:00:00+00')
+        OVER (PARTITION BY partition_no)"""

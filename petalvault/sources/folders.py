@@ -1,9 +1,11 @@
 """Folders on any Hadoop-compatible file system: local disk, HDFS or an object store."""
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, closing
 from itertools import count
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -12,9 +14,16 @@ from pyspark.sql.types import StructType
 
 from petalvault.session import configured
 
+# Writer options. With the first, each task moves its own files into place. Otherwise they are moved
+# one by one after the last task, which only a local disk does fast.
+COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# Parquet would take a hundred rows before it looks at the size of a row group.
+LARGE_CELLS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
+
 _MOST_NAMED_PARTITIONS = 256
 _BATCH_BYTES_PER_CORE = 128 << 20
 _OUTPUT_ENTRIES = "{part-*,?*=*,_*,.*}"
+_PATTERN_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -171,14 +180,32 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return load(spark, spark.read.format("parquet").schema(schema), [ensure(spark, path)])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A Parquet file or growing folder as a stream, in batches of about one split per core."""
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    *,
+    nested: bool = False,
+    all_at_once: bool = False,
+) -> DataFrame:
+    """A Parquet file or growing folder as a stream, with its subfolders if it is ``nested``.
+
+    A batch is about one split per core, or with ``all_at_once`` every file that is waiting.
+    """
     file_system, location = _locate(spark, path)
     if file_system.isFile(location):
         # The file source takes a single file only when it is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
+    if not all_at_once:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
+    return reader.parquet(path)
+
+
+def path_of(uri: str) -> str:
+    """The path by which a reader opens the file that a scan has reported as ``uri``."""
+    return _PATTERN_CHARACTER.sub(r"\\\g<0>", unquote(uri))
 
 
 def load_partitions(

@@ -31,8 +31,11 @@ class BatchLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""
-        rows = folders.read_parquet(spark, self.path, f"{self.schema}, batch_id bigint")
-        return rows.drop("batch_id")
+        return self.read_numbered(spark).drop("batch_id")
+
+    def read_numbered(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches, each with its ``batch_id``."""
+        return folders.read_parquet(spark, self.path, f"{self.schema}, batch_id bigint")
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows of one batch, without a look at the others."""

@@ -1,23 +1,33 @@
 """Topics of keyless messages: on a Kafka broker, or in a shared folder where there is none."""
 
+import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from types import MappingProxyType
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalvault.operators import messages, redelivery
+from petalvault.operators import messages, positions, redelivery
+from petalvault.operators.messages import POSITION
+from petalvault.operators.positions import Starts
 from petalvault.operators.tally import Tally
-from petalvault.sources import folders
+from petalvault.sources import broker, folders
 from petalvault.sources.commits import CommitLog
 from petalvault.sources.scratch import cached
 
+EARLIEST: Starts = MappingProxyType({})
+
 # ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
 _OFFSETS_PER_SEND = 1 << 33
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_OFFSETS_PER_CORE = 1_000_000
+# What stands for the earliest offset among the connector's starting offsets.
+_KAFKA_EARLIEST = -2
 
 
 class MessageSource(ABC):
@@ -35,12 +45,25 @@ class MessageSource(ABC):
         return CommitLog(self.commits_dir)
 
     @abstractmethod
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything that is there now."""
+    def read(self, spark: SparkSession, starts: Starts = EARLIEST) -> DataFrame:
+        """Everything that is there now, from ``starts`` on. What lies below them is not fetched."""
+
+    @abstractmethod
+    def stream(
+        self, spark: SparkSession, starts: Starts = EARLIEST, limit: int | None = None
+    ) -> DataFrame:
+        """The same as it arrives, in bounded batches. No position is committed.
+
+        ``limit`` is the most messages in a batch, for a source that Spark can limit that way.
+        """
+
+    @abstractmethod
+    def usable(self, spark: SparkSession, saved: Starts) -> Starts:
+        """The ``saved`` positions, without those at which no read of their partition can start."""
 
     @abstractmethod
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Everything from the earliest offset on, as it arrives. No position is committed."""
+    def positions_at(self, spark: SparkSession, time: datetime) -> DataFrame:
+        """Each ``partition_no`` with the ``next_offset`` from which all since ``time`` is read."""
 
     def each_once(self, deliveries: DataFrame) -> DataFrame:
         """Drop repeated deliveries.
@@ -84,21 +107,43 @@ class KafkaTopic(Topic):
             values.write.save(format="kafka", mode="append", **options)
         return count
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._deliveries(spark.read.load(format="kafka", **self._read_options(spark)))
+    def read(self, spark: SparkSession, starts: Starts = EARLIEST) -> DataFrame:
+        options = self._read_options(spark, starts)
+        return self._deliveries(spark.read.load(format="kafka", **options))
+
+    def stream(
+        self, spark: SparkSession, starts: Starts = EARLIEST, limit: int | None = None
+    ) -> DataFrame:
+        options = self._read_options(spark, starts)
+        usual = _OFFSETS_PER_CORE * spark.sparkContext.defaultParallelism
+        options["maxOffsetsPerTrigger"] = str(limit or options.get("maxOffsetsPerTrigger", usual))
+        return self._deliveries(spark.readStream.load(format="kafka", **options))
+
+    def usable(self, spark: SparkSession, saved: Starts) -> Starts:
+        with broker.offsets_of(spark, self.name, self._options({})) as offsets:
+            earliest, ends = offsets.earliest(), offsets.ends()
+        known = saved.keys() & ends.keys()
+        return {own: saved[own] for own in known if earliest[own] <= saved[own] <= ends[own]}
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return self._deliveries(spark.readStream.load(format="kafka", **self._read_options(spark)))
+    def positions_at(self, spark: SparkSession, time: datetime) -> DataFrame:
+        with broker.offsets_of(spark, self.name, self._options({})) as offsets:
+            return positions.as_table(spark, offsets.at(time))
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}
 
-    def _read_options(self, spark: SparkSession) -> dict[str, str]:
+    def _read_options(self, spark: SparkSession, starts: Starts) -> dict[str, str]:
         # minPartitions lets several tasks share the offsets of one busy partition.
         tasks = str(spark.sparkContext.defaultParallelism)
-        return self._options(
+        options = self._options(
             {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": tasks}
         )
+        if starts:
+            # The connector takes offsets only if every partition has one.
+            with broker.offsets_of(spark, self.name, options) as offsets:
+                each = {own: starts.get(own, _KAFKA_EARLIEST) for own in offsets.ends()}
+            options["startingOffsets"] = json.dumps({self.name: each})
+        return options
 
     @staticmethod
     def _deliveries(records: DataFrame) -> DataFrame:
@@ -110,8 +155,62 @@ class KafkaTopic(Topic):
         )
 
 
+class MessageFiles(MessageSource):
+    """Deliveries in Parquet files. Positions are found without reading a payload."""
+
+    @property
+    @abstractmethod
+    def _messages(self) -> str:
+        """The file, or the folder that holds the files at any depth."""
+
+    def read(self, spark: SparkSession, starts: Starts = EARLIEST) -> DataFrame:
+        return positions.unread(self._load(spark, [self._present(spark)]), starts)
+
+    def stream(
+        self, spark: SparkSession, starts: Starts = EARLIEST, limit: int | None = None
+    ) -> DataFrame:
+        if limit is not None:
+            raise ValueError("a stream admits whole files; limit its arrivals instead")
+        return positions.unread(self._stream(spark, all_at_once=False), starts)
+
+    def arrivals(self, spark: SparkSession, starts: Starts = EARLIEST) -> DataFrame:
+        """A stream of the partition, offset and ``file`` of all waiting deliveries."""
+        waiting = self._stream(spark, all_at_once=True)
+        return positions.unread(waiting.selectExpr(*POSITION, "_metadata.file_path file"), starts)
+
+    def fetch(self, due: DataFrame, starts: Starts = EARLIEST) -> DataFrame:
+        """The deliveries of some :meth:`arrivals`. Only their files and offset range are read."""
+        extent = F.collect_set("file"), F.min("offset_no"), F.max("offset_no")
+        files, lowest, highest = due.agg(*extent).first()
+        held = self._load(due.sparkSession, [folders.path_of(file) for file in files])
+        near = positions.unread(held.where(F.col("offset_no").between(lowest, highest)), starts)
+        return near.join(due, list(POSITION), "left_semi")
+
+    def usable(self, spark: SparkSession, saved: Starts) -> Starts:
+        if not saved:
+            return saved
+        # A position is past the end unless the partition reaches at least the offset before it.
+        just_before = {partition: max(start, 1 - 2**63) - 1 for partition, start in saved.items()}
+        reaching = self.read(spark, just_before).select("partition_no").distinct().collect()
+        return {partition: saved[partition] for (partition,) in reaching if partition in saved}
+
+    def positions_at(self, spark: SparkSession, time: datetime) -> DataFrame:
+        return positions.at_time(self.read(spark), time)
+
+    def _present(self, spark: SparkSession) -> str:
+        return self._messages
+
+    def _load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        reader = spark.read.format("parquet").option("recursiveFileLookup", True)
+        return folders.load(spark, reader.schema(messages.DELIVERY_SCHEMA), paths)
+
+    def _stream(self, spark: SparkSession, all_at_once: bool) -> DataFrame:
+        path, schema = self._present(spark), messages.DELIVERY_SCHEMA
+        return folders.stream_parquet(spark, path, schema, nested=True, all_at_once=all_at_once)
+
+
 @dataclass(frozen=True)
-class FolderTopic(Topic):
+class FolderTopic(MessageFiles, Topic):
     """Messages as Parquet files, one folder per send. A repeated ``send_id`` is sent once.
 
     Each writing task is a partition, and each send has a range of offsets of its own. Sends that
@@ -141,21 +240,16 @@ class FolderTopic(Topic):
         sent.watch(deliveries).write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(folder)
         return sent["rows"]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(messages.DELIVERY_SCHEMA)
-        return reader.parquet(folders.ensure(spark, self._messages), recursiveFileLookup=True)
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(messages.DELIVERY_SCHEMA)
-        return reader.parquet(folders.ensure(spark, self._messages), recursiveFileLookup=True)
-
     @property
     def _messages(self) -> str:
         return f"{self.path}/messages"
 
+    def _present(self, spark: SparkSession) -> str:
+        return folders.ensure(spark, self._messages)
+
 
 @dataclass(frozen=True)
-class DeliveryLog(MessageSource):
+class DeliveryLog(MessageFiles):
     """A Parquet recording of what a consumer was handed, in any order and with repeats."""
 
     in_offset_order: ClassVar[bool] = False
@@ -163,11 +257,9 @@ class DeliveryLog(MessageSource):
     path: str
     commits_dir: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(messages.DELIVERY_SCHEMA).parquet(self.path)
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return folders.stream_parquet(spark, self.path, messages.DELIVERY_SCHEMA)
-
     def each_once(self, deliveries: DataFrame) -> DataFrame:
         return redelivery.each_once(deliveries)
+
+    @property
+    def _messages(self) -> str:
+        return self.path

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from petalvault.layout import FLOWERS, Layout
 from petalvault.operators import messages, positions
 from petalvault.operators.messages import POSITION
+from petalvault.operators.positions import Starts
 from petalvault.sources import folders
 from petalvault.sources.incremental import BatchLog
-from petalvault.sources.scratch import materialize
-from petalvault.sources.topic import MessageSource
-from petalvault.streaming import runner
+from petalvault.sources.topic import EARLIEST, MessageSource
+from petalvault.streaming.backlog import follow
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,13 @@ class Replay:
         self.at_end()
         return self
 
+    def handled(self, spark: SparkSession) -> DataFrame:
+        """Every message with its ``sent_at``, ``status``, text values and ``batch_id``."""
+        return self.decoded.read_numbered(spark)
+
     def records(self, spark: SparkSession) -> DataFrame:
         """Partition, offset and text values of each valid message."""
-        return self.decoded.read(spark).where(messages.is_valid()).drop("status")
+        return self.decoded.read(spark).where(messages.is_valid()).drop("sent_at", "status")
 
     def set_aside(self, spark: SparkSession) -> DataFrame:
         """Partition, offset and ``status`` of each message that could not be read."""
@@ -59,26 +64,28 @@ def consume(
     group: str | None = None,
     commit: bool = False,
     strict: bool = False,
+    batch_limit: int | None = None,
     interval: str | None = None,
     echo: Callable[[str], object] | None = None,
 ) -> Replay:
     """Start a run in a new folder under ``output_dir``.
 
-    It starts each partition at the position that ``group`` has saved with the source, or else at
-    the earliest offset. With ``commit`` it saves new positions, never beyond a message that is not
-    yet written or set aside: after each batch, or in :meth:`Replay.finish` if the source does not
-    deliver in the order of its offsets. After a failure the group reads the unsaved part again.
+    It seeks to the position that ``group`` has saved with the source in each partition, or else to
+    the earliest offset, and takes at most ``batch_limit`` messages at a time. With ``commit`` it
+    saves new positions, never beyond a message that is not yet written or set aside: after each
+    batch, or in :meth:`Replay.finish` if the source does not deliver in the order of its offsets.
+    After a failure the group reads the unsaved part again.
 
     Invalid messages are set aside; with ``strict`` they stop the run. ``echo`` is also handed each
     line, one partition at a time, which suits a terminal but not a large topic.
     """
     if commit and group is None:
         raise ValueError("only a group can save its positions")
-    starts = None if group is None else _starts(spark, source, group)
+    starts = EARLIEST if group is None else group_starts(spark, source, group)
     folder = f"{output_dir}/run-{folders.take_number(spark, f'{output_dir}/runs')}"
     lines_dir = f"{folder}/lines"
-    schema = f"partition_no int, offset_no bigint, status string, {layout.text_schema}"
-    decoded = BatchLog(f"{folder}/decoded", schema)
+    envelope = "partition_no int, offset_no bigint, sent_at timestamp, status string"
+    decoded = BatchLog(f"{folder}/decoded", f"{envelope}, {layout.text_schema}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = decoded.write(messages.decode(batch, layout.columns, strict=strict), batch_id)
@@ -92,28 +99,40 @@ def consume(
 
     def at_end() -> None:
         if commit and not source.in_offset_order:
-            due = positions.unread(source.read(spark).select(*POSITION), starts)
+            due = source.read(spark, starts).select(*POSITION)
             source.commits.save(group, positions.reached(decoded.read(spark), due))
 
-    deliveries = source.stream(spark)
-    if starts is not None:
-        deliveries = positions.unread(deliveries, starts)
-    query = runner.start(source.each_once(deliveries), handle, f"{folder}/progress", interval)
+    progress_dir = f"{folder}/progress"
+    query = follow(
+        spark, source, handle, progress_dir, starts=starts, limit=batch_limit, interval=interval
+    )
     return Replay(query, lines_dir, decoded, at_end)
 
 
+def group_starts(spark: SparkSession, source: MessageSource, group: str) -> Starts:
+    """Where ``group`` would start now. One number per partition is collected."""
+    own = source.commits.read(spark).where(F.col("group_name") == group)
+    saved = positions.saved_positions(own).select("partition_no", "next_offset")
+    return source.usable(spark, dict(saved.collect()))
+
+
+def backlog_size(spark: SparkSession, source: MessageSource, group: str) -> int:
+    """How many messages ``group`` has still to read."""
+    waiting = source.read(spark, group_starts(spark, source, group))
+    return source.each_once(waiting.select(*POSITION)).count()
+
+
+def move_to_time(spark: SparkSession, source: MessageSource, group: str, time: datetime) -> None:
+    """Make ``group`` go on from ``time``, be that back or ahead. Other groups stay where they are.
+
+    Each partition's position becomes its first message sent at or after that time, or its end.
+    The group then reads every later offset, also those that carry an earlier time or none.
+    """
+    if time.tzinfo is None:
+        raise ValueError("the time needs a zone")
+    source.commits.save(group, source.positions_at(spark, time))
+
+
 def _lines(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     valid = decoded.where(messages.is_valid()).sortWithinPartitions(*POSITION)
     return valid.select(messages.display_line(columns).alias("line_text"))
-
-
-def _starts(spark: SparkSession, source: MessageSource, group: str) -> DataFrame:
-    """The group's usable positions, written down so that the run's own commits cannot move them."""
-    own = source.commits.read(spark).where(F.col("group_name") == group)
-    return materialize(
-        positions.saved_positions(own)
-        .join(positions.offset_ranges(source.read(spark)), "partition_no")
-        .withColumns(positions.start_columns())
-        .where(~F.col("was_reset"))
-        .select("partition_no", "start_offset")
-    )

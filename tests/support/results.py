@@ -82,6 +82,7 @@ SCHEMAS = {
         "file_id bigint, column_no int, column_name string, inferred_type string, n_values bigint"
     ),
     "json_encode_rows": "payload string",
+    "key_budget_rollover": f"row_id bigint, run_no int, key_no int, species_token string, {RECORD}",
     "key_usage": "key_name string, n_tokens bigint, n_loads bigint, limit_share double",
     "label_length_exposure": "text_bytes int, n_cells bigint, n_texts bigint, guess_share double",
     "label_near_misses": "species string, distance int, n_rows bigint, n_sources bigint",
@@ -117,6 +118,10 @@ SCHEMAS = {
     "reconcile_table_and_topic": f"{TEXTS}, n_table bigint, n_topic bigint, status string",
     "refresh_charts": "chart string, x double, y double",
     "rename_positional": f"file_id bigint, line_no bigint, {RECORD}",
+    "replay_from_time": (
+        f"partition_no int, offset_no bigint, sent_at timestamp, is_valid boolean, {TEXTS}, "
+        "batch_no bigint"
+    ),
     "republished_runs": (
         "first_sent timestamp, last_sent timestamp, n_messages bigint, "
         "earlier_first_sent timestamp, earlier_n_messages bigint, n_shared bigint"
