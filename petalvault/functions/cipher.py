@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from petalvault.functions.columns import pinned
+from petalvault.functions.columns import named, pinned
 
 NONCE_BYTES = 12
 
@@ -36,6 +36,11 @@ def seal(text: Column, key: Column) -> Column:
     return F.coalesce(F.replace(wrapped, F.lit("\r\n")), F.lit(""))
 
 
+def tokens_needed(columns: Sequence[str]) -> Column:
+    """How many tokens it takes to seal these cells of a row: one for each that is not null."""
+    return sum((named(name).isNotNull().cast("long") for name in columns), F.lit(0))
+
+
 def is_void(cell: Column) -> Column:
     """Whether a stored cell stands for null."""
     return cell.isNull() | (cell == "")

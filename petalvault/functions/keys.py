@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import hmac
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 KEY_BYTES = 32
+# The most encryptions under one key that NIST SP 800-38D, section 8.3, allows with random nonces.
+TOKEN_BUDGET = 2**32
+# The column in which a row names its key of a ring.
+KEY_ID = "key_id"
 
 
 class InvalidKeyError(ValueError):
     """The key is missing or is not an AES-256 key. The message never holds key material."""
 
 
+class KeysSpentError(RuntimeError):
+    """A load needs more tokens than its keys may still make."""
+
+
 @dataclass(frozen=True)
 class Key:
     """A checked AES-256 key. There is no default key: a job without one does not start."""
@@ -35,19 +45,49 @@ class Key:
             raise InvalidKeyError("a key must be written in hexadecimal digits") from None
         return cls(material)
 
+    @property
+    def fingerprint(self) -> str:
+        """A name for the key that can be stored and logged. The key cannot be found from it."""
+        return hmac.digest(self.material, b"petalvault key fingerprint", "sha256")[:8].hex()
+
     def column(self, spark: SparkSession) -> Column:
-        """The key as an expression.
+        """The key as an expression."""
+        return _hidden(spark, self.material)
 
-        A literal would be printed by ``explain``, in event logs and in analysis errors. A
-        subquery over a one-row local table is printed without its row, and starts no job.
-        """
-        return spark.sql("VALUES (:material)", {"material": self.material}).scalar()
 
+@dataclass(frozen=True)
+class KeyRing:
+    """Different keys in the order in which they are used, each for at most ``budget`` tokens."""
 
-Keys = Key | Sequence[Key]
+    keys: Sequence[Key]
+    budget: int = TOKEN_BUDGET
 
+    def __post_init__(self) -> None:
+        if len(set(key_list(self.keys))) < len(self.keys):
+            raise InvalidKeyError("a key is in the ring twice")
+        require_budget(self.budget)
+
+    @property
+    def ids(self) -> list[str]:
+        """The fingerprints of the keys."""
+        return [key.fingerprint for key in self.keys]
+
+    def number(self) -> Column:
+        """Which key of the ring, counted from 1, a row's ``key_id`` names; 0 if none."""
+        return F.zeroifnull(F.array_position(F.lit(self.ids), F.col(KEY_ID)).cast("int"))
+
+    def column(self, spark: SparkSession) -> Column:
+        """For each row, the key that it names. One that is not in the ring fails the job."""
+        materials = _hidden(spark, b"".join(key.material for key in self.keys))
+        own = F.substr(materials, (self.number() - 1) * KEY_BYTES + 1, F.lit(KEY_BYTES))
+        problem = F.format_string("the key %s is not in the ring", KEY_ID)
+        return F.when(self.number() > 0, own).otherwise(F.raise_error(problem))
 
-def key_list(keys: Keys) -> list[Key]:
+
+Keys = Key | Sequence[Key] | KeyRing
+
+
+def key_list(keys: Key | Sequence[Key]) -> list[Key]:
     """One key or several as a checked, non-empty list."""
     listed = [require_key(key) for key in (keys if isinstance(keys, list | tuple) else [keys])]
     if not listed:
@@ -60,3 +100,18 @@ def require_key(key: Key | None) -> Key:
     if not isinstance(key, Key):
         raise InvalidKeyError("this job needs a Key")
     return key
+
+
+def require_budget(budget: int) -> None:
+    """Raise unless ``budget`` is a number of tokens that is safe for one key."""
+    if not 0 < budget <= TOKEN_BUDGET:
+        raise ValueError(f"a key's budget must be between 1 and {TOKEN_BUDGET} tokens")
+
+
+def _hidden(spark: SparkSession, material: bytes) -> Column:
+    """Secret bytes as an expression.
+
+    A literal would be printed by ``explain``, in event logs and in analysis errors. A subquery
+    over a one-row local table is printed without its row, and starts no job.
+    """
+    return spark.sql("VALUES (:material)", {"material": material}).scalar()

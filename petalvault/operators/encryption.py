@@ -1,25 +1,28 @@
 """Encrypting and decrypting whole tables, one token per cell. Nothing here shuffles."""
 
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from petalvault.functions.cipher import is_void, seal, token_bytes, unseal
 from petalvault.functions.columns import named, pinned
-from petalvault.functions.keys import Key, Keys, key_list, require_key
+from petalvault.functions.keys import KEY_BYTES, Key, KeyRing, Keys, key_list
 from petalvault.operators.cells import stringify, with_numbers, with_types
+from petalvault.sources.scratch import scratch_folder, scratch_scope
 
 
-def encrypt(rows: DataFrame, key: Key, columns: Sequence[str] | None = None) -> DataFrame:
+def encrypt(rows: DataFrame, key: Key | KeyRing, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace each cell of ``columns`` (default: all) by a token, and each null by ``''``.
 
-    Tokens differ on every evaluation, so filter before encrypting and never join on them.
+    Tokens differ on every evaluation, so filter before encrypting and never join on them. With a
+    ring, here and in :func:`decrypt`, each row names its own key in ``key_id``.
     """
     columns = columns or rows.columns
-    keyed, (key_name,) = _with_keys(stringify(rows, columns), require_key(key))
+    keyed, (key_name,) = _with_keys(stringify(rows, columns), key)
     return keyed.withColumns({name: _sealed(name, key_name) for name in columns}).drop(key_name)
 
 
@@ -58,8 +61,22 @@ def decrypt_numbers(rows: DataFrame, keys: Keys, columns: Sequence[str]) -> Data
     return with_numbers(texts.drop(*key_names), columns)
 
 
+def stored_sealed(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Compute a result of any size from decrypted values, and release what that has cached.
+
+    The result waits in scratch space, under a key that only the returned rows know.
+    """
+    key, path = Key(os.urandom(KEY_BYTES)), scratch_folder(spark, "sealed")
+    with scratch_scope():
+        result = compute()
+        tokens = encrypt(result, key)
+        tokens.write.mode("append").parquet(path)
+    return decrypt_typed(spark.read.schema(tokens.schema).parquet(path), key, result.schema)
+
+
 def _with_keys(rows: DataFrame, keys: Keys) -> tuple[DataFrame, tuple[str, ...]]:
-    secrets = {f"_key_{i}": key.column(rows.sparkSession) for i, key in enumerate(key_list(keys))}
+    listed = [keys] if isinstance(keys, KeyRing) else key_list(keys)
+    secrets = {f"_key_{i}": key.column(rows.sparkSession) for i, key in enumerate(listed)}
     return rows.withColumns(secrets), tuple(secrets)
 
 

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 
 class Tally:
-    """Counts ``rows`` and the rows that meet each named condition, during one action."""
+    """Counts ``rows``, and adds up each named condition or whole number, during one action."""
 
-    def __init__(self, **conditions: Column) -> None:
-        self._conditions = {"rows": F.lit(True), **conditions}
+    def __init__(self, **terms: Column) -> None:
+        self._terms = {"rows": F.lit(True), **terms}
         self._observation = Observation()
 
     def watch(self, rows: DataFrame) -> DataFrame:
         """The same rows, counted by the first action that is run on them."""
-        counts = [F.count_if(test).alias(name) for name, test in self._conditions.items()]
-        return rows.observe(self._observation, *counts)
+        sums = [F.sum(term.cast("long")).alias(name) for name, term in self._terms.items()]
+        return rows.observe(self._observation, *sums)
 
     def __getitem__(self, name: str) -> int:
         """One of the counts. Ask only after the action."""
-        return self._counts[name]
+        return self._counts[name] or 0
 
     @cached_property
     def _counts(self) -> dict[str, int]:

@@ -1,10 +1,14 @@
 """Writing, reading, repairing and auditing the encrypted stores."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalvault.audits import reconcile
 from petalvault.audits import tokens as token_audit
+from petalvault.functions.cipher import tokens_needed
+from petalvault.functions.keys import KeyRing
 from petalvault.functions.names import output_name_of
 from petalvault.layout import DEFAULT_LABEL, FLOWERS
 from petalvault.operators.encryption import decrypt, decrypt_numbers, decrypt_typed, encrypt
@@ -12,14 +16,17 @@ from petalvault.operators.records import keep_label
 from petalvault.operators.sizing import spread
 from petalvault.plans.label_outputs import LabelOutputs
 from petalvault.plans.restore import restore_table
+from petalvault.plans.rollover import RollingTable
 from petalvault.plans.rotation import rotate
 from petalvault.queries.workspace import (
     CURRENT_KEY,
     KNOWN_KEYS,
+    LATER_KEYS,
     NAMED_KEYS,
     NEXT_KEY,
     scratch_table,
 )
+from petalvault.sources.ledger import TokenLedger
 from petalvault.sources.scratch import scratch_folder
 from petalvault.sources.snapshot import read_table, read_tables
 from petalvault.sources.token_csv import NamedOutputs
@@ -104,6 +111,28 @@ def rotate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotated.unionByName(held, allowMissingColumns=True)
 
 
+def key_budget_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one species, then the others, under four keys that can each cover just over a quarter.
+
+    Returns the table's rows decrypted, each with its run, its key's number and its species token.
+    """
+    rows = read_table(spark, data_dir, "measurements").select("row_id", *FLOWERS.columns)
+    keys, cost = (CURRENT_KEY, NEXT_KEY, *LATER_KEYS), tokens_needed(FLOWERS.columns)
+    (total,) = rows.agg(F.zeroifnull(F.sum(cost))).first()
+    # A key can be left with one token less than a whole row needs.
+    ring = KeyRing(keys, budget=math.ceil(total / len(keys)) + len(FLOWERS.columns) - 1)
+    table, ledger = scratch_table(spark), TokenLedger(scratch_folder(spark, "ledger"))
+    is_wanted = F.col(FLOWERS.label).eqNullSafe(DEFAULT_LABEL)
+    for run_no, share in enumerate((is_wanted, ~is_wanted), 1):
+        load = rows.where(share).withColumn("run_no", F.lit(run_no))
+        RollingTable(table, ring, ledger).append(load, "row_id", FLOWERS.columns)
+
+    stored = table.read(spark).withColumn("species_token", F.col(FLOWERS.label))
+    key_no = F.when(cost > 0, ring.number()).alias("key_no")
+    opened = decrypt_typed(stored, ring, FLOWERS.schema)
+    return opened.select("row_id", "run_no", key_no, "species_token", *FLOWERS.columns)
+
+
 def token_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load and column, how many cells are void, malformed, unverified or under each key."""
     tokens = spread(read_table(spark, data_dir, "encrypted_rows"))

@@ -30,3 +30,5 @@ REUSED_NONCES = rf"""
     SELECT lower(digits[1:24]) AS nonce_hex, count(*) AS n_cells,
         count(DISTINCT digits) AS n_tokens, min(row_id) AS first_row_id
     FROM tokens WHERE length(digits) >= 56 GROUP BY nonce_hex HAVING n_cells > 1"""
+
+ROWS_BY_RUN = f"SELECT row_id, if(species = {LABEL}, 1, 2) AS run_no, {COLUMNS} FROM measurements"

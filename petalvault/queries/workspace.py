@@ -20,6 +20,7 @@ CURRENT_KEY = Key(bytes(range(32)))
 RETIRED_KEY = Key(bytes(range(32, 64)))
 ZERO_KEY = Key(bytes(32))
 NEXT_KEY = Key(bytes(range(64, 96)))
+LATER_KEYS = (Key(bytes(range(96, 128))), Key(bytes(range(128, 160))))
 
 NAMED_KEYS = {"current": CURRENT_KEY, "retired": RETIRED_KEY, "zero": ZERO_KEY}
 KNOWN_KEYS = tuple(NAMED_KEYS.values())

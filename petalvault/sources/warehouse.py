@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petalvault.functions.columns import named
 from petalvault.sources import folders
 
 
@@ -39,6 +40,16 @@ class Table:
             writer = folders.replacing(rows, self._path).option("path", self._path)
         writer.saveAsTable(self.qualified_name, self.format)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the table, which is created if it is missing."""
+        spark = rows.sparkSession
+        if not self.exists(spark):
+            self.replace(spark.createDataFrame([], rows.schema.toNullable()).limit(0))
+        own = self.read(spark).columns
+        if set(own) != set(rows.columns):
+            raise ValueError(f"{self.qualified_name} has the columns {own}, not {rows.columns}")
+        rows.select(*map(named, own)).write.insertInto(self.qualified_name)
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table has been written, in this session or an earlier one."""
         return spark.catalog.tableExists(self.qualified_name) or self._has_files(spark)
