@@ -16,7 +16,7 @@ from petalvault.functions.text import finite_or_null
 from petalvault.operators import sizing
 from petalvault.operators.groups import attach, earlier_rows, is_per_measure, with_totals
 from petalvault.operators.values import ranked, value_counts
-from petalvault.sources.scratch import retain
+from petalvault.sources.scratch import finished, retain, scratch_scope
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_PARTS = ("whisker_lo", *QUARTILES, "whisker_hi")
@@ -60,6 +60,11 @@ def box_stats(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return _fenced(counts, by).groupBy(*by).agg(*map(F.expr, statistics))
 
 
+def measure_box_stats(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """:func:`box_stats` of each measure of a table. None of its values stays cached."""
+    return finished(lambda: box_stats(value_counts(rows, measures), ["measure"]))
+
+
 def box_parts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """All that a box plot draws, as ``part``, ``value`` and ``n``: its levels and its outliers."""
     levels = ", ".join(f"'{name}', {_LEVELS[name]}" for name in BOX_PARTS)
@@ -86,13 +91,16 @@ def quartiles(ranked_counts: DataFrame, by: Sequence[str]) -> DataFrame:
 def measure_fences(rows: DataFrame, measures: Sequence[str]) -> dict[str, Fences]:
     """The fences of each measure that has finite values. One row per measure is collected."""
     by = ["measure"]
-    boxes = quartiles(_near_quartiles(value_counts(rows, measures), by), by).collect()
+    with scratch_scope():
+        boxes = quartiles(_near_quartiles(value_counts(rows, measures), by), by).collect()
     return {box["measure"]: Fences(box["fence_lo"], box["fence_hi"]) for box in boxes}
 
 
 def outliers(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """:func:`outlying_cells` by the table's own fences. A large input is computed only once."""
-    rows = sizing.retained(rows)
+    """:func:`outlying_cells` by the table's own fences.
+
+    The table is read once for the fences and again for the cells, so that no row of it is cached.
+    """
     return outlying_cells(rows, measures, measure_fences(rows, measures), keep)
 
 

@@ -74,6 +74,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if well_split else rows.repartition(cores)
 
 
+def in_one_task_if_small(rows: DataFrame) -> DataFrame:
+    """A small input as one partition, on which windows and aggregates then need no shuffle."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bring the rows of each output folder together, in tasks of about equal size.
 

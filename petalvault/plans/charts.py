@@ -24,7 +24,7 @@ from petalvault.operators.boxplot import BOX_PARTS, box_parts
 from petalvault.operators.encryption import decrypt_numbers
 from petalvault.operators.histogram import HISTOGRAM_SCHEMA, single_histogram
 from petalvault.operators.scatter import points
-from petalvault.operators.sizing import spread
+from petalvault.operators.sizing import in_one_task_if_small, spread
 from petalvault.operators.tally import Tally
 from petalvault.operators.values import value_counts
 from petalvault.session import side_by_side
@@ -68,11 +68,11 @@ def write_charts(
     def write(name: str, data: DataFrame) -> None:
         write_parquet(data, f"{folder}/{name}")
 
+    write("scatter_plot", points(tally.watch(numbers).select(x, y), "x", "y"))
     with scratch_scope():
-        counts = value_counts(numbers, measures)
+        counts = value_counts(in_one_task_if_small(numbers), measures)
         side_by_side(
             numbers.sparkSession,
-            lambda: write("scatter_plot", points(tally.watch(numbers).select(x, y), "x", "y")),
             lambda: write("histogram", single_histogram(counts, charts.histogram_of, charts.bins)),
             lambda: write("boxplot", box_parts(counts, ["measure"])),
         )

@@ -6,7 +6,6 @@ from petalvault.layout import FLOWERS
 from petalvault.operators import boxplot
 from petalvault.operators.histogram import column_histogram
 from petalvault.operators.scatter import point_counts
-from petalvault.operators.values import value_counts
 from petalvault.plans import charts
 from petalvault.queries.workspace import CURRENT_KEY, stored_numbers
 from petalvault.settings import Charts
@@ -35,8 +34,7 @@ def petal_width_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and whiskers of each measure."""
-    counts = value_counts(stored_numbers(spark, data_dir), FLOWERS.measures)
-    return boxplot.box_stats(counts, ["measure"])
+    return boxplot.measure_box_stats(stored_numbers(spark, data_dir), FLOWERS.measures)
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

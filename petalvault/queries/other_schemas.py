@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from petalvault.operators import messages
 from petalvault.operators.boxplot import box_stats
-from petalvault.operators.encryption import decrypt_typed, encrypt
+from petalvault.operators.encryption import decrypt_typed, encrypt, stored_sealed
 from petalvault.operators.histogram import DEFAULT_BINS, column_histogram
 from petalvault.operators.records import keep_label
 from petalvault.operators.sizing import spread
@@ -46,7 +46,8 @@ def any_schema_box_stats(
     table = scratch_table(spark, "line_items")
     table.replace(encrypt(spread(rows), CURRENT_KEY))
     stored = decrypt_typed(table.read(spark), CURRENT_KEY, rows.schema).dropna(subset=[label])
-    return box_stats(value_counts(stored, measures, [label]), [label, "measure"])
+    by = [label, "measure"]
+    return stored_sealed(spark, lambda: box_stats(value_counts(stored, measures, [label]), by))
 
 
 def any_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:

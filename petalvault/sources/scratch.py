@@ -72,6 +72,15 @@ def retain(rows: DataFrame) -> DataFrame:
     return own
 
 
+def finished(compute: Callable[[], DataFrame]) -> DataFrame:
+    """A result of a bounded number of rows, with nothing left cached or stored on its behalf."""
+    with scratch_scope():
+        result = compute()
+        if not _scope.get():
+            return result
+        return result.sparkSession.createDataFrame(result.toArrow(), result.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. A lost executor's share is recomputed from lineage."""

@@ -7,10 +7,11 @@ import pytest
 from petalvault.operators import sizing
 from petalvault.operators.encryption import decrypt_numbers
 from petalvault.operators.values import value_counts
-from petalvault.queries import charts, landing, measurements, stores, topic
+from petalvault.queries import charts, landing, measurements, other_schemas, stores, topic
 from petalvault.session import configured
 from petalvault.sources.scratch import scratch_scope
 from petalvault.sources.snapshot import read_table
+from tests.conftest import CLUSTER_PLANS
 from tests.support.frames import plan_of
 from tests.support.recordings import parts_in
 
@@ -50,6 +51,24 @@ def test_no_decrypted_value_is_written_to_scratch(spark, odd_dir, tmp_path, monk
         assert parts_in(tmp_path) == []
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        charts.box_stats,
+        charts.box_outliers,
+        charts.petal_width_histogram,
+        other_schemas.any_schema_box_stats,
+        other_schemas.purchase_histogram_from_csv,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_no_decrypted_value_stays_cached(spark, odd_dir, query):
+    spark.catalog.clearCache()
+    with configured(spark, CLUSTER_PLANS):
+        assert query(spark, odd_dir).collect()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_the_counts_of_a_large_table_are_computed_once_for_both_sides_of_a_join(spark, large_plans):
     rows = spark.range(9).selectExpr("id % 2 AS label", "id AS a", "-id AS b")
     counts = value_counts(rows, ["a", "b"], ["label"])
