@@ -1,5 +1,6 @@
 """The encrypted stores, and the jobs that rewrite them. All rows and keys are made up."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from petalvault.plans.quarantine import quarantine_lines
 from petalvault.plans.reload import reload_files
 from petalvault.plans.rotation import rotate
 from petalvault.plans.upsert import CurrentFilesTable
+from petalvault.sources import folders
 from petalvault.sources.folders import take_number
 from petalvault.sources.scratch import cached, materialize, scratch_root, scratch_scope
 from petalvault.sources.token_csv import NamedOutputs, read_tokens, write_tokens
@@ -222,3 +224,23 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="every executor can reach"):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_outputs_that_exist_are_overwritten(spark, tmp_path, key, monkeypatch):
+    outputs, overwritten = NamedOutputs(str(tmp_path), ["cell"]), []
+    replacing_partitions = folders.replacing_partitions
+
+    def write(*rows):
+        return outputs.write(frame(spark, rows, "output_name string, cell string"), key)
+
+    def note_and_replace(rows, column):
+        overwritten.append(sorted(os.listdir(tmp_path / "outputs")))
+        return replacing_partitions(rows, column)
+
+    monkeypatch.setattr(folders, "replacing_partitions", note_and_replace)
+    assert write(("a", "old"), ("a", "older"), ("b b", "stays")) == 3
+    assert not overwritten
+    assert write(("a", "new"), ("c", "added")) == 2
+    assert len(overwritten) == 1 and "output_folder=c" in overwritten[0]
+    stored = decrypt(outputs.read(spark), key, ["cell"], strict=True)
+    assert_same_rows(stored, [("a", "new"), ("b b", "stays"), ("c", "added")])
