@@ -4,13 +4,13 @@ A download is one request and the server's answer. Its body is its chunks in ord
 stored in any order and more than once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalvault.functions.fields import is_blank
 from petalvault.functions.names import file_name_of, is_https, output_name_of
 from petalvault.operators import sizing
-from petalvault.operators.groups import attach, earlier_rows, latest
+from petalvault.operators.groups import Running, attach, earlier_rows, latest, with_running
 
 DOWNLOAD_SCHEMA = (
     "download_id bigint, url string, requested_at timestamp, redirect_url string, "
@@ -84,6 +84,8 @@ def body_parts(
     Chunks are grouped into blocks by their number, and a part starts after the first line end of a
     block. So no task holds a whole body, and no line or character is cut in two. An outline of the
     wanted blocks tells each chunk its part, and the chunks of other downloads go no further.
+
+    The parts of a large body are shared out among tasks, later parts never to an earlier task.
     """
     blocked = chunks.withColumn("block", F.expr(f"chunk_no DIV {int(chunks_per_part)}"))
     cut_chunk = F.min(F.when(_first_line_end("chunk_bytes") > 0, F.col("chunk_no")))
@@ -92,15 +94,47 @@ def body_parts(
         blocked.groupBy("download_id", "block")
         .agg(cut_chunk.alias("cut_chunk"))
         .withColumn("open_part", last_cut.over(earlier_rows(["download_id"], ["block"])))
+        .withColumn("blocks", F.max("block").over(Window.partitionBy("download_id")) + 1.0)
         .join(wanted, "download_id")
     )
     placed = attach(blocked, outline, ["download_id", "block"])
-    pieces = placed.select(*wanted.columns, "chunk_no", F.inline(_pieces_of_chunk()))
-    empty_start = wanted.selectExpr("*", "-1 AS chunk_no", "0 AS part_no", "X'' AS piece")
+    pieces = placed.select(*wanted.columns, "blocks", "chunk_no", F.inline(_pieces_of_chunk()))
+    empty_start = wanted.selectExpr("*", "1D blocks", "-1 chunk_no", "0 part_no", "X'' piece")
+    tasks = sizing.task_count(chunks)
     return (
         pieces.unionByName(empty_start)
-        .repartition(sizing.task_count(chunks), "download_id", "part_no")
-        .groupBy(*wanted.columns, "part_no")
+        .withColumn("task", _task_of_part(tasks))
+        .repartitionById(tasks, "task")
+        .groupBy(*wanted.columns, "part_no", "task")
+        .agg(_joined("piece", order="chunk_no").alias("content"))
+        .drop("task")
+    )
+
+
+def body_blocks(wanted: DataFrame, chunks: DataFrame, block_bytes: int) -> DataFrame:
+    """The bodies of the ``wanted`` downloads in blocks of equal length, the last possibly shorter.
+
+    Returns the columns of ``wanted`` with ``block_no`` and ``content``; nothing for an empty body.
+    Only the sizes of the chunks are put in order, to tell each where in its body it begins.
+    """
+    size = F.octet_length("chunk_bytes").alias("size")
+    sizes = chunks.select("download_id", "chunk_no", size).where("size > 0").distinct()
+    offsets = with_running(
+        attach(sizes, wanted, ["download_id"]),
+        ["download_id"],
+        ["chunk_no"],
+        start=Running("sum", "size"),
+    ).fillna(0, ["start"])
+    length = int(block_bytes)
+    block_no = F.expr(f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length}))")
+    block_start = F.col("block_no") * length - F.col("start")
+    first, end = F.greatest(block_start, F.lit(0)), F.least(block_start + length, F.col("size"))
+    piece = F.substr("chunk_bytes", (first + 1).cast("int"), (end - first).cast("int"))
+    return (
+        attach(chunks, offsets, ["download_id", "chunk_no"])
+        .withColumn("block_no", block_no)
+        .withColumn("piece", piece)
+        .groupBy(*wanted.columns, "block_no")
         .agg(_joined("piece", order="chunk_no").alias("content"))
     )
 
@@ -113,6 +147,13 @@ def body_lines(wanted: DataFrame, chunks: DataFrame) -> DataFrame:
     return found.where(~is_blank(F.col("line_text")))
 
 
+def _task_of_part(tasks: int) -> Column:
+    """A body gets a row of tasks, one for each of its ``blocks`` as far as there are so many."""
+    width = F.least(F.col("blocks"), F.lit(tasks)).cast("int")
+    first = F.pmod(F.hash("download_id"), tasks - width + 1)
+    return first + F.least((F.col("part_no") / F.col("blocks") * width).cast("int"), width - 1)
+
+
 def _first_line_end(content: str) -> Column:
     """The one-based position of the last byte of the first line end, or 0 if there is none."""
     return F.regexp_instr(F.decode(content, "ISO-8859-1"), F.lit(_SURE_LINE_END))

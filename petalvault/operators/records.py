@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalvault.functions.columns import named, pinned
-from petalvault.functions.fields import field_at, field_is, field_text, is_blank, split_fields
+from petalvault.functions.fields import field_at, field_text, is_blank, split_fields
 from petalvault.layout import Layout
 from petalvault.operators.cells import with_numbers
 from petalvault.operators.groups import earliest, latest
@@ -75,15 +75,15 @@ def header_positions(lines: DataFrame, layout: Layout) -> DataFrame:
     return headers(lines).select("file_id", positions.alias("positions")).dropna()
 
 
-def may_hold(lines: DataFrame, label: str) -> DataFrame:
-    """Drop lines that cannot have ``label`` as a field, before any of them is split."""
-    return lines.where(_mentions(label))
+def mentions(label: str) -> Column:
+    """False for a line that cannot have ``label`` as a field. It is not split to find out."""
+    # A quote is doubled in a line, so only the text before it can be searched for.
+    return F.col("line_text").contains(label.partition('"')[0])
 
 
-def has_label(layout: Layout, label: str) -> Column:
-    """Whether a line, read by position, has ``label``. Only lines that mention it are split."""
-    piece = F.get(split_fields(F.col("line_text")), len(layout.measures))
-    return _mentions(label) & field_is(piece, label)
+def may_hold(lines: DataFrame, label: str) -> DataFrame:
+    """Drop lines that cannot have ``label`` as a field, before any of them is split."""
+    return lines.where(mentions(label))
 
 
 def with_fields(lines: DataFrame, columns: Sequence[str], *, by_header: bool = False) -> DataFrame:
@@ -108,11 +108,6 @@ def to_records(
     return with_numbers(texts, layout.measures).drop("line_text", "n_fields", "positions")
 
 
-def _mentions(label: str) -> Column:
-    # A quote is doubled in a line, so only the text before it can be searched for.
-    return F.col("line_text").contains(label.partition('"')[0])
-
-
 @cache
 def _field_columns(columns: tuple[str, ...], by_header: bool) -> tuple[Column, dict[str, Column]]:
     pieces = F.col("_pieces")

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
 
-from petalvault.functions.keys import Key, require_key
+from petalvault.functions.keys import TOKEN_BUDGET, Key, require_budget, require_key
 from petalvault.functions.names import OUTPUT_PREFIX
 from petalvault.layout import DEFAULT_LABEL, FLOWERS, Layout
 from petalvault.operators.histogram import DEFAULT_BINS
+from petalvault.sources.ledger import TokenLedger
+from petalvault.sources.remote import DEFAULT_RANGE_BYTES
 from petalvault.sources.topic import FolderTopic, Topic
 from petalvault.sources.warehouse import Table
 
@@ -48,10 +50,13 @@ class Settings:
     files_per_trigger: int | None = 1
     trigger_interval: str = "10 seconds"
     reread_downloads: bool = False
+    range_bytes: int = DEFAULT_RANGE_BYTES
+    token_budget: int = TOKEN_BUDGET
 
     def __post_init__(self) -> None:
         if self.key is not None:
             require_key(self.key)
+        require_budget(self.token_budget)
         charted = {self.charts.scatter_x, self.charts.scatter_y, self.charts.histogram_of}
         if unknown := charted.difference(self.layout.measures):
             raise ValueError(f"the charts name columns that are not measures: {sorted(unknown)}")
@@ -70,6 +75,11 @@ class Settings:
         }
         return cls(key=key, **{**defaults, **overrides})
 
+    @property
+    def ledger(self) -> TokenLedger:
+        """How many tokens the deployment's loads have made under each key."""
+        return TokenLedger(f"{self.output_dir}/token_ledger")
+
     @property
     def csv_dir(self) -> str:
         """The encrypted CSV output of the latest load."""

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petalvault.functions.keys import require_key
 from petalvault.operators.encryption import encrypt
-from petalvault.plans.load import load_files
+from petalvault.plans.load import book_tokens, count_tokens, load_files
 from petalvault.settings import Settings
 from petalvault.sources import folders
 from petalvault.sources.csv_files import stream_csv_by_file
 from petalvault.sources.incremental import BatchLog
+from petalvault.sources.scratch import cached
 from petalvault.streaming import runner
 
 
@@ -71,8 +72,10 @@ class DropFolderWatcher:
 
     def _handle(self, store: BatchLog, kept: DataFrame, batch_id: int) -> None:
         settings = self.settings
-        tokens = store.write(encrypt(kept, settings.key, settings.layout.columns), batch_id)
+        with cached(kept):
+            book_tokens(kept.sparkSession, count_tokens(kept, settings), settings)
+            tokens = store.write(encrypt(kept, settings.key, settings.layout.columns), batch_id)
         (newest,) = tokens.agg(F.max(F.struct("modified_at", "file_name"))["file_name"]).first()
         if newest is not None:
             send_id = f"{runner.stream_id(kept.sparkSession)}-{batch_id}"
-            load_files(tokens.drop("modified_at"), newest, settings, send_id)
+            load_files(tokens.drop("modified_at"), "file_name", newest, settings, send_id)

@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from petalvault.functions.cipher import tokens_needed
 from petalvault.functions.keys import require_key
 from petalvault.operators.encryption import encrypt
-from petalvault.operators.groups import Running, attach, with_running
-from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA, first_versions, last_versions
-from petalvault.operators.sizing import spread
-from petalvault.plans.load import load_files
+from petalvault.operators.groups import Running, with_running, with_totals
+from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA
+from petalvault.operators.sizing import in_one_task_if_small, spread
+from petalvault.plans.load import book_tokens, load_files, load_tokens
 from petalvault.settings import Settings
 from petalvault.sources.incremental import BatchLog
 from petalvault.sources.landing import Landing
-from petalvault.sources.scratch import materialize
+from petalvault.sources.scratch import materialize, retain
 from petalvault.streaming import runner
 
 _LOG_SCHEMA = (
     f"{FILE_SCHEMA}, outcome string, n_rows bigint, n_kept bigint, published_so_far bigint"
 )
-_OUTCOME = "CASE WHEN n_kept > 0 THEN 'loaded' WHEN n_rows > 0 THEN 'no_match' ELSE 'empty' END"
+_OUTCOME = (
+    "CASE WHEN NOT is_read THEN 'ignored' WHEN n_kept > 0 THEN 'loaded' "
+    "WHEN n_rows > 0 THEN 'no_match' ELSE 'empty' END"
+)
 
 
 @dataclass(frozen=True)
@@ -32,10 +36,10 @@ class Watcher:
     file that keeps a row replaces the CSV, the table and the charts, and its rows are added to the
     topic; any other file changes nothing. A ``dry_run`` writes the log and nothing else.
 
-    The kept rows of all files of a micro-batch are encrypted and stored in one job, and published
-    from there. The last file's share fills the CSV and the table, which ends the same as taking the
-    files one by one. The names seen so far are the stream's state, so a batch costs the same
-    however many came before it.
+    The files of a micro-batch are read once. Their kept rows are encrypted and stored in one job,
+    and published from there. The last file's share fills the CSV and the table, which ends the same
+    as taking the files one by one. The names seen so far are the stream's state, so a batch costs
+    the same however many came before it. One that the key's budget cannot cover stops the watcher.
     """
 
     landing: Landing
@@ -73,45 +77,61 @@ class Watcher:
         return runner.start(both, self._handle, checkpoint, interval)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        assessed = self._assess(batch.where("is_file"), batch.where("NOT is_file"))
-        entries = materialize(assessed.withColumn("batch", F.lit(batch_id)))
+        files = self._with_choice(in_one_task_if_small(materialize(batch)))
+        rows = retain(self.landing.marked_records(files.where("is_read"), self.settings.label))
+        entries = in_one_task_if_small(materialize(self._assessed(files, rows)))
         if not self.dry_run:
-            self._load(entries.where("outcome = 'loaded'"), batch_id)
+            self._load(entries.where("outcome = 'loaded'"), rows.where("is_kept"), batch_id)
         published_before = self._published_before(batch.sparkSession, batch_id)
         published = published_before + F.expr("zeroifnull(kept_before) + n_kept")
+        in_batch = entries.withColumn("batch", F.lit(batch_id))
         kept_before = Running("sum", "n_kept")
-        counted = with_running(entries, ["batch"], ARRIVAL_ORDER, kept_before=kept_before)
+        counted = with_running(in_batch, ["batch"], ARRIVAL_ORDER, kept_before=kept_before)
         self._log.write(counted.withColumn("published_so_far", published), batch_id)
 
     def _published_before(self, spark: SparkSession, batch_id: int) -> int:
         """The running total at the end of the last batch that had a file."""
         for earlier in reversed(range(batch_id)):
-            (total,) = self._log.read_batch(spark, earlier).agg(F.max("published_so_far")).first()
+            entries = in_one_task_if_small(self._log.read_batch(spark, earlier))
+            (total,) = entries.agg(F.max("published_so_far")).first()
             if total is not None:
                 return total
         return 0
 
-    def _to_read(self, arrivals: DataFrame, new_names: DataFrame) -> DataFrame:
-        if self.settings.reread_downloads:
-            return last_versions(arrivals)
-        return first_versions(arrivals).join(new_names, "file_name", "left_semi")
-
-    def _assess(self, arrivals: DataFrame, new_names: DataFrame) -> DataFrame:
-        """Count the rows of each file that is to be read, and decide every file's outcome."""
-        fresh = materialize(self._to_read(arrivals, new_names))
-        version = ["file_name", *ARRIVAL_ORDER]
-        counts = self.landing.counts(fresh, self.settings.label)
-        read = fresh.select(*version).join(counts, "file_name")
-        entries = attach(arrivals, read.withColumn("outcome", F.expr(_OUTCOME)), version, "left")
-        return entries.fillna({"outcome": "ignored", "n_rows": 0, "n_kept": 0})
-
-    def _load(self, files: DataFrame, batch_id: int) -> None:
-        newest = files.orderBy(*map(F.desc, ARRIVAL_ORDER)).select("file_name").first()
-        if newest is None:
+    def _with_choice(self, batch: DataFrame) -> DataFrame:
+        """The files that have arrived, each with whether it ``is_read``."""
+        again, version = self.settings.reread_downloads, f"struct({', '.join(ARRIVAL_ORDER)})"
+        totals = with_totals(
+            batch.distinct(),
+            ["file_name"],
+            chosen=F.expr(f"{'max' if again else 'min'}(if(is_file, {version}, NULL))"),
+            is_due=F.expr(f"bool_or({again} OR NOT is_file)"),
+        )
+        is_read = F.expr(f"is_due AND {version} = chosen")
+        return totals.where("is_file").withColumn("is_read", is_read).drop("chosen", "is_due")
+
+    def _assessed(self, files: DataFrame, rows: DataFrame) -> DataFrame:
+        """Every file with its counts and its outcome."""
+        cost = F.when(F.col("is_kept"), tokens_needed(self.settings.layout.columns))
+        by_file = in_one_task_if_small(rows).groupBy("place")
+        counts = by_file.agg(
+            F.expr("count(*) n_rows"), F.expr("count_if(is_kept) n_kept"), F.sum(cost).alias("cost")
+        )
+        # Two single partitions are merged without another job, which a broadcast would take.
+        read = counts.selectExpr("*", "true AS is_read").hint("merge")
+        counted = files.join(read, ["place", "is_read"], "left")
+        return counted.fillna(0, ["n_rows", "n_kept"]).withColumn("outcome", F.expr(_OUTCOME))
+
+    def _load(self, files: DataFrame, kept: DataFrame, batch_id: int) -> None:
+        spark, settings = files.sparkSession, self.settings
+        last_place = F.max_by("place", F.struct(*ARRIVAL_ORDER))
+        n_files, cost, newest = files.agg(F.count("*"), F.sum("cost"), last_place).first()
+        if not n_files:
             return
-        settings = self.settings
-        kept = spread(self.landing.records(files, settings.label))
-        tokens = materialize(encrypt(kept, settings.key, settings.layout.columns))
-        send_id = f"{runner.stream_id(files.sparkSession)}-{batch_id}"
-        load_files(tokens, newest.file_name, settings, send_id)
+        book_tokens(spark, cost, settings)
+        tokens = encrypt(spread(kept.drop("is_kept")), settings.key, settings.layout.columns)
+        send_id = f"{runner.stream_id(spark)}-{batch_id}"
+        if n_files == 1:
+            load_tokens(tokens.drop("place"), settings, send_id=send_id)
+        else:
+            load_files(materialize(tokens), "place", newest, settings, send_id)

@@ -94,6 +94,9 @@ def test_a_large_body_lands_as_bounded_parts_that_any_reader_can_open(spark, lan
     assert all(part.startswith(header) and len(part) < 4200 for part in parts)
     assert b"".join(part.removeprefix(header) for part in parts) == LARGE_BODY
     assert spark.read.csv(landing.downloaded, header=True).count() == 2000
+    files = list(Path(landing.downloaded).rglob("part-*"))
+    assert {file.parent.name for file in files} == {"name=a.csv"}
+    assert len({file.name.split("-")[1] for file in files}) == 4
 
 
 def test_a_new_copy_replaces_the_old_but_a_failed_download_does_not(spark, landing, tmp_path):
