@@ -1,23 +1,17 @@
-"""The batch job, from downloads to the topic."""
+"""The batch job, from the landing folder to the topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from petalvault.functions.keys import require_key
-from petalvault.plans.extract import extract
 from petalvault.plans.load import LoadReport, load
 from petalvault.settings import Settings
 from petalvault.sources.landing import LandingFolder
-from petalvault.sources.scratch import materialize
 
 
-def run_batch(
-    downloads: DataFrame, chunks: DataFrame, landing: LandingFolder, settings: Settings
-) -> LoadReport:
-    """Extract, then filter, store, chart and publish all landed files as one load.
+def load_landed(spark: SparkSession, landing: LandingFolder, settings: Settings) -> LoadReport:
+    """Filter, store, chart and publish all landed files as one load.
 
     The first error stops the job. If no row has the wanted label, the stores are left empty.
     """
     require_key(settings.key)
-    extract(downloads, chunks, landing, settings.download_report_dir)
-    landed = materialize(landing.files(downloads.sparkSession))
-    return load(landing.records(landed, settings.label), settings)
+    return load(landing.records_by_place(landing.files(spark), settings.label), settings)

@@ -6,11 +6,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from petalvault.functions.keys import require_key
-from petalvault.plans.batch import run_batch
+from petalvault.plans.batch import load_landed
 from petalvault.plans.extract import ExtractReport, extract
 from petalvault.plans.load import LoadReport
+from petalvault.plans.resume import ResumableExtract, TransferReport
 from petalvault.settings import Settings
 from petalvault.sources.landing import LandingFolder
+from petalvault.sources.remote import Remote
 from petalvault.sources.warehouse import preview
 from petalvault.streaming.consumer import Replay, consume
 from petalvault.streaming.watcher import Watcher
@@ -30,11 +32,14 @@ class FullRun:
 
 @dataclass(frozen=True)
 class Launcher:
-    """Runs the jobs of one deployment. ``fetch`` returns fresh downloads and their chunks."""
+    """Runs the jobs of one deployment.
+
+    ``fetch`` returns either fresh downloads and their chunks, or a remote to fetch in ranges.
+    """
 
     spark: SparkSession
     settings: Settings
-    fetch: Callable[[], tuple[DataFrame, ...]]
+    fetch: Callable[[], tuple[DataFrame, ...] | Remote]
 
     def run(self, mode: str) -> object:
         """Run one of ``MODES`` to its end, and return what it gives."""
@@ -49,7 +54,8 @@ class Launcher:
     def batch(self) -> LoadReport:
         """Download, load and publish once. Without a key, nothing is even downloaded."""
         require_key(self.settings.key)
-        return run_batch(*self.fetch(), self.landing(), self.settings)
+        self.extract()
+        return load_landed(self.spark, self.landing(), self.settings)
 
     def stream(self) -> Watcher:
         """Reset, land the sources again, and let the watcher handle them as new files."""
@@ -60,9 +66,12 @@ class Launcher:
         watcher.catch_up(self.spark)
         return watcher
 
-    def extract(self) -> ExtractReport:
+    def extract(self) -> ExtractReport | TransferReport:
         """Download into the landing folder, where a running watcher will find the files."""
-        return extract(*self.fetch(), self.landing(), self.settings.download_report_dir)
+        fetched = self.fetch()
+        if isinstance(fetched, Remote):
+            return ResumableExtract(self.landing(), self.settings.range_bytes).run(fetched)
+        return extract(*fetched, self.landing(), self.settings.download_report_dir)
 
     def preview(self) -> list[Row]:
         """Five rows of the table, still encrypted."""

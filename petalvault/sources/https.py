@@ -11,7 +11,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from itertools import count, islice
 
 import pyarrow as pa
@@ -29,9 +29,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 30
 CHUNK_BYTES = 8192
+TASKS_PER_CORE = 4
+# What a bad address, a bad connection or a bad answer raises.
+FAILURES = (OSError, HTTPException, ValueError)
 
 _CHUNKS_PER_BATCH = 512
-_TASKS_PER_CORE = 4
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 # A request gives one row per chunk, then one row without a chunk that says how it ended.
@@ -112,7 +114,7 @@ def fetch(
     wire = materialize(
         requests.where(is_https(F.col("url")))
         .select("download_id", "url")
-        .repartition(_TASKS_PER_CORE * task_count(requests), "download_id")
+        .repartition(TASKS_PER_CORE * task_count(requests), "download_id")
         .mapInArrow(download_all, from_arrow_schema(_WIRE_SCHEMA))
     )
     is_chunk = F.col("chunk_no").isNotNull()
@@ -121,20 +123,35 @@ def fetch(
     return requests.join(answers, "download_id", "left"), chunks
 
 
+def address_of(url: str) -> str:
+    """The URL with what a request cannot carry, such as spaces, percent-encoded."""
+    return urllib.parse.quote(url, safe=_URL_PUNCTUATION)
+
+
+def declared_length(response: HTTPResponse) -> int | None:
+    """The length that the server has given for the body, if any."""
+    declared = re.fullmatch(r" *[0-9]{1,18} *", response.headers.get("Content-Length", ""))
+    return int(declared[0]) if declared else None
+
+
+def problem_of(failure: Exception) -> str:
+    """A failure as it is reported."""
+    return f"{type(failure).__name__}: {failure}"
+
+
 def _download(client: urllib.request.OpenerDirector, url: str, timeout: float) -> Iterator[dict]:
     try:
-        address = urllib.parse.quote(url, safe=_URL_PUNCTUATION)
+        address = address_of(url)
         with client.open(address, timeout=timeout) as response:
             for chunk_no in count():
                 chunk = response.read(CHUNK_BYTES)
                 if not chunk:
                     break
                 yield {"chunk_no": chunk_no, "chunk_bytes": chunk}
-            declared = re.fullmatch(r" *[0-9]{1,18} *", response.headers.get("Content-Length", ""))
             yield {
                 "redirect_url": None if response.url == address else response.url,
                 "http_status": response.status,
-                "content_length": int(declared[0]) if declared else None,
+                "content_length": declared_length(response),
             }
     except InsecureRedirectError as error:
         yield {"redirect_url": error.target, "error": str(error)}
@@ -142,5 +159,5 @@ def _download(client: urllib.request.OpenerDirector, url: str, timeout: float) -
         # A redirect that leads nowhere has a status below 400, which would pass for a success.
         error.close()
         yield {"http_status": error.code if error.code >= 400 else None, "error": str(error)}
-    except (OSError, HTTPException, ValueError) as error:
-        yield {"error": f"{type(error).__name__}: {error}"}
+    except FAILURES as error:
+        yield {"error": problem_of(error)}
