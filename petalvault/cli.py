@@ -4,26 +4,31 @@ import argparse
 import logging
 import os
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petalvault.functions.keys import Key
+from petalvault.functions.keys import Key, KeyRing
 from petalvault.layout import DEFAULT_LABEL, FLOWERS, Layout
 from petalvault.operators.sizing import reusable
 from petalvault.plans.charts import refresh_charts
 from petalvault.plans.launcher import Launcher
 from petalvault.plans.publish import publish_table
 from petalvault.plans.reload import reload_files
+from petalvault.plans.rollover import RollingTable
 from petalvault.plans.rotation import rotate
 from petalvault.queries.index import all_queries
 from petalvault.session import build_session
 from petalvault.settings import DEFAULT_DATABASE, DEFAULT_TABLE, DEFAULT_TOPIC, Charts, Settings
 from petalvault.sources import https
+from petalvault.sources.https_ranges import HttpsRemote
+from petalvault.sources.remote import RecordedRemote, Remote
 from petalvault.sources.snapshot import read_tables
 from petalvault.sources.topic import FolderTopic, KafkaTopic
 from petalvault.sources.warehouse import Table
 from petalvault.streaming.archive import Archive
-from petalvault.streaming.consumer import consume
+from petalvault.streaming.consumer import consume, move_to_time
 from petalvault.streaming.drop_folder import DropFolderWatcher
 
 Options = argparse.Namespace
@@ -35,10 +40,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Check the settings and the key, and only then start Spark and run the command."""
     parser = _parser(os.environ)
     options = parser.parse_args(argv)
-    if options.command == "consumer" and options.commit and options.group is None:
-        parser.error("--commit needs --group")
+    saves_positions = options.command == "consumer" and (options.commit or options.from_time)
+    if saves_positions and options.group is None:
+        parser.error("--commit and --from-time need --group")
     try:
         settings = None if options.command == "query" else _settings(options, os.environ)
+        if options.command in ("append", "key-budget"):
+            options.ring = _ring(settings, os.environ)
     except ValueError as problem:
         parser.error(str(problem))
     logging.basicConfig(format="%(name)s: %(message)s")
@@ -124,6 +132,8 @@ def _preview(launcher: Launcher, options: Options) -> None:
 def _consumer(launcher: Launcher, options: Options) -> None:
     """write a line for each of the topic's records, or those a group has not read, until stopped"""
     spark, settings = launcher.spark, launcher.settings
+    if options.from_time:
+        move_to_time(spark, settings.topic, options.group, options.from_time)
     replay = consume(
         spark,
         settings.topic,
@@ -132,6 +142,7 @@ def _consumer(launcher: Launcher, options: Options) -> None:
         group=options.group,
         commit=options.commit,
         strict=options.strict,
+        batch_limit=options.batch_limit,
         interval=None if options.once else settings.trigger_interval,
         echo=print if options.echo else None,
     )
@@ -159,6 +170,22 @@ def _rotate_key(launcher: Launcher, options: Options) -> None:
     new_table.replace(split.accepted)
 
 
+def _append(launcher: Launcher, options: Options) -> None:
+    """add Parquet rows to a growing table, under AES_KEY and then each of AES_NEXT_KEYS in turn"""
+    settings = launcher.settings
+    table = replace(settings.table, name=options.to_table)
+    columns = settings.layout.columns
+    rows = launcher.spark.read.parquet(options.rows).select(options.id_column, *columns)
+    RollingTable(table, options.ring, settings.ledger).append(rows, options.id_column, columns)
+
+
+def _key_budget(launcher: Launcher, options: Options) -> None:
+    """show how many tokens AES_KEY and each of AES_NEXT_KEYS have made"""
+    spent = launcher.settings.ledger.spent(launcher.spark)
+    for key_id in options.ring.ids:
+        print(f"key {key_id}: {spent[key_id]} of {options.ring.budget} tokens")
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     result = all_queries()[options.name](spark, options.snapshot)
     if options.save:
@@ -167,11 +194,29 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show()
 
 
-def _fetch(spark: SparkSession, options: Options) -> tuple[DataFrame, ...]:
+def _fetch(spark: SparkSession, options: Options) -> tuple[DataFrame, ...] | Remote:
     if options.recorded:
-        return read_tables(spark, options.recorded, "downloads", "download_chunks")
+        recorded = read_tables(spark, options.recorded, "downloads", "download_chunks")
+        return RecordedRemote.at_last(*recorded) if options.resumable else recorded
     urls = options.url or spark.read.text(options.url_list).toDF("url").where("url <> ''")
-    return https.fetch(https.requests_for(spark, urls))
+    requests = https.requests_for(spark, urls)
+    return HttpsRemote(requests) if options.resumable else https.fetch(requests)
+
+
+def _ring(settings: Settings, environment: Mapping[str, str]) -> KeyRing:
+    following = map(Key.from_hex, environment.get("AES_NEXT_KEYS", "").split())
+    return KeyRing((settings.key, *following), settings.token_budget)
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
 
 
 def _settings(options: Options, environment: Mapping[str, str]) -> Settings:
@@ -195,6 +240,8 @@ def _settings(options: Options, environment: Mapping[str, str]) -> Settings:
         files_per_trigger=options.files_per_trigger or None,
         trigger_interval=options.interval,
         reread_downloads=options.reread_downloads,
+        range_bytes=options.range_bytes,
+        token_budget=options.token_budget,
         **{name: path for name in folders if (path := getattr(options, name))},
     )
 
@@ -224,6 +271,9 @@ def _deployment_options(environment: Mapping[str, str]) -> argparse.ArgumentPars
     add("--files-per-trigger", type=int, default=Settings.files_per_trigger, help="0 is no limit")
     add("--interval", default=Settings.trigger_interval)
     add("--reread-downloads", action="store_true", help="load a name again if it is fetched again")
+    add = parser.add_argument_group("limits").add_argument
+    add("--range-bytes", type=_positive, default=Settings.range_bytes, help="for --resumable")
+    add("--token-budget", type=int, default=Settings.token_budget, help="per key, over all runs")
     return parser
 
 
@@ -239,8 +289,9 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     fetching = (_all, _batch, _stream, _extract)
     following = (_watch, _watch_folder, _consumer, _archive)
+    others = (_reload, _charts, _publish, _preview, _rotate_key, _append, _key_budget)
     jobs = {}
-    for run in (*fetching, *following, _reload, _charts, _publish, _preview, _rotate_key):
+    for run in (*fetching, *following, *others):
         name = run.__name__.strip("_").replace("_", "-")
         jobs[run] = commands.add_parser(name, parents=shared, help=run.__doc__)
         jobs[run].set_defaults(run=run)
@@ -249,6 +300,8 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
         add("--url", action="append", help="an HTTPS address of a headerless CSV; repeatable")
         add("--url-list", metavar="PATH", help="a text file with one address per line")
         add("--recorded", metavar="SNAPSHOT", help="replay a snapshot's downloads instead")
+        add = jobs[run].add_argument
+        add("--resumable", action="store_true", help="fetch in parallel ranges, and keep them")
     for run in following:
         jobs[run].add_argument("--once", action="store_true", help="stop when nothing is waiting")
     for run in (_publish, _consumer):
@@ -261,7 +314,13 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     group = environment.get("KAFKA_GROUP_ID") or None
     add("--group", default=group, help="resume from the positions that this group has saved")
     add("--commit", action="store_true", help="save the group's positions while reading")
+    add("--from-time", type=_instant, metavar="ISO", help="first move the group there; UTC if bare")
+    add("--batch-limit", type=_positive, metavar="N", help="the most messages in one batch")
     jobs[_rotate_key].add_argument("--new-table", required=True)
+    add = jobs[_append].add_argument
+    add("rows", metavar="PARQUET")
+    add("--to-table", required=True)
+    add("--id-column", default="row_id", help="is stored in the clear")
 
     query = commands.add_parser("query", parents=[session], help="run a query on a snapshot")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
