@@ -1,49 +1,62 @@
-"""Finding benchmark items in training documents: shared n-grams seed, local alignment decides.
+"""Finding benchmark items in training documents: rare n-grams seed, local alignment decides.
 
-Words are compared regardless of case, Unicode form and punctuation. An alignment gains 2 for a
-matching word and loses 1 for a changed, added or missing one.
+Words are compared regardless of case, Unicode form and punctuation, and in scripts without spaces
+every character is a word. An alignment gains 2 for a matching word and loses 1 for a changed, added
+or missing one.
+
+Spark finds the items' templates and chooses their seeds. The seeds are then joined to the documents
+map side, a block of the benchmark at a time, so no document is shuffled.
 """
 
+import re
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalvault.llm import arrays
 from petalvault.llm.arrays import Batches
-from petalvault.llm.corpus import keyed_texts, stored, stored_result, utf8, without_keys
+from petalvault.llm.corpus import keyed_texts, map_texts, stored, stored_result, utf8, without_keys
+from petalvault.llm.seed_search import MATCH, ROTATIONS, SHAPES, Targets
 from petalvault.llm.units import Words, fold
 
-_MATCH, _EDIT = 2, 1
-_FILTER_BITS_PER_GRAM, _MOST_FILTER_BITS = 4096, 1 << 28
-# With fewer seeds than this one hit is enough for an item to be aligned; otherwise it takes two.
-_FEW_SEEDS = 6
+# Of the sixteen seeds that begin in a stretch of four words, the six rarest are kept.
+_STRETCH_WORDS, _SEEDS_PER_STRETCH = 4, 6
+# Stands for a word that is to match nothing.
+_BLANK = 0
+# One character of Thai, Lao, Myanmar, Khmer, kana or Han, in UTF-8.
+_UNSPACED = re.compile(
+    rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9].|\xf0[\xa0-\xb2].).", re.DOTALL
+)
+_FOUND = ("target", "score", "start", "end")
 
 
 @dataclass(frozen=True)
 class Rules:
-    """What seeds a comparison, and what counts as a copy.
+    """What counts as a copy, and how much of the benchmark is looked for at a time.
+
+    A passage is a copy if it scores ``min_similarity`` of what the item itself would. It must also
+    score as much as ``least_words`` in a row, or be the whole item. An item of fewer than
+    ``min_item_words`` turns up by chance, so its copies are the documents that hold nothing else.
 
-    A passage is a copy if it scores ``min_similarity`` of what the item itself would, or as much as
-    ``enough_words`` in a row. It must score as much as ``least_words`` in a row, or be the whole
-    item. An item of fewer than ``min_item_words`` cannot be told from chance and is not looked for.
+    A passage is also a copy, as an excerpt, if it scores as much as ``enough_words`` in a row. Only
+    here do templates not count: runs of ``least_words`` that over ``template_items`` items share.
+    For these two lengths, two characters of a script without spaces make a word.
 
-    Seeds are all the item's n-grams of ``seed_words``, apart from a template's: those that more
-    than ``template_items`` items share, unless the item has no others. How often the corpus has an
-    n-gram plays no part, since a leak makes its own n-grams common. So a document is judged the
-    same whatever the other documents hold.
+    The documents are read once for every ``block_words`` of the benchmark, and a block takes about
+    64 bytes a word in each task. A document is judged the same whatever the others hold.
     """
 
     min_similarity: float = 0.5
     enough_words: int = 13
     least_words: int = 8
     min_item_words: int = 5
-    seed_words: int = 3
     template_items: int = 20
+    block_words: int = 1 << 20
 
 
 def find_copies(documents: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -86,150 +99,151 @@ def drop_contaminated(
     return without_keys(documents, find_copies(documents, benchmark, rules))
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The score, start and end in ``passage`` of the best local alignment (Smith and Waterman)."""
-    score, item_end, end = _best_cell(item, passage)
-    _, _, length = _best_cell(item[:item_end][::-1], passage[:end][::-1])
-    return score, end - length, end
-
-
-def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The highest score of the table and where it is. Only one row is held at a time."""
-    gaps = _EDIT * np.arange(len(passage) + 1)
-    row, best = np.zeros_like(gaps), (0, 0, 0)
-    for depth, word in enumerate(item, 1):
-        diagonal = row[:-1] + np.where(passage == word, _MATCH, -_EDIT)
-        row[1:] = np.maximum(np.maximum(diagonal, row[1:] - _EDIT), 0)
-        row = np.maximum.accumulate(row + gaps) - gaps
-        column = int(row.argmax())
-        if row[column] > best[0]:
-            best = int(row[column]), depth, column
-    return best
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of the texts as they are compared, and where each text begins."""
+    folded = pa.array(map(fold, texts), pa.binary())
+    if arrays.flat_bytes(folded)[0].max(initial=0) >= 0xE0:
+        folded = pa.array([_UNSPACED.sub(rb" \g<0> ", text) for text in folded.to_pylist()])
+    words = Words(folded)
+    return words.hashes().view(np.int64), words.offsets
 
 
 def _copies(texts: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
-    named = benchmark.select("item_id", F.xxhash64(utf8()).alias("item"), utf8().alias("text"))
-    items = named.drop("item_id").distinct()
-    items = items.mapInArrow(
-        partial(_read_items, rules), "item long, words array<long>, grams array<long>"
+    given = benchmark.select("item_id", utf8().alias("text"))
+    read = map_texts(given, _read_items, "read struct<words array<long>, characters long>")
+    named = read.select("item_id", "read.*", F.xxhash64("read.words").alias("item"))
+    named = stored(named.where(F.size("words") > 0).distinct())
+    items = _with_thresholds(named.drop("item_id").distinct(), rules)
+    items = stored(_with_templates(items, rules))
+    targets = stored(_targets(items, rules))
+    seeds = stored(_seeds(targets))
+
+    (n_words,) = targets.agg(F.zeroifnull(F.sum(F.size("words")))).first()
+    n_blocks = n_words // rules.block_words + 1
+    in_blocks = (F.pmod("target", F.lit(n_blocks)) == block for block in range(n_blocks))
+    searches = (_search(texts, targets.where(own), seeds.where(own)) for own in in_blocks)
+    found = reduce(DataFrame.union, searches)
+
+    # A copy of a template is one of every item of which it makes up enough.
+    ways = "stack(2, item, 0D, xxhash64(template, true), whole) AS (target, needed)"
+    members = stored(items.selectExpr("item", "size(words) AS size", ways))
+    copies = found.join(members, "target").where(F.col("score") >= F.col("needed"))
+    best = F.min(F.struct((-F.col("score")).alias("rank"), "start", "end", "score")).alias("best")
+    copies = copies.groupBy("key", "item", "size").agg(best).select("key", "item", "size", "best.*")
+    copies = stored(copies.withColumn("similarity", F.col("score") / (MATCH * F.col("size"))))
+    return copies.join(named.select("item", "item_id"), "item")
+
+
+def _read_items(texts: list[bytes]) -> list[tuple[np.ndarray, int]]:
+    words, offsets = hashed_words(texts)
+    characters = [len(_UNSPACED.findall(fold(text))) for text in texts]
+    return list(zip(np.split(words, offsets[1:-1]), characters, strict=True))
+
+
+def _with_thresholds(items: DataFrame, rules: Rules) -> DataFrame:
+    """Add the scores of a ``whole`` copy and of an ``excerpt``."""
+    size = F.size("words")
+    units_per_word = 1 + F.col("characters") / size
+    least = F.least(size, units_per_word * rules.least_words)
+    return items.select(
+        "item",
+        "words",
+        (MATCH * F.greatest(size * rules.min_similarity, least)).alias("whole"),
+        (MATCH * F.greatest(units_per_word * rules.enough_words, least)).alias("excerpt"),
     )
-    items = stored(items.where(F.size("words") >= rules.min_item_words))
-    grams = items.select("item", F.posexplode("grams").alias("item_place", "gram"))
 
-    sieve = texts.sparkSession.sparkContext.broadcast(_bit_filter(grams))
-    key = f"key {texts.schema['key'].dataType.simpleString()}"
-    hits = stored(texts.mapInArrow(partial(_hits, rules, sieve), f"{key}, place long, gram long"))
-    seeds = stored(_seeds(grams, rules))
-
-    # Hits of one copy agree on about where in the document the item would begin.
-    origins = F.array_sort(F.collect_list(F.col("place") - F.col("item_place"))).alias("origins")
-    candidates = (
-        hits.join(seeds, "gram")
-        .groupBy("key", "item", "hits_needed")
-        .agg(origins)
-        .where(F.size("origins") >= F.col("hits_needed"))
-        .join(items, "item")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("item", "words", "origins", "hits_needed")).alias("items"))
-    )
-    aligned = texts.join(candidates, "key").mapInArrow(
-        _alignments, f"{key}, item long, item_words long, score long, start long, end long"
+
+def _with_templates(items: DataFrame, rules: Rules) -> DataFrame:
+    """Add an item's ``own`` words and its ``template``, each blank where the other is not."""
+    length = rules.least_words
+    runs = F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, length)))
+    placed = items.select("item", F.size("words").alias("size"), F.posexplode(runs))
+    placed = stored(placed.where(F.col("pos") + length <= F.col("size")))
+    holders = placed.groupBy("col").agg(F.count_distinct("item").alias("holders"))
+    shared = placed.join(stored(holders.where(F.col("holders") > rules.template_items)), "col")
+    starts = shared.groupBy("item").agg(F.collect_list("pos").alias("starts"))
+
+    def apart(words: list[int], starts: list[int] | None) -> tuple[list[int], list[int]]:
+        firsts = np.array([] if starts is None else starts, np.int64)
+        is_shared = arrays.covered(len(words), firsts, firsts + length)
+        template = np.trim_zeros(np.where(is_shared, words, _BLANK))
+        return np.where(is_shared, _BLANK, words).tolist(), template.tolist()
+
+    parts = F.udf(apart, "own array<long>, template array<long>", useArrow=True)("words", "starts")
+    split = items.join(starts, "item", "left").withColumn("parts", parts)
+    return split.select(*items.columns, "parts.*")
+
+
+def _targets(items: DataFrame, rules: Rules) -> DataFrame:
+    """The items, and once each template that is by itself a copy of one of them."""
+    short = (F.size("words") < rules.min_item_words).alias("short")
+    singles = items.select(F.col("item").alias("target"), "words", "own", "whole", "excerpt", short)
+    templates = (
+        items.where(_full_score("template") >= F.col("whole"))
+        .groupBy("template")
+        .agg(F.min("whole").alias("whole"))
+        .selectExpr("xxhash64(template, true)", "template", "template", "whole", "whole", "false")
     )
-    size = F.col("item_words")
-    share = F.least(size * rules.min_similarity, F.lit(rules.enough_words))
-    needed = F.greatest(share, F.least(size, F.lit(rules.least_words)))
-    copies = aligned.where(F.col("score") >= _MATCH * needed).distinct()
-    copies = copies.withColumn("similarity", F.col("score") / (_MATCH * size))
-    return copies.join(stored(named.select("item", "item_id").distinct()), "item")
+    # The least copy has as many matching words as half its score, and so lies across several
+    # stretches. One hit for each of those, and half that length, leave room for its edits.
+    matching = F.least("whole", _full_score("own"), F.lit(MATCH * rules.enough_words)) / MATCH
+    hits = F.greatest(F.floor(matching / _STRETCH_WORDS), F.lit(1))
+    return singles.union(templates).withColumns({"hits": hits, "span": matching / 2})
+
 
+def _full_score(words: str) -> Column:
+    return MATCH * F.size(F.array_remove(words, _BLANK))
 
-def _seeds(grams: DataFrame, rules: Rules) -> DataFrame:
-    """The n-grams of each item that are its own, and not part of a template.
 
-    An n-gram that an item repeats seeds it once, from its first place. That misplaces the item by
-    less than its length, which the aligned passage allows for, and periodic text multiplies no hit.
+def _seeds(targets: DataFrame) -> DataFrame:
+    """The rarest seeds in every stretch of each target, so that any excerpt has some.
+
+    A seed is as rare as its words are in the benchmark. The corpus cannot be the measure, since a
+    leak makes its own words common. A seed that a target repeats counts at its first place, so
+    periodic text multiplies no hit.
     """
-    sharing = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    in_item = Window.partitionBy("item")
-    own = F.col("items") <= F.greatest(F.min("items").over(in_item), F.lit(rules.template_items))
-    hits_needed = F.when(F.count("*").over(in_item) < _FEW_SEEDS, 1).otherwise(2)
+    words = targets.where("NOT short").select("target", F.posexplode("own").alias("place", "word"))
+    counts = stored(words.where(F.col("word") != _BLANK).groupBy("word").count())
+    in_order = Window.partitionBy("target").orderBy("place")
+    distances = sorted({distance for shape in SHAPES for distance in shape})
+    ahead = {f"at_{n}": F.lead(F.struct("word", "count"), n).over(in_order) for n in distances}
+    shapes = [
+        F.expr(
+            f"struct(word ^ {_rotated(f'at_{second}.word', ROTATIONS[0])}"
+            f" ^ {_rotated(f'at_{third}.word', ROTATIONS[1])} AS seed,"
+            f" 1D * count * at_{second}.count * at_{third}.count AS commonness)"
+        )
+        for second, third in SHAPES
+    ]
+    stretch = Window.partitionBy("target", F.expr(f"place DIV {_STRETCH_WORDS}"))
     return (
-        grams.join(stored(sharing), "gram")
-        .withColumn("own", own)
-        .where("own")
-        .select("gram", "item", "item_place", hits_needed.alias("hits_needed"))
-        .groupBy("item", "gram", "hits_needed")
-        .agg(F.min("item_place").alias("item_place"))
+        words.join(counts, "word", "left")
+        .withColumns(ahead)
+        .select("target", "place", F.inline(F.array(*shapes)))
+        .where(F.col("commonness").isNotNull())
+        .withColumn("rank", F.dense_rank().over(stretch.orderBy("commonness", "seed")))
+        .where(F.col("rank") <= _SEEDS_PER_STRETCH)
+        .groupBy("target", "seed")
+        .agg(F.min("place").alias("place"))
     )
 
 
-def _bit_filter(grams: DataFrame) -> np.ndarray:
-    """At most 32 MiB of bits that every n-gram of the benchmark passes, and few others do."""
-    bits = min(1 << (grams.count() * _FILTER_BITS_PER_GRAM + 63).bit_length(), _MOST_FILTER_BITS)
-    slot = F.shiftright(F.col("gram").bitwiseAND(bits - 1), 6).alias("slot")
-    set_bits = F.bit_or(F.expr("shiftleft(1L, int(gram & 63))")).alias("bits")
-    slots = grams.groupBy(slot).agg(set_bits).toArrow()
-    sieve = np.zeros(bits // 64, np.int64)
-    sieve[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
-    return sieve
+def _rotated(word: str, bits: int) -> str:
+    return f"(shiftleft({word}, {bits}) | shiftrightunsigned({word}, {64 - bits}))"
 
 
-def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(pa.array(map(fold, batch["text"].to_pylist()), pa.binary()))
-    return words.hashes(), words.offsets
-
-
-def _read_items(rules: Rules, batches: Batches) -> Batches:
-    longs = pa.list_(pa.int64())
-    for batch in arrays.slices(batches):
-        hashes, offsets = _word_hashes(batch)
-        items = np.split(hashes, offsets[1:-1])
-        grams = [arrays.gram_hashes(words, rules.seed_words) for words in items]
-        yield pa.record_batch(
-            {
-                "item": batch["item"],
-                "words": pa.array([values.view(np.int64) for values in items], longs),
-                "grams": pa.array([values.view(np.int64) for values in grams], longs),
-            }
-        )
-
-
-def _hits(rules: Rules, sieve: Broadcast, batches: Batches) -> Batches:
-    for batch in arrays.slices(batches):
-        hashes, offsets = _word_hashes(batch)
-        grams = arrays.gram_hashes(hashes, rules.seed_words).view(np.int64)
-        slots = sieve.value[(grams >> 6) & (len(sieve.value) - 1)]
-        places = np.flatnonzero(slots >> (grams & 63) & 1)
-        rows = arrays.rows_at(offsets, places)
-        whole = places + rules.seed_words <= offsets[rows + 1]
-        places, rows = places[whole], rows[whole]
-        yield pa.record_batch(
-            {"key": batch["key"].take(rows), "place": places - offsets[rows], "gram": grams[places]}
-        )
+def _search(texts: DataFrame, targets: DataFrame, seeds: DataFrame) -> DataFrame:
+    """One pass over the documents. Its result is stored, and its block is then let go."""
+    block = texts.sparkSession.sparkContext.broadcast(Targets(targets.toArrow(), seeds.toArrow()))
+    key = f"key {texts.schema['key'].dataType.simpleString()}"
+    schema = ", ".join([key, *[f"{name} long" for name in _FOUND]])
+    found = stored(texts.mapInArrow(partial(_search_batches, block), schema))
+    block.unpersist()
+    return found
 
 
-def _alignments(batches: Batches) -> Batches:
-    names = ("item", "item_words", "score", "start", "end")
+def _search_batches(block: Broadcast, batches: Batches) -> Batches:
     for batch in arrays.slices(batches):
-        hashes, offsets = _word_hashes(batch)
-        documents = np.split(hashes.view(np.int64), offsets[1:-1])
-        found = [
-            (row, item["item"], len(item["words"]), *_best_copy(item, documents[row]))
-            for row, items in enumerate(batch["items"].to_pylist())
-            for item in items
-        ]
-        rows, *columns = np.array(found, np.int64).T
-        yield pa.record_batch([batch["key"].take(rows), *columns], ["key", *names])
-
-
-def _best_copy(item: dict, document: np.ndarray) -> tuple[int, int, int]:
-    """Align the item with the passage around each cluster of its hits."""
-    words, origins = np.array(item["words"]), np.array(item["origins"])
-    best = (0, 0, 0)
-    for cluster in np.split(origins, np.flatnonzero(np.diff(origins) > len(words)) + 1):
-        if len(cluster) >= item["hits_needed"]:
-            first = max(cluster[0] - len(words), 0)
-            score, start, end = align(words, document[first : cluster[-1] + 2 * len(words)])
-            if score > best[0]:
-                best = score, first + start, first + end
-    return best
+        if found := list(block.value.copies(*hashed_words(batch["text"].to_pylist()))):
+            rows, *columns = np.array(found, np.int64).T
+            yield pa.record_batch([batch["key"].take(rows), *columns], ["key", *_FOUND])

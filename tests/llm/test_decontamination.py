@@ -1,12 +1,15 @@
 """The benchmark items here are made up."""
 
+import random
 import unicodedata
+from itertools import product
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from petalvault.llm.decontamination import align, contamination, find_copies
+from petalvault.llm.decontamination import Rules, contamination, find_copies
+from petalvault.llm.seed_search import align
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support.frames import assert_same_rows, frame, tuples
 
@@ -70,6 +73,61 @@ def test_an_item_that_leaked_everywhere_is_still_found_and_a_template_is_not(spa
     assert_same_rows(found.select("doc_id", "item_id"), expected)
 
 
+def randomly_edited(words, rate, draw):
+    for word in words:
+        other = prose(draw.random(), 1, vocabulary=300)
+        yield from draw.choice([[other], [], [word, other]]) if draw.random() < rate else [word]
+
+
+def test_seeds_find_nearly_all_that_aligning_every_pair_finds(spark):
+    draw = random.Random(0)
+    items = [(n, prose(500 + n, draw.randint(8, 60), vocabulary=300)) for n in range(12)]
+    rows = []
+    for n in range(240):
+        copy = randomly_edited(items[n % 12][1].split(), draw.uniform(0.1, 0.6), draw)
+        rows.append((n, " ".join([prose(n, 4), *copy, prose(-n, 4)])))
+    expected = set()
+    for (item_id, item), (doc_id, text) in product(items, rows):
+        size, score = len(item.split()), cell_by_cell(item.split(), text.split())
+        if score >= 2 * max(min(size / 2, 13), 8):
+            expected.add((doc_id, item_id, score))
+    found = find_copies(documents(spark, rows), frame(spark, items, ITEMS), Rules(block_words=200))
+    found = set(tuples(found.select("doc_id", "item_id", "score")))
+    assert found <= expected
+    assert len(found) >= 0.95 * len(expected) > 120
+
+
+def test_a_passage_is_found_however_many_items_share_it(spark):
+    passages = {count: prose(600 + count, 60) for count in (20, 21, 300)}
+    items = [
+        (1000 * count + n, f"{passage} {prose(1000 * count + n, 100 if n == 0 else 6)}")
+        for count, passage in passages.items()
+        for n in range(count)
+    ]
+    rows = [(count, inside(count, passage)) for count, passage in passages.items()]
+    result = contamination(documents(spark, rows), frame(spark, items, ITEMS))
+    assert_same_rows(
+        result.select("doc_id", "n_items", "similarity"),
+        [(20, 20, 60 / 66), (21, 20, 60 / 66), (300, 299, 60 / 66)],
+    )
+
+
+def test_short_unspaced_and_densely_edited_items_are_found(spark):
+    chinese = "下列哪一种花的花瓣最长，并且只在清晨的山谷里开放？请说明你的理由和观察方法"
+    texts = [
+        chinese,
+        f"昨天的考题是{chinese.replace('清晨', '傍晚')}大家都答错了",
+        edited(QUESTION, 3),
+        inside(3, edited(LONG_ITEM, 2)),
+        "Too short?",
+        "请说明你的理由和观察方法",
+        "not too short",
+    ]
+    items = [(1, chinese), (2, QUESTION), (3, LONG_ITEM), (4, "too short")]
+    found = find_copies(documents(spark, list(enumerate(texts))), frame(spark, items, ITEMS))
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, 1), (1, 1), (2, 2), (3, 3), (4, 4)])
+
+
 def test_an_excerpt_that_many_documents_share_is_found_in_each(spark):
     items = [(n, prose(400 + n, 60)) for n in range(4)]
     cuts = [slice(13), slice(20, 33), slice(-13, None), slice(10, 33)]
