@@ -1,11 +1,8 @@
 """The main text of web pages, found from how text is distributed over blocks of lines."""
 
-import re
 from collections import Counter
-from enum import IntEnum
 from functools import partial
-from html.parser import HTMLParser
-from itertools import count
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -14,44 +11,9 @@ from pyspark.sql import DataFrame
 from petalvault.functions.columns import named
 from petalvault.llm import arrays
 from petalvault.llm.corpus import map_texts, utf8
+from petalvault.llm.markup import Line, Part, Stripper
 
-# Elements without content, those that end a line, and those that also set their content apart.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = frozenset("article aside body div footer form header main nav section table".split())
-_BLOCKS = _CONTAINERS | frozenset(
-    "address blockquote caption center dd details dl dt fieldset figcaption figure "
-    "h1 h2 h3 h4 h5 h6 hr li menu ol p pre summary td th tr ul".split()
-)
-# Elements whose end tag may be left out, and the lists and tables in which they may nest.
-_CLOSED_BY = {
-    "a": ("a",),
-    "li": ("li",),
-    "dd": ("dd", "dt"),
-    "dt": ("dd", "dt"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("tr",),
-}
-_SCOPES = frozenset("dl menu ol table ul".split())
-# Elements that hold no prose, elements around an article, and the class, id or role of such parts.
-_NO_PROSE = frozenset(
-    "audio button canvas dialog iframe label noscript object script select style svg template "
-    "textarea title video".split()
-)
-_FURNITURE = frozenset("aside footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe".split()
-)
-# The signs of furniture that are also found on an element around the whole page.
-_WRAPPER_SIGNS = frozenset("ads footer form header menu nav navbar navigation sidebar".split())
-# Classes such as "has-sidebar" describe the layout around an element, not the element.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
-# Python refuses to read numbers of thousands of digits.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_OUT_OF_FOCUS = 1 / 32
 
 
 def extract_text(pages: DataFrame, window: int = 3, surge: int = 120) -> DataFrame:
@@ -75,242 +37,114 @@ def main_text(html: str, window: int = 3, surge: int = 120) -> str:
     """The blocks of a page's article in order, with tidied white space and a blank line between.
 
     The page is stripped to one line per block, with a blank line for each container that must be
-    left or entered to get from one to the next. Text outside links is then summed over each
-    ``window`` consecutive lines. Where that sum surges to ``surge`` characters, or to its peak on a
-    shorter page, the text is kept from the foot of the rise to where the sum dives to zero.
+    left or entered to get from one to the next. A line weighs its text outside links, or a small
+    part of that if the page declares its article to be elsewhere. The weights are summed over each
+    ``window`` consecutive lines. Where that sum surges to ``surge``, or to its peak on a shorter
+    page, the text is kept from the foot of the rise to where the sum dives to zero.
 
     Some sites wrap the whole page in a form, or in a class such as ``sidebar-left``. Where nothing
     else surges, an element of that kind is opened if it holds a headline and most of the prose.
     """
-    stripper = _Stripper()
+    stripper = Stripper()
     lines = stripper.lines_of(html)
-    runs = _article_runs(lines, window, surge)
+    runs = _runs(_slots(lines, window, surge), window)
     found = _peak(runs) >= surge or any(line.part for line in lines)
     if not found and (wrappers := stripper.wrappers()):
-        inside = _article_runs(_Stripper(wrappers).lines_of(html), window, surge)
+        inside = _runs(_slots(Stripper(wrappers).lines_of(html), window, surge), window)
         runs = inside if _peak(inside) >= surge else runs
     level = min(surge, _peak(runs))
-    kept = (run for run in runs if run.peak >= level or (run.part and run.has_headline))
-    return "\n\n".join(line.text for run in kept for line in run.lines)
+    kept = (_trimmed(run, surge) for run in runs if run.peak >= level)
+    return "\n\n".join(slot.line.text for slots in kept for slot in slots if slot.line)
 
 
-class _Part(IntEnum):
-    """What a page declares some of its content to be, from the least to the most specific."""
+class _Slot(NamedTuple):
+    """A place in the distribution: a line with its weight, or a blank."""
 
-    UNDECLARED = 0
-    MAIN = 1
-    ARTICLE = 2
-
-
-class _Line(NamedTuple):
-    text: str
-    prose_chars: int
-    blanks_before: int
-    part: _Part
-    is_headline: bool
+    line: Line | None = None
+    weight: float = 0
 
 
 class _Run(NamedTuple):
-    """The lines of one part from the foot of a rise to the next dive, and their highest sum."""
+    """The slots from the ``foot`` of a rise to the next dive, and their highest sum."""
 
-    lines: list[_Line]
-    part: _Part
-    peak: int
+    foot: int
+    slots: list[_Slot]
+    peak: float
 
     @property
     def has_headline(self) -> bool:
-        return any(line.is_headline for line in self.lines)
-
-    @property
-    def prose_chars(self) -> int:
-        return sum(line.prose_chars for line in self.lines)
-
-
-class _Element(NamedTuple):
-    """An open element, inside so many ``containers``, itself included."""
-
-    tag: str
-    hidden: bool = False
-    furniture: bool = False
-    part: _Part = _Part.UNDECLARED
-    containers: int = 0
-    outside: bool = False
-
-
-class _Suspect(NamedTuple):
-    """An open element that may be a wrapper, with the page's totals at the time it was entered."""
+        return any(slot.line.is_headline for slot in self.slots if slot.line)
 
-    number: int
-    depth: int
-    prose_chars: int
-    headlines: int
 
-
-def _peak(runs: list[_Run]) -> int:
+def _peak(runs: list[_Run]) -> float:
     return max((run.peak for run in runs), default=0)
 
 
-def _article_runs(lines: list[_Line], window: int, surge: int) -> list[_Run]:
-    """The runs of the most specific part, unless that only holds teasers.
-
-    It does if it has no headline, while a run elsewhere has one, surges and outweighs it.
-    """
-    chosen: list[_Run] = []
-    for part in sorted({line.part for line in lines if line.prose_chars}, reverse=True):
-        runs, to_beat = _runs(lines, part, window), sum(run.prose_chars for run in chosen)
-        headed = (run for run in runs if run.has_headline and run.peak >= surge)
-        if not chosen or any(run.prose_chars > to_beat for run in headed):
-            chosen = runs
-        if any(run.has_headline for run in chosen):
-            break
-    return chosen
-
-
-def _runs(lines: list[_Line], part: _Part, window: int) -> list[_Run]:
-    """Where the sliding sum of one part's weights is above zero. A declared part has no gaps."""
-    slots: list[_Line | None] = []
-    for line in lines:
-        slots += [None] * (0 if part else min(line.blanks_before, window))
-        slots.append(line if line.part == part else None)
-    sums = np.convolve([_weight(line) if line else 0 for line in slots], np.ones(window, np.int64))
+def _runs(slots: list[_Slot], window: int) -> list[_Run]:
+    """Where the sliding sum of the weights is above zero."""
+    sums = np.convolve([slot.weight for slot in slots] or [0], np.ones(window))
     return [
-        _Run(list(filter(None, slots[foot : dive - window + 1])), part, sums[foot:dive].max())
+        _Run(foot, slots[foot : dive - window + 1], sums[foot:dive].max())
         for foot, dive in zip(*arrays.true_runs(sums > 0, []), strict=True)
     ]
 
 
-def _weight(line: _Line) -> int:
-    """A line that is mostly links weighs nothing, unless it is declared to be of the article."""
-    if line.part == _Part.ARTICLE or (line.part and line.is_headline):
-        return max(line.prose_chars, 1)
-    return line.prose_chars if 2 * line.prose_chars > len(line.text) else 0
-
-
-class _Stripper(HTMLParser):
-    """Takes the markup, the scripts and the declared furniture out of a page.
-
-    The elements with the numbers in ``opened``, counted by start tag, are not taken for furniture.
-    If there are any, only what they wrap is read.
+def _slots(lines: list[Line], window: int, surge: int) -> list[_Slot]:
+    """The weighted lines. A declared part has a dive at each end, and no blank in between."""
+    focus = _focus(lines)
+    weighed = [_Slot(line, _weight(line, focus, surge)) for line in lines]
+    slots, part = [], Part.UNDECLARED
+    for slot in _without_thin_suspects(weighed, window, surge):
+        if slot.line.part != part:
+            slots += [_Slot()] * window
+        elif not part:
+            slots += [_Slot()] * min(slot.line.blanks_before, window)
+        slots.append(slot)
+        part = slot.line.part
+    return slots
+
+
+def _focus(lines: list[Line]) -> Part:
+    """The most specific part, unless it has no headline while another has one and more prose."""
+    prose, headed = Counter(), {line.part for line in lines if line.is_headline}
+    for line in lines:
+        prose[line.part] += line.prose_chars
+    focus = max(+prose, default=Part.UNDECLARED)
+    rivals = (part for part in headed if prose[part] > prose[focus])
+    return focus if focus in headed else max(rivals, default=focus)
+
+
+def _weight(line: Line, focus: Part, surge: int) -> float:
+    """Outside an article, a line of mostly links weighs nothing. A declared headline surges."""
+    is_prose = line.part == Part.ARTICLE or 2 * line.prose_chars > len(line.text)
+    weight = line.prose_chars * is_prose
+    if line.part < focus:
+        return weight * _OUT_OF_FOCUS
+    return max(weight, surge) if line.part and line.is_headline else weight
+
+
+def _without_thin_suspects(slots: list[_Slot], window: int, surge: int) -> list[_Slot]:
+    """An element whose name only hints at furniture stays if it has a headline or surges alone."""
+    if not any(slot.line.hinted for slot in slots):
+        return slots
+    level, kept = min(surge, max(slot.weight for slot in slots)), []
+    for hinted, group in groupby(slots, lambda slot: slot.line.hinted):
+        own = list(group)
+        if not hinted or any(run.peak >= level or run.has_headline for run in _runs(own, window)):
+            kept += own
+    return kept
+
+
+def _trimmed(run: _Run, surge: int) -> list[_Slot]:
+    """A run without the light containers that merely adjoin the one with its text.
+
+    In a window of two lines the sum also dives between two containers side by side. If the highest
+    of these stretches has several lines, it is the article's own container. Those at the ends of
+    the run then need a headline or twice the surge.
     """
-
-    def __init__(self, opened: frozenset[int] = frozenset()) -> None:
-        super().__init__()
-        self._opened, self._numbers = opened, count()
-        self._suspects: list[_Suspect] = []
-        self._headed_suspects: dict[int, int] = {}
-        self._prose_chars = self._headlines = 0
-        self._lines: list[_Line] = []
-        self._open, self._open_counts = [_Element("", outside=bool(opened))], Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
-        # The containers around the last line, and how many of those are still open.
-        self._last_containers = self._shared_containers = 0
-        self._after_break = False
-
-    def lines_of(self, html: str) -> list[_Line]:
-        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-        self.close()
-        self._end_line()
-        self._leave_suspects(0)
-        return self._lines
-
-    def wrappers(self) -> frozenset[int]:
-        """The numbers of the furniture that held a headline or article, and most of the prose."""
-        held = self._headed_suspects.items()
-        return frozenset(number for number, chars in held if 2 * chars > self._prose_chars)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            if self._after_break:
-                self._end_line()
-            self._pieces.append(" ")
-            self._after_break = True
-        if tag in _BLOCKS:
-            self._close("p")
-            self._end_block()
-        self._close_sibling(_CLOSED_BY.get(tag, ()))
-        if tag not in _VOID:
-            self._enter(tag, dict(attrs))
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        inside = self._open[-1]
-        if not inside.hidden and not self._open_counts["a"]:
-            self._prose_chars += len(data.strip())
-        if not (inside.hidden or inside.furniture or inside.outside):
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open_counts["a"] else 0
-            self._after_break &= data.isspace()
-
-    def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
-        parent, number, depth = self._open[-1], next(self._numbers), len(self._open)
-        signs = _furniture_signs(parent, tag, attrs)
-        if number in self._opened:
-            parent, signs = parent._replace(outside=False), set()
-        if signs and signs <= _WRAPPER_SIGNS and tag in ("div", "form", "section"):
-            self._suspects.append(_Suspect(number, depth, self._prose_chars, self._headlines))
-        self._headlines += tag in ("article", "h1")
-        self._open.append(_entered(parent, tag, attrs, bool(signs)))
-        self._open_counts[tag] += 1
-
-    def _leave_suspects(self, depth: int) -> None:
-        while self._suspects and self._suspects[-1].depth >= depth:
-            suspect = self._suspects.pop()
-            if self._headlines > suspect.headlines:
-                self._headed_suspects[suspect.number] = self._prose_chars - suspect.prose_chars
-
-    def _end_block(self) -> None:
-        if not self._open[-1].hidden:
-            self._end_line()
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            inside, prose_chars = self._open[-1], max(len(text) - self._link_chars, 0)
-            blanks = self._last_containers + inside.containers - 2 * self._shared_containers
-            is_headline = self._open_counts["h1"] > 0
-            self._lines.append(_Line(text, prose_chars, blanks, inside.part, is_headline))
-            self._last_containers = self._shared_containers = inside.containers
-        self._pieces, self._link_chars = [], 0
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost open ``tag``, if any, with all that was left open inside it."""
-        closed = None
-        while self._open_counts[tag] and closed != tag:
-            if self._open[-1].tag in _BLOCKS:
-                self._end_block()
-            closed = self._open.pop().tag
-            self._open_counts[closed] -= 1
-        self._leave_suspects(len(self._open))
-        self._shared_containers = min(self._shared_containers, self._open[-1].containers)
-
-    def _close_sibling(self, tags: tuple[str, ...]) -> None:
-        if any(self._open_counts[tag] for tag in tags):
-            stops = _SCOPES.union(tags)
-            nearest = next(element.tag for element in reversed(self._open) if element.tag in stops)
-            if nearest in tags:
-                self._close(nearest)
-
-
-def _furniture_signs(parent: _Element, tag: str, attrs: dict[str, str | None]) -> set[str]:
-    names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names))}
-    signs = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
-    if parent.part == _Part.ARTICLE:
-        signs.discard("header")
-    return set() if tag in ("html", "body") else signs
-
-
-def _entered(parent: _Element, tag: str, attrs: dict[str, str | None], furniture: bool) -> _Element:
-    style = (attrs.get("style") or "").replace(" ", "").lower()
-    hidden = parent.hidden or tag in _NO_PROSE or "hidden" in attrs or "display:none" in style
-    containers = parent.containers + (tag in _CONTAINERS)
-    if tag == "main" or attrs.get("role") == "main":
-        furniture, part = False, max(parent.part, _Part.MAIN)
-    else:
-        furniture |= parent.furniture
-        part = _Part.ARTICLE if tag == "article" else parent.part
-    return _Element(tag, hidden, furniture, part, containers, parent.outside)
+    stretches = _runs([_Slot(line, weight or bool(line)) for line, weight in run.slots], 2)
+    core = max(stretches, key=lambda stretch: stretch.peak)
+    if len(core.slots) == 1:
+        return run.slots
+    firm = [own for own in stretches if own.peak >= min(core.peak, 2 * surge) or own.has_headline]
+    return run.slots[firm[0].foot : firm[-1].foot + len(firm[-1].slots)]

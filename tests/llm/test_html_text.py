@@ -1,5 +1,10 @@
 """The pages here are made up."""
 
+import random
+import re
+import time
+
+import pyarrow.parquet as pq
 import pytest
 
 from petalvault.llm.html_text import extract_text, main_text
@@ -54,6 +59,76 @@ def test_the_distribution_of_text_overrules_misleading_tags(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post comments-open">{STORY}</article>',
+        f'<div class="ad-free"><article>{STORY}</article></div>',
+        f'<div class="ad-free">{STORY}<div class="ad-leaderboard">Buy our hats</div></div>',
+        f'<article><h1 id="share">Title</h1><section id="social-history"><p>{FIRST}</section>'
+        f'<section id="related-work"><p>{SECOND}</section><div id=comment-7>{THIRD}</div>',
+        f"<article><ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul></article>",
+        f"<article><h1>Title</h1><p>{LINKS.replace('<li>', ' | ')}<p>{FIRST}<p>{SECOND}</article>",
+        *[f"<article>{odd}{STORY}{odd}" for odd in ("<![ endif ]>", "<![]>", "<![foo[ x ]]>")],
+        f"{STORY}<![y",
+    ],
+    ids=range(10),
+)
+def test_names_menus_and_odd_declarations_cost_no_article(page):
+    assert main_text(page) == STORY_TEXT
+
+
+def by_line_blocks(lines, window=3, surge=120):
+    """The textbook method, on lines of which a link is None."""
+    lengths = [0] * window + [len(line or "") for line in lines] + [0] * window
+    sums = [sum(lengths[start : start + window]) for start in range(len(lengths))]
+    kept, foot = [], None
+    for start, total in enumerate(sums):
+        if total and foot is None:
+            foot = start
+        elif not total and foot is not None:
+            if max(sums[foot:start]) >= min(surge, max(sums)):
+                kept += lines[foot - 1 : start - window]
+            foot = None
+    return "\n\n".join(line or "link" for line in kept)
+
+
+def test_a_page_of_plain_blocks_is_cut_at_its_surges_and_dives():
+    draw = random.Random(0)
+    for _ in range(300):
+        sizes = draw.choices([0, 0, 0, 2, 5, 30], k=draw.randint(0, 25))
+        lines = [prose(draw.random(), size) or None for size in sizes]
+        page = "".join(f"<p>{line or '<a>link</a>'}</p>" for line in lines)
+        assert main_text(page) == main_text(f"<article>{page}</article>") == by_line_blocks(lines)
+
+
+def test_density_finds_the_sample_articles_without_their_tags_and_names(sample_dir):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()
+    exact = 0
+    for page in pages:
+        anonymous = re.sub("<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", page)
+        exact += main_text(anonymous) == main_text(page)
+    assert exact >= 0.85 * len(pages)
+
+
+def test_no_markup_raises():
+    parts = "< > </ /> <! <![ ]]> <!-- --> <? & &# &#x ; = \" ' a li p br main h1 script ad".split()
+    parts += ["<article>", "<div class=", "<form>", "<a>", "<td>", "<ul>", " ", "\0", "99999", "İ"]
+    draw = random.Random(0)
+    for _ in range(5000):
+        assert isinstance(main_text("".join(draw.choices(parts, k=draw.randint(1, 40)))), str)
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["<b><li></li>", "<b><td><a>", "<a b='", "<a ", "<!--", "<![", "</", "&a", "<div id=ad-x>y"],
+)
+def test_time_follows_the_length_of_a_page(unit):
+    start = time.process_time()
+    main_text("<li><a><td><ul>" + unit * (400_000 // len(unit)))
+    assert time.process_time() - start < 5
+
+
 def test_furniture_with_a_headline_is_no_wrapper():
     assert main_text(f"<form><h1>Sign in</h1><label>{FIRST}</label></form>") == ""
     assert main_text(f"<div class=comments><article>{STORY}</article></div>") == ""
