@@ -7,6 +7,7 @@ vouch for more patterns in the next round.
 """
 
 from functools import partial
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +34,15 @@ class Findings(NamedTuple):
 def find_personal_data(
     documents: DataFrame,
     seeds: DataFrame | None = None,
-    rounds: int = 3,
+    rounds: int | None = None,
     min_confidence: float = 0.5,
 ) -> Findings:
     """Find emails, IP addresses, cards and phone numbers, and what is written about like them.
 
-    ``seeds`` may name more identifiers, as ``kind`` and ``value``, also of new kinds. Each of the
-    ``rounds`` reaches one step further from the seeds. A pattern's confidence is the lower 95%
-    bound on the share of its distinct identifiers that are of one kind, so copies add nothing.
+    ``seeds`` may name more identifiers, as ``kind`` and ``value``, also of new kinds. Each round
+    reaches one step further from the seeds, until one adds nothing or, if given, ``rounds`` are
+    done. A pattern's confidence is the lower 95% bound on the share of its distinct identifiers
+    that are of one kind, so copies add nothing.
 
     ``documents`` of the result has, for each row, ``doc_id``, the ``formatted`` spans by kind and
     position, and the ``discovered`` spans by position. A span is a ``start`` and an exclusive
@@ -50,7 +52,7 @@ def find_personal_data(
     get their result. Seeds with a null are ignored. Of equally likely kinds the last by name wins.
     Other columns are ignored, and no rows give no rows.
     """
-    if rounds < 1:
+    if rounds is not None and rounds < 1:
         raise ValueError("there must be at least one round")
     read = stored(map_texts(keyed_texts(documents), partial(map, _mentions), _MENTIONS))
     mentions = read.select("key", F.inline("mentions"))
@@ -75,12 +77,12 @@ def find_personal_data(
 
 
 def _bootstrap(
-    edges: DataFrame, seeds: DataFrame, rounds: int, min_confidence: float
+    edges: DataFrame, seeds: DataFrame, rounds: int | None, min_confidence: float
 ) -> tuple[DataFrame, DataFrame]:
     """The kind and confidence of every identifier that was reached, and the trusted patterns."""
     reach = stored(edges.groupBy("pattern").agg(F.count("*").alias("reach")))
     known = stored(_likeliest(seeds.withColumn("confidence", F.lit(1.0))))
-    for _ in range(rounds):
+    for _ in islice(count(), rounds):
         votes = edges.join(known, "instance").groupBy("pattern", "kind")
         support = votes.agg(F.sum(F.col("confidence").cast("decimal(10, 9)")).alias("support"))
         confidence = _wilson_lower_bound(F.col("support").cast("double"), F.col("reach"))

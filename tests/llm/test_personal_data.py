@@ -93,6 +93,21 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert discovered(findings, text_of) == dict.fromkeys(badges, "staff")
 
 
+def test_a_long_chain_of_wordings_is_followed_to_its_end(spark):
+    sizes = [6000, 1200, 240, 48, 8, 1]
+    steps = [[f"EMP-{step}{n:05}" for n in range(size)] for step, size in enumerate(sizes)]
+    wordings = ["Badge", "Locker", "Desk", "Permit", "Pass"]
+    sentences = [
+        f"{wording} {badge}"
+        for step, wording in enumerate(wordings)
+        for badge in steps[step] + steps[step + 1]
+    ]
+    text_of, table = corpus(spark, sentences)
+    seeds = frame(spark, [("staff", badge) for badge in steps[0]], "kind string, value string")
+    findings = find_personal_data(table, seeds, min_confidence=0.05)
+    assert discovered(findings, text_of) == {badge: "staff" for step in steps for badge in step}
+
+
 def test_every_odd_row_gets_its_spans(spark):
     marked = "🌸 a@example.org 10.0.0.256 10.0.0.1, 4111-1111-1111-1111, +1 (202) 555-0100"
     rows = odd_rows() + [(4, marked), (None, marked), *[(11, f"{prose(1, 30_000)} {marked}")] * 2]
