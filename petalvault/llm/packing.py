@@ -97,7 +97,10 @@ def pack(pieces: DataFrame, limits: Limits, pool_size: int = 8192) -> DataFrame:
 
 
 def sequences(packed: DataFrame, limits: Limits, pad_id: int = 0) -> DataFrame:
-    """Per sequence, its padded ``ids``, and its ``segments`` for attention and loss masks."""
+    """Per sequence, its padded ``ids``, and its ``segments`` for attention and loss masks.
+
+    A null ``doc_id`` passes through, other columns are ignored, and no pieces give no sequences.
+    """
     segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start")
     in_order = F.array_sort(F.collect_list(F.struct(segment.alias("segment"), "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))

@@ -89,7 +89,8 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new Parquet folder with a subfolder per shard, whose files hold its slots in order.
 
-    A large shard is shared out among several tasks, each with a range of slots.
+    A large shard is shared out among several tasks, each with a range of slots. All columns are
+    written as they are, nulls too, and no rows give a folder without shards.
     """
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)

@@ -1,5 +1,7 @@
+import math
 import os
 from collections import defaultdict
+from operator import le, sub
 from pathlib import Path
 
 import numpy as np
@@ -106,6 +108,33 @@ def test_items_that_complement_each_other_share_a_bin():
     assert sorted(bins[:2]) == sorted(bins[2:]) == [0, 1]
 
 
+def one_item_at_a_time(items, capacity, by_direction):
+    """The bins of the dot-product heuristic, each as the sorted numbers of its items."""
+    shares = [[need / most for need, most in zip(item, capacity, strict=True)] for item in items]
+    scarcity = [sum(column) for column in zip(*shares, strict=True)]
+    waiting, bins = set(range(len(items))), []
+    while waiting:
+        room, held = list(capacity), []
+        while fitting := [n for n in waiting if all(map(le, items[n], room))]:
+            wanted = [scarcity[k] * room[k] / capacity[k] for k in range(len(room))]
+            norms = {n: math.hypot(*shares[n]) if by_direction else 1 for n in fitting}
+            _, best = max((math.sumprod(shares[n], wanted) / norms[n], n) for n in fitting)
+            waiting.remove(best)
+            room, held = list(map(sub, room, items[best])), [*held, best]
+        bins.append(sorted(held))
+    return bins
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_the_bins_are_those_of_a_plain_packer(seed):
+    capacity = np.array([100_000, 6, 40_000])
+    demands = np.random.default_rng(seed).integers([1, 1, 0], [45_000, 2, 15_000], (70, 3))
+    bins, _ = dot_product_bins(demands, capacity)
+    found = [np.flatnonzero(bins == number).tolist() for number in range(bins.max() + 1)]
+    plain = (one_item_at_a_time(demands.tolist(), capacity, own) for own in (False, True))
+    assert found == min(plain, key=len)
+
+
 def test_an_item_larger_than_a_bin_is_refused():
     with pytest.raises(ValueError, match="larger"):
         dot_product_bins(np.array([[1, 11]]), np.array([10, 10]))
@@ -119,4 +148,5 @@ def test_packing_keeps_other_columns_and_replaces_its_own(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert pack(cut_pieces(documents(spark, []), VOCABULARY, Limits()), Limits()).count() == 0
+    packed = pack(cut_pieces(documents(spark, []), VOCABULARY, Limits()), Limits())
+    assert packed.count() == sequences(packed, Limits()).count() == 0

@@ -33,9 +33,24 @@ def test_neighbours_and_seeds_are_unrelated():
         assert abs(np.corrcoef(left, right)[0, 1]) < 0.03
 
 
+def split_mix(value):
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def walked(number, size, seed):
+    """Six Feistel rounds on two halves of five bits, repeated until the result is in range."""
+    left, right = divmod(number, 32)
+    for round_no in range(1, 7):
+        left, right = right, left ^ split_mix(right ^ split_mix(split_mix(seed) + round_no)) % 32
+    result = 32 * right + left
+    return result if result < size else walked(result, size, seed)
+
+
 def test_shard_and_slot_follow_from_the_row_number(spark):
     ids = spark.range(-500, 2500, 3, 5).toDF("doc_id")
-    positions = Permutation(1000, seed=9).positions(np.arange(1000)).tolist()
+    positions = [walked(number, 1000, seed=9) for number in range(1000)]
     expected = [(3 * n - 500, place % 40, place // 40) for n, place in enumerate(positions)]
     with configured(spark, UNMERGED):
         assert_same_rows(assign_shards(ids, 40, seed=9), expected)
