@@ -8,7 +8,8 @@ Runs share nothing but their folder in the landing folder::
 
 A version is a URL with one tag and size, cut into blocks of one length. A source without a tag has
 a new version in every run, as nothing shows that its bytes are still the same. Only the blocks of
-one version are ever put together, and only a whole body lands.
+one version are ever put together, and only a whole body lands. Once it has, its blocks are not
+needed again: the receipt shows later runs that the source is unchanged.
 """
 
 import logging
@@ -103,16 +104,21 @@ class ResumableExtract:
         answered = remote.describe(urls.where(accepted)).withColumns(
             {"file_name": file_name_of(F.col("url")), "version": F.sha2(F.to_json(identity), 256)}
         )
-        return answered.unionByName(urls.where(~accepted), allowMissingColumns=True)
+        landed = self.landing.files(urls.sparkSession).selectExpr(
+            "file_name", "file_id AS download_id", "true AS unchanged"
+        )
+        compared = answered.join(landed, ["file_name", "download_id"], "left")
+        known = compared.withColumn("unchanged", F.isnotnull("unchanged") & F.isnotnull("tag"))
+        return known.unionByName(urls.where(~accepted), allowMissingColumns=True)
 
     def _requests(self, sources: DataFrame) -> DataFrame:
         """A request for each missing block of a tagged source, and one for each other source."""
-        reachable = sources.where("version IS NOT NULL AND error IS NULL")
+        due = sources.where("NOT unchanged AND error IS NULL")
         last = F.expr(f"(size - 1) DIV {int(self.range_bytes)}")
         stretch = F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_PER_STRETCH)))
         stretch_end = F.least(F.col("stretch") + _BLOCKS_PER_STRETCH - 1, last)
         blocks = (
-            reachable.where("tag IS NOT NULL AND size > 0")
+            due.where("tag IS NOT NULL AND size > 0")
             .withColumn("stretch", stretch)
             .repartition(task_count(sources), "version", "stretch")
             .withColumn("block_no", F.explode(F.sequence("stretch", stretch_end)))
@@ -120,7 +126,7 @@ class ResumableExtract:
         )
         stored = self._answers(sources.sparkSession).select("version", "block_no")
         missing = blocks.join(stored, stored.columns, "left_anti")
-        return missing.unionByName(reachable.where("tag IS NULL"), allowMissingColumns=True)
+        return missing.unionByName(due.where("tag IS NULL"), allowMissingColumns=True)
 
     def _store(self, answers: DataFrame, run_no: int) -> None:
         # Each task puts its own file in place, so its blocks are kept even if the job fails.
@@ -146,7 +152,7 @@ class ResumableExtract:
         size = F.coalesce("size", "body_size")
         outcome = (
             F.when(F.col("version").isNull(), "refused")
-            .when(F.col("bytes_stored") == size, "complete")
+            .when(F.col("unchanged") | (F.col("bytes_stored") == size), "complete")
             .otherwise("unfinished")
         )
         rows = (
@@ -163,11 +169,7 @@ class ResumableExtract:
 
     def _land(self, sources: DataFrame) -> None:
         whole = latest(sources.where(F.col("outcome") == "complete"), ["file_name"], ["url"])
-        landed = self.landing.files(sources.sparkSession).selectExpr(
-            "file_name", "file_id AS download_id", "true AS is_landed"
-        )
-        compared = whole.join(landed, ["file_name", "download_id"], "left")
-        due = materialize(compared.where("is_landed IS NULL OR tag IS NULL"))
+        due = materialize(whole.where(~F.col("unchanged")))
         if due.isEmpty():
             return
         as_chunks = ["download_id", "block_no AS chunk_no", "content AS chunk_bytes"]

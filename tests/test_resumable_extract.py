@@ -84,12 +84,12 @@ def landing(tmp_path):
 def fetch(spark, landing, tmp_path):
     """Run an extract. Gives its report, and the name, first byte and task of each request."""
 
-    def run(files, *other_urls):
+    def run(files, *other_urls, range_bytes=RANGE):
         log = tmp_path / f"requests-{os.urandom(4).hex()}"
         log.touch()
         urls = [*[f"https://h.example/{name}" for name in files], *other_urls]
         remote = HttpsRemote(https.requests_for(spark, urls), partial(opener, files, str(log)))
-        report = ResumableExtract(landing, RANGE).run(remote)
+        report = ResumableExtract(landing.current(spark), range_bytes).run(remote)
         noted = [line.split() for line in log.read_text().splitlines()]
         return report, sorted((name, int(first), task) for name, first, task in noted)
 
@@ -167,6 +167,17 @@ def test_a_later_run_asks_only_for_what_it_lacks_and_never_mixes_versions(spark,
     assert parts_in(landing.downloaded).count(f"{HEADER}\n".encode() + OLD) == 2
 
 
+def test_a_landed_source_needs_its_blocks_only_after_a_reset(spark, landing, fetch):
+    files = {"a": {"body": OLD, "tag": '"1"'}}
+    fetch(files)
+    _, requests = fetch(files, range_bytes=RANGE + 1)
+    assert requests == []
+    landing.reset(spark)
+    report, requests = fetch(files)
+    assert (report.complete, requests) == (1, [])
+    assert landed(spark, landing.current(spark)) == {"a": OLD}
+
+
 def test_the_blocks_of_finished_tasks_outlive_a_failed_job(spark, landing, fetch):
     file = {"body": OLD * 8, "tag": '"1"'}
     with pytest.raises(PySparkException, match="the executor is lost"):
