@@ -6,6 +6,7 @@ from petalvault.functions.keys import require_key
 from petalvault.plans.load import LoadReport, load
 from petalvault.settings import Settings
 from petalvault.sources.landing import LandingFolder
+from petalvault.sources.scratch import materialize
 
 
 def load_landed(spark: SparkSession, landing: LandingFolder, settings: Settings) -> LoadReport:
@@ -14,4 +15,5 @@ def load_landed(spark: SparkSession, landing: LandingFolder, settings: Settings)
     The first error stops the job. If no row has the wanted label, the stores are left empty.
     """
     require_key(settings.key)
-    return load(landing.records_by_place(landing.files(spark), settings.label), settings)
+    landed = materialize(landing.files(spark))
+    return load(landing.records_by_place(landed, settings.label), settings)

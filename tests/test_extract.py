@@ -110,6 +110,17 @@ def test_a_new_copy_replaces_the_old_but_a_failed_download_does_not(spark, landi
     assert_same_rows(landed_lines(spark, landing), numbered("a", b"new") + numbered("b", b"kept"))
 
 
+def test_too_many_files_to_name_give_the_same_rows(spark, tmp_path, monkeypatch):
+    landing, report_dir = LandingFolder(f"{tmp_path}/in", files_per_trigger=None), f"{tmp_path}/out"
+    extract(*downloads_of(spark, {"a": b"1", "b": b"2"}), landing, report_dir)
+    extract(*downloads_of(spark, {"a": b"3"}), landing, report_dir)
+    for name, length in (("c", 4), ("unwanted", 5)):
+        Path(landing.path, name).write_text(f"{HEADER}\n{length}")
+    monkeypatch.setattr("petalvault.sources.landing._MOST_NAMED_FILES", 2)
+    rows = landing.records_by_place(landing.files(spark).where("file_name <> 'unwanted'"))
+    assert_same_rows(rows.select("sepal_length"), [(2.0,), (3.0,), (4.0,)])
+
+
 def test_landed_rows_follow_the_same_field_rules_as_recorded_ones(spark, landing, tmp_path):
     texts = ['1,2,3,4,"x" ', ' 1,"2","",4, x', "#1,2,3,4,x\\", '1,2,3,4,"x', "1" + ",x" * 30_000]
     body = "\n".join(texts).encode()
