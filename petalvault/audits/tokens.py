@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from petalvault.functions.cipher import is_void, nonce_of, token_bytes, unseal
 from petalvault.functions.columns import named, pinned
-from petalvault.functions.keys import Key, Keys
+from petalvault.functions.keys import TOKEN_BUDGET, Key, Keys
 from petalvault.functions.text import ascii_lower
 from petalvault.operators.encryption import decrypt
 from petalvault.operators.records import data_lines
 
-# With random nonces one key may seal 2**32 values (NIST SP 800-38D, section 8.3).
-TOKENS_PER_KEY = 2**32
-
 
 def cell_statuses(
     tokens: DataFrame, columns: Sequence[str], keys: Mapping[str, Key], keep: Sequence[str]
@@ -59,7 +56,7 @@ def key_usage(
         .where(F.col("key_name").isin(*keys))
         .groupBy("key_name")
         .agg(F.count_distinct("token").alias("n_tokens"), F.count_distinct(load).alias("n_loads"))
-        .withColumn("limit_share", F.col("n_tokens") / TOKENS_PER_KEY)
+        .withColumn("limit_share", F.col("n_tokens") / TOKEN_BUDGET)
     )
 
 

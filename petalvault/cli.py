@@ -6,6 +6,7 @@ import os
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from petalvault.layout import DEFAULT_LABEL, FLOWERS, Layout
 from petalvault.operators.sizing import reusable
 from petalvault.plans.charts import refresh_charts
 from petalvault.plans.launcher import Launcher
+from petalvault.plans.load import book_tokens, count_tokens
 from petalvault.plans.publish import publish_table
 from petalvault.plans.reload import reload_files
 from petalvault.plans.rollover import RollingTable
@@ -154,7 +156,8 @@ def _consumer(launcher: Launcher, options: Options) -> None:
 def _archive(launcher: Launcher, options: Options) -> None:
     """keep an encrypted archive of the topic, until stopped"""
     settings = launcher.settings
-    archive = Archive(f"{settings.output_dir}/archive", settings.key, settings.layout)
+    book = partial(book_tokens, launcher.spark, settings=settings)
+    archive = Archive(f"{settings.output_dir}/archive", settings.key, settings.layout, book)
     interval = None if options.once else settings.trigger_interval
     archive.start(launcher.spark, settings.topic, interval).awaitTermination()
 
@@ -166,6 +169,7 @@ def _rotate_key(launcher: Launcher, options: Options) -> None:
     new_key = Key.from_hex(os.environ.get("AES_NEW_KEY"))
     new_table = Table(table.database, options.new_table, table.location, table.format)
     tokens, folder = table.read(launcher.spark), f"{settings.output_dir}/rotation"
+    book_tokens(launcher.spark, count_tokens(tokens, settings), replace(settings, key=new_key))
     split = rotate(tokens, settings.layout.columns, [settings.key, *older], new_key, folder)
     new_table.replace(split.accepted)
 
@@ -176,7 +180,7 @@ def _append(launcher: Launcher, options: Options) -> None:
     table = replace(settings.table, name=options.to_table)
     columns = settings.layout.columns
     rows = launcher.spark.read.parquet(options.rows).select(options.id_column, *columns)
-    RollingTable(table, options.ring, settings.ledger).append(rows, options.id_column, columns)
+    RollingTable(table, options.ring, settings.ledger, columns).append(rows, options.id_column)
 
 
 def _key_budget(launcher: Launcher, options: Options) -> None:

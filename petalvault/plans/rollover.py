@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalvault.functions.cipher import tokens_needed
+from petalvault.functions.cipher import is_void, tokens_needed
+from petalvault.functions.columns import named
 from petalvault.functions.keys import KEY_ID, KeyRing
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.key_shares import key_of_row, share_out
@@ -32,28 +33,41 @@ class AppendReport:
 class RollingTable:
     """A table whose rows each have one key of ``ring``, named by its fingerprint in ``key_id``.
 
-    To read it, decrypt it with the ring; no cell then needs more than one attempt. Add keys at the
-    end of the ring, and keep the spent ones for as long as their rows are needed.
+    To read it, decrypt its ``columns`` with the ring; no cell then needs more than one attempt. Add
+    keys at the end of the ring, and keep the spent ones for as long as their rows are needed.
     """
 
     table: Table
     ring: KeyRing
     ledger: TokenLedger
+    columns: Sequence[str]
 
     def tokens_left(self, spark: SparkSession) -> dict[str, int]:
-        """What each key of the ring may still make, by its fingerprint."""
+        """What each key of the ring may still make, by its fingerprint.
+
+        If the ledger is empty although the table is not, it starts again from the stored tokens.
+        """
         spent = self.ledger.spent(spark)
+        if not spent and self.table.exists(spark):
+            spent = self.stored_tokens(spark)
+            log.warning("the ledger is empty; counting from the table's tokens: %s", dict(spent))
+            self.ledger.book(spark, spent, budget=None)
         return {key_id: max(self.ring.budget - spent[key_id], 0) for key_id in self.ring.ids}
 
-    def append(self, rows: DataFrame, id_column: str, columns: Sequence[str]) -> AppendReport:
-        """Add ``rows`` with ``columns`` encrypted. The rows that are there keep their tokens.
+    def stored_tokens(self, spark: SparkSession) -> Counter[str]:
+        """The table's tokens by the fingerprint of their key. The ledger never shows fewer."""
+        cost = sum((~is_void(named(name))).cast("long") for name in self.columns)
+        return Counter(dict(self.table.read(spark).groupBy(KEY_ID).agg(F.sum(cost)).collect()))
+
+    def append(self, rows: DataFrame, id_column: str) -> AppendReport:
+        """Encrypt and add ``rows``. The rows that are there keep their tokens.
 
         ``id_column`` stays in the clear and decides where one key ends and the next begins. A load
         that the keys cannot cover is refused before anything is booked or written.
         """
+        spark, columns = rows.sparkSession, self.columns
         if id_column in columns or KEY_ID in rows.columns:
             raise ValueError(f"{id_column} must stay in the clear, and {KEY_ID} is the table's own")
-        spark = rows.sparkSession
         shares = share_out(rows, id_column, columns, self.tokens_left(spark))
         booked = Counter({share.key_id: share.tokens for share in shares})
         self.ledger.book(spark, booked, self.ring.budget)

@@ -125,7 +125,7 @@ def key_budget_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     is_wanted = F.col(FLOWERS.label).eqNullSafe(DEFAULT_LABEL)
     for run_no, share in enumerate((is_wanted, ~is_wanted), 1):
         load = rows.where(share).withColumn("run_no", F.lit(run_no))
-        RollingTable(table, ring, ledger).append(load, "row_id", FLOWERS.columns)
+        RollingTable(table, ring, ledger, FLOWERS.columns).append(load, "row_id")
 
     stored = table.read(spark).withColumn("species_token", F.col(FLOWERS.label))
     key_no = F.when(cost > 0, ring.number()).alias("key_no")

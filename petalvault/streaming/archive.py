@@ -1,5 +1,6 @@
 """An encrypted archive of the plaintext topic."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,13 @@ class Archive:
     A batch is merged by partition and offset, inserting what the table lacks. The table is the
     only record of what was seen, so a repeat is dropped however late it comes, and the stream
     keeps no state. The table is partitioned by ranges of offsets, and a merge reads only those
-    that its batch touches.
+    that its batch touches. ``book`` is told beforehand how many tokens a batch can need at most.
     """
 
     folder: str
     key: Key
     layout: Layout = FLOWERS
+    book: Callable[[int], object] | None = None
 
     def start(
         self, spark: SparkSession, source: MessageSource, interval: str | None = None
@@ -46,6 +48,8 @@ class Archive:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add the messages that are not archived yet. Of an invalid one only the position stays."""
+        if self.book:
+            self.book(deliveries.count() * len(self.layout.columns))
         segment = F.concat_ws("_", "partition_no", F.shiftright("offset_no", _SEGMENT_BITS))
         placed = deliveries.withColumn("segment", segment)
         reader = deliveries.sparkSession.read.format("parquet")

@@ -35,7 +35,7 @@ CELLS = ["a", "b", "c"]
 
 @pytest.fixture
 def rolling(settings):
-    return RollingTable(settings.table, KeyRing(KEYS, budget=10), settings.ledger)
+    return RollingTable(settings.table, KeyRing(KEYS, budget=10), settings.ledger, CELLS)
 
 
 def rows_costing(spark, costs):
@@ -49,12 +49,12 @@ def left(spark, rolling):
 
 
 def test_a_later_run_finds_the_counts_and_goes_on_with_the_next_key(spark, rolling):
-    rolling.append(rows_costing(spark, [(1, 3), (2, 3), (3, 0), (4, 3), (5, 3)]), "id", CELLS)
+    rolling.append(rows_costing(spark, [(1, 3), (2, 3), (3, 0), (4, 3), (5, 3)]), "id")
     assert left(spark, rolling) == [1, 7, 10]
     first_tokens = tuples(rolling.table.read(spark))
 
-    later = RollingTable(rolling.table, KeyRing(KEYS, 10), TokenLedger(rolling.ledger.path))
-    report = later.append(rows_costing(spark, [(6, 1), (7, 3), (8, 3), (9, 2)]), "id", CELLS)
+    later = RollingTable(rolling.table, KeyRing(KEYS, 10), TokenLedger(rolling.ledger.path), CELLS)
+    report = later.append(rows_costing(spark, [(6, 1), (7, 3), (8, 3), (9, 2)]), "id")
     assert (report.rows, list(report.tokens.values())) == (4, [1, 6, 2])
     stored = tuples(rolling.table.read(spark))
     assert set(first_tokens) < set(stored)
@@ -65,12 +65,12 @@ def test_a_later_run_finds_the_counts_and_goes_on_with_the_next_key(spark, rolli
 
 
 def test_a_load_that_does_not_fit_changes_nothing(spark, rolling):
-    rolling.append(rows_costing(spark, [(0, 3)]), "id", CELLS)
+    rolling.append(rows_costing(spark, [(0, 3)]), "id")
     before = tuples(rolling.table.read(spark))
     # The 27 tokens that are left would do for nine rows only if a row could have two keys.
     for count in (9, 10):
         with pytest.raises(KeysSpentError, match="the keys have 27 left"):
-            rolling.append(rows_costing(spark, [(n, 3) for n in range(count)]), "id", CELLS)
+            rolling.append(rows_costing(spark, [(n, 3) for n in range(count)]), "id")
     assert tuples(rolling.table.read(spark)) == before
     assert left(spark, rolling) == [7, 10, 10]
 
@@ -82,13 +82,20 @@ def test_the_tokens_of_a_failed_run_stay_counted(spark, rolling, monkeypatch):
 
     monkeypatch.setattr(Table, "append", fail_after_encrypting)
     with pytest.raises(OSError, match="full"):
-        rolling.append(rows_costing(spark, [(1, 3), (2, 2)]), "id", CELLS)
+        rolling.append(rows_costing(spark, [(1, 3), (2, 2)]), "id")
     assert left(spark, rolling) == [5, 10, 10]
 
 
+def test_a_lost_ledger_is_begun_again_from_the_table(spark, rolling, tmp_path):
+    rolling.append(rows_costing(spark, [(1, 3), (2, 1)]), "id")
+    without_ledger = replace(rolling, ledger=TokenLedger(str(tmp_path / "elsewhere")))
+    without_ledger.append(rows_costing(spark, [(3, 2)]), "id")
+    assert left(spark, without_ledger) == [4, 10, 10]
+
+
 def test_rows_that_appear_during_a_load_are_booked_too(spark, rolling, monkeypatch):
     monkeypatch.setattr(rollover, "spread", lambda rows: rows.union(rows))
-    rolling.append(rows_costing(spark, [(1, 2)]), "id", CELLS)
+    rolling.append(rows_costing(spark, [(1, 2)]), "id")
     assert left(spark, rolling) == [6, 10, 10]
 
 
@@ -103,7 +110,7 @@ def test_no_key_and_no_cell_shows_anywhere(spark, rolling, tmp_path, monkeypatch
     caplog.set_level(logging.INFO, "petalvault")
     monkeypatch.setattr("petalvault.sources.scratch.scratch_root", lambda _: str(tmp_path))
     monkeypatch.setattr(folders.OwnFolder, "release", lambda folder: None)
-    rolling.append(rows_costing(spark, [(n, 3) for n in range(7)]), "id", CELLS)
+    rolling.append(rows_costing(spark, [(n, 3) for n in range(7)]), "id")
     texts = decrypt(rolling.table.read(spark), rolling.ring, CELLS, strict=True)
     assert sorted(tuples(texts.select("id", "c"))) == [(n, f"secret {n}") for n in range(7)]
 
