@@ -75,12 +75,17 @@ def with_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFra
 
 
 def with_running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **totals: Running
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    slice_by: Sequence[Column | str] = (),
+    **totals: Running,
 ) -> DataFrame:
     """Give every row aggregates of the rows before it in its group; null for the first row.
 
     A large or ungrouped input is cut into ordered slices of similar size. Each slice is summed up
-    on its own, and starts from what the slices before it carry over.
+    on its own, and starts from what the slices before it carry over. The cuts come from a collected
+    sample, so for an order with long values, ``slice_by`` gives a coarser one that agrees with it.
     """
     if by and sizing.is_small(rows):
         earlier = earlier_rows(by, order)
@@ -89,7 +94,7 @@ def with_running(
         )
 
     # Range boundaries come from a sample, so the slices are written down before they are used.
-    ranged = rows.repartitionByRange(sizing.task_count(rows), *by, *order)
+    ranged = rows.repartitionByRange(sizing.task_count(rows), *by, *(slice_by or order))
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     in_slice = [*by, "_slice"]
     earlier = earlier_rows(in_slice, order)
