@@ -31,6 +31,7 @@ COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _BYTES_PER_WEIGHT = 32 << 10
 _PIECES_PER_SEARCH = 32
+_SAMPLED_CHARS = 2048
 _STEP = "array<struct<before int, letters string, cost long, after int>>"
 _PLAN = "struct<cost long, audit string, turns array<struct<row int, role string>>>"
 
@@ -127,7 +128,7 @@ def _weighed(conversations: DataFrame, piece_rows: int) -> DataFrame:
 
 
 def _in_one_task(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **totals: Running
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], *_: object, **totals: Running
 ) -> DataFrame:
     """What :func:`with_running` gives, for groups that are known to be small."""
     earlier = earlier_rows(by, order)
@@ -141,10 +142,13 @@ def _placed(rows: DataFrame, running: Callable[..., DataFrame]) -> DataFrame:
     digested = rows.withColumn("digest", F.sha2("text", 256))
     same = ["conv_id", "role", "digest"]
     counted = running(digested, same, ["turn", "origin"], copies=Running("sum", F.lit(1)))
+    is_long = F.length("text") > _SAMPLED_CHARS
+    beginning, copy = F.substring("text", 1, _SAMPLED_CHARS), F.when(~is_long, F.col("copies"))
     ordered = running(
         counted.drop("digest", "origin"),
         ["conv_id"],
         ["turn", "role", "text", "copies"],
+        ["turn", "role", beginning, is_long, copy],
         place=Running("sum", "weight"),
         previous=Running("max", F.struct("turn", "role")),
     )
