@@ -234,7 +234,7 @@ def _rotated(word: str, bits: int) -> str:
 
 def _search(texts: DataFrame, targets: DataFrame, seeds: DataFrame) -> DataFrame:
     """One pass over the documents. Its result is stored, and its block is then let go."""
-    block = texts.sparkSession.sparkContext.broadcast(Targets(targets.toArrow(), seeds.toArrow()))
+    block = texts.sparkSession.sparkContext.broadcast((targets.toArrow(), seeds.toArrow()))
     key = f"key {texts.schema['key'].dataType.simpleString()}"
     schema = ", ".join([key, *[f"{name} long" for name in _FOUND]])
     found = stored(texts.mapInArrow(partial(_search_batches, block), schema))
@@ -243,7 +243,8 @@ def _search(texts: DataFrame, targets: DataFrame, seeds: DataFrame) -> DataFrame
 
 
 def _search_batches(block: Broadcast, batches: Batches) -> Batches:
+    targets = Targets(*block.value)
     for batch in arrays.slices(batches):
-        if found := list(block.value.copies(*hashed_words(batch["text"].to_pylist()))):
+        if found := list(targets.copies(*hashed_words(batch["text"].to_pylist()))):
             rows, *columns = np.array(found, np.int64).T
             yield pa.record_batch([batch["key"].take(rows), *columns], ["key", *_FOUND])
