@@ -156,8 +156,12 @@ def _with_thresholds(items: DataFrame, rules: Rules) -> DataFrame:
 def _with_templates(items: DataFrame, rules: Rules) -> DataFrame:
     """Add an item's ``own`` words and its ``template``, each blank where the other is not."""
     length = rules.least_words
-    runs = F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, length)))
-    placed = items.select("item", F.size("words").alias("size"), F.posexplode(runs))
+
+    def run_from(_: Column, place: Column) -> Column:
+        return F.xxhash64(*[F.get("words", place + ahead) for ahead in range(length)])
+
+    runs = F.posexplode(F.transform("words", run_from))
+    placed = items.select("item", F.size("words").alias("size"), runs)
     placed = stored(placed.where(F.col("pos") + length <= F.col("size")))
     holders = placed.groupBy("col").agg(F.count_distinct("item").alias("holders"))
     shared = placed.join(stored(holders.where(F.col("holders") > rules.template_items)), "col")
