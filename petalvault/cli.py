@@ -204,7 +204,9 @@ def _fetch(spark: SparkSession, options: Options) -> tuple[DataFrame, ...] | Rem
         return RecordedRemote.at_last(*recorded) if options.resumable else recorded
     urls = options.url or spark.read.text(options.url_list).toDF("url").where("url <> ''")
     requests = https.requests_for(spark, urls)
-    return HttpsRemote(requests) if options.resumable else https.fetch(requests)
+    if options.resumable:
+        return HttpsRemote(requests)
+    return https.fetch(requests, range_bytes=options.range_bytes)
 
 
 def _ring(settings: Settings, environment: Mapping[str, str]) -> KeyRing:
@@ -276,7 +278,7 @@ def _deployment_options(environment: Mapping[str, str]) -> argparse.ArgumentPars
     add("--interval", default=Settings.trigger_interval)
     add("--reread-downloads", action="store_true", help="load a name again if it is fetched again")
     add = parser.add_argument_group("limits").add_argument
-    add("--range-bytes", type=_positive, default=Settings.range_bytes, help="for --resumable")
+    add("--range-bytes", type=_positive, default=Settings.range_bytes, help="per request")
     add("--token-budget", type=int, default=Settings.token_budget, help="per key, over all runs")
     return parser
 
@@ -305,7 +307,7 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
         add("--url-list", metavar="PATH", help="a text file with one address per line")
         add("--recorded", metavar="SNAPSHOT", help="replay a snapshot's downloads instead")
         add = jobs[run].add_argument
-        add("--resumable", action="store_true", help="fetch in parallel ranges, and keep them")
+        add("--resumable", action="store_true", help="keep fetched ranges for later runs")
     for run in following:
         jobs[run].add_argument("--once", action="store_true", help="stop when nothing is waiting")
     for run in (_publish, _consumer):

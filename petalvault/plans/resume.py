@@ -20,17 +20,15 @@ from pyspark.sql import functions as F
 
 from petalvault.functions.names import file_name_of, is_https
 from petalvault.operators.groups import attach, latest
-from petalvault.operators.sizing import task_count
 from petalvault.operators.tally import Tally
 from petalvault.sources import folders
 from petalvault.sources.landing import LandingFolder
-from petalvault.sources.remote import ANSWER_SCHEMA, DEFAULT_RANGE_BYTES, Remote
+from petalvault.sources.remote import ANSWER_SCHEMA, DEFAULT_RANGE_BYTES, Remote, numbered_blocks
 from petalvault.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 _PART_BYTES = 4 << 20
-_BLOCKS_PER_STRETCH = 4096
 
 
 @dataclass(frozen=True)
@@ -114,16 +112,7 @@ class ResumableExtract:
     def _requests(self, sources: DataFrame) -> DataFrame:
         """A request for each missing block of a tagged source, and one for each other source."""
         due = sources.where("NOT unchanged AND error IS NULL")
-        last = F.expr(f"(size - 1) DIV {int(self.range_bytes)}")
-        stretch = F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_PER_STRETCH)))
-        stretch_end = F.least(F.col("stretch") + _BLOCKS_PER_STRETCH - 1, last)
-        blocks = (
-            due.where("tag IS NOT NULL AND size > 0")
-            .withColumn("stretch", stretch)
-            .repartition(task_count(sources), "version", "stretch")
-            .withColumn("block_no", F.explode(F.sequence("stretch", stretch_end)))
-            .drop("stretch")
-        )
+        blocks = numbered_blocks(due.where("tag IS NOT NULL"), self.range_bytes)
         stored = self._answers(sources.sparkSession).select("version", "block_no")
         missing = blocks.join(stored, stored.columns, "left_anti")
         return missing.unionByName(due.where("tag IS NULL"), allowMissingColumns=True)

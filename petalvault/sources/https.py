@@ -2,6 +2,10 @@
 
 Certificates are checked, a silent server times out, and a redirect may not leave HTTPS. Bodies are
 passed on chunk by chunk, so a task's memory does not depend on the size of a file.
+
+A large body is shared out among tasks as byte ranges (RFC 9110, sections 13.1.5 and 14). Every
+range carries the body's entity tag in ``If-Range``, and its answer counts only if it has the same
+tag and is exactly the range that was asked for. So no two versions are ever joined.
 """
 
 import re
@@ -11,17 +15,21 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException, HTTPResponse
-from itertools import count, islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from petalvault.functions.names import is_https
 from petalvault.operators.sizing import task_count
+from petalvault.sources.remote import DEFAULT_RANGE_BYTES, numbered_blocks
 from petalvault.sources.scratch import materialize
 
 # Executors get this module's task code with the task, so they need not install the package.
@@ -29,27 +37,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 30
 CHUNK_BYTES = 8192
-TASKS_PER_CORE = 4
-# What a bad address, a bad connection or a bad answer raises.
-FAILURES = (OSError, HTTPException, ValueError)
+PARTIAL_CONTENT = 206
 
-_CHUNKS_PER_BATCH = 512
+# What a bad address, a bad connection or a bad answer raises.
+_FAILURES = (OSError, HTTPException, ValueError)
+_TASKS_PER_CORE = 4
+_BYTES_PER_BATCH = 4 << 20
+# A task's answers are stored when it ends, so this is also about the most that a crash loses of it.
+_BYTES_PER_TASK = 256 << 20
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
-# A request gives one row per chunk, then one row without a chunk that says how it ended.
-_WIRE_SCHEMA = pa.schema(
-    {
-        "download_id": pa.int64(),
-        "chunk_no": pa.int64(),
-        "chunk_bytes": pa.binary(),
-        "redirect_url": pa.string(),
-        "http_status": pa.int32(),
-        "content_length": pa.int64(),
-        "error": pa.string(),
-    }
+# A request gives one row per chunk, then one row without a chunk that says how it ended. That row
+# has a tag if the rest of the body is to be fetched in ranges. A range adds one only if it fails.
+_WIRE_SCHEMA = (
+    "download_id bigint, chunk_no bigint, chunk_bytes binary, redirect_url string, "
+    "http_status int, content_length bigint, tag string, error string"
 )
 
 OpenerFactory = Callable[[], urllib.request.OpenerDirector]
+# Requests a URL with some header fields.
+Get = Callable[[str, dict[str, str]], HTTPResponse]
+Answer = Callable[[Get, dict], Iterator[dict]]
+
+
+class SourceChangedError(OSError):
+    """A range came from another version of the source, or is not the range that was asked for."""
 
 
 class InsecureRedirectError(OSError):
@@ -81,6 +93,41 @@ def secure_opener(
     return urllib.request.build_opener(transport, _HttpsRedirectsOnly, *handlers)
 
 
+@dataclass(frozen=True)
+class Client:
+    """Sends the requests of a table from the executors."""
+
+    opener: OpenerFactory = secure_opener
+    timeout: float = TIMEOUT_SECONDS
+
+    def ask(
+        self,
+        requests: DataFrame,
+        answer: Answer,
+        schema: str,
+        *,
+        row_bytes: int = CHUNK_BYTES,
+        total_bytes: int = 0,
+    ) -> DataFrame:
+        """The rows that ``answer`` makes of each request, or as far as it came and an ``error``.
+
+        The first column of ``schema`` names a source and is copied from the request. After a
+        failure a task leaves that source alone, rather than wait for it range after range.
+        """
+        opener, timeout = self.opener, self.timeout
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+
+        def answer_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = (request for batch in batches for request in batch.to_pylist())
+            get = partial(_get, opener(), timeout)
+            rows = _one_by_one(partial(answer, get), fields.names[0], asked)
+            for some in batched(rows, max(_BYTES_PER_BATCH // row_bytes, 1)):
+                yield pa.RecordBatch.from_pylist(list(some), fields)
+
+        tasks = max(total_bytes // _BYTES_PER_TASK, _TASKS_PER_CORE * task_count(requests))
+        return requests.repartition(tasks, *requests.columns).mapInArrow(answer_all, schema)
+
+
 def requests_for(spark: SparkSession, urls: Sequence[str] | DataFrame) -> DataFrame:
     """One request per distinct URL of a list, or of a frame with a ``url`` column."""
     if not isinstance(urls, DataFrame):
@@ -91,67 +138,117 @@ def requests_for(spark: SparkSession, urls: Sequence[str] | DataFrame) -> DataFr
 
 
 def fetch(
-    requests: DataFrame, opener: OpenerFactory = secure_opener, timeout: float = TIMEOUT_SECONDS
+    requests: DataFrame,
+    opener: OpenerFactory = secure_opener,
+    timeout: float = TIMEOUT_SECONDS,
+    range_bytes: int = DEFAULT_RANGE_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
-    """Request every HTTPS ``url`` once, in parallel, and return the downloads and their chunks.
+    """Fetch every HTTPS ``url``, in parallel, and return the downloads and their chunks.
+
+    Of a body longer than ``range_bytes``, the first request reads only that much if the server
+    proves to serve ranges, and all tasks then share the rest. Any other body takes one request.
 
-    A request that fails, even in mid-body, has no ``http_status`` and says why in ``error``; it
+    A download that fails or changes on the way has no ``http_status`` and says why in ``error``; it
     does not stop the others. The answers are written down, so later steps never ask again.
     """
-
-    def download_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = opener()
-        rows = (
-            {"download_id": request["download_id"], **row}
-            for batch in batches
-            for request in batch.to_pylist()
-            for row in _download(client, request["url"], timeout)
-        )
-        while some := list(islice(rows, _CHUNKS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, _WIRE_SCHEMA)
-
+    client = Client(opener, timeout)
     requests = requests.select("download_id", "url", "requested_at")
-    wire = materialize(
-        requests.where(is_https(F.col("url")))
-        .select("download_id", "url")
-        .repartition(TASKS_PER_CORE * task_count(requests), "download_id")
-        .mapInArrow(download_all, from_arrow_schema(_WIRE_SCHEMA))
-    )
+    accepted = requests.where(is_https(F.col("url"))).drop("requested_at")
+    wire = materialize(client.ask(accepted, partial(_download, range_bytes), _WIRE_SCHEMA))
+    begun = wire.where("tag IS NOT NULL").selectExpr("download_id", "tag", "content_length AS size")
+    (total_bytes,) = begun.agg(F.sum("size")).first()
+    if total_bytes:
+        ranges = numbered_blocks(begun.join(accepted, "download_id"), range_bytes)
+        answer, further = partial(_further_range, range_bytes), ranges.where("block_no > 0")
+        rest = client.ask(further, answer, _WIRE_SCHEMA, total_bytes=total_bytes)
+        wire = wire.union(materialize(rest))
+
     is_chunk = F.col("chunk_no").isNotNull()
-    answers = wire.where(~is_chunk).drop("chunk_no", "chunk_bytes")
+    endings = wire.where(~is_chunk).groupBy("download_id")
+    answers = endings.agg(
+        F.min("redirect_url").alias("redirect_url"),
+        F.when(F.every(F.isnotnull("http_status")), F.min("http_status")).alias("http_status"),
+        *[F.min(name).alias(name) for name in ("content_length", "error")],
+    )
     chunks = wire.where(is_chunk).select("download_id", "chunk_no", "chunk_bytes")
     return requests.join(answers, "download_id", "left"), chunks
 
 
-def address_of(url: str) -> str:
-    """The URL with what a request cannot carry, such as spaces, percent-encoded."""
-    return urllib.parse.quote(url, safe=_URL_PUNCTUATION)
-
-
 def declared_length(response: HTTPResponse) -> int | None:
     """The length that the server has given for the body, if any."""
     declared = re.fullmatch(r" *[0-9]{1,18} *", response.headers.get("Content-Length", ""))
     return int(declared[0]) if declared else None
 
 
-def problem_of(failure: Exception) -> str:
-    """A failure as it is reported."""
-    return f"{type(failure).__name__}: {failure}"
+def strong_tag(response: HTTPResponse) -> str | None:
+    """The body's entity tag. A weak one, which begins with W/, does not promise equal bytes."""
+    tag = response.headers.get("ETag", "")
+    return tag if tag.startswith('"') else None
+
+
+def read_up_to(response: HTTPResponse, length: int) -> bytes:
+    """``length`` bytes, or fewer only at the end of the body."""
+    content = bytearray()
+    while len(content) < length and (more := response.read(length - len(content))):
+        content += more
+    return bytes(content)
+
+
+def read_range(get: Get, source: dict, first: int, length: int) -> bytes:
+    """Up to ``length`` bytes of the ``url`` of a source that has a known ``tag`` and ``size``."""
+    tag, size = source["tag"], source["size"]
+    length = min(length, size - first)
+    span = f"{first}-{first + length - 1}"
+    with get(source["url"], {"Range": f"bytes={span}", "If-Range": tag}) as response:
+        sent = response.status, strong_tag(response), response.headers.get("Content-Range")
+        if sent != (PARTIAL_CONTENT, tag, f"bytes {span}/{size}"):
+            raise SourceChangedError("the source changed while it was being fetched")
+        content = read_up_to(response, length)
+    if len(content) < length:
+        raise ConnectionError("a range was cut short")
+    return content
+
+
+def _address_of(url: str) -> str:
+    """The URL with what a request cannot carry, such as spaces, percent-encoded."""
+    return urllib.parse.quote(url, safe=_URL_PUNCTUATION)
+
+
+def _get(
+    opener: urllib.request.OpenerDirector, timeout: float, url: str, headers: dict[str, str]
+) -> HTTPResponse:
+    return opener.open(urllib.request.Request(_address_of(url), headers=headers), timeout=timeout)
+
+
+def _one_by_one(
+    answer: Callable[[dict], Iterator[dict]], key: str, requests: Iterable[dict]
+) -> Iterator[dict]:
+    failed = set()
+    for request in requests:
+        if (source := request[key]) not in failed:
+            try:
+                yield from ({key: source} | row for row in answer(request))
+            except _FAILURES as failure:
+                failed.add(source)
+                yield {key: source, "error": f"{type(failure).__name__}: {failure}"}
 
 
-def _download(client: urllib.request.OpenerDirector, url: str, timeout: float) -> Iterator[dict]:
+def _download(range_bytes: int, get: Get, request: dict) -> Iterator[dict]:
+    url = request["url"]
     try:
-        address = address_of(url)
-        with client.open(address, timeout=timeout) as response:
-            for chunk_no in count():
-                chunk = response.read(CHUNK_BYTES)
-                if not chunk:
-                    break
-                yield {"chunk_no": chunk_no, "chunk_bytes": chunk}
+        with get(url, {}) as response:
+            source = {"url": url, "tag": strong_tag(response), "size": declared_length(response)}
+            in_ranges = (source["size"] or 0) > range_bytes and _serves_ranges(get, source)
+            if in_ranges:
+                yield from _chunks_of(read_up_to(response, range_bytes), first_number=0)
+            else:
+                for number, chunk in enumerate(iter(partial(response.read, CHUNK_BYTES), b"")):
+                    yield {"chunk_no": number, "chunk_bytes": chunk}
             yield {
-                "redirect_url": None if response.url == address else response.url,
+                "redirect_url": None if response.url == _address_of(url) else response.url,
                 "http_status": response.status,
-                "content_length": declared_length(response),
+                "content_length": source["size"],
+                "tag": source["tag"] if in_ranges else None,
             }
     except InsecureRedirectError as error:
         yield {"redirect_url": error.target, "error": str(error)}
@@ -159,5 +256,21 @@ def _download(client: urllib.request.OpenerDirector, url: str, timeout: float) -
         # A redirect that leads nowhere has a status below 400, which would pass for a success.
         error.close()
         yield {"http_status": error.code if error.code >= 400 else None, "error": str(error)}
-    except FAILURES as error:
-        yield {"error": problem_of(error)}
+
+
+def _serves_ranges(get: Get, source: dict) -> bool:
+    """Whether the last byte can be had on its own. What a server says of itself does not count."""
+    try:
+        return bool(source["tag"] and read_range(get, source, source["size"] - 1, 1))
+    except _FAILURES:
+        return False
+
+
+def _further_range(range_bytes: int, get: Get, request: dict) -> Iterator[dict]:
+    content = read_range(get, request, request["block_no"] * range_bytes, range_bytes)
+    return _chunks_of(content, first_number=request["block_no"] * -(-range_bytes // CHUNK_BYTES))
+
+
+def _chunks_of(content: bytes, first_number: int) -> Iterator[dict]:
+    for number, start in enumerate(range(0, len(content), CHUNK_BYTES), first_number):
+        yield {"chunk_no": number, "chunk_bytes": content[start : start + CHUNK_BYTES]}

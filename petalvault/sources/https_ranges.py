@@ -1,30 +1,32 @@
-"""HTTPS range requests that are tied to one entity tag (RFC 9110, sections 13.1.5 and 14).
+"""Real servers as a :class:`Remote`, for the extract that can be resumed.
 
 A request for the first byte shows whether a server really serves ranges, and gives the body's size
-and tag. Every further range carries that tag in ``If-Range``, and its answer counts only if it has
-the same tag and is exactly the range that was asked for. So no two versions are ever joined.
+and tag. So a source that has not changed since an earlier run costs just that byte.
 """
 
 import re
 import sys
 import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from http.client import HTTPResponse
-from itertools import batched
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from petalvault.operators.sizing import task_count
-from petalvault.sources import https
-from petalvault.sources.https import FAILURES, address_of, declared_length, problem_of
+from petalvault.sources.https import (
+    PARTIAL_CONTENT,
+    TIMEOUT_SECONDS,
+    Client,
+    Get,
+    OpenerFactory,
+    declared_length,
+    read_range,
+    read_up_to,
+    secure_opener,
+    strong_tag,
+)
 from petalvault.sources.remote import ANSWER_SCHEMA, Remote
 from petalvault.sources.scratch import materialize
 
@@ -32,16 +34,6 @@ from petalvault.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DESCRIPTION = "url string, tag string, size bigint, error string"
-_PARTIAL_CONTENT = 206
-_BYTES_PER_BATCH = 4 << 20
-# A task's blocks are stored when it ends, so this is also about the most that a crash loses of it.
-_BYTES_PER_TASK = 256 << 20
-
-_Get = Callable[..., HTTPResponse]
-
-
-class SourceChangedError(OSError):
-    """A range came from another version of the source, or is not the range that was asked for."""
 
 
 @dataclass(frozen=True)
@@ -49,108 +41,54 @@ class HttpsRemote(Remote):
     """Real servers, asked from the executors with the safeguards of :mod:`https`."""
 
     sources: DataFrame
-    opener: https.OpenerFactory = https.secure_opener
-    timeout: float = https.TIMEOUT_SECONDS
+    opener: OpenerFactory = secure_opener
+    timeout: float = TIMEOUT_SECONDS
 
     def describe(self, urls: DataFrame) -> DataFrame:
-        shared_out = urls.repartition(https.TASKS_PER_CORE * task_count(urls), "url")
-        described = self._ask(shared_out, _describe, _DESCRIPTION, rows_per_batch=1024)
+        described = Client(self.opener, self.timeout).ask(urls, _description, _DESCRIPTION)
         return described.withColumn("download_id", F.xxhash64("url", "tag", "size"))
 
     def fetch(self, requests: DataFrame, block_bytes: int) -> DataFrame:
         requests = materialize(requests.select("url", "tag", "size", "version", "block_no"))
-        by_volume = requests.count() * block_bytes // _BYTES_PER_TASK
-        tasks = max(by_volume, https.TASKS_PER_CORE * task_count(requests))
-        shared_out = requests.repartition(tasks, "version", "block_no")
-        rows_per_batch = max(_BYTES_PER_BATCH // block_bytes, 1)
-        return self._ask(shared_out, partial(_answer, block_bytes), ANSWER_SCHEMA, rows_per_batch)
-
-    def _ask(
-        self,
-        requests: DataFrame,
-        answer: Callable[[_Get, Iterable[dict]], Iterator[dict]],
-        schema: str,
-        rows_per_batch: int,
-    ) -> DataFrame:
-        opener, timeout = self.opener, self.timeout
-        fields = to_arrow_schema(StructType.fromDDL(schema))
-
-        def answer_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            for some in batched(answer(partial(_get, opener(), timeout), rows), rows_per_batch):
-                yield pa.RecordBatch.from_pylist(list(some), fields)
-
-        return requests.mapInArrow(answer_all, schema)
-
-
-def _get(
-    client: urllib.request.OpenerDirector, timeout: float, url: str, headers: dict[str, str]
-) -> HTTPResponse:
-    return client.open(urllib.request.Request(address_of(url), headers=headers), timeout=timeout)
-
-
-def _describe(get: _Get, sources: Iterable[dict]) -> Iterator[dict]:
-    for source in sources:
-        try:
-            with get(source["url"], {"Range": "bytes=0-0"}) as response:
-                status, headers = response.status, response.headers
-        except urllib.error.HTTPError as refusal:
-            # An empty file has no first byte, and some servers refuse ranges. The plain request
-            # that follows shows whether anything else is wrong.
-            refusal.close()
-            yield source
-        except FAILURES as failure:
-            yield source | {"error": problem_of(failure)}
-        else:
-            extent = re.fullmatch(r"bytes 0-0/([0-9]{1,18})", headers.get("Content-Range", ""))
-            # A weak tag, which begins with W/, does not promise equal bytes.
-            is_strong = headers.get("ETag", "").startswith('"')
-            has_ranges = status == _PARTIAL_CONTENT and extent and is_strong
-            yield source | ({"tag": headers["ETag"], "size": int(extent[1])} if has_ranges else {})
-
-
-def _answer(block_bytes: int, get: _Get, requests: Iterable[dict]) -> Iterator[dict]:
-    # After a failure the task leaves that source alone, rather than wait for it range after range.
-    failed = set()
-    for request in requests:
-        version = request["version"]
-        if version not in failed:
-            fetch = _whole_body if request["block_no"] is None else _one_range
-            try:
-                yield from ({"version": version} | row for row in fetch(get, request, block_bytes))
-            except FAILURES as failure:
-                failed.add(version)
-                yield {"version": version, "error": problem_of(failure)}
-
-
-def _one_range(get: _Get, request: dict, block_bytes: int) -> Iterator[dict]:
-    tag, size, first = request["tag"], request["size"], request["block_no"] * block_bytes
-    length = min(block_bytes, size - first)
-    span = f"{first}-{first + length - 1}"
-    with get(request["url"], {"Range": f"bytes={span}", "If-Range": tag}) as response:
-        sent = response.status, response.headers.get("ETag"), response.headers.get("Content-Range")
-        if sent != (_PARTIAL_CONTENT, tag, f"bytes {span}/{size}"):
-            raise SourceChangedError("the source changed while it was being fetched")
-        content = _read(response, length)
-    if len(content) < length:
-        raise ConnectionError("a range was cut short")
-    yield {"block_no": request["block_no"], "content": content}
-
-
-def _whole_body(get: _Get, request: dict, block_bytes: int) -> Iterator[dict]:
+        return Client(self.opener, self.timeout).ask(
+            requests,
+            partial(_blocks, block_bytes),
+            ANSWER_SCHEMA,
+            row_bytes=block_bytes,
+            total_bytes=requests.count() * block_bytes,
+        )
+
+
+def _description(get: Get, source: dict) -> Iterator[dict]:
+    try:
+        with get(source["url"], {"Range": "bytes=0-0"}) as response:
+            status, tag = response.status, strong_tag(response)
+            extent = response.headers.get("Content-Range", "")
+    except urllib.error.HTTPError as refusal:
+        # An empty file has no first byte, and some servers refuse ranges. The plain request that
+        # follows shows whether anything else is wrong.
+        refusal.close()
+        yield {}
+    else:
+        size = re.fullmatch(r"bytes 0-0/([0-9]{1,18})", extent)
+        has_ranges = status == PARTIAL_CONTENT and size and tag
+        yield {"tag": tag, "size": int(size[1])} if has_ranges else {}
+
+
+def _blocks(block_bytes: int, get: Get, request: dict) -> Iterator[dict]:
+    if (number := request["block_no"]) is None:
+        yield from _whole_body(get, request["url"], block_bytes)
+    else:
+        content = read_range(get, request, number * block_bytes, block_bytes)
+        yield {"block_no": number, "content": content}
+
+
+def _whole_body(get: Get, url: str, block_bytes: int) -> Iterator[dict]:
     size = 0
-    with get(request["url"], {}) as response:
-        while content := _read(response, block_bytes):
+    with get(url, {}) as response:
+        while content := read_up_to(response, block_bytes):
             yield {"block_no": size // block_bytes, "content": content}
             size += len(content)
     if declared_length(response) not in (None, size):
         raise ConnectionError("the body does not have its declared length")
     yield {"body_size": size}
-
-
-def _read(response: HTTPResponse, length: int) -> bytes:
-    """``length`` bytes, or fewer only at the end of the body."""
-    content = bytearray()
-    while len(content) < length and (more := response.read(length - len(content))):
-        content += more
-    return bytes(content)

@@ -14,6 +14,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.errors import PySparkException
 
 from petalvault.operators.downloads import body_blocks
+from petalvault.plans.extract import extract
 from petalvault.plans.resume import ResumableExtract
 from petalvault.sources import https
 from petalvault.sources.https_ranges import HttpsRemote
@@ -37,7 +38,8 @@ class Trickle(io.BytesIO):
 class RangeServer(urllib.request.HTTPSHandler):
     """Answers from ``files`` in place of the network, and notes each request in ``log``.
 
-    A file has a ``body`` and may have a ``tag``. From the byte ``at`` on, it is ``then`` instead.
+    A file has a ``body`` and may have a ``tag``. From the byte ``at`` on, and up to any
+    ``until``, it is ``then`` instead.
     """
 
     def __init__(self, files, log):
@@ -53,7 +55,7 @@ class RangeServer(urllib.request.HTTPSHandler):
                 log.write(f"{name} {first} {task}\n")
             if task == file.get("crashes_task"):
                 raise RuntimeError("the executor is lost")
-        if "at" in file and first >= file["at"]:
+        if "at" in file and file["at"] <= first <= file.get("until", first):
             file = file["then"]
         if isinstance(file, Exception):
             raise file
@@ -61,7 +63,7 @@ class RangeServer(urllib.request.HTTPSHandler):
         if tag := file.get("tag"):
             headers["ETag"] = tag
             unchanged = request.get_header("If-range", tag) == tag or file.get("ignores_if_range")
-            if request.has_header("Range") and unchanged:
+            if request.has_header("Range") and unchanged and not file.get("ignores_ranges"):
                 headers["Content-Range"] = f"bytes {first}-{min(last, len(body) - 1)}/{len(body)}"
                 status, body = (206 if body else 416), body[first : last + 1]
         headers["Content-Length"] = str(len(body))
@@ -90,12 +92,16 @@ def fetch(spark, landing, tmp_path):
         urls = [*[f"https://h.example/{name}" for name in files], *other_urls]
         remote = HttpsRemote(https.requests_for(spark, urls), partial(opener, files, str(log)))
         report = ResumableExtract(landing.current(spark), range_bytes).run(remote)
-        noted = [line.split() for line in log.read_text().splitlines()]
-        return report, sorted((name, int(first), task) for name, first, task in noted)
+        return report, noted_in(log)
 
     return run
 
 
+def noted_in(log):
+    noted = [line.split() for line in log.read_text().splitlines()]
+    return sorted((name, int(first), task) for name, first, task in noted)
+
+
 def landed(spark, landing):
     header = f"{HEADER}\n".encode()
     bodies = {}
@@ -139,6 +145,40 @@ def test_tasks_share_a_body_and_sources_without_ranges_still_land(spark, landing
     )
 
 
+@pytest.mark.parametrize("range_bytes", [RANGE, 9000])
+def test_the_plain_extract_shares_out_a_large_body_too(spark, landing, tmp_path, range_bytes):
+    body, log = "\n".join(setosa(*range(1500))).encode(), tmp_path / "requests"
+    ranged = {"body": body, "tag": '"1"'}
+    at_third_range = ranged | {"at": 2 * range_bytes, "until": 2 * range_bytes}
+    files = {
+        "ranged": ranged,
+        "small": ranged | {"body": body[:range_bytes]},
+        "plain": {"body": body},
+        "weak": ranged | {"tag": 'W/"1"'},
+        "deaf": ranged | {"ignores_ranges": True},
+        "changing": at_third_range | {"then": {"body": body[::-1], "tag": '"2"'}},
+        "broken": at_third_range | {"then": ConnectionResetError("reset by peer")},
+    }
+    urls = https.requests_for(spark, [f"https://h.example/{name}" for name in files])
+    fetched = https.fetch(urls, partial(opener, files, str(log)), range_bytes=range_bytes)
+    report = extract(*fetched, landing, str(tmp_path / "report"))
+
+    assert landed(spark, landing) == {
+        name: files[name]["body"].removesuffix(b"\n") + b"\n" for name in list(files)[:5]
+    }
+    assert_same_rows(
+        report.outcomes.where("outcome = 'no_answer'").select("file_name", "error"),
+        [
+            ("changing", "SourceChangedError: the source changed while it was being fetched"),
+            ("broken", "ConnectionResetError: reset by peer"),
+        ],
+    )
+    requests = noted_in(log)
+    assert starts_of(requests, "ranged") == [*range(0, len(body), range_bytes), len(body) - 1]
+    assert len({task for name, _, task in requests if name == "ranged"}) > 2
+    assert [starts_of(requests, name) for name in ("small", "plain", "weak")] == [[0]] * 3
+
+
 def test_a_later_run_asks_only_for_what_it_lacks_and_never_mixes_versions(spark, landing, fetch):
     old, new = {"body": OLD, "tag": '"1"'}, {"body": NEW, "tag": '"2"'}
     broken = old | {"at": 3 * RANGE, "then": ConnectionResetError("reset by peer")}
