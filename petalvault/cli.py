@@ -10,12 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petalvault.functions.keys import Key, KeyRing
+from petalvault.functions.keys import KEY_ID, Key
 from petalvault.layout import DEFAULT_LABEL, FLOWERS, Layout
 from petalvault.operators.sizing import reusable
 from petalvault.plans.charts import refresh_charts
 from petalvault.plans.launcher import Launcher
-from petalvault.plans.load import book_tokens, count_tokens
+from petalvault.plans.load import book_tokens, booked, count_tokens
 from petalvault.plans.publish import publish_table
 from petalvault.plans.reload import reload_files
 from petalvault.plans.rollover import RollingTable
@@ -47,8 +47,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error("--commit and --from-time need --group")
     try:
         settings = None if options.command == "query" else _settings(options, os.environ)
-        if options.command in ("append", "key-budget"):
-            options.ring = _ring(settings, os.environ)
     except ValueError as problem:
         parser.error(str(problem))
     logging.basicConfig(format="%(name)s: %(message)s")
@@ -114,7 +112,8 @@ def _charts(launcher: Launcher, options: Options) -> None:
     """refresh the chart data from the table"""
     settings = launcher.settings
     tokens, measures = settings.table.read(launcher.spark), settings.layout.measures
-    refresh_charts(tokens, settings.key, settings.charts_dir, measures, settings.charts)
+    keys = settings.keys_for(tokens)
+    refresh_charts(tokens, keys, settings.charts_dir, measures, settings.charts)
 
 
 def _publish(launcher: Launcher, options: Options) -> None:
@@ -122,7 +121,8 @@ def _publish(launcher: Launcher, options: Options) -> None:
     settings = launcher.settings
     withheld_dir = None if options.strict else f"{settings.output_dir}/reports/withheld"
     tokens, columns = settings.table.read(launcher.spark), settings.layout.columns
-    publish_table(tokens, settings.key, settings.topic, columns, withheld_dir=withheld_dir)
+    keys = settings.keys_for(tokens)
+    publish_table(tokens, keys, settings.topic, columns, withheld_dir=withheld_dir)
 
 
 def _preview(launcher: Launcher, options: Options) -> None:
@@ -156,21 +156,22 @@ def _consumer(launcher: Launcher, options: Options) -> None:
 def _archive(launcher: Launcher, options: Options) -> None:
     """keep an encrypted archive of the topic, until stopped"""
     settings = launcher.settings
-    book = partial(book_tokens, launcher.spark, settings=settings)
-    archive = Archive(f"{settings.output_dir}/archive", settings.key, settings.layout, book)
+    keys = settings.ring if settings.next_keys else settings.key
+    book = partial(booked, settings=settings)
+    archive = Archive(f"{settings.output_dir}/archive", keys, settings.layout, book)
     interval = None if options.once else settings.trigger_interval
     archive.start(launcher.spark, settings.topic, interval).awaitTermination()
 
 
 def _rotate_key(launcher: Launcher, options: Options) -> None:
-    """copy the table under AES_NEW_KEY; its cells may be under AES_KEY or any of AES_OLD_KEYS"""
+    """copy the table under AES_NEW_KEY; its cells may have any of the keys, or of AES_OLD_KEYS"""
     settings, table = launcher.settings, launcher.settings.table
-    older = [Key.from_hex(digits) for digits in os.environ.get("AES_OLD_KEYS", "").split()]
+    old_keys = [*settings.ring.keys, *_listed_keys(os.environ, "AES_OLD_KEYS")]
     new_key = Key.from_hex(os.environ.get("AES_NEW_KEY"))
     new_table = Table(table.database, options.new_table, table.location, table.format)
-    tokens, folder = table.read(launcher.spark), f"{settings.output_dir}/rotation"
+    tokens, folder = table.read(launcher.spark).drop(KEY_ID), f"{settings.output_dir}/rotation"
     book_tokens(launcher.spark, count_tokens(tokens, settings), replace(settings, key=new_key))
-    split = rotate(tokens, settings.layout.columns, [settings.key, *older], new_key, folder)
+    split = rotate(tokens, settings.layout.columns, old_keys, new_key, folder)
     new_table.replace(split.accepted)
 
 
@@ -180,14 +181,14 @@ def _append(launcher: Launcher, options: Options) -> None:
     table = replace(settings.table, name=options.to_table)
     columns = settings.layout.columns
     rows = launcher.spark.read.parquet(options.rows).select(options.id_column, *columns)
-    RollingTable(table, options.ring, settings.ledger, columns).append(rows, options.id_column)
+    RollingTable(table, settings.ring, settings.ledger, columns).append(rows, options.id_column)
 
 
 def _key_budget(launcher: Launcher, options: Options) -> None:
     """show how many tokens AES_KEY and each of AES_NEXT_KEYS have made"""
-    spent = launcher.settings.ledger.spent(launcher.spark)
-    for key_id in options.ring.ids:
-        print(f"key {key_id}: {spent[key_id]} of {options.ring.budget} tokens")
+    ring, spent = launcher.settings.ring, launcher.settings.ledger.spent(launcher.spark)
+    for key_id in ring.ids:
+        print(f"key {key_id}: {spent[key_id]} of {ring.budget} tokens")
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -209,9 +210,8 @@ def _fetch(spark: SparkSession, options: Options) -> tuple[DataFrame, ...] | Rem
     return https.fetch(requests, range_bytes=options.range_bytes)
 
 
-def _ring(settings: Settings, environment: Mapping[str, str]) -> KeyRing:
-    following = map(Key.from_hex, environment.get("AES_NEXT_KEYS", "").split())
-    return KeyRing((settings.key, *following), settings.token_budget)
+def _listed_keys(environment: Mapping[str, str], name: str) -> tuple[Key, ...]:
+    return tuple(map(Key.from_hex, environment.get(name, "").split()))
 
 
 def _instant(text: str) -> datetime:
@@ -248,6 +248,7 @@ def _settings(options: Options, environment: Mapping[str, str]) -> Settings:
         reread_downloads=options.reread_downloads,
         range_bytes=options.range_bytes,
         token_budget=options.token_budget,
+        next_keys=_listed_keys(environment, "AES_NEXT_KEYS") if needs_key else (),
         **{name: path for name in folders if (path := getattr(options, name))},
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hmac
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
@@ -72,9 +72,16 @@ class KeyRing:
         """The fingerprints of the keys."""
         return [key.fingerprint for key in self.keys]
 
+    def tokens_left(self, spent: Mapping[str, int]) -> dict[str, int]:
+        """What each key may still make after the ``spent`` tokens, both by fingerprint."""
+        return {key_id: max(self.budget - spent.get(key_id, 0), 0) for key_id in self.ids}
+
     def number(self) -> Column:
-        """Which key of the ring, counted from 1, a row's ``key_id`` names; 0 if none."""
-        return F.zeroifnull(F.array_position(F.lit(self.ids), F.col(KEY_ID)).cast("int"))
+        """Which key of the ring, counted from 1, a row's ``key_id`` names; 0 for a foreign one.
+
+        A row without that id dates from before there were further keys, and so has the first.
+        """
+        return F.nvl(F.array_position(F.lit(self.ids), F.col(KEY_ID)).cast("int"), F.lit(1))
 
     def column(self, spark: SparkSession) -> Column:
         """For each row, the key that it names. One that is not in the ring fails the job."""

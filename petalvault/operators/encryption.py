@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from petalvault.functions.cipher import is_void, seal, token_bytes, unseal
 from petalvault.functions.columns import named, pinned
-from petalvault.functions.keys import KEY_BYTES, Key, KeyRing, Keys, key_list
+from petalvault.functions.keys import KEY_BYTES, KEY_ID, Key, KeyRing, Keys, key_list
 from petalvault.operators.cells import stringify, with_numbers, with_types
 from petalvault.sources.scratch import scratch_folder, scratch_scope
 
@@ -19,9 +19,9 @@ def encrypt(rows: DataFrame, key: Key | KeyRing, columns: Sequence[str] | None =
     """Replace each cell of ``columns`` (default: all) by a token, and each null by ``''``.
 
     Tokens differ on every evaluation, so filter before encrypting and never join on them. With a
-    ring, here and in :func:`decrypt`, each row names its own key in ``key_id``.
+    ring, here and in :func:`decrypt`, each row names its own key in ``key_id``, which stays plain.
     """
-    columns = columns or rows.columns
+    columns = _cell_columns(columns or rows.columns, key)
     keyed, (key_name,) = _with_keys(stringify(rows, columns), key)
     return keyed.withColumns({name: _sealed(name, key_name) for name in columns}).drop(key_name)
 
@@ -34,7 +34,7 @@ def decrypt(
     A cell that opens under none of ``keys`` is bad. By default it becomes null and is named in a
     new column, ``bad_columns``. With ``strict`` it fails the job, and no column is added.
     """
-    columns = tuple(columns or rows.columns)
+    columns = _cell_columns(columns or rows.columns, keys)
     keyed, key_names = _with_keys(rows, keys)
     opened = {_text_name(index): _opened(name, key_names) for index, name in enumerate(columns)}
     texts = keyed.withColumns(opened).withColumns(_checked(columns)).drop(*key_names, *opened)
@@ -74,6 +74,10 @@ def stored_sealed(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
     return decrypt_typed(spark.read.schema(tokens.schema).parquet(path), key, result.schema)
 
 
+def _cell_columns(columns: Sequence[str], keys: Keys) -> tuple[str, ...]:
+    return tuple(name for name in columns if name != KEY_ID or not isinstance(keys, KeyRing))
+
+
 def _with_keys(rows: DataFrame, keys: Keys) -> tuple[DataFrame, tuple[str, ...]]:
     listed = [keys] if isinstance(keys, KeyRing) else key_list(keys)
     secrets = {f"_key_{i}": key.column(rows.sparkSession) for i, key in enumerate(listed)}

@@ -53,8 +53,8 @@ def refresh_charts(
     tokens: DataFrame, keys: Keys, folder: str, measures: Sequence[str], charts: Charts
 ) -> ChartReport:
     """Decrypt the measures once and overwrite the three data sets in ``folder``."""
-    stored = spread(tokens.select(*map(named, measures)))
-    with cached(decrypt_numbers(stored, keys, measures)) as numbers:
+    decrypted = decrypt_numbers(spread(tokens), keys, measures)
+    with cached(decrypted.select(*map(named, measures))) as numbers:
         return write_charts(numbers, folder, measures, charts)
 
 

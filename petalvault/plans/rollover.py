@@ -52,7 +52,7 @@ class RollingTable:
             spent = self.stored_tokens(spark)
             log.warning("the ledger is empty; counting from the table's tokens: %s", dict(spent))
             self.ledger.book(spark, spent, budget=None)
-        return {key_id: max(self.ring.budget - spent[key_id], 0) for key_id in self.ring.ids}
+        return self.ring.tokens_left(spent)
 
     def stored_tokens(self, spark: SparkSession) -> Counter[str]:
         """The table's tokens by the fingerprint of their key. The ledger never shows fewer."""

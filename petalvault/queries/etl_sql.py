@@ -10,6 +10,10 @@ ROWS_OF_LAST_VERSIONS = f"""
     SELECT file_name, file_id, line_no, {COLUMNS}
     FROM by_position JOIN last_versions USING (file_id) WHERE species = {LABEL}"""
 
+SINKS_AFTER_ONE_LOAD = f"""
+    SELECT unnest(['csv', 'table', 'topic']) AS sink, {COLUMNS}
+    FROM measurements WHERE species = {LABEL}"""
+
 SINKS_AFTER_WATCHING = f"""
     WITH {LANDING}
     SELECT 'topic' AS sink, {COLUMNS} FROM watched

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
 
-from petalvault.functions.keys import TOKEN_BUDGET, Key, require_budget, require_key
+from pyspark.sql import DataFrame
+
+from petalvault.functions.keys import (
+    KEY_ID,
+    TOKEN_BUDGET,
+    Key,
+    KeyRing,
+    require_budget,
+    require_key,
+)
 from petalvault.functions.names import OUTPUT_PREFIX
 from petalvault.layout import DEFAULT_LABEL, FLOWERS, Layout
 from petalvault.operators.histogram import DEFAULT_BINS
@@ -35,6 +45,10 @@ class Settings:
     """Folders, table, topic, label and key of one deployment.
 
     The extract, the preview and the consumer work without a key. Every other job refuses to start.
+
+    A key makes at most ``token_budget`` tokens. A job that needs more goes on with ``next_keys``,
+    in their order, or else is refused. With such keys, every store names each row's key in one
+    more, plain column.
     """
 
     key: Key | None
@@ -52,10 +66,11 @@ class Settings:
     reread_downloads: bool = False
     range_bytes: int = DEFAULT_RANGE_BYTES
     token_budget: int = TOKEN_BUDGET
+    next_keys: Sequence[Key] = ()
 
     def __post_init__(self) -> None:
         if self.key is not None:
-            require_key(self.key)
+            KeyRing((self.key, *self.next_keys))
         require_budget(self.token_budget)
         charted = {self.charts.scatter_x, self.charts.scatter_y, self.charts.histogram_of}
         if unknown := charted.difference(self.layout.measures):
@@ -75,6 +90,20 @@ class Settings:
         }
         return cls(key=key, **{**defaults, **overrides})
 
+    def keys_for(self, rows: DataFrame) -> Key | KeyRing:
+        """What seals and opens ``rows``: the ring if they name their keys, or else the first key."""
+        return self.ring if KEY_ID in rows.columns else require_key(self.key)
+
+    @property
+    def ring(self) -> KeyRing:
+        """All keys, in the order in which they are used."""
+        return KeyRing((self.key, *self.next_keys), self.token_budget)
+
+    @property
+    def stored_columns(self) -> tuple[str, ...]:
+        """The columns that a load writes to the CSV and the table."""
+        return (*self.layout.columns, KEY_ID) if self.next_keys else self.layout.columns
+
     @property
     def ledger(self) -> TokenLedger:
         """How many tokens the deployment's loads have made under each key."""

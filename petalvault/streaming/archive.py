@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from petalvault.functions.keys import Key
+from petalvault.functions.keys import KEY_ID, Key, KeyRing
 from petalvault.layout import FLOWERS, Layout
 from petalvault.operators import messages, redelivery, sizing
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.messages import POSITION
 from petalvault.sources import folders
+from petalvault.sources.scratch import retain, scratch_scope
 from petalvault.sources.topic import MessageSource
 from petalvault.streaming import runner
 
@@ -27,13 +28,14 @@ class Archive:
     A batch is merged by partition and offset, inserting what the table lacks. The table is the
     only record of what was seen, so a repeat is dropped however late it comes, and the stream
     keeps no state. The table is partitioned by ranges of offsets, and a merge reads only those
-    that its batch touches. ``book`` is told beforehand how many tokens a batch can need at most.
+    that its batch touches. New rows pass through ``book`` before they are sealed, which can charge
+    their tokens to a budget and, if ``key`` is a ring, must give each its ``key_id``.
     """
 
     folder: str
-    key: Key
+    key: Key | KeyRing
     layout: Layout = FLOWERS
-    book: Callable[[int], object] | None = None
+    book: Callable[[DataFrame], DataFrame] | None = None
 
     def start(
         self, spark: SparkSession, source: MessageSource, interval: str | None = None
@@ -48,8 +50,6 @@ class Archive:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add the messages that are not archived yet. Of an invalid one only the position stays."""
-        if self.book:
-            self.book(deliveries.count() * len(self.layout.columns))
         segment = F.concat_ws("_", "partition_no", F.shiftright("offset_no", _SEGMENT_BITS))
         placed = deliveries.withColumn("segment", segment)
         reader = deliveries.sparkSession.read.format("parquet")
@@ -58,8 +58,10 @@ class Archive:
         new = redelivery.each_once(placed).join(stored, list(POSITION), "left_anti")
         in_ranges = new.repartitionByRange(sizing.task_count(deliveries), *POSITION)
         decoded = messages.decode(in_ranges, self.layout.columns).drop("payload")
-        tokens = encrypt(decoded, self.key, self.layout.columns)
-        tokens.write.mode("append").partitionBy("segment").parquet(self._table)
+        with scratch_scope():
+            rows = self.book(retain(decoded)) if self.book else decoded
+            tokens = encrypt(rows, self.key, self.layout.columns)
+            tokens.write.mode("append").partitionBy("segment").parquet(self._table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The valid messages, still encrypted."""
@@ -76,7 +78,8 @@ class Archive:
     @property
     def _schema(self) -> str:
         envelope = "partition_no int, offset_no bigint, sent_at timestamp, status string"
-        return f"{envelope}, {self.layout.text_schema}"
+        own_key = f", {KEY_ID} string" if isinstance(self.key, KeyRing) else ""
+        return f"{envelope}, {self.layout.text_schema}{own_key}"
 
     def _all(self, spark: SparkSession) -> DataFrame:
         return folders.read_parquet(spark, self._table, f"{self._schema}, segment string")

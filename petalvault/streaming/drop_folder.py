@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from petalvault.functions.columns import quoted
 from petalvault.functions.keys import require_key
 from petalvault.operators.encryption import encrypt
-from petalvault.plans.load import book_tokens, count_tokens, load_files
+from petalvault.plans.load import booked, load_files
 from petalvault.settings import Settings
 from petalvault.sources import folders
 from petalvault.sources.csv_files import stream_csv_by_file
@@ -58,7 +59,8 @@ class DropFolderWatcher:
         return f"dropped/generation-{folders.numbers_taken(spark, self._resets)}"
 
     def _store(self, generation: str) -> BatchLog:
-        schema = f"file_name string, modified_at timestamp, {self.settings.layout.text_schema}"
+        cells = ", ".join(f"{quoted(name)} string" for name in self.settings.stored_columns)
+        schema = f"file_name string, modified_at timestamp, {cells}"
         return BatchLog(f"{self.settings.output_dir}/{generation}", schema)
 
     def _start(self, spark: SparkSession, interval: str | None) -> StreamingQuery:
@@ -73,8 +75,9 @@ class DropFolderWatcher:
     def _handle(self, store: BatchLog, kept: DataFrame, batch_id: int) -> None:
         settings = self.settings
         with cached(kept):
-            book_tokens(kept.sparkSession, count_tokens(kept, settings), settings)
-            tokens = store.write(encrypt(kept, settings.key, settings.layout.columns), batch_id)
+            keyed = booked(kept, settings)
+            sealed = encrypt(keyed, settings.keys_for(keyed), settings.layout.columns)
+            tokens = store.write(sealed, batch_id)
         (newest,) = tokens.agg(F.max(F.struct("modified_at", "file_name"))["file_name"]).first()
         if newest is not None:
             send_id = f"{runner.stream_id(kept.sparkSession)}-{batch_id}"

@@ -12,7 +12,7 @@ from petalvault.operators.encryption import encrypt
 from petalvault.operators.groups import Running, with_running, with_totals
 from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA
 from petalvault.operators.sizing import in_one_task_if_small, spread
-from petalvault.plans.load import book_tokens, load_files, load_tokens
+from petalvault.plans.load import booked, load_files, load_tokens
 from petalvault.settings import Settings
 from petalvault.sources.incremental import BatchLog
 from petalvault.sources.landing import Landing
@@ -39,7 +39,7 @@ class Watcher:
     The files of a micro-batch are read once. Their kept rows are encrypted and stored in one job,
     and published from there. The last file's share fills the CSV and the table, which ends the same
     as taking the files one by one. The names seen so far are the stream's state, so a batch costs
-    the same however many came before it. One that the key's budget cannot cover stops the watcher.
+    the same however many came before it. One that the keys' budgets cannot cover stops the watcher.
     """
 
     landing: Landing
@@ -128,8 +128,8 @@ class Watcher:
         n_files, cost, newest = files.agg(F.count("*"), F.sum("cost"), last_place).first()
         if not n_files:
             return
-        book_tokens(spark, cost, settings)
-        tokens = encrypt(spread(kept.drop("is_kept")), settings.key, settings.layout.columns)
+        keyed = booked(kept.drop("is_kept"), settings, cost)
+        tokens = encrypt(spread(keyed), settings.keys_for(keyed), settings.layout.columns)
         send_id = f"{runner.stream_id(spark)}-{batch_id}"
         if n_files == 1:
             load_tokens(tokens.drop("place"), settings, send_id=send_id)

@@ -89,6 +89,7 @@ SCHEMAS = {
     "landing_name_collisions": (
         "file_name string, n_urls bigint, n_downloads bigint, last_url string"
     ),
+    "load_across_keys": f"sink string, {RECORD}",
     "load_all_species": f"row_id bigint, output_label string, {RECORD}",
     "load_encrypted_csv": f"output_name string, {RECORD}",
     "load_encrypted_table": f"row_id bigint, {RECORD}",

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from petalvault import FLOWERS, Key, KeyRing
 from petalvault.functions.keys import InvalidKeyError, KeysSpentError
 from petalvault.operators.encryption import decrypt
-from petalvault.operators.key_shares import Share, share_out
+from petalvault.operators.key_shares import Share, share_out, share_out_by_position
 from petalvault.plans import rollover
 from petalvault.plans.load import load
 from petalvault.plans.rollover import RollingTable
@@ -22,12 +22,15 @@ from petalvault.sources import folders
 from petalvault.sources.landing import RecordedLanding
 from petalvault.sources.ledger import TokenLedger
 from petalvault.sources.warehouse import Table
+from petalvault.streaming.drop_folder import DropFolderWatcher
 from petalvault.streaming.watcher import Watcher
 from tests.support import aes_gcm
 from tests.support.formats import HEADER
 from tests.support.frames import assert_same_rows, frame, plan_of, run_sql, tuples
-from tests.support.recordings import files_of, setosa
+from tests.support.recordings import files_of, parts_in, setosa
 from tests.support.results import run_query
+from tests.test_drop_folder import drop
+from tests.test_watcher import lengths_by_sink
 
 KEYS = [Key(f"made-up key number {number}".encode().ljust(32)) for number in range(3)]
 CELLS = ["a", "b", "c"]
@@ -166,6 +169,63 @@ def test_the_batch_load_and_the_watcher_share_the_budget_of_their_key(spark, set
     assert tuples(settings.table.read(spark)) == stored
 
 
+def test_rows_without_an_id_fill_each_key_across_partitions_and_copies(spark):
+    copies = spark.range(0, 100, numPartitions=10).where("id < 13 OR id >= 60").selectExpr("1 AS a")
+    tokens_left = {"a": 27, "spent": 1, "b": 8, "c": 61, "d": 12, "unused": 99}
+    keyed, shares = share_out_by_position(copies, 2, tokens_left)
+    assert [share[:2] for share in shares] == [("a", 26), ("b", 8), ("c", 60), ("d", 12)]
+    assert Counter(key_id for _, key_id in tuples(keyed)) == {"a": 13, "b": 4, "c": 30, "d": 6}
+    with pytest.raises(KeysSpentError, match="106 tokens are needed, in whole rows"):
+        share_out_by_position(copies, 2, {"a": 53, "b": 53})
+    assert share_out_by_position(copies.limit(0), 2, {"spent": 0})[1] == [Share("spent", 0)]
+
+
+def test_a_load_too_large_for_one_key_is_shared_out_or_refused(spark, settings):
+    ringed = replace(settings, key=KEYS[0], next_keys=KEYS[1:], token_budget=22)
+    rows = frame(spark, [(n, None, 3.0, 4.0, "x") for n in range(10)], FLOWERS.schema.toDDL())
+    assert load(rows, ringed).rows_published == 10
+    with pytest.raises(KeysSpentError, match="50 tokens are needed"):
+        load(rows, ringed)
+    assert list(lengths_by_sink(spark, ringed).values()) == [list(range(10))] * 3
+    assert [settings.ledger.spent(spark)[key.fingerprint] for key in KEYS] == [20, 20, 10]
+
+    by_id, sealed = {key.fingerprint: key for key in KEYS}, Counter()
+    for part in parts_in(settings.csv_dir):
+        header, *lines = part.decode().splitlines()
+        assert header == f"{HEADER},key_id"
+        for *_, label, key_id in (line.split(",") for line in lines):
+            assert aes_gcm.unseal(label, by_id[key_id].material) == "x"
+            sealed[key_id] += 1
+    assert [sealed[key_id] for key_id in by_id] == [4, 4, 2]
+
+
+def test_the_watcher_goes_on_with_the_next_key_in_the_middle_of_a_file(spark, settings):
+    ringed = replace(settings, key=KEYS[0], next_keys=KEYS[1:], token_budget=15)
+    contents = [(n, f"{n}.csv", [HEADER, *setosa(n, n), "9,9,9,9,other"]) for n in range(4)]
+    files, lines = files_of(spark, *contents)
+    landing = RecordedLanding(lines, settings.landing_dir, files_per_trigger=3)
+    landing.deliver(files)
+    Watcher(landing, ringed).catch_up(spark)
+    published = [0, 0, 1, 1, 2, 2, 3, 3]
+    assert lengths_by_sink(spark, ringed) == {"csv": [3, 3], "table": [3, 3], "topic": published}
+    assert [settings.ledger.spent(spark)[key.fingerprint] for key in KEYS] == [15, 15, 10]
+
+
+def test_a_watcher_that_ran_out_of_tokens_resumes_once_it_has_more_keys(spark, settings, tmp_path):
+    folder, tight = tmp_path / "dropped", replace(settings, token_budget=7)
+    drop(folder, "a.csv", setosa(1), 1000)
+    drop(folder, "b.csv", setosa(2, 3), 2000)
+    with pytest.raises(StreamingQueryException, match="2 tokens left, not 10"):
+        DropFolderWatcher(str(folder), tight).catch_up(spark)
+
+    ringed = replace(tight, next_keys=KEYS)
+    watcher = DropFolderWatcher(str(folder), ringed)
+    watcher.catch_up(spark)
+    assert lengths_by_sink(spark, ringed) == {"csv": [2, 3], "table": [2, 3], "topic": [1, 2, 3]}
+    stored = decrypt(watcher.stored_rows(spark), ringed.ring, ["sepal_length"], strict=True)
+    assert_same_rows(stored.select("sepal_length"), [("1.0",), ("2.0",), ("3.0",)])
+
+
 def test_the_rollover_fills_its_keys_one_after_the_other(spark, data_dir):
     found = tuples(run_query(stores.key_budget_rollover, spark, data_dir))
     assert_same_rows([(*row[:2], *row[4:]) for row in found], run_sql(ROWS_BY_RUN, data_dir))
