@@ -11,7 +11,7 @@ from petalvault.functions.keys import require_key
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.groups import Running, with_running, with_totals
 from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA
-from petalvault.operators.sizing import in_one_task_if_small, spread
+from petalvault.operators.sizing import in_one_task_if_small
 from petalvault.plans.load import booked, load_files, load_tokens
 from petalvault.settings import Settings
 from petalvault.sources.incremental import BatchLog
@@ -129,7 +129,7 @@ class Watcher:
         if not n_files:
             return
         keyed = booked(kept.drop("is_kept"), settings, cost)
-        tokens = encrypt(spread(keyed), settings.keys_for(keyed), settings.layout.columns)
+        tokens = encrypt(keyed, settings.keys_for(keyed), settings.layout.columns)
         send_id = f"{runner.stream_id(spark)}-{batch_id}"
         if n_files == 1:
             load_tokens(tokens.drop("place"), settings, send_id=send_id)
