@@ -121,7 +121,11 @@ def refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
         return
     file_system, location = _locate(rows.sparkSession, path)
     prefix = f"{file_system.makeQualified(location).toUri().toString()}/"
-    if any(file.startswith(prefix) for file in rows.inputFiles()):
+    # The paths are searched in the JVM, and only the first one after the prefix is fetched.
+    jvm = rows.sparkSession._jvm
+    files = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    in_order = jvm.java.util.TreeSet(jvm.scala.jdk.javaapi.CollectionConverters.asJava(files))
+    if (in_order.ceiling(prefix) or "").startswith(prefix):
         raise ValueError(f"cannot replace {path}: it is also being read from")
 
 
