@@ -55,7 +55,7 @@ def attach(
     if size <= sizing.limit(rows, sizing.BROADCAST_BYTES):
         return _join(rows, F.broadcast(facts), on, how)
     if rows.isStreaming:
-        return _join(rows, facts, on, how)
+        raise ValueError("a stream's heavy keys are unknown; attach large facts batch by batch")
     return _salted_join(rows, facts, on, how)
 
 
