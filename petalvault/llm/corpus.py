@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from petalvault.llm import arrays
 from petalvault.llm.arrays import Batches
+from petalvault.operators.sizing import in_one_task_if_small
 from petalvault.session import configured
 from petalvault.sources.scratch import scratch_folder, scratch_scope
 
@@ -76,6 +77,11 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_aside(rows: DataFrame) -> DataFrame:
+    """:func:`stored`, for a side table. While it is measured to be small, it is never shuffled."""
+    return in_one_task_if_small(stored(rows))
+
+
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove the steps that it stored on the way."""
     path = scratch_folder(spark, "corpus")

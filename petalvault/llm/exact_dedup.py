@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalvault.llm.corpus import long_id, stored, stored_result, utf8
+from petalvault.llm.selection import KeySet
 from petalvault.session import configured
 from petalvault.sources import folders
 from petalvault.sources.scratch import scratch_folder
@@ -12,6 +13,9 @@ from petalvault.streaming import runner
 # Every run of ASCII white space but a lone space, which needs no replacing and is by far the most.
 _UNTIDY_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))"
 
+# Files are chosen by a bucket of their path, so at most this many numbers are ever collected.
+_FILE_BUCKETS = 1 << 16
+
 _PLACE = "struct<file: string, row: long>"
 _DIGESTS = f"doc_id long, sha256 binary, place {_PLACE}"
 _KEEPER = f"struct<nameless: boolean, doc_id: long, place: {_PLACE}>"
@@ -30,7 +34,8 @@ class ExactDeduplicator:
     again, both texts are fetched and compared in full, so a collision never merges two texts. That
     also makes it safe to shrink the state with fewer ``digest_bytes``.
 
-    State and logs live under ``folder``, so a later run reads only the files added since. Files of
+    State and logs live under ``folder``. A later run reads the files added since and the few that
+    hold the first text of a digest they hit, and shuffles just the texts that it compares. Files of
     ``source`` must not change or vanish once they have been read.
     """
 
@@ -90,9 +95,9 @@ class ExactDeduplicator:
 
     def kept_rows(self) -> DataFrame:
         """The rows of the source that stay, with all their columns."""
-        source = self._read_source()
+        source, dropped = self._read_source(), self.decisions().where("NOT kept").select("place")
         placed = source.select(_place(source), F.struct("*").alias("row"))
-        return placed.join(self.decisions().where("kept"), "place", "left_semi").select("row.*")
+        return KeySet(stored(dropped)).unlisted(placed).select("row.*")
 
     def _record(self, batch: DataFrame, _batch_id: int) -> None:
         """Log the changed groups and the hits whose bytes differ. Repeats in a log do no harm."""
@@ -112,13 +117,12 @@ class ExactDeduplicator:
         self._append("groups", groups.select("digest", "keeper", "size"))
 
     def _fetch(self, places: DataFrame) -> DataFrame:
-        """The normalised text at each place. Only the files that hold one are opened."""
-        files = [file for (file,) in places.select("place.file").distinct().collect()]
+        """The normalised text at each place. Only the files in their buckets are opened."""
+        (buckets,) = places.agg(F.collect_set(_bucket(F.col("place.file")))).first()
         source = self._read_source()
-        opened = source.where(source.metadataColumn("_metadata")["file_path"].isin(files))
-        texts = opened.select(_place(source), utf8().alias("text"))
-        # File names compress so well that the planner would take many places for few.
-        wanted = texts.join(places.distinct().hint("merge"), "place", "left_semi")
+        is_needed = _bucket(source.metadataColumn("_metadata")["file_path"]).isin(buckets)
+        texts = source.where(is_needed).select(_place(source), utf8().alias("text"))
+        wanted = KeySet(places).listed(texts)
         return stored(wanted.withColumn("text", _normalised(F.col("text"))))
 
     def _read_source(self) -> DataFrame:
@@ -153,6 +157,10 @@ def _place(files: DataFrame) -> Column:
     return F.struct(file, row).alias("place")
 
 
+def _bucket(file: Column) -> Column:
+    return F.pmod(F.xxhash64(file), F.lit(_FILE_BUCKETS))
+
+
 def _group_totals() -> list[Column]:
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "place")
     return [F.min(rank).alias("keeper"), F.count("*").alias("size")]

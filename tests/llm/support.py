@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from petalvault.session import configured
 from tests.support.frames import frame
 
 DOCUMENTS = "doc_id long, text string"
@@ -11,7 +12,7 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use themselves, in their results or on the way.
 CLASHING_NAMES = (
     "key version row place start end home group weight spans kept score fingerprint root "
-    "digest size item hash pool piece position toxic mentions _metadata a.b"
+    "digest size item hash pool piece position toxic mentions _metadata _word _set _listed a.b"
 ).split()
 
 
@@ -63,3 +64,19 @@ def documents(spark, rows, partitions=3):
 def by_id(row):
     """Orders rows by their first cell, nulls last."""
     return (row[0] is None, row[0] or 0)
+
+
+def shuffled_rows(result, column):
+    """How many rows that still have ``column`` are shuffled to compute ``result``."""
+
+    def at_and_below(node):
+        children = node.children()
+        below = sum(at_and_below(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() != "Exchange" or column not in node.schema().fieldNames():
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    with configured(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = result.select("*")
+        planned.collect()
+    return at_and_below(planned._jdf.queryExecution().executedPlan())

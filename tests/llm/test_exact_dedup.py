@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from petalvault.llm.exact_dedup import ExactDeduplicator
-from tests.llm.support import DOCUMENTS, by_id, odd_rows
+from petalvault.llm.selection import KeySet
+from tests.llm.support import DOCUMENTS, by_id, odd_rows, shuffled_rows
 from tests.support.frames import arrow_table, assert_same_rows, plan_of
 
 
@@ -57,6 +58,25 @@ def test_state_outlives_the_run_and_colliding_digests_merge_nothing(spark, sourc
     assert_decides(caught_up(spark, source, digest_bytes=1), first + later)
 
 
+def test_a_later_run_opens_few_files_and_shuffles_only_what_it_compares(spark, source, monkeypatch):
+    first = [(n, f"text {n}") for n in range(3000)]
+    for file in range(3):
+        arrive(source, file, first[1000 * file : 1000 * (file + 1)])
+    caught_up(spark, source)
+
+    def counted(keys, texts):
+        shuffled.append(shuffled_rows(listed(keys, texts), "text"))
+        return listed(keys, texts)
+
+    listed, shuffled = KeySet.listed, []
+    monkeypatch.setattr(KeySet, "listed", counted)
+    (source / "2.parquet").write_bytes(b"no later text has its first copy in this file")
+    later = [(5000 + n, f"text {250 * n}") for n in range(8)]
+    arrive(source, "later", later)
+    assert_decides(caught_up(spark, source), first + later)
+    assert shuffled == [16]
+
+
 def test_a_batch_that_fails_after_its_writes_counts_once(spark, source, monkeypatch):
     rows = [(1, "same"), (2, "same"), (3, "other")]
     arrive(source, "all", rows)
