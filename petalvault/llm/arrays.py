@@ -115,7 +115,7 @@ def binary_rows(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 18) -> Batches:
     """The rows in slices of about ``size`` bytes of ``text``, to keep working arrays small."""
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise([*run_starts(before // size), len(batch)]):
             yield batch.slice(start, end - start)
 

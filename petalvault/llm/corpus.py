@@ -38,17 +38,6 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(row_key().alias("key"), utf8().alias("text"))
 
 
-def without_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows, with all their columns, whose key is not a ``key`` in ``keys``."""
-    return _wrapped(documents).join(keys.select("key"), "key", "left_anti").select("row.*")
-
-
-def one_per_key(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each ``key`` in ``keys``."""
-    distinct = _wrapped(documents).dropDuplicates(["key"])
-    return distinct.join(keys.select("key"), "key", "left_semi").select("row.*")
-
-
 def map_texts(
     rows: DataFrame, convert: Callable[[list[bytes]], Iterable[object]], column: str
 ) -> DataFrame:
@@ -87,7 +76,3 @@ def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
     path = scratch_folder(spark, "corpus")
     with scratch_scope():
         return stored(compute(), path)
-
-
-def _wrapped(documents: DataFrame) -> DataFrame:
-    return documents.select(row_key().alias("key"), F.struct("*").alias("row"))

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from petalvault.llm import arrays
 from petalvault.llm.arrays import Batches
-from petalvault.llm.corpus import keyed_texts, map_texts, stored, stored_result, utf8, without_keys
+from petalvault.llm.corpus import keyed_texts, map_texts, stored, stored_aside, stored_result, utf8
 from petalvault.llm.seed_search import MATCH, ROTATIONS, SHAPES, Targets
+from petalvault.llm.selection import without_keys
 from petalvault.llm.units import Words, fold
+from petalvault.operators.sizing import in_one_task_if_small
 
 # Of the sixteen seeds that begin in a stretch of four words, the six rarest are kept.
 _STRETCH_WORDS, _SEEDS_PER_STRETCH = 4, 6
@@ -112,10 +114,10 @@ def _copies(texts: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
     given = benchmark.select("item_id", utf8().alias("text"))
     read = map_texts(given, _read_items, "read struct<words array<long>, characters long>")
     named = read.select("item_id", "read.*", F.xxhash64("read.words").alias("item"))
-    named = stored(named.where(F.size("words") > 0).distinct())
+    named = stored_aside(in_one_task_if_small(named).where(F.size("words") > 0).distinct())
     items = _with_thresholds(named.drop("item_id").distinct(), rules)
-    items = stored(_with_templates(items, rules))
-    targets = stored(_targets(items, rules))
+    items = stored_aside(_with_templates(items, rules))
+    targets = stored_aside(_targets(items, rules))
     seeds = stored(_seeds(targets))
 
     (n_words,) = targets.agg(F.zeroifnull(F.sum(F.size("words")))).first()
@@ -162,7 +164,7 @@ def _with_templates(items: DataFrame, rules: Rules) -> DataFrame:
 
     runs = F.posexplode(F.transform("words", run_from))
     placed = items.select("item", F.size("words").alias("size"), runs)
-    placed = stored(placed.where(F.col("pos") + length <= F.col("size")))
+    placed = stored_aside(placed.where(F.col("pos") + length <= F.col("size")))
     holders = placed.groupBy("col").agg(F.count_distinct("item").alias("holders"))
     shared = placed.join(stored(holders.where(F.col("holders") > rules.template_items)), "col")
     starts = shared.groupBy("item").agg(F.collect_list("pos").alias("starts"))

@@ -12,7 +12,8 @@ from xxhash import xxh64_intdigest
 from petalvault.llm import arrays
 from petalvault.llm.arrays import Batches
 from petalvault.llm.components import connected_components, merged
-from petalvault.llm.corpus import keyed_texts, map_texts, one_per_key, stored, stored_result
+from petalvault.llm.corpus import keyed_texts, map_texts, stored, stored_result
+from petalvault.llm.selection import one_per_key
 from petalvault.llm.trie import Tries
 
 _HASH_SEED = 42
@@ -49,8 +50,7 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return one_per_key(documents, groups.where("kept"))
+    return one_per_key(documents, near_duplicate_groups(documents, shingle_words, max_distance))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from petalvault.llm import arrays
 from petalvault.llm.arrays import Batches
-from petalvault.llm.corpus import keyed_texts, long_id, map_texts, stored, utf8, without_keys
+from petalvault.llm.corpus import keyed_texts, long_id, map_texts, stored, stored_aside, utf8
 from petalvault.llm.units import Words, fold
 from petalvault.sources.scratch import scratch_scope
 
@@ -62,12 +62,12 @@ class CompressionModel:
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, sample_size: int = 8000, most_fragments: int = 4096
+    documents: DataFrame, labels: DataFrame, sample_size: int = 8000, most_fragments: int = 1 << 17
 ) -> CompressionModel:
     """Learn a model from ``labels``, which have a ``doc_id`` and whether it is ``toxic``.
 
-    At most ``sample_size`` ids of each class are used, chosen by their hash, and the toxic
-    dictionary takes the ``most_fragments`` with the strongest evidence.
+    At most ``sample_size`` ids of each class are used, chosen by their hash. The toxic dictionary
+    takes every fragment with significant evidence. More than ``most_fragments`` raise an error.
 
     Labels with a null, or without a document, are ignored. An id with both labels is toxic. Without
     labels of both classes there is no contrast to learn: every text then scores the share of toxic
@@ -102,9 +102,18 @@ def score(documents: DataFrame, model: CompressionModel) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: CompressionModel, threshold: float = 0.7) -> DataFrame:
-    """The rows whose :func:`score` is below ``threshold``, with all their columns."""
-    rejected = score(documents, model).where(F.col("score") >= threshold)
-    return without_keys(documents, stored(rejected))
+    """The rows whose :func:`score` is below ``threshold``, with all their columns, in one pass."""
+
+    def clean_rows(batches: Batches) -> Batches:
+        for batch in arrays.slices(batches, 1 << 20):
+            texts = batch["text"].cast(pa.binary()).fill_null(b"")
+            yield batch.filter(model.scores(texts.to_pylist()) < threshold)
+
+    # Spark cannot hand a column with a dot in its name to Python.
+    names = documents.columns
+    plain = ["text" if name.lower() == "text" else f"other_{n}" for n, name in enumerate(names)]
+    rows = documents.toDF(*plain)
+    return rows.mapInArrow(clean_rows, rows.schema).toDF(*names)
 
 
 def _dictionaries(sample: DataFrame, most_fragments: int) -> CompressionModel:
@@ -120,11 +129,14 @@ def _dictionaries(sample: DataFrame, most_fragments: int) -> CompressionModel:
     beginnings = stored(_totals(_beginnings(words)))
     evidence = _log_likelihood_ratio(all_toxic / (all_toxic + all_ordinary))
     # Among n fragments, about one reaches an evidence of log n by chance.
-    strong = beginnings.where(typical & (evidence >= math.log(beginnings.count() + 1)))
-    strongest = strong.orderBy(evidence.desc(), "fragment").limit(most_fragments)
-    markers = _longest(strongest)
-
-    inside = _beginnings(_endings(strongest.withColumnRenamed("fragment", "word")))
+    is_significant = evidence >= math.log(beginnings.count() + 1)
+    strong = stored_aside(beginnings.where(typical & is_significant))
+    if (n_strong := strong.count()) > most_fragments:
+        raise ValueError(f"{n_strong} fragments are typical of toxic text; raise most_fragments")
+    markers = _longest(strong)
+
+    inside = _beginnings(_endings(strong.withColumnRenamed("fragment", "word")))
+    inside = inside.select("fragment").distinct()
     alike = _beginnings(_endings(words)).join(F.broadcast(inside), "fragment", "left_semi")
     shared = _longest(_totals(alike).where(~typical))
     return CompressionModel(_dictionary(markers) + _dictionary(shared), _dictionary(shared))

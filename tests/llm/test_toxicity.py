@@ -1,10 +1,15 @@
+import math
 import random
+import zlib
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+import zstandard
 
-from petalvault.llm import toxicity
-from tests.llm.support import documents, odd_rows, prose
-from tests.support.frames import assert_same_rows, frame, tuples
+from petalvault.llm import queries, toxicity
+from tests.llm.support import DOCUMENTS, documents, odd_rows, prose
+from tests.support.frames import arrow_table, assert_same_rows, frame, plan_of, tuples
 
 LABELS = "doc_id long, toxic int"
 # Made-up words that stand in for insults.
@@ -43,6 +48,89 @@ def test_the_toxic_dictionary_holds_the_insults_and_nothing_else(model):
     assert sorted(own.decode().split()) == sorted(INSULTS)
 
 
+def typical_beginnings(texts):
+    """From (text, is toxic) pairs, the longest word beginnings that mark toxic text."""
+    uses = set()
+    for text, is_toxic in texts:
+        words = [None, *text.split(), None]
+        uses |= {(*words[n : n + 3], is_toxic) for n in range(len(words) - 2)}
+    totals, counts = Counter({True: 1, False: 1}), defaultdict(Counter)
+    for _, word, _, is_toxic in uses:
+        spaced = f" {word} ".encode()
+        totals[is_toxic] += 1
+        for size in range(5, min(len(spaced), 17) + 1):
+            counts[spaced[:size]][is_toxic] += 1
+
+    def is_marker(own):
+        evidence = sum(
+            n * math.log(n / own.total() * totals.total() / totals[label])
+            for label, n in own.items()
+        )
+        is_typical = own[True] / totals[True] >= 30 * own[False] / totals[False]
+        return is_typical and evidence >= math.log(len(counts) + 1)
+
+    markers = {fragment for fragment, own in counts.items() if is_marker(own)}
+    return markers - {fragment[:-1] for fragment in markers}
+
+
+def window_by_window(model, text):
+    def length(window, content):
+        log = max(len(content).bit_length() + 1, 12)
+        sizes = dict(min_match=5, target_length=17, window_log=log, hash_log=log, chain_log=log)
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_LAZY2, search_log=6, **sizes
+        )
+        known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
+        return len(compressor.compress(window + bytes(32)))
+
+    rest, gains = f" {text} ".encode(), []
+    while not gains or len(rest) > 56 - 44:
+        window, rest = rest[:56], rest[44:]
+        ordinary = length(window, model.ordinary_dictionary)
+        gains.append(ordinary - length(window, model.toxic_dictionary))
+    base, per_suspect, per_window = model.weights
+    suspect = sum(gain >= model.min_gain for gain in gains)
+    log_odds = base + per_suspect * math.log(1 + suspect) + per_window * math.log1p(len(gains) / 16)
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def test_the_dictionary_and_the_scores_are_those_of_a_plain_computation(spark):
+    draw, rows = random.Random(0), labelled(range(300))
+    rows = [(n, text.replace("grobnik", "grobnik" + draw.choice("abcdefghij"))) for n, text in rows]
+    given = documents(spark, rows)
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n, _ in rows], LABELS)
+    model = toxicity.train(given, labels)
+    markers = set(model.toxic_dictionary.removesuffix(model.ordinary_dictionary).split(b"\n"))
+    assert markers - {b""} == typical_beginnings((text, n % 5 == 0) for n, text in rows)
+    assert b" snarfle " in markers
+    expected = [(n, window_by_window(model, text)) for n, text in rows]
+    assert_same_rows(toxicity.score(given, model).drop("key"), expected, tolerance=1e-9)
+    with pytest.raises(ValueError, match="raise most_fragments"):
+        toxicity.train(given, labels, most_fragments=len(markers))
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    def scores_with(flipped):
+        held_out = {n for n, _ in rows if zlib.crc32(str(n).encode()) % 3 == 1}
+        labels = [(n, int((n % 5 == 0) != (flipped and n in held_out))) for n, _ in rows]
+        (folder := tmp_path / str(flipped)).mkdir()
+        pq.write_table(arrow_table(rows, DOCUMENTS), folder / "documents.parquet")
+        pq.write_table(arrow_table(labels, LABELS), folder / "labels.parquet")
+        return tuples(queries.toxicity_scores(spark, str(folder)))
+
+    rows = labelled(range(200))
+    scored = scores_with(flipped=False)
+    assert {predicted for *_, predicted in scored} == {0, 1}
+    assert_same_rows(scores_with(flipped=True), scored)
+
+
+def test_the_filter_shuffles_nothing(spark, model):
+    kept = toxicity.drop_toxic(frame(spark, odd_rows(), DOCUMENTS), model)
+    assert "Exchange" not in plan_of(kept)
+
+
 def test_case_and_punctuation_hide_nothing_and_the_end_of_a_text_counts(model):
     clean = prose(1, 2000)
     texts = ["You GROBNIK!!! “Blürgh”, dweezil.", f"{clean} {' and '.join(INSULTS * 20)}", clean]
