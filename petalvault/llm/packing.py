@@ -18,7 +18,7 @@ from petalvault.llm.arrays import Batches
 from petalvault.llm.corpus import long_id, stored, utf8
 from petalvault.llm.tokenization import BatchEncoder
 
-_TEXT_BYTES_AT_ONCE = 1 << 24
+_TEXT_BYTES_AT_ONCE = 1 << 22
 _COUNTS = ("start", "length", "loss_tokens", "doc_tokens")
 
 
