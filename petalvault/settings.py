@@ -91,7 +91,7 @@ class Settings:
         return cls(key=key, **{**defaults, **overrides})
 
     def keys_for(self, rows: DataFrame) -> Key | KeyRing:
-        """What seals and opens ``rows``: the ring if they name their keys, or else the first key."""
+        """What seals and opens ``rows``: the ring if they name their keys, else the first key."""
         return self.ring if KEY_ID in rows.columns else require_key(self.key)
 
     @property
