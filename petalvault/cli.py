@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petalvault.functions.keys import KEY_ID, Key
 from petalvault.layout import DEFAULT_LABEL, FLOWERS, Layout
+from petalvault.operators.records import LINE_SCHEMA
 from petalvault.operators.sizing import reusable
 from petalvault.plans.charts import refresh_charts
+from petalvault.plans.label_outputs import LabelOutputs
 from petalvault.plans.launcher import Launcher
 from petalvault.plans.load import book_tokens, booked, count_tokens
 from petalvault.plans.publish import publish_table
 from petalvault.plans.reload import reload_files
 from petalvault.plans.rollover import RollingTable
 from petalvault.plans.rotation import rotate
+from petalvault.plans.upsert import CurrentFilesTable
 from petalvault.queries.index import all_queries
 from petalvault.session import build_session
 from petalvault.settings import DEFAULT_DATABASE, DEFAULT_TABLE, DEFAULT_TOPIC, Charts, Settings
 from petalvault.sources import https
+from petalvault.sources.folders import stream_parquet
 from petalvault.sources.https_ranges import HttpsRemote
 from petalvault.sources.remote import RecordedRemote, Remote
 from petalvault.sources.snapshot import read_tables
@@ -32,6 +36,7 @@ from petalvault.sources.warehouse import Table
 from petalvault.streaming.archive import Archive
 from petalvault.streaming.consumer import consume, move_to_time
 from petalvault.streaming.drop_folder import DropFolderWatcher
+from petalvault.streaming.history import History
 
 Options = argparse.Namespace
 
@@ -108,6 +113,31 @@ def _reload(launcher: Launcher, options: Options) -> None:
     reload_files(files, reusable(landing.lines(files)), launcher.settings)
 
 
+def _upsert(launcher: Launcher, options: Options) -> None:
+    """bring a table of every landed name's last version up to date, encrypting only what is new"""
+    settings, landing = launcher.settings, launcher.landing()
+    path, files = f"{settings.output_dir}/current_files", landing.files(launcher.spark)
+    table = CurrentFilesTable(path, label=settings.label, **_sealing(settings))
+    changed = reusable(table.newer(files))
+    table.merge(changed, landing.lines(changed))
+
+
+def _load_all_labels(launcher: Launcher, options: Options) -> None:
+    """store all landed rows encrypted, with an output per common label and one for the rest"""
+    settings, landing = launcher.settings, launcher.landing()
+    outputs = LabelOutputs(f"{settings.output_dir}/by_label", **_sealing(settings))
+    outputs.write(landing.records(landing.files(launcher.spark)), options.min_percent)
+
+
+def _history(launcher: Launcher, options: Options) -> None:
+    """add the kept rows of a growing folder of Parquet lines to a history table, until stopped"""
+    settings = launcher.settings
+    folder = f"{settings.output_dir}/history"
+    history = History(options.files, folder, label=settings.label, **_sealing(settings))
+    lines = stream_parquet(launcher.spark, options.lines, LINE_SCHEMA)
+    history.start(lines, None if options.once else settings.trigger_interval).awaitTermination()
+
+
 def _charts(launcher: Launcher, options: Options) -> None:
     """refresh the chart data from the table"""
     settings = launcher.settings
@@ -156,9 +186,7 @@ def _consumer(launcher: Launcher, options: Options) -> None:
 def _archive(launcher: Launcher, options: Options) -> None:
     """keep an encrypted archive of the topic, until stopped"""
     settings = launcher.settings
-    keys = settings.ring if settings.next_keys else settings.key
-    book = partial(booked, settings=settings)
-    archive = Archive(f"{settings.output_dir}/archive", keys, settings.layout, book)
+    archive = Archive(f"{settings.output_dir}/archive", **_sealing(settings))
     interval = None if options.once else settings.trigger_interval
     archive.start(launcher.spark, settings.topic, interval).awaitTermination()
 
@@ -210,6 +238,12 @@ def _fetch(spark: SparkSession, options: Options) -> tuple[DataFrame, ...] | Rem
     return https.fetch(requests, range_bytes=options.range_bytes)
 
 
+def _sealing(settings: Settings) -> dict[str, object]:
+    """The arguments that make a store use the deployment's keys, within their budgets."""
+    book = partial(booked, settings=settings)
+    return {"key": settings.sealing_keys, "layout": settings.layout, "book": book}
+
+
 def _listed_keys(environment: Mapping[str, str], name: str) -> tuple[Key, ...]:
     return tuple(map(Key.from_hex, environment.get(name, "").split()))
 
@@ -295,10 +329,11 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
     fetching = (_all, _batch, _stream, _extract)
-    following = (_watch, _watch_folder, _consumer, _archive)
-    others = (_reload, _charts, _publish, _preview, _rotate_key, _append, _key_budget)
+    following = (_watch, _watch_folder, _consumer, _archive, _history)
+    loading = (_reload, _upsert, _load_all_labels, _append)
+    others = (_charts, _publish, _preview, _rotate_key, _key_budget)
     jobs = {}
-    for run in (*fetching, *following, *others):
+    for run in (*fetching, *following, *loading, *others):
         name = run.__name__.strip("_").replace("_", "-")
         jobs[run] = commands.add_parser(name, parents=shared, help=run.__doc__)
         jobs[run].set_defaults(run=run)
@@ -324,6 +359,11 @@ def _parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     add("--from-time", type=_instant, metavar="ISO", help="first move the group there; UTC if bare")
     add("--batch-limit", type=_positive, metavar="N", help="the most messages in one batch")
     jobs[_rotate_key].add_argument("--new-table", required=True)
+    add = jobs[_load_all_labels].add_argument
+    add("--min-percent", type=_positive, default=1, help="of all rows, for a label's own output")
+    add = jobs[_history].add_argument
+    add("lines", metavar="LINES", help="Parquet with file_id, line_no and line_text")
+    add("files", metavar="FILES", help="Parquet with file_id, file_name and modified_at")
     add = jobs[_append].add_argument
     add("rows", metavar="PARQUET")
     add("--to-table", required=True)

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalvault.functions.columns import named
-from petalvault.functions.keys import Key
+from petalvault.functions.keys import KEY_ID, Key, KeyRing
 from petalvault.layout import Layout
 from petalvault.operators.encryption import decrypt, decrypt_typed, encrypt
+from petalvault.operators.key_shares import Book, charged, with_key_ids
 from petalvault.operators.labels import common_labels
 from petalvault.operators.sizing import spread
 from petalvault.sources import folders
+from petalvault.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +26,14 @@ class LabelOutputs:
     """One encrypted output per common label, and one for all other rows.
 
     Outputs are numbered, since a folder named after a label would give that label away. An
-    encrypted index says which is which.
+    encrypted index says which is which. Rows and index pass through ``book`` before they are
+    sealed, which a ring needs. A load that it refuses changes no output.
     """
 
     path: str
     layout: Layout
-    key: Key
+    key: Key | KeyRing
+    book: Book | None = None
 
     def write(self, rows: DataFrame, min_percent: int = 1) -> list[str]:
         """Replace all outputs, and return the labels that hold at least ``min_percent`` of rows.
@@ -40,21 +44,17 @@ class LabelOutputs:
         listed = _label_array(labels)
         number = F.coalesce(F.array_position(listed, named(self.layout.label)), F.lit(_REMAINDER))
         numbered = spread(rows).withColumn("output_no", number.cast("int"))
-        tokens = encrypt(numbered, self.key, self.layout.columns)
-        folders.replacing(tokens, self._rows).partitionBy("output_no").parquet(self._rows)
-        # The remainder exists even without rows, which also keeps the schema of an empty load.
-        nothing = tokens.drop("output_no").limit(0)
-        nothing.write.mode("ignore").parquet(f"{self._rows}/output_no={_REMAINDER}")
-        index = rows.sparkSession.tvf.posexplode(listed).toDF("position", "label")
-        folders.write_parquet(encrypt(index, self.key, ["label"]), self._index)
+        index = rows.sparkSession.tvf.posexplode(listed).toDF("output_no", self.layout.label)
+        with scratch_scope():
+            self._store(charged(numbered, self.book), charged(index, self.book))
         log.info("%d labels have an output of their own", len(labels))
         return labels
 
     def labels(self, spark: SparkSession) -> list[str]:
         """The labels that have an output, in the order of their numbers, which start at 1."""
-        index = spark.read.schema("position int, label string").parquet(self._index)
-        entries = decrypt(index, self.key, ["label"], strict=True).collect()
-        return [label for _, label in sorted(entries)]
+        reader = spark.read.schema(f"position int, label string, {KEY_ID} string")
+        entries = decrypt(reader.parquet(self._index), self.key, ["label"], strict=True).collect()
+        return [entry.label for entry in sorted(entries)]
 
     def read(self, spark: SparkSession, label: str | None) -> DataFrame:
         """The decrypted rows of one output, without opening the others; None is the remainder."""
@@ -75,8 +75,18 @@ class LabelOutputs:
     def _index(self) -> str:
         return f"{self.path}/index"
 
+    def _store(self, numbered: DataFrame, index: DataFrame) -> None:
+        tokens = encrypt(numbered, self.key, self.layout.columns)
+        folders.replacing(tokens, self._rows).partitionBy("output_no").parquet(self._rows)
+        # The remainder exists even without rows, which also keeps the schema of an empty load.
+        nothing = tokens.drop("output_no").limit(0)
+        nothing.write.mode("ignore").parquet(f"{self._rows}/output_no={_REMAINDER}")
+        entries = index.toDF("position", "label", *index.columns[2:])
+        folders.write_parquet(encrypt(entries, self.key, ["label"]), self._index)
+
     def _decrypted(self, tokens: DataFrame) -> DataFrame:
-        return decrypt_typed(spread(tokens), self.key, self.layout.schema)
+        keyed = with_key_ids(spread(tokens))
+        return decrypt_typed(keyed, self.key, self.layout.schema).drop(KEY_ID)
 
 
 def _label_array(labels: list[str]) -> Column:

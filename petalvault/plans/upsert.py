@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalvault.functions.keys import Key
+from petalvault.functions.keys import KEY_ID, Key, KeyRing
 from petalvault.layout import DEFAULT_LABEL, FLOWERS, Layout
 from petalvault.operators import records
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.groups import attach
+from petalvault.operators.key_shares import Book, charged, with_key_ids
 from petalvault.operators.records import ARRIVAL_ORDER, FILE_SCHEMA
 from petalvault.operators.sizing import task_count
 from petalvault.sources.incremental import KeyedTable, hash_shard
-from petalvault.sources.scratch import materialize
+from petalvault.sources.scratch import materialize, scratch_scope
 
 _MOST_SHARDS = 65_536
 
@@ -26,13 +27,16 @@ class CurrentFilesTable:
     version that turns up late cannot undo it.
 
     Names are hashed into ``shards`` partitions: by default, as many as suit the first load's size.
+    New rows pass through ``book`` before they are sealed, which a ring needs. A merge that it
+    refuses changes nothing.
     """
 
     path: str
-    key: Key
+    key: Key | KeyRing
     layout: Layout = FLOWERS
     label: str = DEFAULT_LABEL
     shards: int | None = None
+    book: Book | None = None
 
     def merge(self, files: DataFrame, lines: DataFrame) -> None:
         """Insert new names, replace rewritten ones and delete the rows of emptied ones.
@@ -43,24 +47,33 @@ class CurrentFilesTable:
         """
         spark, shards = files.sparkSession, self.shards or min(task_count(lines), _MOST_SHARDS)
         versions = self._table(spark, "versions", FILE_SCHEMA, shards)
-        incoming = records.last_versions(files.select("file_name", *ARRIVAL_ORDER))
-        version = F.struct(*ARRIVAL_ORDER)
-        held = versions.read_shards_of(files).select("file_name", version.alias("held"))
-        is_newer = F.col("held").isNull() | (version > F.col("held"))
-        newer = materialize(incoming.join(held, "file_name", "left").where(is_newer).drop("held"))
+        newer = materialize(self.newer(files.select("file_name", *ARRIVAL_ORDER)))
         candidates = records.may_hold(records.data_lines(lines), self.label)
-        kept = records.to_records(attach(candidates, newer, ["file_id"]), self.layout, self.label)
-        self._rows(spark, shards).replace(
-            newer, kept, finish=lambda rows: encrypt(rows, self.key, self.layout.columns)
-        )
+        # Each extract numbers its downloads anew, so the lines of a landing folder need their name.
+        same_file = [name for name in ("file_id", "file_name") if name in lines.columns]
+        kept = records.to_records(attach(candidates, newer, same_file), self.layout, self.label)
+        with scratch_scope():
+            self._rows(spark, shards).replace(newer, charged(kept, self.book), self._sealed)
         versions.upsert(newer)
 
+    def newer(self, files: DataFrame) -> DataFrame:
+        """The last version of each name among ``files``, unless it or a later one is held."""
+        versions = self._table(files.sparkSession, "versions", FILE_SCHEMA, 1)
+        version = F.struct(*ARRIVAL_ORDER)
+        held = versions.read_shards_of(files).select("file_name", version.alias("held"))
+        compared = records.last_versions(files).join(held, "file_name", "left")
+        return compared.where(F.col("held").isNull() | (version > F.col("held"))).drop("held")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows, still encrypted, with the file and line that each came from."""
-        return self._rows(spark).read(spark)
+        """The stored rows, still encrypted, with their file, line and a ring's ``key_id``."""
+        stored = self._rows(spark).read(spark)
+        return stored if isinstance(self.key, KeyRing) else stored.drop(KEY_ID)
+
+    def _sealed(self, rows: DataFrame) -> DataFrame:
+        return with_key_ids(encrypt(rows, self.key, self.layout.columns))
 
     def _rows(self, spark: SparkSession, shards: int = 1) -> KeyedTable:
-        schema = f"{FILE_SCHEMA}, line_no bigint, {self.layout.text_schema}"
+        schema = f"{FILE_SCHEMA}, line_no bigint, {self.layout.text_schema}, {KEY_ID} string"
         return self._table(spark, "rows", schema, shards)
 
     def _table(self, spark: SparkSession, name: str, schema: str, shards: int) -> KeyedTable:

@@ -99,6 +99,11 @@ class Settings:
         """All keys, in the order in which they are used."""
         return KeyRing((self.key, *self.next_keys), self.token_budget)
 
+    @property
+    def sealing_keys(self) -> Key | KeyRing:
+        """What seals new rows: the ring if there are next keys, else the only key."""
+        return self.ring if self.next_keys else require_key(self.key)
+
     @property
     def stored_columns(self) -> tuple[str, ...]:
         """The columns that a load writes to the CSV and the table."""

@@ -1,6 +1,5 @@
 """An encrypted archive of the plaintext topic."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,10 @@ from petalvault.functions.keys import KEY_ID, Key, KeyRing
 from petalvault.layout import FLOWERS, Layout
 from petalvault.operators import messages, redelivery, sizing
 from petalvault.operators.encryption import encrypt
+from petalvault.operators.key_shares import Book, charged
 from petalvault.operators.messages import POSITION
 from petalvault.sources import folders
-from petalvault.sources.scratch import retain, scratch_scope
+from petalvault.sources.scratch import scratch_scope
 from petalvault.sources.topic import MessageSource
 from petalvault.streaming import runner
 
@@ -35,7 +35,7 @@ class Archive:
     folder: str
     key: Key | KeyRing
     layout: Layout = FLOWERS
-    book: Callable[[DataFrame], DataFrame] | None = None
+    book: Book | None = None
 
     def start(
         self, spark: SparkSession, source: MessageSource, interval: str | None = None
@@ -59,8 +59,7 @@ class Archive:
         in_ranges = new.repartitionByRange(sizing.task_count(deliveries), *POSITION)
         decoded = messages.decode(in_ranges, self.layout.columns).drop("payload")
         with scratch_scope():
-            rows = self.book(retain(decoded)) if self.book else decoded
-            tokens = encrypt(rows, self.key, self.layout.columns)
+            tokens = encrypt(charged(decoded, self.book), self.key, self.layout.columns)
             tokens.write.mode("append").partitionBy("segment").parquet(self._table)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from petalvault.functions.keys import Key
+from petalvault.functions.keys import KEY_ID, Key, KeyRing
 from petalvault.layout import DEFAULT_LABEL, FLOWERS, Layout
 from petalvault.operators import records
 from petalvault.operators.encryption import encrypt
 from petalvault.operators.groups import attach
+from petalvault.operators.key_shares import Book, charged, with_key_ids
 from petalvault.operators.sizing import spread
 from petalvault.sources import folders
 from petalvault.sources.incremental import BatchLog
@@ -26,13 +27,17 @@ class History:
     read anew for each batch, and a line whose file is not in it yet waits, encrypted, for a later
     batch. Earlier partitions are never touched, and a replayed batch overwrites its own, so no
     line is stored twice.
+
+    New rows pass through ``book`` before they are sealed, which a ring needs. A batch that it
+    refuses stores nothing, and a replayed one is charged again, as it makes new tokens.
     """
 
     files_path: str
     folder: str
-    key: Key
+    key: Key | KeyRing
     layout: Layout = FLOWERS
     label: str = DEFAULT_LABEL
+    book: Book | None = None
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream of ``lines`` from the saved progress."""
@@ -43,7 +48,7 @@ class History:
         spark = lines.sparkSession
         candidates = spread(records.may_hold(records.data_lines(lines), self.label))
         kept = records.to_records(candidates, self.layout, self.label)
-        tokens = encrypt(kept, self.key, self.layout.columns)
+        tokens = with_key_ids(encrypt(charged(kept, self.book), self.key, self.layout.columns))
         waited = folders.read_parquet(spark, self._waiting_after(batch_id - 1), tokens.schema)
 
         files = spark.read.schema(records.FILE_SCHEMA).parquet(self.files_path)
@@ -54,8 +59,9 @@ class History:
         folders.write_parquet(waiting, self._waiting_after(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows, still encrypted, with their file, line and time."""
-        return self._table.read(spark)
+        """The stored rows, still encrypted, with their file, line, time and a ring's ``key_id``."""
+        stored = self._table.read(spark)
+        return stored if isinstance(self.key, KeyRing) else stored.drop(KEY_ID)
 
     @property
     def progress_dir(self) -> str:
@@ -64,7 +70,7 @@ class History:
 
     @property
     def _table(self) -> BatchLog:
-        origin = "file_id bigint, line_no bigint, modified_at timestamp"
+        origin = f"file_id bigint, line_no bigint, modified_at timestamp, {KEY_ID} string"
         return BatchLog(f"{self.folder}/table", f"{origin}, {self.layout.text_schema}")
 
     def _waiting_after(self, batch_id: int) -> str:
