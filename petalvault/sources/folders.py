@@ -1,8 +1,9 @@
 """Folders on any Hadoop-compatible file system: local disk, HDFS or an object store."""
 
 import re
+import time
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, closing
 from itertools import count
 from urllib.parse import unquote
@@ -150,6 +151,17 @@ def take_number(spark: SparkSession, counter: str) -> int:
         number += 1
 
 
+def move_in_order(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Move this run's new files to their places with rising times, which a stream reads them by."""
+    stamp = 0
+    for source, target in moves:
+        file_system, location = _locate(spark, source)
+        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+        file_system.setTimes(location, stamp, -1)
+        if not file_system.rename(location, _locate(spark, target)[1]):
+            raise OSError(f"cannot move {source} to {target}")
+
+
 class OwnFolder:
     """A new folder that belongs to this run, and is removed when the application ends."""
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +26,11 @@ _OUTCOME = (
     "CASE WHEN NOT is_read THEN 'ignored' WHEN n_kept > 0 THEN 'loaded' "
     "WHEN n_rows > 0 THEN 'no_match' ELSE 'empty' END"
 )
+_LOAD_TOTALS = (
+    "count_if(outcome = 'loaded') AS n_files",
+    "sum(cost) AS cost",
+    f"max_by(place, if(outcome = 'loaded', struct({', '.join(ARRIVAL_ORDER)}), NULL)) AS newest",
+)
 
 
 @dataclass(frozen=True)
@@ -79,9 +84,11 @@ class Watcher:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         files = self._with_choice(in_one_task_if_small(materialize(batch)))
         rows = retain(self.landing.marked_records(files.where("is_read"), self.settings.label))
-        entries = in_one_task_if_small(materialize(self._assessed(files, rows)))
-        if not self.dry_run:
-            self._load(entries.where("outcome = 'loaded'"), rows.where("is_kept"), batch_id)
+        totals = Observation()
+        assessed = self._assessed(files, rows).observe(totals, *map(F.expr, _LOAD_TOTALS))
+        entries = in_one_task_if_small(materialize(assessed))
+        if not self.dry_run and totals.get["n_files"]:
+            self._load(rows.where("is_kept"), batch_id, **totals.get)
         published_before = self._published_before(batch.sparkSession, batch_id)
         published = published_before + F.expr("zeroifnull(kept_before) + n_kept")
         in_batch = entries.withColumn("batch", F.lit(batch_id))
@@ -122,12 +129,10 @@ class Watcher:
         counted = files.join(read, ["place", "is_read"], "left")
         return counted.fillna(0, ["n_rows", "n_kept"]).withColumn("outcome", F.expr(_OUTCOME))
 
-    def _load(self, files: DataFrame, kept: DataFrame, batch_id: int) -> None:
-        spark, settings = files.sparkSession, self.settings
-        last_place = F.max_by("place", F.struct(*ARRIVAL_ORDER))
-        n_files, cost, newest = files.agg(F.count("*"), F.sum("cost"), last_place).first()
-        if not n_files:
-            return
+    def _load(
+        self, kept: DataFrame, batch_id: int, n_files: int, cost: int, newest: object
+    ) -> None:
+        spark, settings = kept.sparkSession, self.settings
         keyed = booked(kept.drop("is_kept"), settings, cost)
         tokens = encrypt(keyed, settings.keys_for(keyed), settings.layout.columns)
         send_id = f"{runner.stream_id(spark)}-{batch_id}"
