@@ -3,20 +3,25 @@
 Both plans give the same rows. The limits are session settings:
 
 ``spark.petalvault.smallInputBytes``
-    Inputs up to this size on disk may pass through one task (default 4 MiB).
+    Inputs up to this size on disk may pass through one task (default 4 MiB), unless they are
+    Parquet that has squeezed more than a task's rows into it.
 ``spark.petalvault.broadcastBytes``
     A table measured at no more than this may be broadcast (default 64 MiB).
 ``spark.petalvault.rowsPerTask``
     A key with more rows than this is split over several tasks (default 500,000).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from petalvault.functions.columns import named
+from petalvault.sources.footers import parquet_rows
 from petalvault.sources.scratch import materialize, retain
 
 SMALL_INPUT_BYTES = "spark.petalvault.smallInputBytes"
@@ -30,6 +35,8 @@ _SPLIT_BYTES = 128 << 20
 _FAIR_FILE_BYTES = 4 << 20
 _UNKNOWN_SIZE = 1 << 62
 
+_counted_bytes: ContextVar[int | None] = ContextVar("counted_bytes", default=None)
+
 
 def limit(rows: DataFrame, setting: str) -> int:
     """The value of one of this module's settings in the session of ``rows``."""
@@ -38,15 +45,32 @@ def limit(rows: DataFrame, setting: str) -> int:
 
 def input_bytes(rows: DataFrame) -> int | None:
     """The stored size of the largest table behind ``rows``, if known. No job is run."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
+    largest = max(int(table.stats().sizeInBytes()) for table in _tables(rows))
     return largest if largest < _UNKNOWN_SIZE else None
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether everything behind ``rows`` is known to be small enough for one task."""
+    if (counted := _counted_bytes.get()) is not None:
+        return counted <= limit(rows, SMALL_INPUT_BYTES)
     size = input_bytes(rows)
-    return size is not None and size <= limit(rows, SMALL_INPUT_BYTES)
+    if size is None or size > limit(rows, SMALL_INPUT_BYTES):
+        return False
+    longest = max(parquet_rows(rows.sparkSession, table) or 0 for table in _tables(rows))
+    return longest <= limit(rows, ROWS_PER_TASK)
+
+
+@contextmanager
+def counted_at(size: int) -> Iterator[None]:
+    """Let :func:`is_small` go by ``size`` bytes in a block whose one input has just been counted.
+
+    The stored size overstates numbers that are read from tokens about six times.
+    """
+    token = _counted_bytes.set(size)
+    try:
+        yield
+    finally:
+        _counted_bytes.reset(token)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -107,3 +131,8 @@ def measured(rows: DataFrame) -> tuple[DataFrame, int]:
     kept = retain(rows)
     (size,) = kept.agg(F.sum(sum(lengths, F.lit(8 * len(rows.columns)).cast("long")))).first()
     return kept, size or 0
+
+
+def _tables(rows: DataFrame) -> list[JavaObject]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]

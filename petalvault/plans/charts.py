@@ -24,7 +24,7 @@ from petalvault.operators.boxplot import BOX_PARTS, box_parts
 from petalvault.operators.encryption import decrypt_numbers
 from petalvault.operators.histogram import HISTOGRAM_SCHEMA, single_histogram
 from petalvault.operators.scatter import points
-from petalvault.operators.sizing import in_one_task_if_small, spread
+from petalvault.operators.sizing import counted_at, in_one_task_if_small, spread
 from petalvault.operators.tally import Tally
 from petalvault.operators.values import value_counts
 from petalvault.session import side_by_side
@@ -34,6 +34,8 @@ from petalvault.sources.scratch import cached, scratch_scope
 
 log = logging.getLogger(__name__)
 
+_DOUBLE_BYTES = 8
+
 SCHEMAS = {
     "scatter_plot": "x double, y double",
     "histogram": HISTOGRAM_SCHEMA,
@@ -69,7 +71,7 @@ def write_charts(
         write_parquet(data, f"{folder}/{name}")
 
     write("scatter_plot", points(tally.watch(numbers).select(x, y), "x", "y"))
-    with scratch_scope():
+    with scratch_scope(), counted_at(tally["rows"] * len(measures) * _DOUBLE_BYTES):
         counts = value_counts(in_one_task_if_small(numbers), measures)
         side_by_side(
             numbers.sparkSession,
