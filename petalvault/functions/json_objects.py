@@ -7,13 +7,15 @@ text so that Spark's parser rejects the former and keeps the latter as it was wr
 That parser also gives up on very deep nesting and very long numbers and keys. A long text that it
 rejects is therefore checked once more, level by level, and is read in a flat form without limits.
 For both, the text is cut at its brackets and only the depths and places of the pieces are worked
-on, so the time follows the length of the text however it is nested.
+on, so the time follows the length of the text however it is nested. A valid value of only a few
+levels needs no cuts: one pattern takes it whole.
 """
 
 import json
 import re
 import secrets
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,9 +42,17 @@ _LITERAL = "true|false|null"
 _LOWEST_PARSER_LIMIT = 1000
 
 # A piece is a bracket outside strings, with the text up to the next one.
-_PIECE = rf'[\[\]{{}}](?:[^"\[\]{{}}]++|{_STRING})*+'
+_NO_BRACKET = rf'[^"\[\]{{}}]++|{_STRING}'
+_PIECE = rf"[\[\]{{}}](?:{_NO_BRACKET})*+"
 _PLACE_BITS = 32
 
+# In valid text: an object or array of at most so many levels, and a piece that runs on past those.
+_SHALLOW_LEVELS = 6
+_SHALLOW = reduce(
+    lambda inner, _: rf"[\[{{](?:{_NO_BRACKET}|{inner})*+[\]}}]", range(_SHALLOW_LEVELS), "(?!)"
+)
+_LONG_PIECE = rf"[\[\]{{}}](?:{_NO_BRACKET}|{_SHALLOW})*+"
+
 # JSON's grammar for objects and arrays that hold no others.
 _GAP = r"[ \t\r\n]*+"
 _SCALAR = f"{_GAP}(?:{_NUMBER}|{_STRICT_STRING}|{_LITERAL}){_GAP}"
@@ -174,14 +184,13 @@ def _after_bracket(piece: Column) -> Column:
 
 
 def _quote_nested(pieces: Column) -> Column:
-    """The text of a valid object, with each object or array in it written as a string."""
+    """The text of a valid object, with each value of several pieces written as a string."""
 
     def rewritten(top: Column) -> Column:
         def member_text(place: Column, index: Column) -> Column:
             piece, inside = F.get(pieces, place), F.sequence(F.get(top, index - 1) + 1, place - 1)
             nested = F.array_join(F.transform(inside, lambda own: F.get(pieces, own)), "")
-            escaped, quote = F.regexp_replace(nested, r'["\\]', r"\\$0"), F.lit('"')
-            closed = F.concat(quote, escaped, _bracket(piece), quote, _after_bracket(piece))
+            closed = F.concat(_quoted(F.concat(nested, _bracket(piece))), _after_bracket(piece))
             return F.when(index == 0, piece).otherwise(closed)
 
         return F.array_join(F.transform(top, member_text), "")
@@ -193,8 +202,9 @@ def _quote_nested(pieces: Column) -> Column:
 
 def _members(text: Column) -> Column:
     """The ``keys`` and ``values`` of a valid object, last first. Nested values stay as written."""
-    flat = _let(_let(_pieces(text), _quote_nested), _quote_numbers)
-    tokens = F.regexp_extract_all(flat, F.lit(f"{_STRING}|{_LITERAL}"), 0)
+    flat = _let(F.regexp_extract_all(text, F.lit(_LONG_PIECE), 0), _quote_nested)
+    found = F.regexp_extract_all(flat, F.lit(f"{_STRING}|{_LITERAL}|{_NUMBER}|{_SHALLOW}"), 0)
+    tokens = F.transform(found, _string_or_literal)
     listed = F.concat(F.lit("["), F.array_join(F.reverse(tokens), ","), F.lit("]"))
 
     def apart(items: Column) -> Column:
@@ -204,6 +214,14 @@ def _members(text: Column) -> Column:
     return _let(F.from_json(listed, "array<string>", {"allowUnquotedControlChars": "true"}), apart)
 
 
+def _string_or_literal(token: Column) -> Column:
+    return F.when(token.rlike(rf'\A(?:"|{_LITERAL})'), token).otherwise(_quoted(token))
+
+
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.regexp_replace(text, r'["\\]', r"\\$0"), F.lit('"'))
+
+
 def _last_value(members: Column, key: Column) -> Column:
     return F.get(members["values"], F.array_position(members["keys"], key).cast("int") - 1)
 

@@ -92,6 +92,17 @@ def test_every_short_run_of_tokens_is_judged_alike_beyond_the_parsers_limits(spa
         assert ((value,) if status == "ok" else None) == expected, ending
 
 
+def test_values_of_every_depth_stay_as_written_beside_each_other(spark):
+    values = ["-1.50e+2"]
+    for level in range(10):
+        inner = values[-1]
+        values.append(f'{{"]\\"": {inner} ,"n":2.0}}' if level % 2 else f"[[],\n{inner}, null]")
+    pairs = [(first, second) for first in values for second in values]
+    payloads = [(f'{{"a": {a} ,"c":true,"b":{b}}}'.encode(),) for a, b in pairs]
+    decoded = messages.decode(frame(spark, payloads, "payload binary"), ["a", "b", "c"])
+    assert sorted(tuples(decoded.select("a", "b", "c"))) == sorted((*own, "true") for own in pairs)
+
+
 @pytest.mark.parametrize(
     "members",
     [
