@@ -45,7 +45,8 @@ def with_outcomes(downloads: DataFrame, chunks: DataFrame) -> DataFrame:
     The outcome is ``refused``, ``no_answer``, ``http_error``, ``wrong_length`` or ``ok``.
     """
     bodies = (
-        chunks.select("download_id", "chunk_no", F.octet_length("chunk_bytes").alias("size"))
+        sizing.in_one_task_if_small(chunks)
+        .select("download_id", "chunk_no", F.octet_length("chunk_bytes").alias("size"))
         .distinct()
         .groupBy("download_id")
         .agg(F.count("*").alias("n_chunks"), F.sum("size").alias("body_bytes"))
@@ -70,7 +71,8 @@ def with_outcomes(downloads: DataFrame, chunks: DataFrame) -> DataFrame:
 def latest_successes(outcomes: DataFrame) -> DataFrame:
     """Per ``file_name``, the ``download_id`` of the last request that succeeded."""
     successes = outcomes.where(F.col("outcome") == "ok").select("file_name", *REQUEST_ORDER)
-    return latest(successes, ["file_name"], REQUEST_ORDER).drop("requested_at")
+    newest = latest(sizing.in_one_task_if_small(successes), ["file_name"], REQUEST_ORDER)
+    return newest.drop("requested_at")
 
 
 def body_parts(
@@ -91,7 +93,8 @@ def body_parts(
     cut_chunk = F.min(F.when(_first_line_end("chunk_bytes") > 0, F.col("chunk_no")))
     last_cut = F.max(F.when(F.col("cut_chunk").isNotNull(), F.col("block")))
     outline = (
-        blocked.groupBy("download_id", "block")
+        sizing.in_one_task_if_small(blocked)
+        .groupBy("download_id", "block")
         .agg(cut_chunk.alias("cut_chunk"))
         .withColumn("open_part", last_cut.over(earlier_rows(["download_id"], ["block"])))
         .withColumn("blocks", F.max("block").over(Window.partitionBy("download_id")) + 1.0)

@@ -99,6 +99,13 @@ def test_a_large_body_lands_as_bounded_parts_that_any_reader_can_open(spark, lan
     assert len({file.name.split("-")[1] for file in files}) == 4
 
 
+def test_a_small_download_lands_as_one_file_with_nothing_beside_it(spark, landing, tmp_path):
+    bodies = {f"{number}.csv": setosa(number)[0].encode() for number in range(3)}
+    extract(*downloads_of(spark, bodies), landing, str(tmp_path / "report"))
+    copies = Path(landing.downloaded).glob("landing=*/name=*")
+    assert [len(list(copy.iterdir())) for copy in copies] == [1, 1, 1]
+
+
 def test_a_new_copy_replaces_the_old_but_a_failed_download_does_not(spark, landing, tmp_path):
     report_dir = str(tmp_path / "report")
     extract(*downloads_of(spark, {"a": b"old\nlonger", "b": b"kept"}), landing, report_dir)
