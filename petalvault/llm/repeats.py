@@ -8,8 +8,9 @@ block takes quadratic time. So passages are routed to the only block that can ho
 2. Every other anchor has a *home*: the least of the document sections in which it occurs. Adjacent
    windows with one home travel there as one passage, so a copied text is shuffled about once.
 3. The passages of several homes form a block, in which an index marks the repeated windows.
-4. A home too large for a block is split, and each part is searched on its own. The windows that
-   are first in their part go round again, each as its own anchor, until no home needs splitting.
+4. A home too large for a block, or for a fair share of a task, is split, and each part is searched
+   on its own. The windows that are first in their part go round again, each as its own anchor,
+   until no home needs splitting.
 
 Hashes only decide where a window goes. The index compares the text itself, so results are exact.
 """
@@ -42,7 +43,8 @@ class Search:
     """A search for repeats of ``window`` units.
 
     ``mark`` takes a block and the window length, and returns a mask of the places at which a
-    repeated window starts. ``within_document`` says whether a document can repeat itself.
+    repeated window starts. ``within_document`` says whether a document can repeat itself. A home
+    of up to ``few_passages`` is split only if it does not fit a block.
     """
 
     units: type[Bytes] | type[Words]
@@ -51,6 +53,7 @@ class Search:
     within_document: bool
     block_units: int
     whole_anchors: bool = False
+    few_passages: int = 256
 
     def __post_init__(self) -> None:
         if self.window < 1 or self.block_units < 1:
@@ -63,7 +66,8 @@ class Search:
 
     def refined(self) -> "Search":
         """The search for the next round. Larger blocks make sure that the rounds end."""
-        return replace(self, whole_anchors=True, block_units=2 * self.block_units)
+        units, passages = 2 * self.block_units, 2 * self.few_passages
+        return replace(self, whole_anchors=True, block_units=units, few_passages=passages)
 
 
 def remove_repeats(documents: DataFrame, search: Search) -> DataFrame:
@@ -81,8 +85,7 @@ def _repeated_spans(texts: DataFrame, search: Search) -> DataFrame:
     found = []
     while True:
         routed = stored(_routed(passages, search))
-        parts = F.ceil(F.sum("weight") / search.block_units).alias("parts")
-        crowded = stored(routed.groupBy("home").agg(parts).where(F.col("parts") > 1))
+        crowded = stored(_crowded(routed, search))
         outcome = stored(_searched(routed.join(crowded, "home", "left"), search))
         found.append(outcome.where(F.col("text").isNull()))
         if crowded.isEmpty():
@@ -110,6 +113,18 @@ def _routed(passages: DataFrame, search: Search) -> DataFrame:
     return directed.mapInArrow(partial(_cut_passages, search), schema).distinct()
 
 
+def _crowded(routed: DataFrame, search: Search) -> DataFrame:
+    """The homes that are to be split, with their number of ``parts``.
+
+    Thousands of short passages around one common line fit a single block. So that no task is left
+    with all of them, a part also gets at most half as many as the average task.
+    """
+    tasks = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_passages = max(routed.count() // (2 * tasks), search.few_passages)
+    load = F.greatest(F.sum("weight") / search.block_units, F.count("*") / most_passages)
+    return routed.groupBy("home").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
+
+
 def _searched(routed: DataFrame, search: Search) -> DataFrame:
     """Repeated ranges, with a null ``text``, and the passages of split homes that are undecided."""
     part = F.pmod(F.xxhash64("doc_id", "version", "start"), "parts")

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from petalvault.llm import arrays
+from petalvault.llm import arrays, repeats
 from petalvault.llm.lempel_ziv_dedup import Reference, remove_copied_words
 from petalvault.llm.run_length_dedup import RunLengthIndex, remove_repeated_bytes
 from petalvault.llm.suffixes import Block, suffix_array
@@ -132,6 +132,24 @@ def test_copied_words_are_removed(spark, rows, window, block):
     assert_same_rows(flat(result), every_window(rows(), window, as_words=True))
 
 
+@pytest.mark.parametrize(
+    ("remove", "window"), [(remove_repeated_bytes, 100), (remove_copied_words, 13)]
+)
+def test_a_common_line_is_shared_out_although_it_fits_a_block(spark, monkeypatch, remove, window):
+    searched, largest_parts = repeats._searched, []
+
+    def note_and_search(routed, search):
+        homes = routed.groupBy("home", "parts").count()
+        largest_parts.append(homes.selectExpr("max(count / ifnull(parts, 1))").first()[0] or 0)
+        return searched(routed, search)
+
+    monkeypatch.setattr(repeats, "_searched", note_and_search)
+    rows = [(n, f"before{n} {prose(2, 24)} after{n % 700}") for n in range(1200)]
+    result = remove(documents(spark, rows))
+    assert_same_rows(flat(result), every_window(rows, window, remove is remove_copied_words))
+    assert max(largest_parts) <= len(rows) / 3
+
+
 def test_a_copy_that_no_single_factor_covers_is_found(spark):
     rows = [(1, "p q a b c x"), (2, "a b c d e f"), (3, "p q a b c d e f")]
     result = remove_copied_words(documents(spark, rows), min_words=6)
