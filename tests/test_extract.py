@@ -191,3 +191,12 @@ def test_certificates_and_host_names_are_checked():
     context = https.tls_context()
     assert context.verify_mode == ssl.CERT_REQUIRED
     assert context.check_hostname
+
+
+def test_few_tasks_read_many_landed_files(spark, tmp_path):
+    landing = LandingFolder(f"{tmp_path}/in", files_per_trigger=None)
+    bodies = {f"plot {number}?a=b.csv": setosa(number)[0].encode() for number in range(300)}
+    extract(*downloads_of(spark, bodies), landing, f"{tmp_path}/report")
+    rows = landing.records(landing.files(spark)).select("file_name", "sepal_length")
+    assert_same_rows(rows, [(name, float(number)) for number, name in enumerate(bodies)])
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
