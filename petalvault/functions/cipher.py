@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from petalvault.functions.columns import named, pinned
 
 NONCE_BYTES = 12
+BASE64_DIGITS = f"{string.ascii_letters}{string.digits}+/"
 
 # Spelled out, because Java matches a list of characters about twice as fast as ranges.
-_DIGIT = f"[{string.ascii_letters}{string.digits}+/]"
+_DIGIT = f"[{BASE64_DIGITS}]"
 _GAP = r"[ \t\r\n]*+"
 
 

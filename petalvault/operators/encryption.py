@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from petalvault.functions import batch_cipher
 from petalvault.functions.cipher import is_void, seal, token_bytes, unseal
 from petalvault.functions.columns import named, pinned
 from petalvault.functions.keys import KEY_BYTES, KEY_ID, Key, KeyRing, Keys, key_list
+from petalvault.operators import sizing
 from petalvault.operators.cells import stringify, with_numbers, with_types
 from petalvault.sources.scratch import scratch_folder, scratch_scope
 
@@ -23,7 +25,11 @@ def encrypt(rows: DataFrame, key: Key | KeyRing, columns: Sequence[str] | None =
     """
     columns = _cell_columns(columns or rows.columns, key)
     keyed, (key_name,) = _with_keys(stringify(rows, columns), key)
-    return keyed.withColumns({name: _sealed(name, key_name) for name in columns}).drop(key_name)
+    tokens = {name: _sealed(name, key_name) for name in columns}
+    if _suits_batches(rows, key):
+        in_batches = batch_cipher.sealer(*key_list(key))
+        tokens = {name: F.coalesce(in_batches(named(name)), own) for name, own in tokens.items()}
+    return keyed.withColumns(tokens).drop(key_name)
 
 
 def decrypt(
@@ -36,7 +42,8 @@ def decrypt(
     """
     columns = _cell_columns(columns or rows.columns, keys)
     keyed, key_names = _with_keys(rows, keys)
-    opened = {_text_name(index): _opened(name, key_names) for index, name in enumerate(columns)}
+    text_of = _texts(rows, keys, key_names, columns)
+    opened = {_text_name(index): text_of[name] for index, name in enumerate(columns)}
     texts = keyed.withColumns(opened).withColumns(_checked(columns)).drop(*key_names, *opened)
     if not strict:
         return texts
@@ -57,7 +64,7 @@ def decrypt_typed(rows: DataFrame, keys: Keys, schema: StructType) -> DataFrame:
 def decrypt_numbers(rows: DataFrame, keys: Keys, columns: Sequence[str]) -> DataFrame:
     """Replace ``columns`` by doubles; null where a cell does not open or holds no number."""
     keyed, key_names = _with_keys(rows, keys)
-    texts = keyed.withColumns({name: _opened(name, key_names) for name in columns})
+    texts = keyed.withColumns(_texts(rows, keys, key_names, columns))
     return with_numbers(texts.drop(*key_names), columns)
 
 
@@ -84,6 +91,23 @@ def _with_keys(rows: DataFrame, keys: Keys) -> tuple[DataFrame, tuple[str, ...]]
     return rows.withColumns(secrets), tuple(secrets)
 
 
+def _suits_batches(rows: DataFrame, keys: Keys) -> bool:
+    """Whether all rows have the same keys, and are known to be enough to repay starting Python."""
+    if isinstance(keys, KeyRing) or rows.isStreaming:
+        return False
+    return (sizing.input_bytes(rows) or 0) > sizing.limit(rows, sizing.BATCH_CIPHER_BYTES)
+
+
+def _texts(
+    rows: DataFrame, keys: Keys, key_names: tuple[str, ...], columns: Sequence[str]
+) -> dict[str, Column]:
+    texts = {name: _opened(name, key_names) for name in columns}
+    if not _suits_batches(rows, keys):
+        return texts
+    in_batches = batch_cipher.opener(key_list(keys))
+    return {name: F.coalesce(in_batches(named(name)), own) for name, own in texts.items()}
+
+
 def _text_name(position: int) -> str:
     return f"_text_{position}"
 

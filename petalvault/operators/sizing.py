@@ -9,6 +9,8 @@ Both plans give the same rows. The limits are session settings:
     A table measured at no more than this may be broadcast (default 64 MiB).
 ``spark.petalvault.rowsPerTask``
     A key with more rows than this is split over several tasks (default 500,000).
+``spark.petalvault.batchCipherBytes``
+    The short cells of a larger input are encrypted and decrypted in batches (default 8 MiB).
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,8 +29,14 @@ from petalvault.sources.scratch import materialize, retain
 SMALL_INPUT_BYTES = "spark.petalvault.smallInputBytes"
 BROADCAST_BYTES = "spark.petalvault.broadcastBytes"
 ROWS_PER_TASK = "spark.petalvault.rowsPerTask"
-
-_DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, BROADCAST_BYTES: 64 << 20, ROWS_PER_TASK: 500_000}
+BATCH_CIPHER_BYTES = "spark.petalvault.batchCipherBytes"
+
+_DEFAULTS = {
+    SMALL_INPUT_BYTES: 4 << 20,
+    BROADCAST_BYTES: 64 << 20,
+    ROWS_PER_TASK: 500_000,
+    BATCH_CIPHER_BYTES: 8 << 20,
+}
 _INPUT_BYTES_PER_TASK = 64 << 20
 _SPLIT_BYTES = 128 << 20
 # Spark packs smaller files into tasks by their number more than by their size.
