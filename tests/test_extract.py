@@ -200,3 +200,11 @@ def test_few_tasks_read_many_landed_files(spark, tmp_path):
     rows = landing.records(landing.files(spark)).select("file_name", "sepal_length")
     assert_same_rows(rows, [(name, float(number)) for number, name in enumerate(bodies)])
     assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_a_mounted_disk_gets_the_same_bytes_without_hadoops_writer(spark, landing, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.DataFrameWriter.text")
+    bodies = {"a": b"", "b": b"1\n", "c": MIXED_ENDINGS}
+    extract(*downloads_of(spark, bodies), landing, f"{landing.path}-report")
+    below = [b"", b"1\n", MIXED_ENDINGS + b"\n"]
+    assert parts_in(landing.downloaded) == [f"{HEADER}\n".encode() + body for body in below]
