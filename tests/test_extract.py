@@ -208,3 +208,11 @@ def test_a_mounted_disk_gets_the_same_bytes_without_hadoops_writer(spark, landin
     extract(*downloads_of(spark, bodies), landing, f"{landing.path}-report")
     below = [b"", b"1\n", MIXED_ENDINGS + b"\n"]
     assert parts_in(landing.downloaded) == [f"{HEADER}\n".encode() + body for body in below]
+
+
+def test_numbering_a_large_folder_opens_its_files_once(spark, landing, large_plans):
+    extract(*downloads_of(spark, {"a": MIXED_ENDINGS}), landing, f"{landing.path}-report")
+    lines = landed_lines(spark, landing)
+    for part in Path(landing.downloaded).rglob("part-*"):
+        part.write_bytes(b"")
+    assert_same_rows(lines, numbered("a", MIXED_ENDINGS))
