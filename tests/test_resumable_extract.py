@@ -19,6 +19,7 @@ from petalvault.plans.resume import ResumableExtract
 from petalvault.sources import https
 from petalvault.sources.https_ranges import HttpsRemote
 from petalvault.sources.landing import LandingFolder
+from petalvault.sources.remote import RecordedRemote
 from tests.support.formats import HEADER
 from tests.support.frames import assert_same_rows, tuples
 from tests.support.recordings import downloads_of, parts_in, setosa
@@ -233,3 +234,13 @@ def test_recorded_chunks_of_any_size_make_the_same_blocks(spark, large_plans, ch
     wanted = downloads.where("download_id < 2").select("download_id")
     expected = [(0, first // RANGE, OLD[first : first + RANGE]) for first in STARTS]
     assert_same_rows(body_blocks(wanted, chunks.union(chunks), RANGE), expected)
+
+
+def test_many_sources_land_whole_without_hadoops_writer(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.DataFrameWriter.text")
+    landing = LandingFolder(str(tmp_path), files_per_trigger=None)
+    bodies = {f"{number:03}.csv": f"{number},1,2,3,x\n".encode() * 3 for number in range(100)}
+    report = ResumableExtract(landing, 16).run(RecordedRemote.at_last(*downloads_of(spark, bodies)))
+    assert (report.complete, report.bytes_fetched) == (100, sum(map(len, bodies.values())))
+    header = f"{HEADER}\n".encode()
+    assert parts_in(landing.downloaded) == [header + body for body in bodies.values()]
